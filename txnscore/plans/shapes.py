@@ -1,4 +1,4 @@
-"""Long-form tables, so that one pass serves many columns, and small constant tables."""
+"""Small building blocks of plans: long-form tables, costly columns and constant tables."""
 
 from __future__ import annotations
 
@@ -29,6 +29,16 @@ def long_form(
     return wide.unpivot(list(keep), [quoted(n) for n in columns], name, value)
 
 
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each expression is evaluated once per row whatever follows.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once
+    per mention, which would parse a text over and over. It can't do so through a generator.
+    """
+    kept = (quoted(name) for name in df.columns if name not in columns)
+    return df.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of fitted statistics or edges.
 

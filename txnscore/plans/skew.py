@@ -16,6 +16,7 @@ BROADCAST_BYTES = 64 * 2**20
 _MAX_HOT_KEYS = 10_000
 _SIGHTINGS = 100
 _SALTS = 1024
+_STREAM_SALTS = 16
 
 
 def hot_key_test(df: DataFrame, key: str) -> Column | None:
@@ -59,18 +60,20 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """Join (``inner`` or ``left``) a stored table with one row per key onto skewed facts.
 
     A lookup that measures small is broadcast. Otherwise both sides are shuffled, with the rows
-    of each hot key spread over many tasks and its lookup row copied to each of them.
+    of each hot key spread over many tasks and its lookup row copied to each of them. A stream's
+    hot keys can't be known beforehand, so all its keys are spread, over fewer tasks.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    is_hot = hot_key_test(facts, key)
+    salts = _STREAM_SALTS if facts.isStreaming else _SALTS
+    is_hot = F.lit(True) if facts.isStreaming else hot_key_test(facts, key)
     if is_hot is None:
         return facts.join(lookup, key, how)
     # A row's content and input partition are the same when a lost task is run again, unlike a
     # random number. The partition also parts exact copies.
     content = (named(name) for name, kind in facts.dtypes if _is_hashable(kind))
-    salt = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.lit(_SALTS)).cast("int")
-    last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
+    salt = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.lit(salts)).cast("int")
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
+from txnscore.plans.shapes import with_costly_columns
 from txnscore.schema import FEATURES, TEXT_FEATURES, require_columns
 
 STANDARD_FEATURE_TYPES = {name: "string" if name in TEXT_FEATURES else "double" for name in FEATURES}
@@ -38,7 +39,7 @@ def with_fields(requests: DataFrame) -> DataFrame:
     is_whole = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
     fields = F.try_variant_get("_framed", "$[0].features", "map<string, variant>")
     parsed = requests.withColumn("_framed", F.try_parse_json(framed))
-    return parsed.withColumn("fields", F.when(is_whole, fields)).drop("_framed")
+    return with_costly_columns(parsed, {"fields": F.when(is_whole, fields)}).drop("_framed")
 
 
 def with_features(parsed: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -51,8 +52,8 @@ def with_features(parsed: DataFrame, types: Mapping[str, str]) -> DataFrame:
     names = sorted(types)
     absent = (F.when(F.isnull(named(name)), name) for name in names)
     mistyped = (F.when(~_has_type(named(name), types[name]), name) for name in names)
-    checked = given.withColumns({"absent": _names(*absent), "mistyped": _names(*mistyped)})
-    return checked.withColumns(
+    faults = {"absent": _names(*absent), "mistyped": _names(*mistyped)}
+    return with_costly_columns(given, faults).withColumns(
         {
             name: F.when(
                 ~F.array_contains("mistyped", name), F.try_variant_get(named(name), "$", kind)
