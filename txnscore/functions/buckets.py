@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,20 +12,51 @@ from pyspark.sql import functions as F
 from txnscore.functions.values import number_sql, quoted
 
 
-def bucket_number(name: str, cuts: Sequence[float], right_closed: bool = True) -> Column:
-    """The bucket, from 1, of column ``name`` among ascending ``cuts``; null stays null.
+def bucket_number(name: str, cuts: Sequence[float]) -> Column:
+    """The right-closed bucket, from 1, of column ``name`` among ascending ``cuts``.
 
-    A value equal to a cut falls in the lower bucket if ``right_closed``, else in the upper one.
-    The expression is a balanced tree of comparisons, so fifty buckets cost six of them.
+    Null stays null. The expression is a balanced tree, so twenty buckets cost five comparisons.
     """
     column = quoted(name)
-    below = "<=" if right_closed else "<"
 
     def search(first: int, last: int) -> str:
         if first == last:
             return str(first + 1)
         middle = (first + last) // 2
-        test = f"{column} {below} {number_sql(cuts[middle])}"
+        test = f"{column} <= {number_sql(cuts[middle])}"
         return f"if({test}, {search(first, middle)}, {search(middle + 1, last)})"
 
     return F.expr(f"if({column} IS NULL, NULL, {search(0, len(cuts))})")
+
+
+def even_edges(low: float, high: float, bins: int) -> list[Fraction]:
+    """The exact edges of equal-width bins; around a constant they span half a unit either way."""
+    margin = Fraction(1, 2) if low == high else 0
+    start, end = Fraction(low) - margin, Fraction(high) + margin
+    return [start + (end - start) * step / bins for step in range(bins + 1)]
+
+
+def even_bin_number(name: str, low: float, high: float, bins: int) -> Column:
+    """The bin, from 1, of a column whose values run from ``low`` to ``high``; null stays null.
+
+    Bins lie between the ``even_edges`` and are closed on the left, the last on both sides.
+    Floating-point arithmetic only finds the nearest edge. The side of it is then decided by an
+    exact comparison, so no value slips into a neighbouring bin.
+    """
+    column = quoted(name)
+    if low == high or bins == 1:
+        return F.expr(f"if({column} IS NULL, NULL, {bins // 2 + 1})")
+    least_from = math.ceil if isinstance(low, int) else _double_from
+    starts = ", ".join(number_sql(least_from(edge)) for edge in even_edges(low, high, bins)[1:-1])
+    # Halving keeps an enormous range from overflowing.
+    unit = "" if high - low < 2**31 else " / 2"
+    start, end = f"{number_sql(low)}{unit}", f"{number_sql(high)}{unit}"
+    nearest = f"rint(({column}{unit} - {start}) / ({end} - {start}) * {bins})"
+    edge = f"int(least(greatest({nearest}, 1), {bins - 1}))"
+    return F.expr(f"{edge} + int({column} >= element_at(array({starts}), {edge}))")
+
+
+def _double_from(edge: Fraction) -> float:
+    """The least double that is not below the edge."""
+    nearest = float(edge)
+    return nearest if nearest >= edge else math.nextafter(nearest, math.inf)

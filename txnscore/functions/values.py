@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import json
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 
 def quoted(name: str) -> str:
@@ -32,13 +31,16 @@ def constant(value: dict | list, data_type: str) -> Column:
 
 def present(df: DataFrame, name: str) -> Column:
     """The column with NaN turned into null, so that both count as missing."""
-    return F.nanvl(named(name), F.lit(None)) if _is_floating(df, name) else named(name)
+    is_floating = isinstance(df.schema[name].dataType, (FloatType, DoubleType))
+    return F.nanvl(named(name), F.lit(None)) if is_floating else named(name)
 
 
 def finite(df: DataFrame, name: str) -> Column:
-    """The column with NaN and the infinities turned into null."""
-    column = named(name)
-    return F.when(F.abs(column) < math.inf, column) if _is_floating(df, name) else column
+    """A numeric column as bigint or double, with NaN and the infinities turned into null."""
+    if isinstance(df.schema[name].dataType, IntegralType):
+        return named(name).cast("bigint")
+    value = f"double({quoted(name)})"
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
 def as_number(name: str) -> Column:
@@ -85,7 +87,3 @@ def most_frequent(value: Column, count: Column) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
-def _is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (FloatType, DoubleType))

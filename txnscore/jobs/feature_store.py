@@ -47,8 +47,8 @@ class FeatureStore:
             }
         )
         snapshot = self._tables.folder.read("totals").agg(day_after(F.max("last_transaction")))
-        tally = self._tables.read("tally").groupBy("customer_id")
-        modes = tally.agg(*features.most_common_values(_CATEGORY_TYPES))
+        most_common = features.most_common_values(_CATEGORY_TYPES)
+        modes = features.per_customer(self._tables.read("tally"), most_common)
         return features.join_features(features.with_rfm(activity, snapshot.scalar()), modes)
 
 

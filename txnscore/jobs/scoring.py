@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnscore.models.registry import ModelChoice, load_model
 from txnscore.operators.features import customer_features
-from txnscore.operators.scoring import ANSWER, SCORED, answer_requests, rejects, score_customers
+from txnscore.operators.scoring import SCORED, answer_requests, rejects, score_customers
 from txnscore.plans.scratch import materialize
 from txnscore.sources.outputs import OutputFolder
 
@@ -41,5 +41,5 @@ def score_book(
     chosen = load_model(spark, registry, model)
     scores = score_customers(customer_features(transactions), chosen)
     folder = OutputFolder(spark, output)
-    folder.replace({"scores": scores.select("customer_id", "model_version", *ANSWER)})
+    folder.replace({"scores": scores})
     return folder

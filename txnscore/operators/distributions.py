@@ -7,31 +7,48 @@ times, so pass a stored table or ``materialize`` a costly one first.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement, pairwise, product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from txnscore.functions.buckets import bucket_number
-from txnscore.functions.values import as_number, finite, is_constant, mean, named, sample_std, total
+from txnscore.functions.buckets import bucket_number, even_bin_number, even_edges
+from txnscore.functions.values import (
+    as_number,
+    constant,
+    finite,
+    is_constant,
+    mean,
+    named,
+    sample_std,
+    total,
+)
 from txnscore.plans.quantiles import Distribution, exact_quantiles, order_statistics
-from txnscore.plans.shapes import long_form, small_table
+from txnscore.plans.shapes import aggregate_rows, evaluated_once, long_form, small_table
 from txnscore.schema import numeric_columns
 
-QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
+QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 WHISKER_REACH = 1.5
 TOP_PERCENTS = (1, 5, 10, 20, 50, 100)
 
 
+class _Box(NamedTuple):
+    q1: float
+    median: float
+    q3: float
+    lower_fence: float
+    upper_fence: float
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of each column."""
     values = {name: as_number(name) for name in chosen_columns(df, columns)}
-    found = exact_quantiles(df, values, list(QUARTILES.values()))
+    found = exact_quantiles(df, values, QUARTILES)
     quartiles = {
-        name: [F.lit(distribution.quantile(share)) for share in QUARTILES.values()]
+        name: [F.lit(distribution.quantile(share)) for share in QUARTILES]
         for name, distribution in found.items()
     }
     return numeric_summary(df, quartiles)
@@ -41,18 +58,16 @@ def numeric_summary(df: DataFrame, quartiles: Mapping[str, Sequence[Column]]) ->
     """One pass for the moments and extremes of the columns, set around their given quartiles."""
 
     def summary(name: str) -> Column:
-        value = as_number(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            mean(value).alias("mean"),
-            sample_std(value).alias("std"),
-            F.min(value).alias("min"),
-            *(q.cast("double").alias(label) for label, q in zip(QUARTILES, quartiles[name])),
-            F.max(value).alias("max"),
-        )
-
-    return _aggregate_rows(df, map(summary, quartiles))
+        value = named(name)
+        moments = (F.count(value), mean(value), sample_std(value))
+        return F.struct(F.lit(name), *moments, F.min(value), *quartiles[name], F.max(value))
+
+    return aggregate_rows(
+        _select(df, {name: as_number(name) for name in quartiles}),
+        map(summary, quartiles),
+        "column_name string, value_count bigint, mean double, std double,"
+        " min double, q1 double, median double, q3 double, max double",
+    )
 
 
 def even_shares(bins: int) -> list[Fraction]:
@@ -71,7 +86,7 @@ def quantile_buckets(
     df: DataFrame, columns: Sequence[str] | None = None, bin_counts: Sequence[int] = (5,)
 ) -> DataFrame:
     """Cut the finite values into right-closed, equal-frequency buckets, once per bin count."""
-    values = {name: finite(df, name) for name in chosen_columns(df, columns)}
+    values = _finite_values(df, columns)
     shares = sorted({share for bins in bin_counts for share in even_shares(bins)})
     found = exact_quantiles(df, values, shares, distinct_up_to=max(bin_counts))
     cuts = [(name, bins, quantile_edges(found[name], bins)) for name in values for bins in bin_counts]
@@ -90,72 +105,95 @@ def quantile_buckets(
 
 
 def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 50) -> DataFrame:
-    """Equal-width bins over each column's finite values, closed on the left but for the last.
-
-    Edges are worked out as exact fractions, so no value slips into a neighbouring bin by a
-    rounding error. A constant column spans half a unit to either side.
-    """
-    values = {name: finite(df, name) for name in chosen_columns(df, columns)}
+    """Equal-width bins over each column's finite values, empty bins included."""
+    values = _finite_values(df, columns)
     ranges = df.agg(*(F.struct(F.min(value), F.max(value)) for value in values.values())).first()
-    rows, numbers = [], []
-    for name, (low, high) in zip(values, ranges):
-        edges = [] if low is None else _even_edges(Fraction(low), Fraction(high), bins)
-        rows += [
-            (len(numbers), name, bin_no, float(lower), float(upper))
-            for bin_no, (lower, upper) in enumerate(pairwise(edges), 1)
-        ]
-        is_whole = isinstance(df.schema[name].dataType, IntegralType)
-        starts = [math.ceil(edge) if is_whole else _double_from(edge) for edge in edges[1:-1]]
-        numbers.append(bucket_number(name, starts, right_closed=False))
-    schema = "cut_no int, column_name string, bin_no int, lower_edge double, upper_edge double"
-    bin_table = small_table(df.sparkSession, rows, schema)
+    spans = [(name, low, high) for name, (low, high) in zip(values, ranges) if low is not None]
+    bin_table = small_table(
+        df.sparkSession,
+        (
+            (cut_no, name, bin_no, float(lower), float(upper))
+            for cut_no, (name, low, high) in enumerate(spans)
+            for bin_no, (lower, upper) in enumerate(pairwise(even_edges(low, high, bins)), 1)
+        ),
+        "cut_no int, column_name string, bin_no int, lower_edge double, upper_edge double",
+    )
+    numbers = [even_bin_number(*span, bins) for span in spans]
     return _count_into(bin_table, "bin_no", _select(df, values), numbers)
 
 
 def boxplot_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Quartiles, fences, whiskers and outlier count of each column that has a finite value."""
-    value = F.col("value")
-    least_inside = F.min(F.when(value >= F.col("lower_fence"), value))
-    greatest_inside = F.max(F.when(value <= F.col("upper_fence"), value))
-    return (
-        _with_fences(df, columns)
-        .groupBy("column_name", *QUARTILES, "lower_fence", "upper_fence")
-        .agg(
-            F.least(least_inside, "q1").alias("lower_whisker"),
-            F.greatest(greatest_inside, "q3").alias("upper_whisker"),
-            F.count("side").alias("outlier_count"),
-        )
+    values = _finite_values(df, columns)
+    rows = []
+    for name, box in _boxes(df, values).items():
+        value = named(name)
+        is_low, is_high = value < box.lower_fence, value > box.upper_fence
+        lower_whisker = F.least(F.min(F.when(~is_low, value)), F.lit(box.q1))
+        upper_whisker = F.greatest(F.max(F.when(~is_high, value)), F.lit(box.q3))
+        outliers = F.count_if(is_low | is_high)
+        rows.append(F.struct(*map(F.lit, (name, *box)), lower_whisker, upper_whisker, outliers))
+    return aggregate_rows(
+        _select(df, values),
+        rows,
+        "column_name string, q1 double, median double, q3 double, lower_fence double,"
+        " upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint",
     )
 
 
 def iqr_outliers(
     df: DataFrame, keep: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """One row per value strictly beyond a box plot's fence, with the ``keep`` columns of its row."""
-    outliers = _with_fences(df, columns, keep).where(F.isnotnull("side"))
-    value = F.col("value").alias("outlier_value")
-    return outliers.select(*keep, "column_name", value, "side", "lower_fence", "upper_fence")
+    """One row per value strictly beyond a box plot's fence, with its row's ``keep`` columns."""
+    values = _finite_values(df, columns)
+    boxes = _boxes(df, values)
+    outside = {
+        name: F.when(~values[name].between(box.lower_fence, box.upper_fence), values[name])
+        for name, box in boxes.items()
+    }
+    fences = small_table(
+        df.sparkSession,
+        ((name, box.lower_fence, box.upper_fence) for name, box in boxes.items()),
+        "column_name string, lower_fence double, upper_fence double",
+    )
+    side = F.when(F.col("outlier_value") < F.col("lower_fence"), "low").otherwise("high")
+    return (
+        long_form(df, outside, "column_name", "outlier_value", "double", keep)
+        .where(F.isnotnull("outlier_value"))
+        .join(F.broadcast(fences), "column_name")
+        .select(*keep, "column_name", "outlier_value", side.alias("side"), *fences.columns[1:])
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson correlation of every ordered pair, over the rows where both values are finite.
+    """Pearson correlation of every ordered pair of columns, over the rows where both are finite.
 
     It is null where either column is constant, a case in which Spark's ``corr`` would fail.
     """
-    values = {name: finite(df, name).cast("double") for name in chosen_columns(df, columns)}
-    cells = {}
-    for a, b in combinations_with_replacement(values, 2):
-        x, y = F.when(F.isnotnull(named(b)), named(a)), F.when(F.isnotnull(named(a)), named(b))
-        quotient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        pearson = F.lit(1.0) if a == b else F.signum(quotient) * F.least(F.abs(quotient), F.lit(1))
-        correlation = F.when(~(is_constant(x) | is_constant(y)), pearson).alias("correlation")
-        cells[a, b] = cells[b, a] = (F.count(x).alias("pair_count"), correlation)
-    rows = (
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *cells[a, b])
-        for a in values
-        for b in values
+    values = _finite_values(df, columns)
+    names = list(values)
+    pairs = list(combinations_with_replacement(range(len(names)), 2))
+    places = constant([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
+    x, y = F.col("x"), F.col("y")
+    quotient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    pearson = F.signum(quotient) * F.least(F.abs(quotient), F.lit(1.0))
+    correlation = F.when(is_constant(x) | is_constant(y), None).when(F.expr("a = b"), 1.0)
+    found = (
+        df.select(F.array(*values.values()).cast("array<double>").alias("row"))
+        .transform(evaluated_once)
+        .select("row", F.inline(places))
+        .selectExpr("a", "b", "row[a] AS x", "row[b] AS y")
+        .dropna()
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("pair_count"), correlation.otherwise(pearson).alias("correlation"))
+    )
+    cells = small_table(
+        df.sparkSession,
+        ((names[a], names[b], *sorted((a, b))) for a, b in product(range(len(names)), repeat=2)),
+        "column_a string, column_b string, a int, b int",
     )
-    return _aggregate_rows(_select(df, values), rows)
+    matrix = cells.join(F.broadcast(found), ["a", "b"], "left")
+    return matrix.drop("a", "b").fillna({"pair_count": 0})
 
 
 def concentration(
@@ -206,51 +244,25 @@ def _select(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return df.select(*(value.alias(name) for name, value in values.items()))
 
 
-def _aggregate_rows(df: DataFrame, rows: Iterable[Column]) -> DataFrame:
-    """Evaluate structs of aggregates in one pass and return each as a row."""
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def _finite_values(df: DataFrame, columns: Sequence[str] | None) -> dict[str, Column]:
+    return {name: finite(df, name) for name in chosen_columns(df, columns)}
 
 
 def _count_into(
     buckets: DataFrame, number: str, df: DataFrame, numbers: Sequence[Column]
 ) -> DataFrame:
     """Give each bucket, also an empty one, its ``row_count``; ``numbers[cut_no]`` places a row."""
-    placed = df.select(F.posexplode(F.array(*numbers)).alias("cut_no", number))
+    placed = df.select(F.posexplode(F.array(*numbers).cast("array<int>")).alias("cut_no", number))
     counts = placed.groupBy("cut_no", number).count()
     filled = buckets.join(F.broadcast(counts), ["cut_no", number], "left")
     return filled.select(*buckets.columns[1:], F.coalesce("count", F.lit(0)).alias("row_count"))
 
 
-def _even_edges(low: Fraction, high: Fraction, bins: int) -> list[Fraction]:
-    if low == high:
-        low, high = low - Fraction(1, 2), high + Fraction(1, 2)
-    return [low + (high - low) * share for share in even_shares(bins)]
-
-
-def _double_from(edge: Fraction) -> float:
-    """The least double that is not below the edge."""
-    nearest = float(edge)
-    return nearest if nearest >= edge else math.nextafter(nearest, math.inf)
-
-
-def _with_fences(
-    df: DataFrame, columns: Sequence[str] | None, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Each finite value beside its column's quartiles and fences, and the ``side`` it lies out."""
-    values = {name: finite(df, name) for name in chosen_columns(df, columns)}
-    rows = []
-    for name, distribution in exact_quantiles(df, values, list(QUARTILES.values())).items():
+def _boxes(df: DataFrame, values: Mapping[str, Column]) -> dict[str, _Box]:
+    boxes = {}
+    for name, distribution in exact_quantiles(df, values, QUARTILES).items():
         if distribution.count:
-            q1, median, q3 = map(distribution.quantile, QUARTILES.values())
+            q1, median, q3 = map(distribution.quantile, QUARTILES)
             reach = WHISKER_REACH * (q3 - q1)
-            rows.append((name, q1, median, q3, q1 - reach, q3 + reach))
-    fences = small_table(
-        df.sparkSession,
-        rows,
-        "column_name string, q1 double, median double, q3 double,"
-        " lower_fence double, upper_fence double",
-    )
-    value = F.col("value")
-    side = F.when(value < F.col("lower_fence"), "low").when(value > F.col("upper_fence"), "high")
-    cells = long_form(df, values, "column_name", "value", "double", keep)
-    return cells.join(F.broadcast(fences), "column_name").withColumn("side", side)
+            boxes[name] = _Box(q1, median, q3, q1 - reach, q3 + reach)
+    return boxes

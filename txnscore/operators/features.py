@@ -6,7 +6,7 @@ Rows without a customer describe nobody, but their times still move the snapshot
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -128,6 +128,16 @@ def most_common_values(columns: Mapping[str, str]) -> list[Column]:
     ]
 
 
+def per_customer(tally: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+    """Aggregate a tally by customer.
+
+    Aggregates that keep text make Spark sort the groups. A hash in front of the key sorts far
+    faster than ids that all begin alike.
+    """
+    customers = tally.groupBy(F.xxhash64("customer_id").alias("_hash"), "customer_id")
+    return customers.agg(*aggregates).drop("_hash")
+
+
 def customer_modes(transactions: DataFrame) -> DataFrame:
     """Each customer's most common value of every category column that the table has."""
     require_columns(transactions, ("customer_id",))
@@ -137,9 +147,7 @@ def customer_modes(transactions: DataFrame) -> DataFrame:
         return rows.distinct()
     modes = most_common_values(columns)
     return summarize_by_key(
-        rows,
-        "customer_id",
-        lambda part: tally_values(part, columns).groupBy("customer_id").agg(*modes),
+        rows, "customer_id", lambda part: per_customer(tally_values(part, columns), modes)
     )
 
 

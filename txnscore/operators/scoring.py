@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.scores import MAX_SCORE, MIN_SCORE, credit_score, high_risk_flag
 from txnscore.functions.values import total
 from txnscore.models.base import RiskModel
+from txnscore.plans.shapes import evaluated_once
 from txnscore.schema import TARGET
 from txnscore.sources.requests import with_features, with_fields
 
@@ -31,10 +32,12 @@ def with_scores(
     )
 
 
-def score_customers(customers: DataFrame, model: RiskModel) -> DataFrame:
-    """Add the model's version, risk probability, flag and credit score to rows of features."""
-    versioned = customers.withColumn("model_version", F.lit(model.version).cast("bigint"))
-    return with_scores(model.with_probability(versioned))
+def score_customers(
+    customers: DataFrame, model: RiskModel, keep: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """The ``keep`` columns of rows of features, with the model's version and its ``ANSWER``."""
+    predicted = model.with_probability(evaluated_once(customers))
+    return with_scores(predicted.select(*keep, _version(model), "risk_probability"))
 
 
 def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
@@ -43,8 +46,22 @@ def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     ``status`` is ``scored`` or the first of the ``REJECT_REASONS`` that applies, and ``feature``
     the alphabetically first one with that fault. The ``ANSWER`` columns are null unless scored.
     """
-    judged = _judge(with_fields(requests), model).drop("fields")
-    return with_scores(judged).withColumn("model_version", F.lit(model.version).cast("bigint"))
+    malformed, missing_feature, bad_type = REJECT_REASONS
+    status = (
+        F.when(F.isnull("fields"), malformed)
+        .when(F.size("absent") > 0, missing_feature)
+        .when(F.size("mistyped") > 0, bad_type)
+        .otherwise(SCORED)
+    )
+    predicted = model.with_probability(with_features(with_fields(requests), model.feature_types))
+    answers = predicted.select(
+        *requests.columns,
+        _version(model),
+        status.alias("status"),
+        F.coalesce(F.get("absent", 0), F.get("mistyped", 0)).alias("feature"),
+        F.when(status == SCORED, F.col("risk_probability")).alias("risk_probability"),
+    )
+    return with_scores(evaluated_once(answers))
 
 
 def scored(answers: DataFrame) -> DataFrame:
@@ -61,14 +78,21 @@ def rejects(answers: DataFrame) -> DataFrame:
 def compare_models(requests: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     """Answer each distinct request with every model and sum up how each differs from the last.
 
-    Bodies are parsed once for all models, and copies are dropped only after scoring, when a row
-    is a few numbers wide.
+    Bodies are parsed once for all models, which must agree on the type of a feature. Copies are
+    dropped only after scoring, when a row is a few numbers wide.
     """
-    answers = with_fields(requests).select("request_id", "fields")
-    risks = [f"risk_{index}" for index in range(len(models))]
+    typed_names = {entry for model in models for entry in model.feature_types.items()}
+    types = dict(sorted(typed_names))
+    if len(types) < len(typed_names):
+        raise ValueError("A feature is a number in one model and a text in another")
+    answers = with_features(with_fields(requests.select("request_id", "body")).drop("body"), types)
+    risks = [f"_risk_{index}" for index in range(len(models))]
     for risk, model in zip(risks, models):
-        judged = _judge(answers, model).drop("status", "feature")
-        answers = judged.withColumnRenamed("risk_probability", risk)
+        needed = F.lit(list(model.feature_types)).cast("array<string>")
+        is_complete = ~F.arrays_overlap(F.concat("absent", "mistyped"), needed)
+        answered = model.with_probability(answers)
+        answered = answered.withColumn(risk, F.when(is_complete, F.col("risk_probability")))
+        answers = evaluated_once(answered.drop("risk_probability"))
     summaries = []
     for risk, model in zip(risks, models):
         flag = high_risk_flag(F.col(risk))
@@ -83,26 +107,13 @@ def compare_models(requests: DataFrame, models: Sequence[RiskModel]) -> DataFram
             F.count_if(flag != high_risk_flag(F.col(risks[-1]))),
         )
         summaries.append(summary)
-    rows = F.array(*summaries).cast(
-        "array<struct<model_version: bigint, is_latest: boolean, scored: bigint, rejected: bigint,"
-        " high_risk: bigint, avg_probability: double, avg_credit_score: double,"
-        " flag_changes: bigint>>"
+    return aggregate_rows(
+        answers.select("request_id", *risks).distinct(),
+        summaries,
+        "model_version bigint, is_latest boolean, scored bigint, rejected bigint, high_risk bigint,"
+        " avg_probability double, avg_credit_score double, flag_changes bigint",
     )
-    distinct = answers.select("request_id", *risks).distinct()
-    return distinct.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
-def _judge(parsed: DataFrame, model: RiskModel) -> DataFrame:
-    """Add ``status``, the faulty ``feature`` and ``risk_probability`` to requests with ``fields``."""
-    malformed, missing_feature, bad_type = REJECT_REASONS
-    status = (
-        F.when(F.isnull("fields"), malformed)
-        .when(F.size("absent") > 0, missing_feature)
-        .when(F.size("mistyped") > 0, bad_type)
-        .otherwise(SCORED)
-    )
-    feature = F.when(F.isnotnull("fields"), F.get(F.concat("absent", "mistyped"), 0))
-    typed = with_features(parsed, model.feature_types)
-    predicted = model.with_probability(typed.withColumns({"status": status, "feature": feature}))
-    risk = F.when(F.col("status") == SCORED, F.col("risk_probability")).alias("risk_probability")
-    return predicted.select(*parsed.columns, "status", "feature", risk)
+def _version(model: RiskModel) -> Column:
+    return F.lit(model.version).cast("bigint").alias("model_version")

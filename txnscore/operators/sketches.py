@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import as_number, named, present, total
+from txnscore.functions.values import named, present, total
 from txnscore.operators.distributions import QUARTILES, chosen_columns, numeric_summary
 from txnscore.plans.shapes import long_form
 from txnscore.schema import text_columns
@@ -21,32 +21,33 @@ def approx_describe_numeric(
     df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
 ) -> DataFrame:
     """Like ``describe_numeric``, but a quartile's rank may be off by this share of the values."""
-    shares = [float(share) for share in QUARTILES.values()]
+    shares = [float(share) for share in QUARTILES]
     accuracy = math.ceil(1 / rank_error)
     quartiles = {}
     for name in chosen_columns(df, columns):
-        estimates = F.percentile_approx(as_number(name), shares, accuracy)
+        estimates = F.percentile_approx(named(name), shares, accuracy)
         quartiles[name] = [F.get(estimates, index) for index in range(len(shares))]
     return numeric_summary(df, quartiles)
 
 
 def approx_distinct_counts(df: DataFrame, precision_bits: int = 14) -> DataFrame:
     """Exact value counts and HyperLogLog distinct counts; 14 bits give a standard error of 0.8%."""
-
-    def sketch(name: str) -> Column:
-        # The sketch takes only some types and skips empty text, so it is fed hashes.
-        value = present(df, name)
-        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
-            F.hll_sketch_agg(hashed, precision_bits).alias("sketch"),
+    # The sketch takes only some types and skips empty text, so it is fed hashes.
+    values = {name: present(df, name) for name in df.columns}
+    hashes = df.select(*(F.when(F.isnotnull(v), F.xxhash64(v)).alias(n) for n, v in values.items()))
+    sketches = F.array(
+        *(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(named(name)).alias("value_count"),
+                F.hll_sketch_agg(named(name), precision_bits).alias("sketch"),
+            )
+            for name in df.columns
         )
-
-    sketches = F.array(*map(sketch, df.columns)).alias("sketches")
+    ).alias("sketches")
+    parts = hashes.groupBy(_merge_group()).agg(sketches).select("sketches")
     # An ungrouped aggregate of no rows adds nothing, but keeps an empty table's columns listed.
-    parts = df.groupBy(_merge_group()).agg(sketches).select("sketches")
-    parts = parts.union(df.where(F.lit(False)).agg(sketches))
+    parts = parts.union(hashes.where(F.lit(False)).agg(sketches))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         parts.select(F.inline("sketches"))

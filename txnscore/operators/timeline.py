@@ -11,6 +11,7 @@ from txnscore.operators.features import (
     is_counted,
     most_common_values,
     of_known_customers,
+    per_customer,
     tally_values,
 )
 from txnscore.plans.scratch import materialize
@@ -50,9 +51,7 @@ def time_habits(transactions: DataFrame) -> DataFrame:
     ]
     columns = {**_HABITS, "date": "int"}
     return summarize_by_key(
-        rows,
-        "customer_id",
-        lambda part: tally_values(part, columns).groupBy("customer_id").agg(*habits),
+        rows, "customer_id", lambda part: per_customer(tally_values(part, columns), habits)
     )
 
 

@@ -27,7 +27,7 @@ from txnscore.plans.codebook import CodeBook
 from txnscore.plans.concurrency import concurrently
 from txnscore.plans.quantiles import exact_quantiles
 from txnscore.plans.scratch import materialize
-from txnscore.plans.shapes import long_form, small_table
+from txnscore.plans.shapes import evaluated_once, long_form, small_table
 from txnscore.schema import TARGET, numeric_columns, require_columns
 
 DEFAULT_BINS = 5
@@ -177,7 +177,8 @@ class WoeEncoder:
             for name, buckets in self.buckets.items()
         }
         text = {f"{name}_woe": (name, _category_bucket(name)) for name in self._text}
-        encoded = self._codebook.attach(df.withColumns(rounded).withColumns(numeric), text)
+        coded = df.withColumns(rounded).withColumns(numeric)
+        encoded = self._codebook.attach(evaluated_once(coded), text)
         outputs = [f"{name}_woe" for name in self.features]
         return encoded.select(
             *(named(name) for name in df.columns if name not in outputs),

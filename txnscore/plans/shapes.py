@@ -1,4 +1,4 @@
-"""Small building blocks of plans: long-form tables, costly columns and constant tables."""
+"""Small building blocks of plans: long-form tables, single evaluation and constant tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from txnscore.functions.values import quoted
 
@@ -29,14 +29,22 @@ def long_form(
     return wide.unpivot(list(keep), [quoted(n) for n in columns], name, value)
 
 
-def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, but each expression is evaluated once per row whatever follows.
+def aggregate_rows(df: DataFrame, rows: Iterable[Column], schema: str) -> DataFrame:
+    """Evaluate structs of aggregates in one pass over ``df``, and return each struct as a row."""
+    row_type = StructType.fromDDL(schema)
+    listed = F.array(*(row.cast(row_type) for row in rows)).cast(ArrayType(row_type))
+    return df.agg(listed.alias("rows")).select(F.inline("rows"))
+
+
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator that later steps can't be merged through.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, once
-    per mention, which would parse a text over and over. It can't do so through a generator.
+    per mention, which would parse a text over and over. It also fuses long chains of projections
+    into one method, which the JVM stops compiling beyond a certain size. This prevents both,
+    without a shuffle. It prevents column pruning too, so select what is needed first.
     """
-    kept = (quoted(name) for name in df.columns if name not in columns)
-    return df.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
+    return df.select(F.stack(F.lit(1), *map(quoted, df.columns)).alias(*df.columns))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -43,9 +43,10 @@ def summarize_by_key(
     that shuffle, so Spark pre-aggregates them where they lie and spreads the finer groups.
     """
     is_hot = hot_key_test(df, key)
-    if is_hot is None:
-        return summarize(df.repartition(key))
-    return summarize(df.where(~is_hot).repartition(key)).unionByName(summarize(df.where(is_hot)))
+    ordinary = df if is_hot is None else df.where(~is_hot)
+    # With a key's rows side by side, its groups stay in the processor's cache.
+    summary = summarize(ordinary.repartition(key).sortWithinPartitions(F.xxhash64(key)))
+    return summary if is_hot is None else summary.unionByName(summarize(df.where(is_hot)))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -49,7 +49,7 @@ def stream_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark)
     stream = _transactions(spark, data_dir)
     keep_customer_scores(stream, output, registry=data_dir).awaitTermination()
-    return OutputFolder(spark, output).read("scores")
+    return OutputFolder(spark, output).read("scores").drop("model_version")
 
 
 def stream_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:

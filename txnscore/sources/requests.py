@@ -11,17 +11,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import named
-from txnscore.plans.shapes import with_costly_columns
+from txnscore.functions.values import named, quoted
+from txnscore.plans.shapes import evaluated_once
 from txnscore.schema import FEATURES, TEXT_FEATURES, require_columns
 
-STANDARD_FEATURE_TYPES = {name: "string" if name in TEXT_FEATURES else "double" for name in FEATURES}
+STANDARD_FEATURE_TYPES = {n: "string" if n in TEXT_FEATURES else "double" for n in FEATURES}
 
-# The variant types of JSON values that each column type takes; VOID is the JSON null.
-_ACCEPTED_TYPES = {
-    "string": ("VOID", "STRING"),
-    "double": ("VOID", "BIGINT", "DECIMAL", "DOUBLE"),
-}
+# How the names of the variant types that a column type takes begin: STRING for text, and BIGINT,
+# DECIMAL(p,s) or DOUBLE for numbers.
+_TYPE_PREFIXES = {"string": "array('ST')", "double": "array('BI', 'DE', 'DO')"}
 
 
 def with_fields(requests: DataFrame) -> DataFrame:
@@ -39,47 +37,40 @@ def with_fields(requests: DataFrame) -> DataFrame:
     is_whole = F.try_variant_get("_framed", "$[1]", "bigint") == checksum
     fields = F.try_variant_get("_framed", "$[0].features", "map<string, variant>")
     parsed = requests.withColumn("_framed", F.try_parse_json(framed))
-    return with_costly_columns(parsed, {"fields": F.when(is_whole, fields)}).drop("_framed")
+    return evaluated_once(parsed.withColumn("fields", F.when(is_whole, fields)).drop("_framed"))
 
 
 def with_features(parsed: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add, from ``fields``, a column per feature and the sorted lists ``absent`` and ``mistyped``.
 
     ``types`` maps each feature to ``double`` or ``string``. Nothing is converted: an absent, null
-    or mistyped feature is null and leaves the others intact.
+    or mistyped feature is null and leaves the others intact. ``absent`` is null without ``fields``.
     """
-    given = parsed.withColumns({name: F.try_element_at("fields", F.lit(name)) for name in types})
-    names = sorted(types)
-    absent = (F.when(F.isnull(named(name)), name) for name in names)
-    mistyped = (F.when(~_has_type(named(name), types[name]), name) for name in names)
-    faults = {"absent": _names(*absent), "mistyped": _names(*mistyped)}
-    return with_costly_columns(given, faults).withColumns(
-        {
-            name: F.when(
-                ~F.array_contains("mistyped", name), F.try_variant_get(named(name), "$", kind)
-            )
-            for name, kind in types.items()
-        }
-    )
+    given = {name: f"_given_{index}" for index, name in enumerate(sorted(types))}
+    variants = {column: F.try_element_at("fields", F.lit(name)) for name, column in given.items()}
+    values = {name: _typed(given[name], kind) for name, kind in types.items()}
+    typed = evaluated_once(evaluated_once(parsed.withColumns(variants)).withColumns(values))
+    mistyped = F.array(*(F.when(_is_mistyped(given[name], name), name) for name in given))
+    faults = {
+        "absent": F.array_except(F.lit(list(given)).cast("array<string>"), F.map_keys("fields")),
+        "mistyped": F.array_except(mistyped.cast("array<string>"), F.array(F.lit(None))),
+    }
+    return evaluated_once(typed.withColumns(faults).drop(*given.values()))
 
 
 def request_features(
     requests: DataFrame, types: Mapping[str, str] = STANDARD_FEATURE_TYPES
 ) -> DataFrame:
     """One typed row per distinct well-formed request, with counts of its faulty and extra keys."""
-    typed = with_features(with_fields(requests), types)
-    known = len(types) - F.size("absent")
-    return (
-        typed.where(F.isnotnull("fields"))
-        .select(
-            "request_id",
-            *map(named, types),
-            F.size("absent").alias("absent_count"),
-            F.size("mistyped").alias("mistyped_count"),
-            (F.size("fields") - known).alias("extra_count"),
-        )
-        .distinct()
-    )
+    parsed = with_fields(requests.select("request_id", "body")).drop("body")
+    typed = with_features(parsed.where(F.isnotnull("fields")), types)
+    return typed.select(
+        "request_id",
+        *map(named, types),
+        F.size("absent").alias("absent_count"),
+        F.size("mistyped").alias("mistyped_count"),
+        (F.size("fields") + F.size("absent") - len(types)).alias("extra_count"),
+    ).distinct()
 
 
 def complete_requests(
@@ -90,10 +81,11 @@ def complete_requests(
     return request_features(requests, types).where(faults == 0).select("request_id", *types)
 
 
-def _has_type(value: Column, column_type: str) -> Column:
-    json_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return json_type.isin(*_ACCEPTED_TYPES[column_type])
+def _typed(variant: str, column_type: str) -> Column:
+    fits = f"array_contains({_TYPE_PREFIXES[column_type]}, left(schema_of_variant({variant}), 2))"
+    return F.expr(f"if({fits}, try_cast({variant} AS {column_type}), NULL)")
 
 
-def _names(*maybe_names: Column) -> Column:
-    return F.array_compact(F.array(*maybe_names).cast("array<string>"))
+def _is_mistyped(variant: str, feature: str) -> Column:
+    is_given = f"{variant} IS NOT NULL AND NOT is_variant_null({variant})"
+    return F.expr(f"{quoted(feature)} IS NULL AND {is_given}")

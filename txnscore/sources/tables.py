@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnscore.functions.csv_text import MISSING_TOKENS
+from txnscore.functions.csv_text import field_value
 from txnscore.functions.values import named
 from txnscore.plans.scratch import materialize
 from txnscore.schema import require_columns, with_standard_names
@@ -68,7 +68,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     column into text.
     """
     raw = spark.read.csv(str(path), enforceSchema=False, **_CSV_DIALECT)
-    texts = {name: F.when(~named(name).isin(*MISSING_TOKENS), named(name)) for name in raw.columns}
+    texts = {name: field_value(named(name)) for name in raw.columns}
     types = raw.agg(*map(csv_exports.narrowest_type, texts.values())).first()
     typed = zip(texts.items(), types)
     return raw.select(*(text.cast(kind or "string").alias(name) for (name, text), kind in typed))

@@ -11,7 +11,7 @@ from txnscore.functions.values import as_number
 from txnscore.jobs.feature_store import FeatureStore
 from txnscore.models.registry import ModelChoice, load_model
 from txnscore.operators.features import customer_activity
-from txnscore.operators.scoring import ANSWER, score_customers
+from txnscore.operators.scoring import score_customers
 from txnscore.sources.outputs import OutputFolder
 from txnscore.streaming.runner import batch_tag, start, start_upserts
 
@@ -69,7 +69,7 @@ def keep_customer_scores(
         tag = batch_tag(batch_id)
         store.merge(batch, tag)
         if not folder.has(tag):
-            scores = score_customers(store.read(), chosen)
-            folder.replace({"scores": scores.select("customer_id", "recency", *ANSWER)}, tag)
+            scores = score_customers(store.read(), chosen, keep=("customer_id", "recency"))
+            folder.replace({"scores": scores}, tag)
 
     return start(transactions, update, output, interval)
