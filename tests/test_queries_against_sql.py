@@ -1,15 +1,14 @@
 """Every query that has an SQL statement must give the same rows as DuckDB does."""
 
-import importlib
-import pkgutil
 import random
+from importlib import import_module
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql
-from txnscore import queries
+from txnscore.queries import catalog
 
 TABLES = (
     "raw_transactions",
@@ -39,21 +38,11 @@ SIZE_DEPENDENT = (
     "stream_current_scores",
 )
 
-
-def stated_queries():
-    found = {}
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
-            statements = importlib.import_module(module.name)
-            code = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in vars(code).items():
-                is_own = getattr(query, "__module__", None) == code.__name__
-                if is_own and not name.startswith("_") and hasattr(statements, name.upper()):
-                    found[name] = (query, getattr(statements, name.upper()))
-    return found
-
-
-STATED = stated_queries()
+STATED = {
+    name: (query, sql)
+    for name, query in catalog().items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
 @pytest.fixture(scope="module")

@@ -1,0 +1,321 @@
+"""A class-balanced random forest whose trees are grown by shuffles and kept in a table.
+
+A tree of unlimited depth has about as many nodes as it has rows. MLlib holds all of them in one
+process and ships them with every pass, which takes minutes for ten thousand customers and fails
+for millions. Here the work is divided as in PLANET (Panda et al., VLDB 2009):
+
+* The *crown* of a tree, whose nodes have too many rows for a task, is split level by level. Each
+  level is one aggregation of class counts over the whole table.
+* Below it, rows are shuffled by the crown leaf that they reach, its *stem*, and a task grows that
+  *branch* to its end. No task sees more than ``BRANCH_ROWS`` rows of a tree.
+
+Trees are grown in *groves* that are few enough for their crowns to be broadcast.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, reduce
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnscore.functions.buckets import bucket_number
+from txnscore.models import trees
+from txnscore.operators.preprocessing import COMPACT, PreprocessorModel
+from txnscore.plans.scratch import checkpointed, materialize
+from txnscore.plans.skew import join_lookup
+from txnscore.sources.stages import TableModel
+
+BINS = 256
+BRANCH_ROWS = 250_000
+BROADCAST_NODES = 8_000_000
+
+# Only the edges of the bins are taken from this many rows; the trees grow on all of them.
+_EDGE_ROWS = 20_000
+_TASK_DRAWS = 2_000_000
+_CROWN = -1
+_PART_SCHEMA = "grove int, stem int, nodes binary"
+# A bootstrap sample holds a row a Poisson-distributed number of times.
+_COPIES_CDF = list(accumulate(math.exp(-1) / math.factorial(copies) for copies in range(10)))
+
+# The array steps travel with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(trees)
+
+
+class Size(NamedTuple):
+    """The first ``n_estimators`` trees of a forest, down to ``max_depth``."""
+
+    max_depth: int
+    n_estimators: int
+
+
+def fit_forest(
+    vectors: DataFrame,
+    preprocessor: PreprocessorModel,
+    class_sizes: Mapping[int, int],
+    size: Size,
+    seed: int,
+) -> ForestModel:
+    """Grow a forest on preprocessed rows with a 0/1 ``label`` and a hashed key, ``draw``.
+
+    A split tries each column with a chance of one in the square root of their number. All draws
+    are hashes and all counts whole numbers, so the forest doesn't depend on the partitioning.
+    """
+    good, bad = class_sizes.get(0, 0), class_sizes.get(1, 0)
+    numbers = len(preprocessor.numbers)
+    rules = trees.Rules(numbers, preprocessor.width**-0.5, size.max_depth, (good or 1) / (bad or 1))
+    edges = _bin_edges(vectors, numbers)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (good + bad) * size.n_estimators // _TASK_DRAWS)
+    rows = checkpointed(vectors.select(_codes(edges), "label", "draw").repartition(tasks, "draw"))
+    # Each level of a crown splits at most one node per BRANCH_ROWS rows.
+    crown_nodes = 2 * size.max_depth * math.ceil((good + bad) / BRANCH_ROWS) + 1
+    per_grove = max(1, BROADCAST_NODES // crown_nodes)
+    parts = []
+    for first in range(0, size.n_estimators, per_grove):
+        grove = range(first, min(first + per_grove, size.n_estimators))
+        samples = _bootstrap(rows, grove, seed)
+        crown = _roots(samples, grove, (good, bad), rules, seed)
+        while (is_large := _needs_many_tasks(crown)).any():
+            splits = _crown_splits(samples, crown, is_large, rules)
+            crown = trees.with_splits(crown, np.flatnonzero(is_large), splits, rules)
+        parts.append(_grow_branches(samples, crown, grove, rules, tasks))
+    return ForestModel(reduce(DataFrame.union, parts), edges, size)
+
+
+class ForestModel(TableModel):
+    """A grown forest. ``transform`` appends ``risk_probability`` to preprocessed rows.
+
+    Its ``table`` has a row for the crown of each grove and one for each branch. A forest of up to
+    ``BROADCAST_NODES`` nodes is sent to the rows; for a larger one the rows go to their branches.
+    """
+
+    def __init__(self, table: DataFrame, edges: list[list[float]], size: Sequence[int]):
+        super().__init__(table, edges=edges, size=size)
+        self._edges, self.size = edges, Size(*size)
+
+    def with_probabilities(self, df: DataFrame, sizes: Sequence[Size]) -> DataFrame:
+        """Append the array ``probabilities``, with what each of these parts of the forest says."""
+        if self._whole is not None:
+            return df.withColumn("probabilities", _vote(self._whole, sizes, _codes(self._edges)))
+        if df.isStreaming:
+            raise ValueError("This forest is too large to broadcast; score the rows in batches")
+        numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        rows = numbered.select("_row", _codes(self._edges))
+        depths = sorted({size.max_depth for size in sizes})
+        crowns = self.table.where(F.col("stem") == _CROWN)
+        votes = [
+            materialize(_sum_votes(self._leaf_risks(rows, grove, nodes, depths), sizes, depths))
+            for grove, _, nodes in crowns.toLocalIterator()
+        ]
+        shares = (F.sum(F.get("votes", i)) / size.n_estimators for i, size in enumerate(sizes))
+        totals = reduce(DataFrame.union, votes).groupBy("_row")
+        return numbered.join(totals.agg(F.array(*shares).alias("probabilities")), "_row").drop("_row")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        predicted = self.with_probabilities(dataset, [self.size])
+        return predicted.withColumn("risk_probability", F.get("probabilities", 0)).drop("probabilities")
+
+    @cached_property
+    def _whole(self) -> Broadcast | None:
+        """All nodes in one array, with the place of each tree's root; None if they are too many."""
+        if self.table.agg(F.sum(F.length("nodes"))).first()[0] > BROADCAST_NODES * trees.NODE.itemsize:
+            return None
+        pieces, roots, offset = [], [], 0
+        for _, stem, packed in sorted(self.table.collect(), key=lambda part: part[:2]):
+            piece = np.frombuffer(packed, trees.NODE).copy()
+            piece["child"][piece["child"] > 0] += offset
+            if stem == _CROWN:
+                crown = piece
+                roots.extend(offset + np.flatnonzero(crown["depth"] == 0))
+            else:
+                crown[stem] = piece[0]
+            pieces.append(piece)
+            offset += len(piece)
+        return self.table.sparkSession.sparkContext.broadcast((np.concatenate(pieces), roots))
+
+    def _leaf_risks(self, rows: DataFrame, grove: int, packed: bytes, depths: list[int]) -> DataFrame:
+        """Per row and tree of a grove, the ``risks`` of the nodes that it reaches at each depth."""
+        nodes = np.frombuffer(packed, trees.NODE)
+        crown = rows.sparkSession.sparkContext.broadcast(nodes)
+
+        def walk_crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes, at, risks = trees.as_matrix(batch["codes"]), batch["root"], []
+                for depth in depths:
+                    at = trees.descend(crown.value, at, codes, depth)
+                    risks.append(crown.value["risk"][at])
+                batch = batch.append_column("stem", pa.array(at, pa.int32()))
+                yield batch.append_column("risks", trees.as_lists(np.column_stack(risks)))
+
+        def walk_branch(arrived: pa.Table, part: pa.Table) -> pa.Table:
+            if not len(arrived) or not len(part):
+                return arrived.select(["_row", "root", "risks"])
+            branch = np.frombuffer(part["nodes"][0].as_py(), trees.NODE)
+            codes, risks = trees.as_matrix(arrived["codes"]), trees.as_matrix(arrived["risks"]).copy()
+            at = np.zeros(len(codes))
+            for index, depth in enumerate(depths):
+                if depth > branch["depth"][0]:
+                    at = trees.descend(branch, at, codes, depth)
+                    risks[:, index] = branch["risk"][at]
+            return arrived.select(["_row", "root"]).append_column("risks", trees.as_lists(risks))
+
+        at_stems = _per_tree(rows, int((nodes["depth"] == 0).sum())).mapInArrow(
+            walk_crown, "_row bigint, codes array<int>, root int, stem int, risks array<float>"
+        )
+        # Rows to be scored may crowd into one branch, which is then copied to several tasks.
+        slices = F.ceil(F.count("*") / BRANCH_ROWS).alias("slices")
+        slices = materialize(at_stems.groupBy("stem").agg(slices))
+        sliced = join_lookup(at_stems, slices, "stem")
+        sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("_row"), "slices"))
+        branches = self.table.where(F.col("grove") == grove).join(slices, "stem")
+        branches = branches.selectExpr("stem", "nodes", "explode(sequence(0, slices - 1)) AS slice")
+        return (
+            sliced.groupBy("stem", "slice")
+            .cogroup(branches.groupBy("stem", "slice"))
+            .applyInArrow(walk_branch, "_row bigint, root int, risks array<float>")
+            .withColumn("tree", F.col("root") + grove)
+        )
+
+
+def _bin_edges(vectors: DataFrame, numbers: int) -> list[list[float]]:
+    drawn = vectors.select(COMPACT, "draw").orderBy("draw").limit(_EDGE_ROWS).toArrow()
+    columns = trees.as_matrix(drawn[COMPACT]).T[:numbers]
+    shares = np.arange(BINS - 1) / (BINS - 1)
+    return [np.unique(np.quantile(values, shares, method="lower")).tolist() for values in columns]
+
+
+def _codes(edges: list[list[float]]) -> Column:
+    @F.arrow_udf("array<int>")
+    def codes(compact: pa.Array) -> pa.Array:
+        values = trees.as_matrix(compact).copy()
+        for place, cuts in enumerate(edges):
+            values[:, place] = np.searchsorted(cuts, values[:, place])
+        return trees.as_lists(values.astype("i4"))
+
+    return codes(COMPACT).alias("codes")
+
+
+def _per_tree(rows: DataFrame, count: int) -> DataFrame:
+    return rows.withColumn("root", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
+def _bootstrap(rows: DataFrame, grove: range, seed: int) -> DataFrame:
+    """Each tree's sample: ``root``, ``codes`` and the row's ``good`` or ``bad`` copies."""
+    chance = F.xxhash64("draw", F.col("root") + grove.start, F.lit(seed)) / 2.0**64 + 0.5
+    return (
+        _per_tree(rows, len(grove))
+        .withColumn("chance", chance)
+        .where(F.col("chance") > _COPIES_CDF[0])
+        .withColumn("copies", bucket_number("chance", _COPIES_CDF[1:]))
+        .selectExpr("root", "codes", "copies * int(1 - label) AS good", "copies * int(label) AS bad")
+    )
+
+
+def _roots(
+    samples: DataFrame, grove: range, class_sizes: tuple[int, int], rules: trees.Rules, seed: int
+) -> np.ndarray:
+    """A leaf per tree. One that drew no row of a tiny table votes as the whole table would."""
+    counts = np.tile(class_sizes, (len(grove), 1))
+    for root, *drawn in samples.groupBy("root").sum("good", "bad").collect():
+        counts[root] = drawn
+    seeds = np.random.default_rng(seed).integers(2**32, size=grove.stop)[grove.start :]
+    return trees.new_leaves(rules, 0, seeds, *counts.T)
+
+
+def _needs_many_tasks(crown: np.ndarray) -> np.ndarray:
+    return (crown["reach"] > 0) & (crown["good"] + crown["bad"] > BRANCH_ROWS)
+
+
+def _crown_splits(
+    samples: DataFrame, crown: np.ndarray, wanted: np.ndarray, rules: trees.Rules
+) -> trees.Cells:
+    """One pass for the best split of every ``wanted`` leaf."""
+    shared = samples.sparkSession.sparkContext.broadcast((crown, wanted))
+    schema = "node bigint, place bigint, code int, good bigint, bad bigint"
+
+    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, is_wanted = shared.value
+        for batch in batches:
+            sample = trees.Sample(batch, rules)
+            at = trees.descend(nodes, batch["root"], sample.codes, rules.max_depth)
+            yield pa.record_batch(sample.cells(nodes, at, np.flatnonzero(is_wanted[at]))._asdict())
+
+    def choose(counts: pa.Table) -> pa.Table:
+        cells = trees.Cells(*map(np.asarray, counts.columns))
+        return pa.table(trees.best_splits(shared.value[0], cells, rules)._asdict())
+
+    chosen = (
+        samples.mapInArrow(list_cells, schema)
+        .groupBy("node", "place", "code")
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        .groupBy("node")
+        .applyInArrow(choose, schema)
+        .toArrow()
+    )
+    shared.destroy()
+    return trees.Cells(*map(np.asarray, chosen.columns))
+
+
+def _grow_branches(
+    samples: DataFrame, nodes: np.ndarray, grove: range, rules: trees.Rules, tasks: int
+) -> DataFrame:
+    """The stored parts of a grove: its crown, and a branch for each leaf that is still open."""
+    spark = samples.sparkSession
+    crown = spark.sparkContext.broadcast(nodes)
+
+    def part(stem: int, grown: np.ndarray) -> pa.Table:
+        keys = {"grove": np.int32([grove.start]), "stem": np.int32([stem])}
+        return pa.table({**keys, "nodes": [trees.packed(grown)]})
+
+    def find_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = trees.as_matrix(batch["codes"])
+            at = trees.descend(crown.value, batch["root"], codes, rules.max_depth)
+            yield batch.append_column("stem", pa.array(at)).filter(crown.value["reach"][at] > 0)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        stem = rows["stem"][0].as_py()
+        return part(stem, trees.grow_branch(crown.value[[stem]], trees.Sample(rows, rules), rules))
+
+    branches = (
+        samples.mapInArrow(find_stems, "root int, codes array<int>, good int, bad int, stem bigint")
+        .repartition(tasks, "stem")
+        .groupBy("stem")
+        .applyInArrow(grow, _PART_SCHEMA)
+    )
+    stored = materialize(branches.union(spark.createDataFrame(part(_CROWN, nodes))))
+    crown.destroy()
+    return stored
+
+
+def _vote(forest: Broadcast, sizes: Sequence[Size], codes: Column) -> Column:
+    depths, counts = np.array(sizes).T
+
+    @F.arrow_udf("array<double>")
+    def vote(lists: pa.Array) -> pa.Array:
+        (nodes, roots), rows = forest.value, trees.as_matrix(lists)
+        votes = np.zeros((len(depths), len(rows)))
+        for tree, root in enumerate(roots[: counts.max()]):
+            at = np.full(len(rows), root)
+            for depth in np.unique(depths):
+                at = trees.descend(nodes, at, rows, depth)
+                votes[(depths == depth) & (tree < counts)] += nodes["risk"][at]
+        return trees.as_lists(votes.T / counts)
+
+    return vote(codes)
+
+
+def _sum_votes(leaf_risks: DataFrame, sizes: Sequence[Size], depths: list[int]) -> DataFrame:
+    votes = (
+        F.sum(F.when(F.col("tree") < count, F.get("risks", depths.index(depth))))
+        for depth, count in sizes
+    )
+    return leaf_risks.groupBy("_row").agg(F.array(*votes).alias("votes"))

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.base import RiskModel
-from txnscore.operators.preprocessing import VECTOR, Preprocessor, PreprocessorModel
+from txnscore.models.forest import ForestModel
+from txnscore.operators.preprocessing import COMPACT, VECTOR, Preprocessor, PreprocessorModel
 from txnscore.operators.sampling import balanced_weight, class_sizes
 from txnscore.plans.scratch import checkpointed
 from txnscore.schema import TARGET
@@ -21,14 +22,17 @@ from txnscore.schema import TARGET
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 500_000
 
+Classifier = ProbabilisticClassificationModel | ForestModel
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class TrainingSet:
-    """Labelled customers made ready for MLlib, by default with preprocessing fitted on them.
+    """Labelled customers made ready for a fit, by default with preprocessing fitted on them.
 
-    ``vectors`` has ``features``, ``label`` and a class-balancing ``weight``. Its rows lie in an
-    order fixed by the customer key, so a seeded fit doesn't depend on how the input was stored.
+    ``vectors`` has the preprocessor's outputs, the ``label``, a class-balancing ``weight`` and the
+    hashed key ``draw``. Its rows lie in an order fixed by the customer key, so a seeded fit
+    doesn't depend on how the input was stored.
     """
 
     def __init__(
@@ -48,6 +52,8 @@ class TrainingSet:
             .sortWithinPartitions("customer_id")
             .select(
                 VECTOR,
+                COMPACT,
+                F.xxhash64("customer_id").alias("draw"),
                 F.col(TARGET).cast("double").alias("label", metadata=_TWO_CLASSES),
                 balanced_weight(self.class_sizes).alias("weight"),
             )
@@ -58,10 +64,7 @@ class TrainedModel(RiskModel):
     """A preprocessor and a classifier. It is saved as one ordinary Spark ML ``PipelineModel``."""
 
     def __init__(
-        self,
-        preprocessor: PreprocessorModel,
-        classifier: ProbabilisticClassificationModel,
-        version: int | None = None,
+        self, preprocessor: PreprocessorModel, classifier: Classifier, version: int | None = None
     ):
         self.preprocessor, self.classifier, self.version = preprocessor, classifier, version
 
@@ -72,7 +75,7 @@ class TrainedModel(RiskModel):
 
     def with_probability(self, df: DataFrame) -> DataFrame:
         vectors = self.preprocessor.transform(df)
-        return with_class_probability(vectors, self.classifier, "risk_probability").drop(VECTOR)
+        return with_risk_probability(vectors, self.classifier).drop(VECTOR, COMPACT)
 
     def save(self, path: str) -> None:
         """Write the model to a new path."""
@@ -85,12 +88,13 @@ class TrainedModel(RiskModel):
         return cls(preprocessor, classifier, version)
 
 
-def with_class_probability(
-    vectors: DataFrame, classifier: ProbabilisticClassificationModel, name: str
-) -> DataFrame:
-    """Append, as column ``name``, the classifier's probability of class 1."""
+def with_risk_probability(vectors: DataFrame, classifier: Classifier) -> DataFrame:
+    """Append ``risk_probability``, the classifier's probability of class 1."""
+    predicted = classifier.transform(vectors)
+    if isinstance(classifier, ForestModel):
+        return predicted
     both = classifier.getProbabilityCol()
-    return classifier.transform(vectors).withColumn(name, vector_to_array(both)[1]).drop(both)
+    return predicted.withColumn("risk_probability", vector_to_array(both)[1]).drop(both)
 
 
 def _task_count(df: DataFrame, rows: int) -> int:

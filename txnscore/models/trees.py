@@ -1,0 +1,199 @@
+"""The array steps that the forest's tasks apply to the rows which Spark hands them.
+
+A row is a line of whole-number codes: the bins of its numbers, then the slots of its texts.
+Trees are one flat array of nodes. A row goes on to a node's ``child`` if its code at ``place``
+lies from ``low`` to ``high``, and otherwise to the node after that child. A leaf has child 0.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+_FIELDS = {"low": "i4", "high": "i4", "child": "i4", "risk": "f4", "place": "i2", "depth": "i2"}
+# While a tree grows, a node tries the columns whose hash under its salt is within its reach.
+_GROWTH_FIELDS = {"salt": "u4", "reach": "u4", "good": "i8", "bad": "i8"}
+NODE = np.dtype(list(_FIELDS.items()))
+_GROWING_NODE = np.dtype(list((_FIELDS | _GROWTH_FIELDS).items()), align=True)
+_ALL_COLUMNS = 2**32 - 1
+
+
+class Rules(NamedTuple):
+    """How many codes are bins, and how trees grow. A good row weighs 1."""
+
+    numbers: int
+    column_share: float
+    max_depth: int
+    bad_weight: float
+
+
+class Cells(NamedTuple):
+    """Counts of good and bad rows by node, place and code, as parallel arrays."""
+
+    node: np.ndarray
+    place: np.ndarray
+    code: np.ndarray
+    good: np.ndarray
+    bad: np.ndarray
+
+    def take(self, index: np.ndarray) -> Cells:
+        return Cells(*(column[index] for column in self))
+
+
+class Sample:
+    """Rows of a bootstrap sample, each with its numbers of good and bad copies."""
+
+    def __init__(self, rows: pa.Table | pa.RecordBatch, rules: Rules):
+        self.codes = as_matrix(rows["codes"])
+        self._good, self._bad = (np.asarray(rows[name], "i8") for name in ("good", "bad"))
+        # A number is one column, and each category of a text is a column of its own.
+        places = np.arange(self.codes.shape[1])
+        self._columns = _mix(np.where(places < rules.numbers, 0, self.codes) * len(places) + places)
+
+    def cells(self, nodes: np.ndarray, at: np.ndarray, rows: np.ndarray) -> Cells:
+        """One cell for each of the ``rows`` and each column that the node it is ``at`` tries."""
+        node = at[rows]
+        hashes = self._columns.take(rows, axis=0) * nodes["salt"][node, None]
+        tried = np.flatnonzero(hashes <= nodes["reach"][node, None])
+        index, place = np.divmod(tried, self.codes.shape[1])
+        row = rows[index]
+        return Cells(node[index], place, self.codes[row, place], self._good[row], self._bad[row])
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a two-dimensional array."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return np.asarray(lists.flatten()).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A two-dimensional array as a column of lists."""
+    offsets = np.arange(len(matrix) + 1, dtype="i4") * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def new_leaves(
+    rules: Rules, depth: np.ndarray | int, seed: np.ndarray, good: np.ndarray, bad: np.ndarray
+) -> np.ndarray:
+    """Leaves with these counts. Those that may still be split have a reach above 0."""
+    leaves = np.zeros(len(seed), _GROWING_NODE)
+    leaves["depth"], leaves["salt"], leaves["good"], leaves["bad"] = depth, _mix(seed), good, bad
+    leaves["risk"] = bad * rules.bad_weight / (good + bad * rules.bad_weight)
+    is_open = (good > 0) & (bad > 0) & (depth < rules.max_depth)
+    leaves["reach"] = is_open * int(rules.column_share * _ALL_COLUMNS)
+    return leaves
+
+
+def best_splits(nodes: np.ndarray, cells: Cells, rules: Rules) -> Cells:
+    """Per node, the split with the least weighted Gini impurity, and its first child's counts."""
+    if not len(cells.node):
+        return cells
+    node, place, code, good, bad = _summed(cells)
+    is_number = place < rules.numbers
+    runs = _run_starts((node << 16) + place)
+    good, bad = (np.where(is_number, _running_sum(count, runs), count) for count in (good, bad))
+    # A number is cut half way to the next bin that occurs.
+    cut = np.where(is_number, (code + np.roll(code, -1)) // 2, code)
+    rest_good, rest_bad = nodes["good"][node] - good, nodes["bad"][node] - bad
+    usable = np.flatnonzero(rest_good + rest_bad)
+    splits = Cells(node, place, cut, good, bad).take(usable)
+    if not len(usable):
+        return splits
+    sides = ((splits.good, splits.bad), (rest_good[usable], rest_bad[usable]))
+    impurity = sum(g * (b / (g + rules.bad_weight * b)) for g, b in sides)
+    runs = _run_starts(splits.node)
+    least = _spread(np.minimum.reduceat(impurity, runs), runs, len(impurity))
+    winners = np.flatnonzero(impurity == least)
+    return splits.take(winners[_run_starts(splits.node[winners])])
+
+
+def with_splits(nodes: np.ndarray, tried: np.ndarray, splits: Cells, rules: Rules) -> np.ndarray:
+    """The trees after these splits. A ``tried`` leaf without one tries more columns next time."""
+
+    def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.column_stack([first, second]).ravel()
+
+    parents = nodes.take(splits.node)
+    children = new_leaves(
+        rules,
+        np.repeat(parents["depth"] + 1, 2),
+        paired(parents["salt"], ~parents["salt"]),
+        paired(splits.good, parents["good"] - splits.good),
+        paired(splits.bad, parents["bad"] - splits.bad),
+    )
+    grown = np.concatenate([nodes.view("u1"), children.view("u1")]).view(nodes.dtype)
+    reach = nodes["reach"][tried]
+    grown["reach"][tried] = np.where(reach == _ALL_COLUMNS, 0, np.fmin(reach * 3.0, _ALL_COLUMNS))
+    grown["reach"][splits.node] = 0
+    grown["place"][splits.node] = splits.place
+    grown["low"][splits.node] = np.where(splits.place < rules.numbers, 0, splits.code)
+    grown["high"][splits.node] = splits.code
+    grown["child"][splits.node] = np.arange(len(nodes), len(grown), 2)
+    return grown
+
+
+def grow_branch(stem: np.ndarray, sample: Sample, rules: Rules) -> np.ndarray:
+    """The whole subtree below one open leaf, from all the rows that reach it."""
+    nodes, at = stem, np.zeros(len(sample.codes), "i8")
+    rows = np.arange(len(at))
+    while len(rows := rows[nodes["reach"][at[rows]] > 0]):
+        splits = best_splits(nodes, sample.cells(nodes, at, rows), rules)
+        nodes = with_splits(nodes, np.flatnonzero(nodes["reach"]), splits, rules)
+        _step(nodes, at, sample.codes, rows, rules.max_depth)
+    return nodes
+
+
+def descend(nodes: np.ndarray, start: np.ndarray, codes: np.ndarray, depth: int) -> np.ndarray:
+    """The node that each row reaches from its ``start``, going no deeper than ``depth``."""
+    at, rows = np.array(start, "i8"), np.arange(len(codes))
+    while len(rows):
+        rows = _step(nodes, at, codes, rows, depth)
+    return at
+
+
+def packed(nodes: np.ndarray) -> bytes:
+    """Grown nodes as ``NODE`` records, without what only growing needs."""
+    return nodes[list(NODE.names)].astype(NODE).tobytes()
+
+
+def _step(
+    nodes: np.ndarray, at: np.ndarray, codes: np.ndarray, rows: np.ndarray, depth: int
+) -> np.ndarray:
+    """Move the rows one level down in ``at``, and return those that could go."""
+    node = nodes.take(at[rows])
+    code = codes[rows, node["place"]]
+    goes = (node["child"] > 0) & (node["depth"] < depth)
+    at[rows[goes]] = (node["child"] + ((code < node["low"]) | (code > node["high"])))[goes]
+    return rows[goes]
+
+
+def _summed(cells: Cells) -> Cells:
+    """One cell per node, place and code, in that order."""
+    key = np.ravel_multi_index(cells[:3], [column.max() + 1 for column in cells[:3]])
+    order = np.argsort(key)
+    runs = _run_starts(key[order])
+    names = (column[order[runs]] for column in cells[:3])
+    return Cells(*names, *(np.add.reduceat(count[order], runs) for count in cells[3:]))
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _spread(per_run: np.ndarray, runs: np.ndarray, length: int) -> np.ndarray:
+    return np.repeat(per_run, np.append(runs[1:], length) - runs)
+
+
+def _running_sum(counts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    sums = np.cumsum(counts)
+    return sums - _spread(sums[runs] - counts[runs], runs, len(counts))
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """An odd 32-bit hash, by the finalizer of MurmurHash3."""
+    mixed = ~values.astype("u4")
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        mixed = (mixed ^ (mixed >> shift)) * np.uint32(factor)
+    return mixed | 1

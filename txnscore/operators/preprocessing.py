@@ -9,21 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import (
-    DefaultParamsReadable,
-    DefaultParamsReader,
-    DefaultParamsWritable,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +28,10 @@ from txnscore.plans.ranking import with_total_before
 from txnscore.plans.scratch import materialize
 from txnscore.plans.shapes import small_table
 from txnscore.schema import numeric_columns, require_columns, text_columns
+from txnscore.sources.stages import TableModel
 
 VECTOR = "features"
+COMPACT = "compact_features"
 MAX_NAMED_COLUMNS = 2000
 
 _HALF = Fraction(1, 2)
@@ -85,12 +79,12 @@ def fit_text_fills(df: DataFrame, features: Sequence[str]) -> list[TextScale]:
     return _text_scales(value_counts(df, features), features)
 
 
-def fit_vocabulary(df: DataFrame, features: Sequence[str]) -> tuple[list[TextScale], CodeBook]:
+def fit_vocabulary(df: DataFrame, features: Sequence[str]) -> tuple[list[TextScale], DataFrame]:
     """``fit_text_fills``, and each category's slot: its place, from 0, in code point order."""
     counts = materialize(value_counts(df, features))
     slots = with_total_before(counts, "slot", F.lit(1), ["column_name"], "value")
     table = slots.selectExpr("column_name AS feature", "value AS category", "int(slot) AS code")
-    return _text_scales(counts, features), CodeBook(table)
+    return _text_scales(counts, features), table
 
 
 class Preprocessor(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -107,41 +101,46 @@ class Preprocessor(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
         names = self.getInputCols()
         rows = require_columns(dataset, names).select(*map(named, names))
         numeric, text = numeric_columns(rows, booleans=True), text_columns(rows)
-        numbers, (texts, vocabulary) = concurrently(
-            rows.sparkSession, [lambda: fit_numbers(rows, numeric), lambda: fit_vocabulary(rows, text)]
-        )
-        return PreprocessorModel(numeric, text, numbers, texts, vocabulary)
+        fits = [partial(fit_numbers, rows, numeric), partial(fit_vocabulary, rows, text)]
+        numbers, (texts, vocabulary) = concurrently(rows.sparkSession, fits)
+        return PreprocessorModel(vocabulary, numeric, text, numbers, texts)
 
 
-class PreprocessorModel(Model, MLReadable, MLWritable):
-    """A fitted preprocessor. ``transform`` appends the sparse vector column ``features``.
+class PreprocessorModel(TableModel):
+    """A fitted preprocessor, whose ``table`` is the vocabulary.
 
     Its outputs are ``num__<feature>`` for the numbers, then ``cat__<feature>_<category>`` for
-    every category seen in the fit. Unseen text is all zeros.
+    every category seen in the fit. Unseen text is all zeros. ``transform`` appends them in two
+    forms: the sparse vector ``features``, and the array ``compact_features``, in which each text
+    is the slot of its single 1.
     """
 
     def __init__(
         self,
+        table: DataFrame,
         numeric_inputs: Sequence[str],
         text_inputs: Sequence[str],
-        numbers: Sequence[NumberScale],
-        texts: Sequence[TextScale],
-        vocabulary: CodeBook,
+        numbers: Sequence[Sequence],
+        texts: Sequence[Sequence],
     ):
-        super().__init__()
+        inputs = {"numeric_inputs": numeric_inputs, "text_inputs": text_inputs}
+        super().__init__(table, **inputs, numbers=numbers, texts=texts)
         self.numeric_inputs, self.text_inputs = list(numeric_inputs), list(text_inputs)
-        self.numbers, self.texts, self.vocabulary = list(numbers), list(texts), vocabulary
+        self.numbers = [NumberScale(*number) for number in numbers]
+        self.texts = [TextScale(*text) for text in texts]
+        self.width = len(self.numbers) + sum(text.width for text in self.texts)
+        self._slots = CodeBook(table)
 
     @classmethod
     def pass_through(cls, spark: SparkSession, columns: Sequence[str]) -> PreprocessorModel:
         """A model that takes numeric columns as they are, with 0 for null."""
         numbers = [NumberScale(name, fill=0.0, center=0.0, spread=1.0) for name in columns]
         nothing = small_table(spark, [], "feature string, category string, code int")
-        return cls(columns, [], numbers, [], CodeBook(nothing))
+        return cls(nothing, columns, [], numbers, [])
 
     def output_columns(self) -> DataFrame:
         """One row per output column, with its position in the vector and what was learned."""
-        spark = self.vocabulary.table.sparkSession
+        spark = self.table.sparkSession
         numbers = small_table(
             spark,
             (
@@ -159,7 +158,7 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
             ),
             "feature string, fill_text string, first_position int",
         )
-        categories = self.vocabulary.table.join(F.broadcast(blocks), "feature").select(
+        categories = self.table.join(F.broadcast(blocks), "feature").select(
             (F.col("first_position") + F.col("code")).alias("position"),
             _category_output(F.col("feature"), F.col("category")).alias("output_name"),
             "feature",
@@ -171,7 +170,7 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Append ``<feature>_slot`` per text feature: the place of its 1, null for unseen text."""
         require_columns(df, self.numeric_inputs + self.text_inputs)
-        return self.vocabulary.attach(df, {_slot(t): (t.feature, t.filled()) for t in self.texts})
+        return self._slots.attach(df, {_slot(t): (t.feature, t.filled()) for t in self.texts})
 
     def long_matrix(self, df: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` and output column, leaving out the zeros of one-hot columns."""
@@ -185,11 +184,10 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
 
     def wide_matrix(self, df: DataFrame, key: str) -> DataFrame:
         """One row per ``key`` with a named column per output, for matrices of moderate width."""
-        width = len(self.numbers) + sum(text.width for text in self.texts)
-        if width > MAX_NAMED_COLUMNS:
-            raise ValueError(f"{width} columns are too many to name; use long_matrix or transform")
+        if self.width > MAX_NAMED_COLUMNS:
+            raise ValueError(f"{self.width} columns are too many to name; use long_matrix")
         columns = [n.scaled().alias(f"num__{n.feature}") for n in self.numbers]
-        categories = self.vocabulary.table.orderBy("code").collect()
+        categories = self.table.orderBy("code").collect()
         for text in self.texts:
             columns += [
                 named(_slot(text)).eqNullSafe(code).cast("double").alias(f"cat__{feature}_{value}")
@@ -213,45 +211,8 @@ class PreprocessorModel(Model, MLReadable, MLWritable):
             encoder = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=True)
             parts = encoder.fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=[*scaled, *one_hot], outputCol=VECTOR)
-        return assembler.transform(parts).select(*map(named, dataset.columns), VECTOR)
-
-    def write(self) -> MLWriter:
-        return _ModelWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _ModelReader()
-
-
-class _ModelWriter(MLWriter):
-    def __init__(self, model: PreprocessorModel):
-        super().__init__()
-        self._model = model
-
-    def saveImpl(self, path: str) -> None:
-        model = self._model
-        fitted = {
-            "numeric_inputs": model.numeric_inputs,
-            "text_inputs": model.text_inputs,
-            "numbers": [number._asdict() for number in model.numbers],
-            "texts": [text._asdict() for text in model.texts],
-        }
-        DefaultParamsWriter.saveMetadata(model, path, self.sparkSession, {"fitted": fitted})
-        model.vocabulary.table.write.parquet(f"{path}/vocabulary")
-
-
-class _ModelReader(MLReader):
-    def load(self, path: str) -> PreprocessorModel:
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        fitted = metadata["fitted"]
-        model = PreprocessorModel(
-            fitted["numeric_inputs"],
-            fitted["text_inputs"],
-            [NumberScale(**number) for number in fitted["numbers"]],
-            [TextScale(**text) for text in fitted["texts"]],
-            CodeBook(self.sparkSession.read.parquet(f"{path}/vocabulary")),
-        )
-        return model._resetUid(metadata["uid"])
+        compact = F.array(*scaled, *slots).cast("array<double>").alias(COMPACT)
+        return assembler.transform(parts).select(*map(named, dataset.columns), VECTOR, compact)
 
 
 def _text_scales(counts: DataFrame, features: Sequence[str]) -> list[TextScale]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.scores import MAX_SCORE, MIN_SCORE, credit_score, high_risk_flag
 from txnscore.functions.values import total
 from txnscore.models.base import RiskModel
-from txnscore.plans.shapes import evaluated_once
+from txnscore.plans.shapes import aggregate_rows, evaluated_once
 from txnscore.schema import TARGET
 from txnscore.sources.requests import with_features, with_fields
 

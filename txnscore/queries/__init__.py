@@ -4,3 +4,35 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Queries that run a who
 output to a scratch folder and return what they read back. The ``*_sql`` modules state the same
 results in DuckDB SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "ingestion",
+    "profiles",
+    "features",
+    "segments",
+    "evidence",
+    "preprocessing",
+    "training",
+    "evaluation",
+    "scoring",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the modules in ``TOPICS``."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

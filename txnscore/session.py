@@ -10,10 +10,23 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line behind every column expression takes longer than many a query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds and passes repeat their plans, and so can reuse the code generated for them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Streaming state has a row per customer or request, which may not fit on the executors' heaps.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``settings`` laid over the defaults."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("txnscore").config(map=chosen).getOrCreate()
+    builder = SparkSession.builder.appName("txnscore").config(map=chosen)
+    return SparkSession.getActiveSession() or builder.getOrCreate()

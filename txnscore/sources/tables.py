@@ -1,4 +1,4 @@
-"""Reading and writing whole tables as Parquet or CSV."""
+"""Reading and writing whole tables. The names of the files tell their format."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from txnscore.sources.files import Location
 _LOG = logging.getLogger(__name__)
 
 _CSV_NAME = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
+_JSON_NAME = re.compile(r"\.(jsonl?|ndjson)(\.\w+)?$", re.IGNORECASE)
 # Standard quoting, with padding kept; Spark's defaults escape with a backslash and trim.
 _CSV_DIALECT = {
     "header": True,
@@ -40,8 +41,8 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Any table, from CSV if its files are named ``*.csv``, else from Parquet."""
-    table = read_csv(spark, path) if _holds_csv(spark, path) else spark.read.parquet(str(path))
-    return with_standard_names(table)
+    is_csv = _holds(spark, path, _CSV_NAME)
+    return with_standard_names(read_csv(spark, path) if is_csv else spark.read.parquet(str(path)))
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -50,7 +51,7 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     A CSV file without those columns is an error. Unreadable lines are counted in the log and
     skipped; the ingest job lists them.
     """
-    if not _holds_csv(spark, path):
+    if not _holds(spark, path, _CSV_NAME):
         return require_columns(with_standard_names(spark.read.parquet(str(path))))
     lines = csv_exports.read_lines(spark, path)
     headers = materialize(csv_exports.file_headers(lines))
@@ -61,6 +62,17 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return csv_exports.accepted_records(parsed)
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Scoring requests from Parquet, or from ``*.jsonl`` files with one ``body`` per line.
+
+    A request from such a file is known by its ``file_id`` and ``line_no``.
+    """
+    if not _holds(spark, path, _JSON_NAME):
+        return require_columns(spark.read.parquet(str(path)), ("body",))
+    lines = csv_exports.read_lines(spark, path).where(F.col("line_text") != "")
+    return lines.withColumnRenamed("line_text", "body")
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header, with each column's type inferred from all its values.
 
@@ -86,7 +98,5 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.csv(path, schema=schema, **options)
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    if _CSV_NAME.search(str(path)):
-        return True
-    return any(_CSV_NAME.search(name) for name in Location(spark, path).names())
+def _holds(spark: SparkSession, path: str, file_name: re.Pattern) -> bool:
+    return any(map(file_name.search, [str(path), *Location(spark, path).names()]))
