@@ -2,17 +2,26 @@ import os
 
 import pytest
 
+from tests.support import table
+from txnscore.models.terms import TERM_TABLES
 from txnscore.plans import codebook, ranking, skew
 from txnscore.session import get_session
+from txnscore.sources.files import Location
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder):
     session = get_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": shared_folder,
             # A zone with daylight saving and a half-hour offset shows any result that leans on it.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
@@ -37,18 +46,76 @@ def tiny_dir(data_root):
 
 
 @pytest.fixture
-def large_table_routes(spark, monkeypatch):
+def four_customers(spark):
+    return table(
+        spark,
+        "transaction_id string, customer_id string, amount bigint, txn_value bigint,"
+        " transaction_start_time string, product_category string, channel_id string",
+        ("T1", "C1", 100, 100, "2024-01-01T10:00:00Z", "airtime", "web"),
+        ("T2", "C1", 200, 200, "2024-01-02T11:00:00Z", "data", "android"),
+        ("T3", "C2", 50, 50, "2024-01-03T12:00:00Z", "airtime", "web"),
+        ("T4", "C2", 75, 75, "2024-01-04T13:00:00Z", "utility", "ios"),
+        ("T5", "C3", 10, 10, "2023-12-01T08:00:00Z", "data", "web"),
+        ("T6", "C4", 500, 500, "2024-01-04T09:00:00Z", "airtime", "android"),
+    )
+
+
+@pytest.fixture(scope="session")
+def registry(spark, tmp_path_factory):
+    """Version 1 has the log-odds ``age``; version 2 ``(recency - 10) / 5``, less 1 on the web."""
+    folder = tmp_path_factory.mktemp("registry")
+    rows = {
+        "model_registry": [(2, 0), (1, 0)],
+        "model_numeric_terms": [(1, "age", 0, 0, 0, 1), (2, "recency", 5, 10, 5, 1)],
+        "model_category_terms": [(2, "most_common_channel_id", "web", True, -1)],
+    }
+    for name, schema in TERM_TABLES.items():
+        table(spark, schema, *rows[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values):
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def large_table_routes(settings, monkeypatch):
     """Lower every size limit, so that small tables take the routes that huge ones would."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
     monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
     monkeypatch.setattr(codebook, "INLINE_CODES", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """A function that makes a job stop just ``"before"`` or ``"after"`` its next commit."""
+    commit = Location.touch
+
+    def arm(moment):
+        def stop(marker):
+            monkeypatch.setattr(Location, "touch", commit)
+            if moment == "after":
+                commit(marker)
+            raise InterruptedError
+
+        monkeypatch.setattr(Location, "touch", stop)
+
+    return arm

@@ -20,6 +20,12 @@ def numbers(spark, values, data_type="double"):
     return small_table(spark, ([value] for value in values), f"x {data_type}")
 
 
+def evaluate_on(spark, expression, values, data_type):
+    """The result of an expression of column ``x`` for each of the values, in their order."""
+    results = numbers(spark, values, data_type).select(expression).toArrow().column(0)
+    return list(map(_plain, results.to_pylist()))
+
+
 def transactions(spark, *records):
     """A full transaction table from dicts; the columns that a dict leaves out are null."""
     rows = ([record.get(name) for name in TRANSACTION_COLUMNS] for record in records)
@@ -42,8 +48,10 @@ def keyed(df, key, value=None):
 
 def assert_same_rows(actual, expected):
     """Equal as multisets of rows, with floats equal to nine digits."""
-    actual = rows_of(actual)
-    expected = sorted(expected, key=_sort_key) if isinstance(expected, list) else rows_of(expected)
+    actual, expected = (
+        sorted(rows, key=_sort_key) if isinstance(rows, list) else rows_of(rows)
+        for rows in (actual, expected)
+    )
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -19,7 +19,15 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import as_number, mean, most_frequent, named, saturate, spread
+from txnscore.functions.values import (
+    as_number,
+    mean,
+    most_frequent,
+    named,
+    quoted,
+    saturate,
+    spread,
+)
 from txnscore.operators.profiling import value_counts
 from txnscore.plans.codebook import CodeBook
 from txnscore.plans.concurrency import concurrently
@@ -197,6 +205,18 @@ class PreprocessorModel(TableModel):
         return self.with_slots(df).select(key, *columns)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        scaled, slots = self._vector_parts
+        parts = self.with_slots(dataset).withColumns(scaled).select("*", *slots.values())
+        one_hot = [f"_one_hot_{index}" for index in range(len(slots))]
+        if slots:
+            encoder = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=True)
+            parts = encoder.fit(parts).transform(parts)
+        assembler = VectorAssembler(inputCols=[*scaled, *one_hot], outputCol=VECTOR)
+        compact = f"CAST(array({', '.join([*scaled, *slots])}) AS array<double>) AS {COMPACT}"
+        return assembler.transform(parts).selectExpr(*map(quoted, dataset.columns), VECTOR, compact)
+
+    @cached_property
+    def _vector_parts(self) -> tuple[dict[str, Column], dict[str, Column]]:
         scaled = {f"_scaled_{index}": saturate(n.scaled()) for index, n in enumerate(self.numbers)}
         # Unseen text takes one slot more, which the encoder drops. Declared sizes spare it a scan.
         slots = {
@@ -205,14 +225,7 @@ class PreprocessorModel(TableModel):
             )
             for index, t in enumerate(self.texts)
         }
-        parts = self.with_slots(dataset).withColumns(scaled).select("*", *slots.values())
-        one_hot = [f"_one_hot_{index}" for index in range(len(slots))]
-        if slots:
-            encoder = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=True)
-            parts = encoder.fit(parts).transform(parts)
-        assembler = VectorAssembler(inputCols=[*scaled, *one_hot], outputCol=VECTOR)
-        compact = F.array(*scaled, *slots).cast("array<double>").alias(COMPACT)
-        return assembler.transform(parts).select(*map(named, dataset.columns), VECTOR, compact)
+        return scaled, slots
 
 
 def _text_scales(counts: DataFrame, features: Sequence[str]) -> list[TextScale]:

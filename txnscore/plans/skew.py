@@ -51,10 +51,8 @@ def summarize_by_key(
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough to copy to every executor."""
-    if df.count() > BROADCAST_ROWS:
-        return False
-    size = F.sum(F.octet_length(F.struct("*").cast("string")))
-    return (df.agg(size).first()[0] or 0) <= BROADCAST_BYTES
+    rows, size = df.selectExpr("count(*)", "sum(octet_length(string(struct(*))))").first()
+    return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
