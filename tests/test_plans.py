@@ -75,15 +75,20 @@ def test_a_salted_join_equals_the_plain_one(skewed, large_table_routes, how):
 
 def test_a_salted_join_spreads_hot_keys_evenly(skewed, large_table_routes):
     joined = skew.join_lookup(*skewed, "key", "left")
-    per_task = Counter(rows_of(joined.select(F.spark_partition_id(), "code"), "SPARK_PARTITION_ID()"))
+    per_task = Counter(rows_of(joined.withColumn("task", F.spark_partition_id()), "task"))
     assert len(per_task) == 8 and max(per_task.values()) < 150
 
 
 def test_hot_and_ordinary_keys_are_each_summarized_once(skewed, large_table_routes):
-    def summarize(rows):
-        return rows.groupBy("key").sum("n")
+    def in_turn(rows):
+        return skew.aggregate_in_turn(rows, "key", {"sum": F.sum("n")}).withColumn("hot", F.lit(0))
 
-    assert_same_rows(skew.summarize_by_key(skewed[0], "key", summarize), summarize(skewed[0]))
+    def grouped(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("sum"), F.lit(1).alias("hot"))
+
+    summary = skew.summarize_by_key(skewed[0], "key", ordinary=in_turn, hot=grouped)
+    assert_same_rows(summary.drop("hot"), grouped(skewed[0]).drop("hot"))
+    assert rows_of(summary.where("hot = 1"), "key") == [("hot",), (None,)]
 
 
 def test_ranks_across_tasks_share_ties_and_skip_nulls(spark, large_table_routes):

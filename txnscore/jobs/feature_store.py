@@ -6,6 +6,8 @@ are computed from: running totals per customer, and a tally of each customer's c
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,8 +49,7 @@ class FeatureStore:
             }
         )
         snapshot = self._tables.folder.read("totals").agg(day_after(F.max("last_transaction")))
-        most_common = features.most_common_values(_CATEGORY_TYPES)
-        modes = features.per_customer(self._tables.read("tally"), most_common)
+        modes = features.modes_of_tally(self._tables.read("tally"), _CATEGORY_TYPES)
         return features.join_features(features.with_rfm(activity, snapshot.scalar()), modes)
 
 
@@ -89,10 +90,13 @@ def _merge_totals(parts: DataFrame) -> DataFrame:
 def _tally(delivery: DataFrame) -> DataFrame:
     lacking = {name: F.lit(None) for name in _CATEGORY_TYPES if name not in delivery.columns}
     rows = features.of_known_customers(delivery).withColumns(lacking)
+    tally = partial(features.tally_values, columns=_CATEGORY_TYPES)
     return summarize_by_key(
         rows.select("customer_id", *_CATEGORY_TYPES),
         "customer_id",
-        lambda part: features.tally_values(part, _CATEGORY_TYPES),
+        # With a customer's rows side by side, their counters stay in the processor's cache.
+        ordinary=lambda part: tally(part.sortWithinPartitions(F.xxhash64("customer_id"))),
+        hot=tally,
     )
 
 

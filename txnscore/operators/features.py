@@ -6,7 +6,7 @@ Rows without a customer describe nobody, but their times still move the snapshot
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.times import day_after, elapsed_days, instant_literal, start_instant
 from txnscore.functions.values import as_number, most_frequent, present, sample_std, total
-from txnscore.plans.skew import summarize_by_key
+from txnscore.plans.skew import aggregate_in_turn, summarize_by_key
 from txnscore.schema import CATEGORY_COLUMNS, SPENDING_FEATURES, require_columns
 
 
@@ -118,24 +118,17 @@ def tally_values(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return cells.groupBy("customer_id", "column_no", "value").count()
 
 
-def most_common_values(columns: Mapping[str, str]) -> list[Column]:
-    """Aggregates over a tally: ``most_common_<column>``, ties to the smallest in its own type."""
-    return [
+def modes_of_tally(tally: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Each customer's ``most_common_<column>``, ties going to the smallest in the column's type."""
+    modes = (
         most_frequent(
             F.expr(f"CAST(if(column_no = {no}, value, NULL) AS {data_type})"), F.col("count")
         ).alias(f"most_common_{name}")
         for no, (name, data_type) in enumerate(columns.items())
-    ]
-
-
-def per_customer(tally: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """Aggregate a tally by customer.
-
-    Aggregates that keep text make Spark sort the groups. A hash in front of the key sorts far
-    faster than ids that all begin alike.
-    """
+    )
+    # Aggregates that keep text make Spark sort the groups, and a hash sorts faster than an id.
     customers = tally.groupBy(F.xxhash64("customer_id").alias("_hash"), "customer_id")
-    return customers.agg(*aggregates).drop("_hash")
+    return customers.agg(*modes).drop("_hash")
 
 
 def customer_modes(transactions: DataFrame) -> DataFrame:
@@ -145,9 +138,12 @@ def customer_modes(transactions: DataFrame) -> DataFrame:
     rows = of_known_customers(transactions).select("customer_id", *columns)
     if not columns:
         return rows.distinct()
-    modes = most_common_values(columns)
+    modes = {f"most_common_{n}": F.mode(present(rows, n), deterministic=True) for n in columns}
     return summarize_by_key(
-        rows, "customer_id", lambda part: per_customer(tally_values(part, columns), modes)
+        rows,
+        "customer_id",
+        ordinary=lambda part: aggregate_in_turn(part, "customer_id", modes),
+        hot=lambda part: modes_of_tally(tally_values(part, columns), columns),
     )
 
 

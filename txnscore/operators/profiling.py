@@ -39,7 +39,16 @@ def table_overview(df: DataFrame, identifiers: Iterable[str] = IDENTIFIERS) -> D
 
 
 def preview_rows(df: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows in ascending order of all columns, nulls last, so every run shows the same."""
+    """The first rows in ascending order of all columns, nulls last, so every run shows the same.
+
+    A pass over the first column alone finds how far they reach, so that the rest of a wide table
+    is skipped instead of compared.
+    """
+    first = df.columns[0]
+    if first in text_columns(df) + numeric_columns(df):
+        leading = df.select(named(first).alias("key")).dropna().orderBy("key").take(rows)
+        if len(leading) == rows > 0:
+            df = df.where(named(first) <= leading[-1]["key"])
     values = df.select(*(present(df, name).alias(name) for name in df.columns))
     order = [F.asc_nulls_last(named(name)) for name in df.columns]
     position = F.row_number().over(Window.orderBy(*order))

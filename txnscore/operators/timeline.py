@@ -7,18 +7,12 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.times import elapsed_days, start_instant, utc_date, utc_hour, utc_midnight
 from txnscore.functions.values import present, total
-from txnscore.operators.features import (
-    is_counted,
-    most_common_values,
-    of_known_customers,
-    per_customer,
-    tally_values,
-)
+from txnscore.operators.features import is_counted, of_known_customers
 from txnscore.plans.scratch import materialize
-from txnscore.plans.skew import summarize_by_key
+from txnscore.plans.skew import aggregate_in_turn, summarize_by_key
 from txnscore.schema import require_columns
 
-_HABITS = {"hour": "int", "day": "int", "month": "int", "year": "int"}
+TIME_PARTS = ("hour", "day", "month", "year")
 
 
 def with_datetime_features(transactions: DataFrame) -> DataFrame:
@@ -40,19 +34,22 @@ def time_habits(transactions: DataFrame) -> DataFrame:
     require_columns(transactions, ("customer_id", "transaction_start_time"))
     rows = with_datetime_features(of_known_customers(transactions)).select(
         "customer_id",
-        *(F.col(f"transaction_{part}").alias(part) for part in _HABITS),
-        F.unix_date(utc_date(F.col("start_utc"))).alias("date"),
+        *(f"transaction_{part}" for part in TIME_PARTS),
+        utc_date(F.col("start_utc")).alias("date"),
     )
-    is_date = (F.col("column_no") == len(_HABITS)) & F.isnotnull("value")
-    habits = [
-        total(F.when(is_date, F.col("count"))).alias("timed_rows"),
-        F.count_if(is_date).alias("active_days"),
-        *most_common_values(_HABITS),
-    ]
-    columns = {**_HABITS, "date": "int"}
-    return summarize_by_key(
-        rows, "customer_id", lambda part: per_customer(tally_values(part, columns), habits)
+    # The calendar bounds what these aggregates hold, however many rows a customer has.
+    habits = {
+        "timed_rows": F.count("date"),
+        "active_days": F.collect_set("date"),
+        **{f"most_common_{p}": F.mode(f"transaction_{p}", deterministic=True) for p in TIME_PARTS},
+    }
+    summary = summarize_by_key(
+        rows,
+        "customer_id",
+        ordinary=lambda part: aggregate_in_turn(part, "customer_id", habits),
+        hot=lambda part: part.groupBy("customer_id").agg(*(a.alias(n) for n, a in habits.items())),
     )
+    return summary.withColumn("active_days", F.size("active_days").cast("bigint"))
 
 
 def monthly_rfm(transactions: DataFrame) -> DataFrame:

@@ -1,15 +1,17 @@
-"""Joins and multi-level aggregations in which one key may hold a large share of the rows."""
+"""Joins and aggregations in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
 
-HOT_KEY_ROWS = 1_000_000
+Summary = Callable[[DataFrame], DataFrame]
+
+HOT_KEY_ROWS = 250_000
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 
@@ -34,19 +36,43 @@ def hot_key_test(df: DataFrame, key: str) -> Column | None:
     return F.isnull(key) | listed if None in keys else F.isnotnull(key) & listed
 
 
-def summarize_by_key(
-    df: DataFrame, key: str, summarize: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``summarize``, a chain of aggregations that all group by ``key`` and maybe more.
+def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -> DataFrame:
+    """Summarize each key's rows by one of two routes, which must give the same result.
 
-    Ordinary keys are shuffled once, after which the whole chain runs in place. Hot keys skip
-    that shuffle, so Spark pre-aggregates them where they lie and spreads the finer groups.
+    ``ordinary`` gets rows that are already shuffled by the key, so whatever it does per key runs
+    in place. ``hot`` gets the rows of the hot keys where they lie, and must pre-aggregate them.
     """
     is_hot = hot_key_test(df, key)
-    ordinary = df if is_hot is None else df.where(~is_hot)
-    # With a key's rows side by side, its groups stay in the processor's cache.
-    summary = summarize(ordinary.repartition(key).sortWithinPartitions(F.xxhash64(key)))
-    return summary if is_hot is None else summary.unionByName(summarize(df.where(is_hot)))
+    if is_hot is None:
+        return ordinary(df.repartition(key))
+    return ordinary(df.where(~is_hot).repartition(key)).unionByName(hot(df.where(is_hot)))
+
+
+def aggregate_in_turn(df: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row of plain aggregates per key, for ordinary keys only, taken one after the other.
+
+    A grouping would keep the buffers of many keys at once, and serialize each of them between its
+    two phases. For object buffers such as those of ``mode`` that doubles the work.
+    """
+    # A hash in front of the key sorts far faster than ids that all begin alike.
+    own = Window.partitionBy("_hash", key).orderBy("_hash")
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = (aggregate.over(whole).alias(name) for name, aggregate in aggregates.items())
+    return (
+        df.withColumn("_hash", F.xxhash64(key))
+        .select(key, *columns, F.row_number().over(own).alias("_place"))
+        .where("_place = 1")
+        .drop("_place")
+    )
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """Deal a scan that has too few tasks to all cores, before costly work on each of its rows.
+
+    A large table has tasks enough, so it is never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
 
 
 def fits_broadcast(df: DataFrame) -> bool:

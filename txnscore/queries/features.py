@@ -32,7 +32,7 @@ def datetime_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id",
         "transaction_start_time",
         "start_utc",
-        *(f"transaction_{part}" for part in ("hour", "day", "month", "year")),
+        *(f"transaction_{part}" for part in timeline.TIME_PARTS),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.operators.features import customer_features, customer_measures
 from txnscore.operators.labels import labelled_customers, labelled_predictions
 from txnscore.plans.scratch import materialize
-from txnscore.sources.tables import load_table
+from txnscore.sources.tables import load_table, read_requests, table_path
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON scoring requests."""
-    return load_table(spark, data_dir, "scoring_requests")
+    return read_requests(spark, table_path(data_dir, "scoring_requests"))
 
 
 def stored_rfm(spark: SparkSession, data_dir: str) -> DataFrame:

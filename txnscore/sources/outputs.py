@@ -12,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from txnscore.sources.files import Location, NewFolder
 
 EDITIONS_BEFORE_REWRITE = 8
 
+_MAX_TAG_LENGTH = 160
+
 
 class Edition(NamedTuple):
     """One write. It ``replaces`` all before it or adds to them; ``tag`` names what it wrote."""
@@ -45,7 +48,7 @@ class OutputFolder:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag was ever committed."""
-        return any(edition.tag == tag for edition in self.editions)
+        return _as_file_name(tag) in (edition.tag for edition in self.editions)
 
     def current(self) -> list[Edition]:
         """The editions in force: the last replacing one and those added since."""
@@ -79,7 +82,7 @@ class OutputFolder:
         """An edition to fill in any format. It is committed if the block ends without an error."""
         number = self.editions[-1].number + 1 if self.editions else 1
         kind = "replaces" if replaces else "adds"
-        marker = f"{number:06d}-{uuid4().hex[:8]}-{kind}-{quote(tag, safe='')}"
+        marker = f"{number:06d}-{uuid4().hex[:8]}-{kind}-{_as_file_name(tag)}"
         edition = self._edition(marker)
         folder = NewFolder(self.spark, edition.path)
         yield edition
@@ -99,7 +102,7 @@ class OutputFolder:
     def _edition(self, marker: str) -> Edition:
         number, suffix, kind, tag = marker.split("-", 3)
         path = f"{self._root}/edition-{number}-{suffix}"
-        return Edition(int(number), kind == "replaces", unquote(tag), path)
+        return Edition(int(number), kind == "replaces", tag, path)
 
 
 class MergedTables:
@@ -130,3 +133,8 @@ class MergedTables:
         """The table with one row per key."""
         rows = self.folder.read(table)
         return rows if len(self.folder.current()) == 1 else self._merges[table](rows)
+
+
+def _as_file_name(tag: str) -> str:
+    readable = quote(tag, safe="")
+    return readable if len(readable) <= _MAX_TAG_LENGTH else sha256(tag.encode()).hexdigest()

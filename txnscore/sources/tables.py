@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from txnscore.functions.csv_text import field_value
 from txnscore.functions.values import named
 from txnscore.plans.scratch import materialize
+from txnscore.plans.skew import spread_out
 from txnscore.schema import require_columns, with_standard_names
 from txnscore.sources import csv_exports
 from txnscore.sources.files import Location
@@ -68,7 +69,7 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     A request from such a file is known by its ``file_id`` and ``line_no``.
     """
     if not _holds(spark, path, _JSON_NAME):
-        return require_columns(spark.read.parquet(str(path)), ("body",))
+        return spread_out(spark.read.parquet(str(path)))
     lines = csv_exports.read_lines(spark, path).where(F.col("line_text") != "")
     return lines.withColumnRenamed("line_text", "body")
 
