@@ -30,7 +30,7 @@ def run(command, source, output, *options):
 
 
 def test_training_on_an_export_and_scoring_with_the_winner(spark, raw, export, tmp_path):
-    run("train", export, tmp_path / "models", "--families", "random_forest", "--exclude", "monetary")
+    run("train --families random_forest --exclude monetary", export, tmp_path / "models")
     registry = ("--registry", tmp_path / "models/registry")
     run("score-book", export, tmp_path / "book", *registry)
     book = OutputFolder(spark, tmp_path / "book").read("scores")

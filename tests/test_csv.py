@@ -63,7 +63,8 @@ def test_headers_are_checked_by_exact_name(spark):
 
 def test_one_value_can_widen_a_column(spark):
     lines = export(spark, ["a,b,c,d", "1,1,1,NA", f"2,{2**63},1 000", '"x', "x,x,x,x,x"])
-    found = rows_of(csv_exports.inferred_types(lines), "column_name", "inferred_type", "missing_count")
+    types = csv_exports.inferred_types(lines)
+    found = rows_of(types, "column_name", "inferred_type", "missing_count")
     assert found == [("a", "bigint", 0), ("b", "double", 0), ("c", "string", 0), ("d", None, 2)]
 
 

@@ -31,7 +31,11 @@ def test_spending_of_four_customers(four_customers):
 
 @pytest.mark.parametrize(
     ("snapshot", "expected"),
-    [(None, [3, 1, 35, 1]), ("2024-01-05", [2, 0, 34, 0]), ("2024-01-04T13:00+01:00", [2, -1, 34, 0])],
+    [
+        (None, [3, 1, 35, 1]),
+        ("2024-01-05", [2, 0, 34, 0]),
+        ("2024-01-04T13:00+01:00", [2, -1, 34, 0]),
+    ],
 )
 def test_recency_at_own_and_given_snapshots(four_customers, snapshot, expected):
     rfm = features.customer_rfm(four_customers, snapshot)
@@ -60,7 +64,8 @@ def test_a_customer_without_values_and_a_row_without_a_customer(spark):
     )
     found = keyed(features.customer_features(rows), "customer_id")
     assert found.keys() == {"blank", "early"} and found["early"]["recency"] == 11
-    assert [found["blank"][name] for name in FEATURES] == [0, None, 0, 0, 0, None, 0, 0] + [None] * 8
+    blank = [found["blank"][name] for name in FEATURES]
+    assert blank == [0, None, 0, 0, 0, None, 0, 0] + [None] * 8
 
 
 def test_without_ids_amounts_are_counted(spark):

@@ -87,12 +87,14 @@ def test_the_missing_share_rounds_half_to_even(spark):
 
 
 def test_sketched_quartiles_are_within_their_rank_error(spark, data_dir, raw):
-    for name, row in keyed(profiles.approx_describe_numeric(spark, data_dir), "column_name").items():
-        values = raw[name].dropna().to_numpy()
-        exact = [len(values), values.mean(), values.std(ddof=1), values.min(), values.max()]
-        assert [row[s] for s in ("value_count", "mean", "std", "min", "max")] == pytest.approx(exact)
-        for share, estimate in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
-            assert np.mean(values < estimate) - 0.001 <= share <= np.mean(values <= estimate) + 0.001
+    found = rows_of(profiles.approx_describe_numeric(spark, data_dir))
+    assert len(found) == 4
+    for name, count, mean, std, least, *quartiles, greatest in found:
+        values = raw[name].dropna()
+        assert (count, least, greatest) == (len(values), values.min(), values.max())
+        assert (mean, std) == pytest.approx((values.mean(), values.std()))
+        for share, value in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+            assert np.mean(values < value) - 0.001 <= share <= np.mean(values <= value) + 0.001
 
 
 def test_sketched_distinct_counts_are_close(spark, data_dir, raw):

@@ -22,6 +22,10 @@ TABLES = (
     "model_category_terms",
 )
 TABLES_WITH_COPIES = ("raw_transactions", "scoring_requests", "holdout_predictions")
+NEVER_MISSING = {
+    *("file_id", "line_no", "line_text", "request_id", "received_at"),
+    *("run_id", "job_id", "experiment", "model_family", "started_at"),
+}
 SIZE_DEPENDENT = (
     "ingest_csv_exports",
     "csv_inferred_types",
@@ -47,7 +51,7 @@ STATED = {
 
 @pytest.fixture(scope="module")
 def roughened_dir(tiny_dir, tmp_path_factory):
-    """The smallest tables shuffled, with repeated rows and a fifth of all transaction values gone."""
+    """The smallest tables shuffled, with copies, and a fifth of the transaction values gone."""
     folder, chance = tmp_path_factory.mktemp("roughened"), random.Random(7)
     for name in TABLES:
         source = pq.read_table(f"{tiny_dir}/{name}.parquet")
@@ -61,18 +65,43 @@ def roughened_dir(tiny_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=[0, 3], ids=["no_rows", "blank_rows"])
+def bare_dir(request, tiny_dir, tmp_path_factory):
+    """The models beside tables without rows, or with a few whose values are all missing."""
+    folder = tmp_path_factory.mktemp("bare")
+    for name in TABLES:
+        source = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        if not name.startswith("model_"):
+            rows = [
+                {"customer_id": str(number), "is_high_risk": 1}
+                | {column: row[column] for column in row.keys() & NEVER_MISSING}
+                for number, row in enumerate(source.slice(0, request.param).to_pylist())
+            ]
+            source = pa.Table.from_pylist(rows, source.schema)
+        pq.write_table(source, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     query, sql = STATED[name]
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql_despite_gaps_and_copies(spark, roughened_dir, name):
     query, sql = STATED[name]
     assert_matches_sql(query(spark, roughened_dir), sql, roughened_dir)
 
 
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_without_values(spark, bare_dir, name):
+    query, sql = STATED[name]
+    assert_matches_sql(query(spark, bare_dir), sql, bare_dir)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_routes_for_large_tables_give_the_same_rows(spark, roughened_dir, large_table_routes, name):
     query, sql = STATED[name]

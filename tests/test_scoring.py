@@ -51,10 +51,11 @@ def test_log_odds_add_up_from_the_terms(spark, registry):
 
 
 def test_unusable_requests_get_the_first_reason_that_applies(spark, registry):
-    not_json = [None, "", "hello", body()[:-1], body() + "]", body() + ",1", body("NaN"), body("01")]
-    other_shape = ["null", f"[{body()}]", '{"features": []}', '{"features": "{}"}', '{"Features": {}}']
+    broken = [None, "", "hello", body()[:-1], body() + "]", body() + ",1"]
+    lenient = [body("NaN"), body("01"), body().replace('"', "'")]
+    misshapen = ["null", f"[{body()}]", '{"features":[]}', '{"features":"{}"}', '{"Features":{}}']
     cases = {
-        **dict.fromkeys([*not_json, body().replace('"', "'"), *other_shape], ("malformed", None)),
+        **dict.fromkeys(broken + lenient + misshapen, ("malformed", None)),
         '{"features": {}}': ("missing_feature", CHANNEL),
         body(channel="1").replace("recency", "Recency"): ("missing_feature", "recency"),
         **{body(value): ("bad_type", "recency") for value in ('"7"', "true", "[7]", "{}")},
@@ -80,7 +81,8 @@ def test_each_version_rejects_by_its_own_features(spark, registry):
 def test_a_chosen_model_wins_and_a_rerun_replaces_both_tables(spark, registry, tmp_path):
     rows = requests(spark, [body(), "junk"])
     latest = score_requests(rows, tmp_path, registry)
-    assert rows_of(latest.read("responses"), "model_version", "credit_score") == [(2, 575), (2, None)]
+    scores = rows_of(latest.read("responses"), "model_version", "credit_score")
+    assert scores == [(2, 575), (2, None)]
     assert rows_of(latest.read("rejects"), "body", "reason") == [("junk", "malformed")]
     score_requests(rows, tmp_path, registry, model=1)
     output = OutputFolder(spark, tmp_path)

@@ -27,7 +27,8 @@ def run_with_a_crash(request, spark, tiny_dir, tmp_path, stop_once, monkeypatch)
 
     def run(job, name, **options):
         def catch_up():
-            job(SOURCES[name](spark, inbox, files_per_batch=1), output, **options).awaitTermination()
+            stream = SOURCES[name](spark, inbox, files_per_batch=1)
+            job(stream, output, **options).awaitTermination()
 
         rows = pq.read_table(f"{tiny_dir}/{name}.parquet")
         order = np.random.default_rng(0).permutation(len(rows))

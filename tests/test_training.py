@@ -184,7 +184,8 @@ def test_the_grid_has_thirteen_points_and_a_good_best_per_family(spark, data_dir
     grid = training.grid_search_scores(spark, data_dir).toPandas().sort_values("grid_no")
     forests = grid.loc[grid["model_family"] == FOREST.name, ["max_depth", "n_estimators"]]
     assert list(map(tuple, forests.to_numpy())) == list(product((3, 6, 30), (100, 200)))
-    assert len(grid) == 13 and np.allclose(grid.filter(like="fold_").mean(axis=1), grid["mean_score"])
+    assert len(grid) == 13
+    assert np.allclose(grid.filter(like="fold_").mean(axis=1), grid["mean_score"])
     recency_alone = pairwise_auc(known["is_high_risk"], known["recency"].fillna(0))
     for _, points in grid.groupby("model_family"):
         assert list(points.index[points["is_best"]]) == [points["mean_score"].idxmax()]

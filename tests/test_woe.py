@@ -50,7 +50,8 @@ def test_new_rows_are_encoded_with_the_learned_buckets(spark):
     encoder = woe.WoeEncoder(fitted, ["x", "kind"])
     number = keyed(encoder.numeric_table, "bucket_no", "woe")
     text = keyed(encoder.category_table, "bucket", "woe")
-    new = table(spark, "x double, kind string", (-9, "a"), (3, "b"), (3.5, "A"), (99, None), (None, "a"))
+    values = [(-9, "a"), (3, "b"), (3.5, "A"), (99, None), (None, "a")]
+    new = table(spark, "x double, kind string", *values)
     assert rows_of(encoder.encode(new), "x", "x_woe", "kind_woe") == [
         (-9, number[1], text["a"]),
         (3, number[1], text["b"]),

@@ -60,7 +60,8 @@ def _build_dataset(spark: SparkSession, options: Namespace) -> None:
 
 def _merge_features(spark: SparkSession, options: Namespace) -> None:
     delivery = options.delivery or options.input
-    is_new = FeatureStore(spark, options.output).merge(read_transactions(spark, options.input), delivery)
+    rows = read_transactions(spark, options.input)
+    is_new = FeatureStore(spark, options.output).merge(rows, delivery)
     print(f"Merged {delivery}" if is_new else f"{delivery} was merged before")
 
 
@@ -131,10 +132,10 @@ def _parser() -> ArgumentParser:
 
     command("ingest", _ingest, "Load CSV exports into a typed table and a quarantine.", paths)
     command("profile", _profile, "Write the exploratory report of any table.", paths)
-    command("build-dataset", _build_dataset, "Turn CSV exports into labelled customers.", paths, labelling)
+    command("build-dataset", _build_dataset, "Write the labelled modeling table.", paths, labelling)
     merge = command("merge-features", _merge_features, "Add a delivery to a feature store.", paths)
     merge.add_argument("--delivery", help="the name by which it is known; by default its path")
-    train = command("train", _train, "Tune and compare models; register the best.", paths, labelling)
+    train = command("train", _train, "Tune the models and register the best.", paths, labelling)
     names = [family.name for family in FAMILIES]
     train.add_argument("--experiment", default="proxy_label")
     train.add_argument("--families", nargs="+", choices=names, default=names)

@@ -72,8 +72,8 @@ def _totals(delivery: DataFrame) -> DataFrame:
 def _merge_totals(parts: DataFrame) -> DataFrame:
     """Combine a customer's few parts. Squares are about the mean, which loses no precision."""
     customer = Window.partitionBy("customer_id")
-    overall = F.try_divide(F.sum("total_amount").over(customer), F.sum("amount_count").over(customer))
-    shift = F.try_divide("total_amount", "amount_count") - overall
+    amount, count = (F.sum(name).over(customer) for name in ("total_amount", "amount_count"))
+    shift = F.try_divide("total_amount", "amount_count") - F.try_divide(amount, count)
     squares = F.col("amount_squares") + F.col("amount_count") * shift**2
     return (
         parts.withColumn("amount_squares", squares)

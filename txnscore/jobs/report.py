@@ -32,6 +32,7 @@ def write_report(table: DataFrame, output: str) -> OutputFolder:
     """
     spark = table.sparkSession
     overview = materialize(profiling.table_overview(table))
+    skipped = _impossible_sections(table)
     sections: Sections = {
         "summary": partial(column_summary, table),
         "table_overview": lambda: overview,
@@ -41,13 +42,12 @@ def write_report(table: DataFrame, output: str) -> OutputFolder:
         "numeric_histograms": partial(distributions.histograms, table),
         "boxplot_stats": partial(distributions.boxplot_stats, table),
         "correlation_matrix": partial(distributions.correlation_matrix, table),
+        "skipped": partial(small_table, spark, skipped.items(), "section string, reason string"),
     }
-    skipped = _impossible_sections(table)
     if "rfm_summary" not in skipped:
         customers = customer_profile(table)
         sections["rfm_summary"] = partial(rfm_summary, customers)
         sections["rfm_histograms"] = partial(rfm_histograms, customers)
-    sections["skipped"] = partial(small_table, spark, skipped.items(), "section string, reason string")
 
     folder = OutputFolder(spark, output)
     with folder.new_edition() as edition:

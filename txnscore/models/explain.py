@@ -24,7 +24,7 @@ def coefficient_table(
     features: Sequence[str],
     penalties: Sequence[float] = LOGISTIC.defaults["C"],
 ) -> DataFrame:
-    """The log-odds ``coefficient`` of every ``term`` for each ``c``, with the ``objective`` reached.
+    """The log-odds ``coefficient`` of every ``term`` for each ``c``, and the ``objective``.
 
     The objective is ``c`` times the class-balanced log loss plus half the squared coefficients.
     """
@@ -55,7 +55,11 @@ class Scorecard(RiskModel):
     """
 
     def __init__(
-        self, customers: DataFrame, features: Sequence[str], c: float = 1.0, bins: int = DEFAULT_BINS
+        self,
+        customers: DataFrame,
+        features: Sequence[str],
+        c: float = 1.0,
+        bins: int = DEFAULT_BINS,
     ):
         self.encoder = WoeEncoder(customers, features, bins=bins)
         codes = [f"{name}_woe" for name in features]

@@ -116,17 +116,19 @@ class ForestModel(TableModel):
             for grove, _, nodes in crowns.toLocalIterator()
         ]
         shares = (F.sum(F.get("votes", i)) / size.n_estimators for i, size in enumerate(sizes))
-        totals = reduce(DataFrame.union, votes).groupBy("_row")
-        return numbered.join(totals.agg(F.array(*shares).alias("probabilities")), "_row").drop("_row")
+        probabilities = F.array(*shares).alias("probabilities")
+        totals = reduce(DataFrame.union, votes).groupBy("_row").agg(probabilities)
+        return numbered.join(totals, "_row").drop("_row")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        predicted = self.with_probabilities(dataset, [self.size])
-        return predicted.withColumn("risk_probability", F.get("probabilities", 0)).drop("probabilities")
+        voted = self.with_probabilities(dataset, [self.size])
+        return voted.withColumn("risk_probability", F.get("probabilities", 0)).drop("probabilities")
 
     @cached_property
     def _whole(self) -> Broadcast | None:
         """All nodes in one array, with the place of each tree's root; None if they are too many."""
-        if self.table.agg(F.sum(F.length("nodes"))).first()[0] > BROADCAST_NODES * trees.NODE.itemsize:
+        (stored_bytes,) = self.table.agg(F.sum(F.length("nodes"))).first()
+        if stored_bytes > BROADCAST_NODES * trees.NODE.itemsize:
             return None
         pieces, roots, offset = [], [], 0
         for _, stem, packed in sorted(self.table.collect(), key=lambda part: part[:2]):
@@ -141,7 +143,9 @@ class ForestModel(TableModel):
             offset += len(piece)
         return self.table.sparkSession.sparkContext.broadcast((np.concatenate(pieces), roots))
 
-    def _leaf_risks(self, rows: DataFrame, grove: int, packed: bytes, depths: list[int]) -> DataFrame:
+    def _leaf_risks(
+        self, rows: DataFrame, grove: int, packed: bytes, depths: list[int]
+    ) -> DataFrame:
         """Per row and tree of a grove, the ``risks`` of the nodes that it reaches at each depth."""
         nodes = np.frombuffer(packed, trees.NODE)
         crown = rows.sparkSession.sparkContext.broadcast(nodes)
@@ -159,8 +163,8 @@ class ForestModel(TableModel):
             if not len(arrived) or not len(part):
                 return arrived.select(["_row", "root", "risks"])
             branch = np.frombuffer(part["nodes"][0].as_py(), trees.NODE)
-            codes, risks = trees.as_matrix(arrived["codes"]), trees.as_matrix(arrived["risks"]).copy()
-            at = np.zeros(len(codes))
+            codes, at = trees.as_matrix(arrived["codes"]), np.zeros(len(arrived))
+            risks = trees.as_matrix(arrived["risks"]).copy()
             for index, depth in enumerate(depths):
                 if depth > branch["depth"][0]:
                     at = trees.descend(branch, at, codes, depth)
@@ -215,7 +219,8 @@ def _bootstrap(rows: DataFrame, grove: range, seed: int) -> DataFrame:
         .withColumn("chance", chance)
         .where(F.col("chance") > _COPIES_CDF[0])
         .withColumn("copies", bucket_number("chance", _COPIES_CDF[1:]))
-        .selectExpr("root", "codes", "copies * int(1 - label) AS good", "copies * int(label) AS bad")
+        .withColumn("bad", F.col("copies") * F.col("label").cast("int"))
+        .selectExpr("root", "codes", "copies - bad AS good", "bad")
     )
 
 

@@ -24,8 +24,6 @@ MAX_TASK_ROWS = 500_000
 
 Classifier = ProbabilisticClassificationModel | ForestModel
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class TrainingSet:
     """Labelled customers made ready for a fit, by default with preprocessing fitted on them.
@@ -54,7 +52,7 @@ class TrainingSet:
                 VECTOR,
                 COMPACT,
                 F.xxhash64("customer_id").alias("draw"),
-                F.col(TARGET).cast("double").alias("label", metadata=_TWO_CLASSES),
+                F.col(TARGET).cast("double").alias("label"),
                 balanced_weight(self.class_sizes).alias("weight"),
             )
         )

@@ -18,7 +18,7 @@ MISSING_TEXT = "Missing"
 def clean_transactions(
     transactions: DataFrame, essential: Sequence[str] = ("customer_id", "amount")
 ) -> DataFrame:
-    """Drop rows that lack an essential value; fill ``txn_value`` with 0, categories with Missing."""
+    """Drop rows that lack an essential value; fill ``txn_value`` with 0 and text with Missing."""
     require_columns(transactions, essential)
     fills = {"txn_value": 0, **dict.fromkeys(TEXT_CATEGORY_COLUMNS, MISSING_TEXT)}
     kept = transactions.dropna(subset=list(essential))

@@ -89,7 +89,7 @@ def quantile_buckets(
     values = _finite_values(df, columns)
     shares = sorted({share for bins in bin_counts for share in even_shares(bins)})
     found = exact_quantiles(df, values, shares, distinct_up_to=max(bin_counts))
-    cuts = [(name, bins, quantile_edges(found[name], bins)) for name in values for bins in bin_counts]
+    cuts = [(n, bins, quantile_edges(found[n], bins)) for n, bins in product(values, bin_counts)]
     buckets = small_table(
         df.sparkSession,
         (

@@ -70,7 +70,7 @@ def scored(answers: DataFrame) -> DataFrame:
 
 
 def rejects(answers: DataFrame) -> DataFrame:
-    """The requests that couldn't be scored, as they came, with ``reason`` and faulty ``feature``."""
+    """The unscorable requests as they came, with their ``reason`` and faulty ``feature``."""
     rejected = answers.where(F.col("status") != SCORED)
     return rejected.drop(*ANSWER).withColumnRenamed("status", "reason")
 

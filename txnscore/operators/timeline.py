@@ -30,7 +30,7 @@ def with_datetime_features(transactions: DataFrame) -> DataFrame:
 
 
 def time_habits(transactions: DataFrame) -> DataFrame:
-    """Per customer: rows with a readable time, active days, and the usual hour, day, month, year."""
+    """Per customer: timed rows, active days, and the usual hour, day, month and year."""
     require_columns(transactions, ("customer_id", "transaction_start_time"))
     rows = with_datetime_features(of_known_customers(transactions)).select(
         "customer_id",

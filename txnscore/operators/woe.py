@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -133,10 +133,9 @@ class WoeEncoder:
         self.features = list(features)
         numeric = [name for name in features if name in numeric_columns(df, booleans=True)]
         self._text = [name for name in features if name not in numeric]
-        self.buckets, self.category_table = concurrently(
-            df.sparkSession,
-            [lambda: fit_buckets(df, numeric, bins), lambda: categorical_woe(df, self._text, target)],
-        )
+        fit_numbers = partial(fit_buckets, df, numeric, bins)
+        fit_texts = partial(categorical_woe, df, self._text, target)
+        self.buckets, self.category_table = concurrently(df.sparkSession, [fit_numbers, fit_texts])
         table = _bucket_woe(df, _rounded(df, numeric), self.buckets, target)
         self._numeric_rows = table.collect()
         self.numeric_table = small_table(df.sparkSession, self._numeric_rows, table.schema.toDDL())

@@ -66,13 +66,15 @@ def aggregate_in_turn(df: DataFrame, key: str, aggregates: Mapping[str, Column])
     )
 
 
-def spread_out(df: DataFrame) -> DataFrame:
-    """Deal a scan that has too few tasks to all cores, before costly work on each of its rows.
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has tasks for no more than half of the cores, which makes it a small one."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
-    A large table has tasks enough, so it is never shuffled for this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Deal a small scan to all cores before costly work on each row; leave a large one as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
 
 
 def fits_broadcast(df: DataFrame) -> bool:

@@ -52,9 +52,10 @@ WOE_CATEGORICAL = f"WITH {_EVIDENCE} SELECT * FROM text_woe"
 INFORMATION_VALUE_RANKING = f"""
 WITH {_EVIDENCE}
 SELECT feature, if(feature IN (SELECT name FROM cut), 'quantile', 'category') AS binning,
-    count(*)::INT AS buckets, sum(iv) AS information_value,
-    row_number() OVER (ORDER BY round(sum(iv), 9) DESC, feature)::INT AS iv_rank
+    count(iv)::INT AS buckets, coalesce(sum(iv), 0) AS information_value,
+    row_number() OVER (ORDER BY round(information_value, 9) DESC, feature)::INT AS iv_rank
 FROM (SELECT feature, iv FROM number_woe UNION ALL SELECT feature, iv FROM text_woe)
+    RIGHT JOIN (SELECT unnest({list(FEATURES)}) AS feature) USING (feature)
 GROUP BY feature
 """
 

@@ -75,6 +75,11 @@ def cells(table: str, columns, value: str = "{}", keep: str = "") -> str:
     return f"cells AS ({' UNION ALL '.join(selects)})"
 
 
+def padded_cells(table: str, columns, value: str = "{}") -> str:
+    """``cells`` with one more row of nulls, so that an empty table's columns are still listed."""
+    return cells(f"(FROM {table} UNION ALL BY NAME SELECT NULL AS padding)", columns, value)
+
+
 def quantile_buckets(bin_counts) -> str:
     """The expression ``cut``: the equal-frequency buckets of ``cells`` for each number of bins."""
     return f"""

@@ -58,7 +58,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str, fit_before: str = FIT_BEF
     outputs = []
     for name, prefix in prefixes.items():
         slot = F.col(f"{name}_slot") if name in widths else F.lit(None).cast("int")
-        outputs += [slot.alias(f"{prefix}_slot"), F.lit(widths.get(name, 0)).alias(f"{prefix}_width")]
+        outputs.append(slot.alias(f"{prefix}_slot"))
+        outputs.append(F.lit(widths.get(name, 0)).alias(f"{prefix}_width"))
     return model.with_slots(table).select("transaction_id", *outputs)
 
 

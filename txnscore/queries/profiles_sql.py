@@ -1,6 +1,13 @@
 """The exact profiling queries as DuckDB SQL."""
 
-from txnscore.queries.inputs_sql import IN_BUCKET, MEASURES, TRANSACTIONS, cells, quantile_buckets
+from txnscore.queries.inputs_sql import (
+    IN_BUCKET,
+    MEASURES,
+    TRANSACTIONS,
+    cells,
+    padded_cells,
+    quantile_buckets,
+)
 from txnscore.schema import IDENTIFIERS, RFM, TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 
 _NUMERIC = tuple(name for _, name, kind in TRANSACTION_FIELDS if kind != "string")
@@ -8,7 +15,8 @@ _TEXT = tuple(name for name in TRANSACTION_COLUMNS if name not in _NUMERIC)
 _NUMBER = "{}::DOUBLE"
 _FINITE = "if(isfinite({0}::DOUBLE), {0}::DOUBLE, NULL)"
 _STATISTICS = """avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
-    quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max"""
+    quantile_cont(v, 0.25) AS q1, median(v) AS median, quantile_cont(v, 0.75) AS q3,
+    max(v) AS max"""
 
 TABLE_OVERVIEW = f"WITH {TRANSACTIONS} " + " UNION ALL ".join(
     f"""
@@ -35,11 +43,11 @@ FROM ({TABLE_OVERVIEW}) WHERE value_count < row_count
 """
 
 DESCRIBE_NUMERIC = f"""
-WITH {TRANSACTIONS}, {cells("txn", _NUMERIC, _NUMBER)}
+WITH {TRANSACTIONS}, {padded_cells("txn", _NUMERIC, _NUMBER)}
 SELECT name AS column_name, count(v) AS value_count, {_STATISTICS} FROM cells GROUP BY name
 """
 
-_TOP_VALUES = f"""{cells("raw_transactions", _TEXT)},
+_TOP_VALUES = f"""{padded_cells("raw_transactions", _TEXT)},
 ranked AS (
     SELECT name, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, v)::INT AS position,
         v, count(*) AS row_count
@@ -100,7 +108,7 @@ WITH {MEASURES}, {cells("measures", RFM, _NUMBER)}, {_histograms("measure", "cus
 """
 
 RFM_SUMMARY = f"""
-WITH {MEASURES}, {cells("measures", (*RFM, "total_amount"), _NUMBER)}
+WITH {MEASURES}, {padded_cells("measures", (*RFM, "total_amount"), _NUMBER)}
 SELECT name AS measure, count(v) AS customers, {_STATISTICS} FROM cells GROUP BY name
 """
 

@@ -59,7 +59,9 @@ needed AS (
     SELECT model_version, feature, true AS is_number FROM model_numeric_terms
     UNION SELECT model_version, feature, false FROM model_category_terms
 ),
-asked AS (SELECT *, unnest((SELECT list(model_version) FROM model_registry)) AS version FROM bodies),
+asked AS (
+    SELECT *, unnest((SELECT list(model_version) FROM model_registry)) AS version FROM bodies
+),
 faults AS (
     SELECT request_id, version, fields IS NULL AS is_malformed,
         min(n.feature) FILTER (kind IS NULL) AS absent,
@@ -111,7 +113,8 @@ FROM bodies LEFT JOIN given ON id = request_id WHERE fields IS NOT NULL GROUP BY
 """
 
 SCORE_REQUESTS_BATCH = f"""
-WITH {ANSWERS} SELECT request_id, status, risk_probability, is_high_risk, credit_score FROM responses
+WITH {ANSWERS}
+SELECT request_id, status, risk_probability, is_high_risk, credit_score FROM responses
 """
 
 SCORING_REJECTS = f"""
@@ -119,16 +122,19 @@ WITH {ANSWERS} SELECT request_id, status AS reason, feature FROM responses WHERE
 """
 
 SCORE_CUSTOMER_BOOK = f"""
-WITH {BOOK} SELECT customer_id, model_version, risk_probability, is_high_risk, credit_score FROM book
+WITH {BOOK}
+SELECT customer_id, model_version, risk_probability, is_high_risk, credit_score FROM book
 """
 
 MODEL_VERSION_COMPARISON = f"""
 WITH {ANSWERS},
 latest AS (SELECT request_id, is_high_risk AS latest_flag FROM answers WHERE version = {_LATEST})
 SELECT version AS model_version, version = {_LATEST} AS is_latest,
-    count(risk_probability) AS scored, count(*) - count(risk_probability) AS rejected,
+    count(risk_probability) AS scored, count(status) - count(risk_probability) AS rejected,
     count(*) FILTER (is_high_risk = 1) AS high_risk, avg(risk_probability) AS avg_probability,
     avg(credit_score) AS avg_credit_score,
     count(*) FILTER (is_high_risk != latest_flag) AS flag_changes
-FROM answers JOIN latest USING (request_id) GROUP BY version
+FROM answers JOIN latest USING (request_id)
+    RIGHT JOIN (SELECT model_version AS version FROM model_registry) USING (version)
+GROUP BY version
 """

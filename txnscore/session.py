@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds and passes repeat their plans, and so can reuse the code generated for them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A fit is hundreds of short jobs, and each allocates a few whole blocks for tiny broadcasts.
+    "spark.broadcast.blockSize": "512k",
 }
 
 # Streaming state has a row per customer or request, which may not fit on the executors' heaps.

@@ -88,7 +88,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Null is an empty field, empty text is ``""``."""
+    """Write a new folder of CSV files with headers. Null is an empty field; empty text quoted."""
     df.write.csv(path, lineSep="\n", **_CSV_DIALECT)
 
 

@@ -66,7 +66,7 @@ def keep_current_scores(
     model: ModelChoice = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``latest_scores``, keyed by ``customer_id``. A late, older request changes nothing."""
+    """Keep the ``latest_scores`` by ``customer_id``. A late, older request changes nothing."""
     latest = latest_scores(_answers(requests, registry, model))
     return start_upserts(latest, "customer_id", output, interval)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore.plans.skew import leaves_cores_idle
 from txnscore.schema import REQUEST_SCHEMA, TRANSACTION_SCHEMA
 from txnscore.sources.files import Location
 from txnscore.sources.outputs import MergedTables
@@ -28,8 +29,14 @@ def transaction_stream(
 
 
 def request_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The scoring requests in the Parquet files that arrive at ``path``."""
-    return _file_stream(spark, path, REQUEST_SCHEMA, files_per_batch)
+    """The scoring requests in the Parquet files that arrive at ``path``.
+
+    Bodies are costly to parse, so batches are dealt to all cores unless a backlog fills them.
+    """
+    requests = _file_stream(spark, path, REQUEST_SCHEMA, files_per_batch)
+    if files_per_batch or leaves_cores_idle(spark.read.schema(REQUEST_SCHEMA).parquet(str(path))):
+        return requests.repartition(spark.sparkContext.defaultParallelism)
+    return requests
 
 
 def start(
@@ -39,7 +46,7 @@ def start(
     interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Run every ``interval`` (such as ``"1 minute"``), or without one until the input is used up."""
+    """Run every ``interval`` (such as ``"1 minute"``), or else until the input is used up."""
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
@@ -64,7 +71,8 @@ def start_upserts(
             # The rows are stored, but the aggregation saves its state only if the batch is run.
             changed.write.format("noop").mode("append").save()
         else:
-            table.add({"rows": changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))}, batch_tag(batch_id))
+            numbered = changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            table.add({"rows": numbered}, batch_tag(batch_id))
 
     return start(aggregated, upsert, output, interval, mode="update")
 
