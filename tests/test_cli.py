@@ -32,7 +32,8 @@ def run(command, source, output, *options):
 def test_training_on_an_export_and_scoring_with_the_winner(spark, raw, export, tmp_path):
     run("train --families random_forest --exclude monetary", export, tmp_path / "models")
     registry = ("--registry", tmp_path / "models/registry")
-    run("score-book", export, tmp_path / "book", *registry)
+    run("ingest", export, tmp_path / "typed")
+    run("score-book", tmp_path / "typed", tmp_path / "book", *registry)
     book = OutputFolder(spark, tmp_path / "book").read("scores")
     assert book.count() == raw["customer_id"].nunique()
 
@@ -45,9 +46,10 @@ def test_training_on_an_export_and_scoring_with_the_winner(spark, raw, export, t
     assert rows_of(answers, "line_no", "credit_score") == [(1, score), (3, None)]
 
 
-def test_ingesting_and_profiling_an_export(spark, raw, export, tmp_path):
-    run("ingest", export, tmp_path / "typed")
-    assert OutputFolder(spark, tmp_path / "typed").read("transactions").count() == len(raw)
+def test_labelling_and_profiling_an_export(spark, raw, export, tmp_path):
+    run("build-dataset --clusters 4 --seed 1", export, tmp_path / "dataset")
+    written = pd.concat(map(pd.read_csv, tmp_path.glob("dataset/*/modeling_table/*.csv")))
+    assert set(written["risk_cluster"]) == {0, 1, 2, 3}
     run("profile", export, tmp_path / "report")
     overview = OutputFolder(spark, tmp_path / "report").read("table_overview")
     assert set(rows_of(overview, "row_count", "column_count")) == {raw.shape}

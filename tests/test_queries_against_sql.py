@@ -1,13 +1,14 @@
 """Every query that has an SQL statement must give the same rows as DuckDB does."""
 
 import random
+import re
 from importlib import import_module
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from txnscore.queries import catalog
 
 TABLES = (
@@ -85,7 +86,9 @@ def bare_dir(request, tiny_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql, data_dir)
 
 
 @pytest.mark.exhaustive

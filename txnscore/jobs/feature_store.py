@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.times import day_after, start_instant
 from txnscore.functions.values import as_number, present, total
 from txnscore.operators import features
-from txnscore.plans.skew import summarize_by_key
+from txnscore.plans.skew import Summary, summarize_by_key
 from txnscore.schema import CATEGORY_COLUMNS, TRANSACTION_FIELDS, require_columns
 from txnscore.sources.outputs import MergedTables
 
@@ -91,14 +91,22 @@ def _tally(delivery: DataFrame) -> DataFrame:
     lacking = {name: F.lit(None) for name in _CATEGORY_TYPES if name not in delivery.columns}
     rows = features.of_known_customers(delivery).withColumns(lacking)
     tally = partial(features.tally_values, columns=_CATEGORY_TYPES)
+    return _by_customer(rows.select("customer_id", *_CATEGORY_TYPES), tally)
+
+
+def _merge_tally(parts: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id", "column_no", "value").agg(F.sum("count").alias("count"))
+
+    return _by_customer(parts, add_up)
+
+
+def _by_customer(rows: DataFrame, count: Summary) -> DataFrame:
+    """Count behind one shuffle by customer, which later steps per customer can then reuse."""
     return summarize_by_key(
-        rows.select("customer_id", *_CATEGORY_TYPES),
+        rows,
         "customer_id",
         # With a customer's rows side by side, their counters stay in the processor's cache.
-        ordinary=lambda part: tally(part.sortWithinPartitions(F.xxhash64("customer_id"))),
-        hot=tally,
+        ordinary=lambda part: count(part.sortWithinPartitions(F.xxhash64("customer_id"))),
+        hot=count,
     )
-
-
-def _merge_tally(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("customer_id", "column_no", "value").agg(F.sum("count").alias("count"))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from txnscore.models.registry import ModelChoice, load_model
 from txnscore.operators.features import customer_features
-from txnscore.operators.scoring import SCORED, answer_requests, rejects, score_customers
+from txnscore.operators.scoring import answer_keeping_bad_bodies, rejects, score_customers
 from txnscore.plans.scratch import materialize
 from txnscore.sources.outputs import OutputFolder
 
@@ -21,9 +20,7 @@ def score_requests(
     row, and ``rejects`` the unusable ones with their body and reason.
     """
     spark = requests.sparkSession
-    answers = answer_requests(requests, load_model(spark, registry, model))
-    rejected_body = F.when(F.col("status") != SCORED, F.col("body"))
-    answers = materialize(answers.withColumn("body", rejected_body))
+    answers = materialize(answer_keeping_bad_bodies(requests, load_model(spark, registry, model)))
     folder = OutputFolder(spark, output)
     folder.replace({"responses": answers.drop("body", "feature"), "rejects": rejects(answers)})
     return folder

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.buckets import bucket_number
+from txnscore.functions.values import constant
 from txnscore.models import trees
 from txnscore.operators.preprocessing import COMPACT, PreprocessorModel
 from txnscore.plans.scratch import checkpointed, materialize
@@ -37,8 +38,6 @@ BINS = 256
 BRANCH_ROWS = 250_000
 BROADCAST_NODES = 8_000_000
 
-# Only the edges of the bins are taken from this many rows; the trees grow on all of them.
-_EDGE_ROWS = 20_000
 _TASK_DRAWS = 2_000_000
 _CROWN = -1
 _PART_SCHEMA = "grove int, stem int, nodes binary"
@@ -66,7 +65,7 @@ def fit_forest(
     """Grow a forest on preprocessed rows with a 0/1 ``label`` and a hashed key, ``draw``.
 
     A split tries each column with a chance of one in the square root of their number. All draws
-    are hashes and all counts whole numbers, so the forest doesn't depend on the partitioning.
+    are hashes and all counts whole numbers, so a retried task repeats itself exactly.
     """
     good, bad = class_sizes.get(0, 0), class_sizes.get(1, 0)
     numbers = len(preprocessor.numbers)
@@ -190,10 +189,11 @@ class ForestModel(TableModel):
 
 
 def _bin_edges(vectors: DataFrame, numbers: int) -> list[list[float]]:
-    drawn = vectors.select(COMPACT, "draw").orderBy("draw").limit(_EDGE_ROWS).toArrow()
-    columns = trees.as_matrix(drawn[COMPACT]).T[:numbers]
-    shares = np.arange(BINS - 1) / (BINS - 1)
-    return [np.unique(np.quantile(values, shares, method="lower")).tolist() for values in columns]
+    """Per number, the cuts between up to ``BINS`` bins of about equal frequency."""
+    values = vectors.select(F.posexplode(F.slice(COMPACT, 1, numbers)).alias("place", "value"))
+    shares = constant([step / (BINS - 1) for step in range(BINS - 1)], "array<double>")
+    cuts = F.array_distinct(F.percentile_approx("value", shares, 8 * BINS))
+    return [edges for _, edges in sorted(values.groupBy("place").agg(cuts).collect())]
 
 
 def _codes(edges: list[list[float]]) -> Column:

@@ -64,6 +64,12 @@ def answer_requests(requests: DataFrame, model: RiskModel) -> DataFrame:
     return with_scores(evaluated_once(answers))
 
 
+def answer_keeping_bad_bodies(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """``answer_requests``, small enough to store: only a rejected request keeps its ``body``."""
+    rejected_body = F.when(F.col("status") != SCORED, F.col("body"))
+    return answer_requests(requests, model).withColumn("body", rejected_body)
+
+
 def scored(answers: DataFrame) -> DataFrame:
     """The answers that have a score."""
     return answers.where(F.col("status") == SCORED)

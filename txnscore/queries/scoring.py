@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnscore.functions.scores import MAX_SCORE, MIN_SCORE
 from txnscore.jobs.scoring import score_book, score_requests
 from txnscore.models.families import LOGISTIC
 from txnscore.models.registry import load_model, register_model
@@ -18,10 +19,12 @@ from txnscore.sources.requests import request_features
 from txnscore.sources.tables import load_table
 
 
-def credit_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_scores(
+    spark: SparkSession, data_dir: str, min_score: int = MIN_SCORE, max_score: int = MAX_SCORE
+) -> DataFrame:
     """The stored held-out probabilities as high-risk flags and credit scores."""
     predictions = distinct_predictions(load_table(spark, data_dir, "holdout_predictions"))
-    return with_scores(predictions, "probability").drop("probability")
+    return with_scores(predictions, "probability", min_score, max_score).drop("probability")
 
 
 def parse_feature_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,14 @@ WARM_START_CENTRES = ((-0.5, 0.0, 0.0), (1.5, 0.0, 0.0), (-1.0, 1.0, 1.0))
 STABILITY_SEEDS = tuple(range(DEFAULT_SEED, DEFAULT_SEED + 5))
 
 
-def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def modeling_table(
+    spark: SparkSession,
+    data_dir: str,
+    n_clusters: int = segments.DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """One row per customer with all features, a behaviour cluster and the proxy risk label."""
-    return segments.modeling_table(transactions(spark, data_dir))
+    return segments.modeling_table(transactions(spark, data_dir), n_clusters, seed)
 
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from txnscore.plans.skew import spread_out
 from txnscore.schema import require_columns, with_standard_names
 from txnscore.sources import csv_exports
 from txnscore.sources.files import Location
+from txnscore.sources.outputs import OutputFolder
 
 _LOG = logging.getLogger(__name__)
 
@@ -41,19 +42,19 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any table, from CSV if its files are named ``*.csv``, else from Parquet."""
+    """Any table: from files named ``*.csv``, the ingest job's output folder, or Parquet."""
     is_csv = _holds(spark, path, _CSV_NAME)
-    return with_standard_names(read_csv(spark, path) if is_csv else spark.read.parquet(str(path)))
+    return with_standard_names(read_csv(spark, path) if is_csv else _read_typed(spark, path))
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Transactions with the required columns, from CSV exports named ``*.csv`` or from Parquet.
+    """Transactions with the required columns, from any place that ``read_table`` takes.
 
     A CSV file without those columns is an error. Unreadable lines are counted in the log and
     skipped; the ingest job lists them.
     """
     if not _holds(spark, path, _CSV_NAME):
-        return require_columns(with_standard_names(spark.read.parquet(str(path))))
+        return require_columns(with_standard_names(_read_typed(spark, path)))
     lines = csv_exports.read_lines(spark, path)
     headers = materialize(csv_exports.file_headers(lines))
     csv_exports.require_accepted(headers)
@@ -99,5 +100,10 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return spark.read.csv(path, schema=schema, **options)
 
 
+def _read_typed(spark: SparkSession, path: str) -> DataFrame:
+    ingested = OutputFolder(spark, path)
+    return ingested.read("transactions") if ingested.editions else spark.read.parquet(str(path))
+
+
 def _holds(spark: SparkSession, path: str, file_name: re.Pattern) -> bool:
     return any(map(file_name.search, [str(path), *Location(spark, path).names()]))

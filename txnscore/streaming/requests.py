@@ -13,6 +13,7 @@ from txnscore.operators.scoring import (
     ANSWER,
     REJECT_REASONS,
     SCORED,
+    answer_keeping_bad_bodies,
     answer_requests,
     rejects,
     scored,
@@ -30,20 +31,20 @@ def serve_requests(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each request row exactly once to ``responses`` or, with its reason, to ``rejects``."""
-    answers = _answers(requests, registry, model)
+    chosen = load_model(requests.sparkSession, registry, model)
     folder = OutputFolder(requests.sparkSession, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if folder.has(batch_tag(batch_id)):
+        if folder.has(tag := batch_tag(batch_id)):
             return
-        batch.persist()
+        answers = answer_keeping_bad_bodies(batch, chosen).persist()
+        responses = scored(answers).select("request_id", "received_at", "model_version", *ANSWER)
         try:
-            responses = scored(batch).select("request_id", "received_at", "model_version", *ANSWER)
-            folder.append({"responses": responses, "rejects": rejects(batch)}, batch_tag(batch_id))
+            folder.append({"responses": responses, "rejects": rejects(answers)}, tag)
         finally:
-            batch.unpersist()
+            answers.unpersist()
 
-    return start(answers, append, output, interval)
+    return start(requests, append, output, interval)
 
 
 def latest_scores(answers: DataFrame) -> DataFrame:
