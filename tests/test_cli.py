@@ -7,7 +7,10 @@ import pytest
 
 from tests.support import rows_of
 from txnscore.cli import main
+from txnscore.jobs.experiments import read_runs
 from txnscore.jobs.feature_store import FeatureStore
+from txnscore.models.registry import load_model
+from txnscore.queries.inputs import training_customers
 from txnscore.schema import TRANSACTION_FIELDS
 from txnscore.sources.outputs import OutputFolder
 from txnscore.streaming.runner import current_rows
@@ -46,6 +49,18 @@ def test_training_on_an_export_and_scoring_with_the_winner(spark, raw, export, t
     assert rows_of(answers, "line_no", "credit_score") == [(1, score), (3, None)]
 
 
+def test_each_training_on_stored_labels_adds_a_job_and_a_version(spark, tiny_dir, tmp_path):
+    labels = ("--labels", f"{tiny_dir}/risk_labels.parquet")
+    for experiment in ("first", "second"):
+        command = f"train --families logistic_regression --experiment {experiment}"
+        run(command, f"{tiny_dir}/raw_transactions.parquet", tmp_path, *labels)
+    runs = read_runs(spark, f"{tmp_path}/runs")
+    labelled = training_customers(spark, tiny_dir).count()
+    sizes = runs.selectExpr("job_id", "experiment", "train_rows + test_rows")
+    assert rows_of(sizes) == [(1, "first", labelled), (2, "second", labelled)]
+    assert load_model(spark, f"{tmp_path}/registry").version == 2
+
+
 def test_labelling_and_profiling_an_export(spark, raw, export, tmp_path):
     run("build-dataset --clusters 4 --seed 1", export, tmp_path / "dataset")
     written = pd.concat(map(pd.read_csv, tmp_path.glob("dataset/*/modeling_table/*.csv")))

@@ -61,10 +61,20 @@ def test_current_scores(spark, tiny_dir, run_with_a_crash):
 
 def test_hourly_report(spark, tiny_dir, run_with_a_crash):
     output = run_with_a_crash(requests.keep_hourly_report, "scoring_requests", registry=tiny_dir)
-    rows = current_rows(spark, output, "hour_start")
+    rows = requests.hourly_report(spark, output)
     assert_matches_sql(rows, streams_sql.STREAM_HOURLY_SCORING, tiny_dir)
 
 
+def test_requests_redelivered_in_later_batches_count_once(spark, tiny_dir, tmp_path):
+    rows = pq.read_table(f"{tiny_dir}/scoring_requests.parquet")
+    for number, delivery in enumerate([rows[:50], rows, rows, rows[:0]]):
+        pq.write_table(delivery, tmp_path / f"{number}.parquet")
+    stream = request_stream(spark, f"{tmp_path}/*.parquet", files_per_batch=1)
+    requests.keep_hourly_report(stream, f"{tmp_path}/out", tiny_dir).awaitTermination()
+    report = requests.hourly_report(spark, f"{tmp_path}/out")
+    assert_matches_sql(report, streams_sql.STREAM_HOURLY_SCORING, tiny_dir)
+
+
 def test_customer_aggregates(spark, tiny_dir, run_with_a_crash):
     output = run_with_a_crash(transactions.keep_customer_aggregates, "raw_transactions")
     rows = current_rows(spark, output, "customer_id")

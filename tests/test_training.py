@@ -119,6 +119,12 @@ def test_coefficients_need_both_classes(customers):
         coefficient_table(customers.where("is_high_risk = 0"), ["recency"])
 
 
+def test_an_infinite_feature_is_named(customers):
+    overflowing = customers.withColumn("growth", F.exp("monetary"))
+    with pytest.raises(ValueError, match=r"\['growth'\]"):
+        TrainingSet(overflowing, ["recency", "growth"])
+
+
 def test_with_one_class_tuning_goes_by_accuracy(customers):
     (tuned,) = tune(customers.where("is_high_risk = 0"), ["recency"], [LOGISTIC])
     assert (tuned.trial.grid_no, tuned.trial.fold_scores) == (1, (1, 1, 1))

@@ -73,6 +73,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         options.output,
         families=[family for family in FAMILIES if family.name in options.families],
         exclude=options.exclude,
+        labels=read_table(spark, options.labels) if options.labels else None,
         n_clusters=options.clusters,
         seed=options.seed,
     )
@@ -140,6 +141,7 @@ def _parser() -> ArgumentParser:
     train.add_argument("--experiment", default="proxy_label")
     train.add_argument("--families", nargs="+", choices=names, default=names)
     train.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE")
+    train.add_argument("--labels", help="a table of customer_id and is_high_risk to learn instead")
     command("score-requests", _score_requests, "Answer a table of JSON requests.", paths, model)
     command("score-book", _score_book, "Score every customer from transactions.", paths, model)
     for name, (_, job, takes_model) in _STREAMS.items():

@@ -1,0 +1,20 @@
+"""A class-balanced random forest whose trees are grown by shuffles and kept in a table.
+
+A tree of unlimited depth has nodes in proportion to its rows. MLlib holds all of them in one
+process and ships them with every pass, which already takes minutes for ten thousand customers.
+Here the work is divided as in PLANET (Panda et al., VLDB 2009):
+
+* The *crown* of a tree, whose nodes have too many rows for a task, is split level by level. Each
+  level is one aggregation of class counts over the whole table.
+* Below it, rows are shuffled by the crown leaf that they reach, their *stem*, and a task grows
+  that *branch* to its end.
+
+Trees are grown in *groves* that are few enough for their crowns to be broadcast.
+"""
+
+from pyspark import cloudpickle
+
+from txnscore.models.forest import trees
+
+# The array steps travel with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(trees)

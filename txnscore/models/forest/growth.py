@@ -1,0 +1,164 @@
+"""Growing a forest. No task sees more than ``BRANCH_ROWS`` rows of a tree at once."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnscore.functions.buckets import bucket_number
+from txnscore.functions.values import constant
+from txnscore.models.forest import trees
+from txnscore.models.forest.model import CROWN, PART_SCHEMA, ForestModel, Size, binned, per_tree
+from txnscore.operators.preprocessing import COMPACT, PreprocessorModel
+from txnscore.plans.scratch import checkpointed, materialize
+
+BINS = 256
+BRANCH_ROWS = 250_000
+CROWN_NODES = 4_000_000
+
+_TASK_DRAWS = 2_000_000
+# A bootstrap sample holds a row a Poisson-distributed number of times.
+_COPIES_CDF = list(accumulate(math.exp(-1) / math.factorial(copies) for copies in range(10)))
+
+
+def fit_forest(
+    vectors: DataFrame,
+    preprocessor: PreprocessorModel,
+    class_sizes: Mapping[int, int],
+    size: Size,
+    seed: int,
+) -> ForestModel:
+    """Grow a forest on preprocessed rows with a 0/1 ``label`` and a hashed key, ``draw``.
+
+    A split tries each column with a chance of one in the square root of their number. All draws
+    are hashes and all counts whole numbers, so a retried task repeats itself exactly.
+    """
+    good, bad = class_sizes.get(0, 0), class_sizes.get(1, 0)
+    numbers = len(preprocessor.numbers)
+    rules = trees.Rules(numbers, preprocessor.width**-0.5, size.max_depth, (good or 1) / (bad or 1))
+    edges = _bin_edges(vectors, numbers)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (good + bad) * size.n_estimators // _TASK_DRAWS)
+    rows = checkpointed(vectors.select(binned(edges), "label", "draw").repartition(tasks, "draw"))
+    parts = []
+    for grove in _groves(size, good + bad):
+        samples = _bootstrap(rows, grove, seed)
+        crown = _roots(samples, grove, (good, bad), rules, seed)
+        while (is_large := _needs_many_tasks(crown)).any():
+            splits = _crown_splits(samples, crown, is_large, rules)
+            crown = trees.with_splits(crown, np.flatnonzero(is_large), splits, rules)
+        parts.append(_grow_branches(samples, crown, grove, rules, tasks))
+    return ForestModel(reduce(DataFrame.union, parts), edges, size)
+
+
+def _bin_edges(vectors: DataFrame, numbers: int) -> list[list[float]]:
+    """Per number, the cuts between up to ``BINS`` bins of about equal frequency."""
+    values = vectors.select(F.posexplode(F.slice(COMPACT, 1, numbers)).alias("place", "value"))
+    shares = constant([step / (BINS - 1) for step in range(BINS - 1)], "array<double>")
+    cuts = F.array_distinct(F.percentile_approx("value", shares, 8 * BINS))
+    return [edges for _, edges in sorted(values.groupBy("place").agg(cuts).collect())]
+
+
+def _groves(size: Size, rows: int) -> list[range]:
+    """The trees in groups whose crowns stay within ``CROWN_NODES``."""
+    # Each level of a crown splits at most one node per BRANCH_ROWS rows.
+    nodes_per_tree = 2 * size.max_depth * math.ceil(rows / BRANCH_ROWS) + 1
+    numbers, step = range(size.n_estimators), max(1, CROWN_NODES // nodes_per_tree)
+    return [numbers[first : first + step] for first in numbers[::step]]
+
+
+def _bootstrap(rows: DataFrame, grove: range, seed: int) -> DataFrame:
+    """Each tree's sample: ``root``, ``codes`` and the row's ``good`` or ``bad`` copies."""
+    chance = F.xxhash64("draw", F.col("root") + grove.start, F.lit(seed)) / 2.0**64 + 0.5
+    return (
+        per_tree(rows, len(grove))
+        .withColumn("chance", chance)
+        .where(F.col("chance") > _COPIES_CDF[0])
+        .withColumn("copies", bucket_number("chance", _COPIES_CDF[1:]))
+        .withColumn("bad", F.col("copies") * F.col("label").cast("int"))
+        .selectExpr("root", "codes", "copies - bad AS good", "bad")
+    )
+
+
+def _roots(
+    samples: DataFrame, grove: range, class_sizes: tuple[int, int], rules: trees.Rules, seed: int
+) -> np.ndarray:
+    """A leaf per tree. One that drew no row of a tiny table votes as the whole table would."""
+    counts = np.tile(class_sizes, (len(grove), 1))
+    for root, *drawn in samples.groupBy("root").sum("good", "bad").collect():
+        counts[root] = drawn
+    seeds = np.random.default_rng(seed).integers(2**32, size=grove.stop)[grove.start :]
+    return trees.new_leaves(rules, 0, seeds, *counts.T)
+
+
+def _needs_many_tasks(crown: np.ndarray) -> np.ndarray:
+    return (crown["reach"] > 0) & (crown["good"] + crown["bad"] > BRANCH_ROWS)
+
+
+def _crown_splits(
+    samples: DataFrame, crown: np.ndarray, wanted: np.ndarray, rules: trees.Rules
+) -> trees.Cells:
+    """One pass for the best split of every ``wanted`` leaf."""
+    shared = samples.sparkSession.sparkContext.broadcast((crown, wanted))
+    schema = "node bigint, place bigint, code int, good bigint, bad bigint"
+
+    def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, is_wanted = shared.value
+        for batch in batches:
+            sample = trees.Sample(batch, rules)
+            at = trees.descend(nodes, batch["root"], sample.codes, rules.max_depth)
+            yield pa.record_batch(sample.cells(nodes, at, np.flatnonzero(is_wanted[at]))._asdict())
+
+    def choose(counts: pa.Table) -> pa.Table:
+        cells = trees.Cells(*map(np.asarray, counts.columns))
+        return pa.table(trees.best_splits(shared.value[0], cells, rules)._asdict())
+
+    chosen = (
+        samples.mapInArrow(list_cells, schema)
+        .groupBy("node", "place", "code")
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        .groupBy("node")
+        .applyInArrow(choose, schema)
+        .toArrow()
+    )
+    shared.destroy()
+    return trees.Cells(*map(np.asarray, chosen.columns))
+
+
+def _grow_branches(
+    samples: DataFrame, nodes: np.ndarray, grove: range, rules: trees.Rules, tasks: int
+) -> DataFrame:
+    """The stored parts of a grove: its crown, and a branch for each leaf that is still open."""
+    spark = samples.sparkSession
+    crown = spark.sparkContext.broadcast(nodes)
+
+    def part(stem: int, grown: np.ndarray) -> pa.Table:
+        keys = {"grove": np.int32([grove.start]), "stem": np.int32([stem])}
+        return pa.table({**keys, "nodes": [trees.packed(grown)]})
+
+    def find_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = trees.as_matrix(batch["codes"])
+            at = trees.descend(crown.value, batch["root"], codes, rules.max_depth)
+            yield batch.append_column("stem", pa.array(at)).filter(crown.value["reach"][at] > 0)
+
+    def grow(rows: pa.Table) -> pa.Table:
+        stem = rows["stem"][0].as_py()
+        return part(stem, trees.grow_branch(crown.value[[stem]], trees.Sample(rows, rules), rules))
+
+    branches = (
+        samples.mapInArrow(find_stems, "root int, codes array<int>, good int, bad int, stem bigint")
+        .repartition(tasks, "stem")
+        .groupBy("stem")
+        .applyInArrow(grow, PART_SCHEMA)
+    )
+    stored = materialize(branches.union(spark.createDataFrame(part(CROWN, nodes))))
+    crown.destroy()
+    return stored

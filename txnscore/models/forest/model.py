@@ -1,0 +1,177 @@
+"""Applying a grown forest: a small one is sent to the rows, and rows are sent to a large one."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import cached_property, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from txnscore.models.forest import trees
+from txnscore.operators.preprocessing import COMPACT
+from txnscore.plans.scratch import materialize
+from txnscore.plans.skew import join_lookup
+from txnscore.sources.stages import TableModel
+
+BROADCAST_NODES = 8_000_000
+SLICE_ROWS = 250_000
+
+# A grove is named by the number of its first tree, and its crown has the stem CROWN.
+PART_SCHEMA = "grove int, stem int, nodes binary"
+CROWN = -1
+
+
+class Size(NamedTuple):
+    """The first ``n_estimators`` trees of a forest, down to ``max_depth``."""
+
+    max_depth: int
+    n_estimators: int
+
+
+class ForestModel(TableModel):
+    """A forest whose ``table`` has a row for each crown and branch.
+
+    ``transform`` appends ``risk_probability`` to preprocessed rows.
+    """
+
+    def __init__(self, table: DataFrame, edges: list[list[float]], size: Sequence[int]):
+        super().__init__(table, edges=edges, size=size)
+        self._edges, self.size = edges, Size(*size)
+
+    def with_probabilities(self, df: DataFrame, sizes: Sequence[Size]) -> DataFrame:
+        """Append the array ``probabilities``, with what each of these parts of the forest says."""
+        if self._whole is not None:
+            return df.withColumn("probabilities", _vote(self._whole, sizes, binned(self._edges)))
+        if df.isStreaming:
+            raise ValueError("This forest is too large to broadcast; score the rows in batches")
+        numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+        voted = self._vote_by_shuffle(numbered.select("_row", binned(self._edges)), sizes)
+        return numbered.join(voted, "_row").drop("_row")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        voted = self.with_probabilities(dataset, [self.size])
+        return voted.withColumn("risk_probability", F.get("probabilities", 0)).drop("probabilities")
+
+    @cached_property
+    def _whole(self) -> Broadcast | None:
+        """The ``_grafted`` forest, or None if it has more than ``BROADCAST_NODES`` nodes."""
+        (stored_bytes,) = self.table.agg(F.sum(F.length("nodes"))).first()
+        if stored_bytes > BROADCAST_NODES * trees.NODE.itemsize:
+            return None
+        return self.table.sparkSession.sparkContext.broadcast(_grafted(self.table.collect()))
+
+    def _vote_by_shuffle(self, rows: DataFrame, sizes: Sequence[Size]) -> DataFrame:
+        depths = sorted({size.max_depth for size in sizes})
+        votes = [
+            F.sum(F.when(F.col("tree") < count, F.get("risks", depths.index(depth)))) / count
+            for depth, count in sizes
+        ]
+        per_grove = []
+        for grove, _, packed in self.table.where(F.col("stem") == CROWN).toLocalIterator():
+            at_stems = _walk_crown(rows, np.frombuffer(packed, trees.NODE), depths)
+            at_leaves = _walk_branches(at_stems, self.table.where(F.col("grove") == grove), depths)
+            by_row = at_leaves.withColumn("tree", F.col("root") + grove).groupBy("_row")
+            per_grove.append(materialize(by_row.agg(F.array(*votes).alias("votes"))))
+        totals = F.array(*(F.sum(F.get("votes", index)) for index in range(len(sizes))))
+        return reduce(DataFrame.union, per_grove).groupBy("_row").agg(totals.alias("probabilities"))
+
+
+def binned(edges: list[list[float]]) -> Column:
+    """The ``codes`` of a preprocessed row: the bins of its numbers, then the slots of its texts."""
+
+    @F.arrow_udf("array<int>")
+    def codes(compact: pa.Array) -> pa.Array:
+        values = trees.as_matrix(compact).copy()
+        for place, cuts in enumerate(edges):
+            values[:, place] = np.searchsorted(cuts, values[:, place])
+        return trees.as_lists(values.astype("i4"))
+
+    return codes(COMPACT).alias("codes")
+
+
+def per_tree(rows: DataFrame, count: int) -> DataFrame:
+    """Repeat each row for every ``root`` of a grove. Its roots are the first nodes of its crown."""
+    return rows.withColumn("root", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+
+
+def _grafted(parts: list[Row]) -> tuple[np.ndarray, list[int]]:
+    """All nodes in one array, each branch in the place of its stem, and where the roots lie."""
+    pieces, roots, offset = [], [], 0
+    for _, stem, packed in sorted(parts, key=lambda part: part[:2]):
+        piece = np.frombuffer(packed, trees.NODE).copy()
+        piece["child"][piece["child"] > 0] += offset
+        if stem == CROWN:
+            crown = piece
+            roots.extend(offset + np.flatnonzero(crown["depth"] == 0))
+        else:
+            crown[stem] = piece[0]
+        pieces.append(piece)
+        offset += len(piece)
+    return np.concatenate(pieces), roots
+
+
+def _vote(forest: Broadcast, sizes: Sequence[Size], codes: Column) -> Column:
+    depths, counts = np.array(sizes).T
+
+    @F.arrow_udf("array<double>")
+    def vote(lists: pa.Array) -> pa.Array:
+        (nodes, roots), rows = forest.value, trees.as_matrix(lists)
+        votes = np.zeros((len(depths), len(rows)))
+        for tree, root in enumerate(roots[: counts.max()]):
+            at = np.full(len(rows), root)
+            for depth in np.unique(depths):
+                at = trees.descend(nodes, at, rows, depth)
+                votes[(depths == depth) & (tree < counts)] += nodes["risk"][at]
+        return trees.as_lists(votes.T / counts)
+
+    return vote(codes)
+
+
+def _walk_crown(rows: DataFrame, nodes: np.ndarray, depths: list[int]) -> DataFrame:
+    """Per row and ``root``: its ``stem``, and the ``risks`` of the nodes reached at each depth."""
+    crown = rows.sparkSession.sparkContext.broadcast(nodes)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, at, risks = trees.as_matrix(batch["codes"]), batch["root"], []
+            for depth in depths:
+                at = trees.descend(crown.value, at, codes, depth)
+                risks.append(crown.value["risk"][at])
+            located = batch.append_column("stem", pa.array(at, pa.int32()))
+            yield located.append_column("risks", trees.as_lists(np.column_stack(risks)))
+
+    schema = "_row bigint, codes array<int>, root int, stem int, risks array<float>"
+    return per_tree(rows, int((nodes["depth"] == 0).sum())).mapInArrow(walk, schema)
+
+
+def _walk_branches(at_stems: DataFrame, parts: DataFrame, depths: list[int]) -> DataFrame:
+    """Carry the ``risks`` on into the branches, for the depths that lie below a row's stem."""
+
+    def walk(rows: pa.Table, part: pa.Table) -> pa.Table:
+        if not len(rows) or not len(part):
+            return rows.select(["_row", "root", "risks"])
+        branch = np.frombuffer(part["nodes"][0].as_py(), trees.NODE)
+        codes, at = trees.as_matrix(rows["codes"]), np.zeros(len(rows))
+        risks = trees.as_matrix(rows["risks"]).copy()
+        for index, depth in enumerate(depths):
+            if depth > branch["depth"][0]:
+                at = trees.descend(branch, at, codes, depth)
+                risks[:, index] = branch["risk"][at]
+        return rows.select(["_row", "root"]).append_column("risks", trees.as_lists(risks))
+
+    # Rows may crowd into one branch. They are then cut into slices, each with a copy of it.
+    needed = F.ceil(F.count("*") / SLICE_ROWS).alias("slices")
+    slices = materialize(at_stems.groupBy("stem").agg(needed))
+    sliced = join_lookup(at_stems, slices, "stem")
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64("_row"), "slices"))
+    copies = parts.join(slices, "stem").selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
+    return (
+        sliced.groupBy("stem", "slice")
+        .cogroup(copies.drop("slices").groupBy("stem", "slice"))
+        .applyInArrow(walk, "_row bigint, root int, risks array<float>")
+    )

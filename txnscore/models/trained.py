@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.base import RiskModel
-from txnscore.models.forest import ForestModel
+from txnscore.models.forest.model import ForestModel
 from txnscore.operators.preprocessing import COMPACT, VECTOR, Preprocessor, PreprocessorModel
 from txnscore.operators.sampling import balanced_weight, class_sizes
 from txnscore.plans.scratch import checkpointed
@@ -44,6 +44,9 @@ class TrainingSet:
         if not self.rows:
             raise ValueError("There are no labelled customers to train on")
         self.preprocessor = preprocessor or Preprocessor(features).fit(customers)
+        unscalable = [n.feature for n in self.preprocessor.numbers if not math.isfinite(n.spread)]
+        if unscalable:
+            raise ValueError(f"These features hold infinite or overflowing values: {unscalable}")
         ordered = customers.repartition(_task_count(customers, self.rows), "customer_id")
         self.vectors = checkpointed(
             self.preprocessor.transform(ordered)

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.plans.scratch import scratch_path
 from txnscore.sources.outputs import OutputFolder
 from txnscore.sources.tables import table_path
-from txnscore.streaming.requests import keep_current_scores, keep_hourly_report, serve_requests
+from txnscore.streaming.requests import (
+    hourly_report,
+    keep_current_scores,
+    keep_hourly_report,
+    serve_requests,
+)
 from txnscore.streaming.runner import current_rows, request_stream, transaction_stream
 from txnscore.streaming.transactions import (
     keep_customer_aggregates,
@@ -34,7 +39,7 @@ def stream_hourly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, rejects by reason, high-risk flags and mean credit score per hour."""
     output = scratch_path(spark)
     keep_hourly_report(_requests(spark, data_dir), output, registry=data_dir).awaitTermination()
-    return current_rows(spark, output, "hour_start")
+    return hourly_report(spark, output)
 
 
 def stream_customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,8 @@ from txnscore.operators.scoring import (
     scored,
 )
 from txnscore.schema import TARGET
-from txnscore.sources.outputs import OutputFolder
-from txnscore.streaming.runner import batch_tag, start, start_upserts
+from txnscore.sources.outputs import MergedTables, OutputFolder
+from txnscore.streaming.runner import batch_tag, start, start_merges, start_upserts
 
 
 def serve_requests(
@@ -72,22 +72,6 @@ def keep_current_scores(
     return start_upserts(latest, "customer_id", output, interval)
 
 
-def hourly_report(answers: DataFrame) -> DataFrame:
-    """Requests, outcomes, flags and mean score per UTC hour; a redelivered request counts once."""
-    hour = utc_hour_start(F.col("received_at")).alias("hour_start")
-    return (
-        answers.select("request_id", hour, "status", TARGET, "credit_score")
-        .dropDuplicates(["request_id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(F.col("status") == s).alias(s) for s in (SCORED, *REJECT_REASONS)),
-            total(TARGET).alias("high_risk"),
-            F.avg("credit_score").alias("avg_credit_score"),
-        )
-    )
-
-
 def keep_hourly_report(
     requests: DataFrame,
     output: str,
@@ -95,9 +79,46 @@ def keep_hourly_report(
     model: ModelChoice = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``hourly_report``, keyed by ``hour_start``. A late row updates its own hour."""
-    report = hourly_report(_answers(requests, registry, model))
-    return start_upserts(report, "hour_start", output, interval)
+    """Keep the ``hourly_report``. A late row counts in its own hour, a redelivered one once."""
+    # Unlike dropDuplicates, an aggregation merges the copies of a request before the shuffle.
+    # Each batch has one timestamp, so a request is new as long as it has met only one.
+    is_new = F.min("batch_time") == F.max("batch_time")
+    hour = utc_hour_start(F.col("received_at")).alias("hour_start")
+    distinct = (
+        _answers(requests, registry, model)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("request_id", hour, "status", TARGET, "credit_score")
+        .agg(is_new.alias("is_new"))
+    )
+
+    def additions(updated: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"hours": _count_by_hour(updated.where("is_new"))}
+
+    hours = _hour_table(requests.sparkSession, output)
+    return start_merges(distinct, hours, additions, output, interval)
+
+
+def hourly_report(spark: SparkSession, output: str) -> DataFrame:
+    """The stored requests, outcomes, high-risk flags and mean credit score of each UTC hour."""
+    hours = _hour_table(spark, output).read("hours")
+    return hours.withColumn("avg_credit_score", F.try_divide("score_sum", SCORED)).drop("score_sum")
+
+
+def _count_by_hour(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("hour_start").agg(
+        F.count("*").alias("requests"),
+        *(F.count_if(F.col("status") == name).alias(name) for name in (SCORED, *REJECT_REASONS)),
+        total(TARGET).alias("high_risk"),
+        total("credit_score").alias("score_sum"),
+    )
+
+
+def _hour_table(spark: SparkSession, output: str) -> MergedTables:
+    def add_up(parts: DataFrame) -> DataFrame:
+        hour, *counts = parts.columns
+        return parts.groupBy(hour).agg(*(F.sum(name).alias(name) for name in counts))
+
+    return MergedTables(spark, output, {"hours": add_up})
 
 
 def _answers(requests: DataFrame, registry: str | None, model: ModelChoice) -> DataFrame:

@@ -8,7 +8,7 @@ No job sets a watermark, because every row must count however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,25 @@ def batch_tag(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def start_merges(
+    aggregated: DataFrame,
+    tables: MergedTables,
+    changes: Callable[[DataFrame, int], Mapping[str, DataFrame]],
+    output: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Turn the rows that each batch updates into ``changes``, and merge those exactly once."""
+
+    def merge(updated: DataFrame, batch_id: int) -> None:
+        if tables.folder.has(tag := batch_tag(batch_id)):
+            # The rows are stored, but the aggregation saves its state only if the batch is run.
+            updated.write.format("noop").mode("append").save()
+        else:
+            tables.add(changes(updated, batch_id), tag)
+
+    return start(aggregated, merge, output, interval, mode="update")
+
+
 def start_upserts(
     aggregated: DataFrame, key: str, output: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -64,17 +83,12 @@ def start_upserts(
 
     A batch writes only the rows that it changed. ``current_rows`` reads the table.
     """
-    table = _upsert_table(aggregated.sparkSession, output, key)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if table.folder.has(batch_tag(batch_id)):
-            # The rows are stored, but the aggregation saves its state only if the batch is run.
-            changed.write.format("noop").mode("append").save()
-        else:
-            numbered = changed.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-            table.add({"rows": numbered}, batch_tag(batch_id))
+    def versions(updated: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"rows": updated.withColumn("_batch", F.lit(batch_id).cast("bigint"))}
 
-    return start(aggregated, upsert, output, interval, mode="update")
+    table = _upsert_table(aggregated.sparkSession, output, key)
+    return start_merges(aggregated, table, versions, output, interval)
 
 
 def current_rows(spark: SparkSession, output: str, key: str) -> DataFrame:
