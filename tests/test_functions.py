@@ -36,6 +36,8 @@ def test_readable_times_become_utc_instants(spark):
         "2024-03-01T01:30:00+03:00": datetime(2024, 2, 29, 22, 30),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         "2024-01-01T00:00:00.5-00:30": datetime(2024, 1, 1, 0, 30, 0, 500_000),
+        "1582-10-10T23:59:59Z": datetime(1582, 10, 10, 23, 59, 59),
+        "9999-12-31T00:09:08Z": datetime(9999, 12, 31, 0, 9, 8),
         "2024-02-29": datetime(2024, 2, 29),
     }
     check(spark, parse_instant, cases)
@@ -43,6 +45,7 @@ def test_readable_times_become_utc_instants(spark):
 
 def test_any_other_time_text_is_null(spark):
     junk = [None, "", "now", "2024", "2024-02-30", "03/02/2024", " 2024-01-01", "2024-01-01\n"]
+    junk += ["2023-02-29T10:00:00Z", "2024-13-01T10:00:00Z", "2024-01-01Txx:00:00Z"]
     near_misses = ["T24:00:00Z", "T10:00", "T10:00:60", "T10:00:00.1234567", "T10:00:00+0300", "Z"]
     check(spark, parse_instant, dict.fromkeys(junk + [f"2024-01-01{end}" for end in near_misses]))
 

@@ -118,8 +118,16 @@ def test_every_dominant_value_is_found_and_no_rare_one(spark, data_dir, raw):
 
 
 def test_empty_text_can_be_a_dominant_value(spark):
-    df = numbers(spark, ["", "", "a", None], "string")
+    df = table(spark, "x string, blank string", *((x, None) for x in ("", "", "a", None)))
     assert rows_of(sketches.approx_frequent_values(df)) == [("x", "", 2), ("x", "a", 1)]
+    assert sketches.approx_frequent_values(df.where("x = 'b'")).isEmpty()
+
+
+def test_a_value_is_found_among_many_rare_ones_and_in_one_task_only(spark):
+    value = "if(id < 2100, 'early', if(id % 97 = 0, 'everywhere', string(id))) AS x"
+    found = sketches.approx_frequent_values(spark.range(0, 200_000, 1, 7).selectExpr(value))
+    estimates = keyed(found, "frequent_value", "count_estimate")
+    assert estimates == pytest.approx({"early": 2100, "everywhere": 2040}, abs=500)
 
 
 def test_a_new_report_replaces_the_old_and_says_what_it_skipped(spark, tmp_path):

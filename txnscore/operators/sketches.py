@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import named, present, total
+from txnscore.functions.values import named, present
 from txnscore.operators.distributions import QUARTILES, chosen_columns, numeric_summary
-from txnscore.plans.shapes import long_form
 from txnscore.schema import text_columns
 
 # Sketches are merged in this many groups first, so that no task receives one from every task.
@@ -35,27 +34,11 @@ def approx_distinct_counts(df: DataFrame, precision_bits: int = 14) -> DataFrame
     # The sketch takes only some types and skips empty text, so it is fed hashes.
     values = {name: present(df, name) for name in df.columns}
     hashes = df.select(*(F.when(F.isnotnull(v), F.xxhash64(v)).alias(n) for n, v in values.items()))
-    sketches = F.array(
-        *(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(named(name)).alias("value_count"),
-                F.hll_sketch_agg(named(name), precision_bits).alias("sketch"),
-            )
-            for name in df.columns
-        )
-    ).alias("sketches")
-    parts = hashes.groupBy(_merge_group()).agg(sketches).select("sketches")
-    # An ungrouped aggregate of no rows adds nothing, but keeps an empty table's columns listed.
-    parts = parts.union(hashes.where(F.lit(False)).agg(sketches))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("value_count"))
     return (
-        parts.select(F.inline("sketches"))
+        _partial_sketches(hashes, lambda column: F.hll_sketch_agg(column, precision_bits))
         .groupBy("column_name")
-        .agg(
-            total("value_count").alias("value_count"),
-            F.least(estimate, total("value_count")).alias("distinct_estimate"),
-        )
+        .agg(F.sum("value_count").alias("value_count"), estimate.alias("distinct_estimate"))
     )
 
 
@@ -69,24 +52,34 @@ def approx_frequent_values(
     """
     columns = text_columns(df) if columns is None else columns
     counters, reported = math.ceil(20 / share), math.ceil(2 / share)
-    cells = long_form(df, {name: named(name) for name in columns}, "column_name", "value", "string")
+
+    def sketch(column: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", column.cast("string"), F.lit(counters))
+
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     return (
-        cells.where(F.isnotnull("value"))
-        .groupBy("column_name", _merge_group())
-        .agg(
-            F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"),
-            F.count("*").alias("rows"),
-        )
+        _partial_sketches(df.select(*map(named, columns)), sketch)
         .groupBy("column_name")
-        .agg(
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-            F.sum("rows").alias("rows"),
-        )
+        .agg(merged, F.sum("value_count").alias("rows"))
         .selectExpr("column_name", "rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
-        .where(F.col("count") > 0.75 * share * F.col("rows"))
+        .where(F.isnotnull("item") & (F.col("count") > 0.75 * share * F.col("rows")))
         .selectExpr("column_name", "item AS frequent_value", "count AS count_estimate")
     )
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group")
+def _partial_sketches(df: DataFrame, sketch: Callable[[Column], Column]) -> DataFrame:
+    """A few rows ``(column_name, value_count, sketch)`` per column, which together cover it."""
+    if not df.columns:
+        raise ValueError("There is no column to sketch")
+    per_column = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(named(name)).alias("value_count"),
+            sketch(named(name)).alias("sketch"),
+        )
+        for name in df.columns
+    )
+    sketches = F.array(*per_column).alias("sketches")
+    parts = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(sketches).select("sketches")
+    # An ungrouped aggregate of no rows adds nothing, but keeps an empty table's columns listed.
+    return parts.union(df.where(F.lit(False)).agg(sketches)).select(F.inline("sketches"))
