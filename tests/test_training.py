@@ -137,8 +137,8 @@ def test_every_registered_version_scores_as_before_saving(spark, customers, prep
         assert risks(load_model(spark, tmp_path, version), customers) == risks(model, customers)
 
 
-def test_the_first_rounds_of_boosting_are_the_shorter_model(customers, prepared):
-    points = [{"learning_rate": 0.1, "n_estimators": rounds} for rounds in (2, 4)]
+def test_the_first_trees_of_boosting_are_the_shorter_model(customers, prepared):
+    points = [{"learning_rate": 0.1, "n_estimators": size} for size in (2, 4)]
     tried = BOOSTING.try_points(prepared, prepared.preprocessor.transform(customers), points, 42)
     for place, params in enumerate(points):
         shared = tried.select("customer_id", F.get("probabilities", place))

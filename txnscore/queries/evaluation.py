@@ -1,4 +1,4 @@
-"""Queries that judge earlier training runs by their held-out predictions."""
+"""Queries that evaluate earlier training runs by their held-out predictions."""
 
 from __future__ import annotations
 
