@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.decontamination import find_contamination
 from txnscore.llm.domains import DomainModel, fit_domains
+from txnscore.llm.embeddings import near_duplicate_vectors
+from txnscore.llm.jaccard import near_duplicate_groups
 from txnscore.llm.language import fit_languages, identify_languages
+from txnscore.llm.lines import deduplicate_lines
 from txnscore.llm.mixing import mix_to_targets
+from txnscore.llm.repeats import remove_repeats
 from txnscore.llm.sharding import assign_shards, shard_of
 from txnscore.llm.text import utf8
 from txnscore.llm.urls import ALLOW, BLOCK, judge_urls, site_rules
@@ -72,12 +76,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier."""
+    return remove_repeats(_texts(spark, data_dir), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, site_rules(spark, URL_RULES)).drop("url")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = _texts(spark, data_dir)
+    return near_duplicate_groups(docs, shingle_words=4, threshold=0.85).drop("text")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group under a cosine of 0.93 within its label."""
+    rows = load_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    return near_duplicate_vectors(rows, threshold=0.93).drop("embedding", "label")
+
+
+def unique_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that occur earlier in the corpus, exactly or nearly."""
+    return deduplicate_lines(_texts(spark, data_dir)).select(
+        "doc_id", "text", "n_lines", F.size("removed_lines").cast("long").alias("n_removed")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of the benchmark."""
     found = find_contamination(_texts(spark, data_dir), load_table(spark, data_dir, "benchmark"))
