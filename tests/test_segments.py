@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, keyed, rows_of, table
-from txnscore.operators import segments
+from txnscore.operators import kmeans, segments
 from txnscore.operators.segments import Z_SCORES
 from txnscore.queries import evidence, features
 from txnscore.queries import segments as queries
@@ -94,7 +94,7 @@ def test_clusters_are_as_tight_as_the_best_of_ten_plain_starts(spark, data_dir,
     members = found["risk_cluster"].to_numpy()
     to_means = distances(points, found.groupby("risk_cluster")[list(Z_SCORES)].mean().to_numpy())
     assert found["squared_distance"].to_numpy() == pytest.approx(members.choose(to_means.T))
-    assert (to_means.argmin(axis=1) == members).mean() >= 0.99
+    assert (to_means.argmin(axis=1) == members).all()
     assert found["squared_distance"].sum() <= 1.03 * best_of_ten(points, 3)
 
 
@@ -135,6 +135,24 @@ def test_the_modeling_table_flags_the_least_engaged_cluster(spark, data_dir):
     assert (found["is_high_risk"] == (found["risk_cluster"] == ranks.sum(axis=1).idxmax())).all()
 
 
+def test_starts_are_real_points_that_differ_by_seed_and_not_by_partitioning(customers, points):
+    scaled = segments.with_z_scores(customers).select("customer_id", *Z_SCORES)
+    runs = [(3, str(seed)) for seed in range(10)]
+    starts = kmeans.draw_starts(scaled, "customer_id", runs)
+    assert len(set(starts)) == 10
+    assert {centre for start in starts for centre in start} <= set(map(tuple, points))
+    assert kmeans.draw_starts(scaled.repartition(5), "customer_id", runs) == starts
+
+
+@pytest.mark.parametrize(
+    ("recencies", "unstable"), [((0, 10, 100), set()), ((0, 50, 100), {50})], ids=["one", "two"]
+)
+def test_labels_depend_on_the_seed_only_where_there_are_two_optima(spark, recencies, unstable):
+    rows = [(f"{recency}-{n}", recency, 1, 1) for recency in recencies for n in range(20)]
+    stability = segments.label_stability(table(spark, RFM_SCHEMA, *rows), range(8), n_clusters=2)
+    assert {recency for (recency,) in rows_of(stability.where("changes_label"), "recency")} == unstable
+
+
 def test_all_views_of_the_proxy_label_agree(spark, tiny_dir):
     labels = keyed(queries.high_risk_labels(spark, tiny_dir), "customer_id")
     stability = keyed(queries.proxy_label_stability(spark, tiny_dir), "customer_id")
