@@ -12,25 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.models.base import RiskModel
-from txnscore.models.forest.model import ForestModel
-from txnscore.operators.preprocessing import COMPACT, VECTOR, Preprocessor, PreprocessorModel
+from txnscore.operators.preprocessing import VECTOR, Preprocessor, PreprocessorModel
 from txnscore.operators.sampling import balanced_weight, class_sizes
-from txnscore.plans.scratch import checkpointed
+from txnscore.plans.scratch import materialize
 from txnscore.schema import TARGET
 
 # A fit is hundreds of small jobs, so a task should have neither too few rows nor too many.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 500_000
 
-Classifier = ProbabilisticClassificationModel | ForestModel
+Classifier = ProbabilisticClassificationModel
 
 
 class TrainingSet:
     """Labelled customers made ready for a fit, by default with preprocessing fitted on them.
 
-    ``vectors`` has the preprocessor's outputs, the ``label``, a class-balancing ``weight`` and the
-    hashed key ``draw``. Its rows lie in an order fixed by the customer key, so a seeded fit
-    doesn't depend on how the input was stored.
+    ``vectors`` has the preprocessor's output, the ``label`` and a class-balancing ``weight``. Its
+    rows lie in an order fixed by the customer key, so a seeded fit doesn't depend on how the input
+    was stored.
     """
 
     def __init__(
@@ -47,18 +46,24 @@ class TrainingSet:
         unscalable = [n.feature for n in self.preprocessor.numbers if not math.isfinite(n.spread)]
         if unscalable:
             raise ValueError(f"These features hold infinite or overflowing values: {unscalable}")
-        ordered = customers.repartition(_task_count(customers, self.rows), "customer_id")
-        self.vectors = checkpointed(
-            self.preprocessor.transform(ordered)
-            .sortWithinPartitions("customer_id")
-            .select(
+        # Declared classes spare every fit a scan, and hold where the rows show only one.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        self._stored = materialize(
+            self.preprocessor.transform(customers).select(
+                "customer_id",
                 VECTOR,
-                COMPACT,
-                F.xxhash64("customer_id").alias("draw"),
-                F.col(TARGET).cast("double").alias("label"),
+                F.col(TARGET).cast("double").alias("label", metadata=classes),
                 balanced_weight(self.class_sizes).alias("weight"),
             )
         )
+        self.vectors = _in_key_order(self._stored, self.rows)
+
+    def sample(self, rows: int | None) -> DataFrame:
+        """At most so many of the ``vectors``, drawn by a hash of the customer; None means all."""
+        if rows is None or rows >= self.rows:
+            return self.vectors
+        drawn = self._stored.orderBy(F.xxhash64("customer_id"), "customer_id").limit(rows)
+        return _in_key_order(materialize(drawn), rows)
 
 
 class TrainedModel(RiskModel):
@@ -76,7 +81,7 @@ class TrainedModel(RiskModel):
 
     def with_probability(self, df: DataFrame) -> DataFrame:
         vectors = self.preprocessor.transform(df)
-        return with_risk_probability(vectors, self.classifier).drop(VECTOR, COMPACT)
+        return with_risk_probability(vectors, self.classifier).drop(VECTOR)
 
     def save(self, path: str) -> None:
         """Write the model to a new path."""
@@ -92,12 +97,12 @@ class TrainedModel(RiskModel):
 def with_risk_probability(vectors: DataFrame, classifier: Classifier) -> DataFrame:
     """Append ``risk_probability``, the classifier's probability of class 1."""
     predicted = classifier.transform(vectors)
-    if isinstance(classifier, ForestModel):
-        return predicted
     both = classifier.getProbabilityCol()
     return predicted.withColumn("risk_probability", vector_to_array(both)[1]).drop(both)
 
 
-def _task_count(df: DataFrame, rows: int) -> int:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
+def _in_key_order(vectors: DataFrame, rows: int) -> DataFrame:
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
+    dealt = vectors.repartition(tasks, "customer_id") if tasks > 1 else vectors.coalesce(1)
+    return dealt.sortWithinPartitions("customer_id")

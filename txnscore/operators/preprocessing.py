@@ -39,8 +39,6 @@ from txnscore.schema import numeric_columns, require_columns, text_columns
 from txnscore.sources.stages import TableModel
 
 VECTOR = "features"
-COMPACT = "compact_features"
-MAX_NAMED_COLUMNS = 2000
 
 _HALF = Fraction(1, 2)
 
@@ -118,9 +116,8 @@ class PreprocessorModel(TableModel):
     """A fitted preprocessor, whose ``table`` is the vocabulary.
 
     Its outputs are ``num__<feature>`` for the numbers, then ``cat__<feature>_<category>`` for
-    every category seen in the fit. Unseen text is all zeros. ``transform`` appends them in two
-    forms: the sparse vector ``features``, and the array ``compact_features``, in which each text
-    is the slot of its single 1.
+    every category seen in the fit. Unseen text is all zeros. ``transform`` appends them as the
+    sparse vector ``features``.
     """
 
     def __init__(
@@ -191,18 +188,15 @@ class PreprocessorModel(TableModel):
         return self.with_slots(df).select(key, F.inline(row)).where(F.isnotnull("feature_value"))
 
     def wide_matrix(self, df: DataFrame, key: str) -> DataFrame:
-        """One row per ``key`` with a named column per output, for matrices of moderate width."""
-        if self.width > MAX_NAMED_COLUMNS:
-            raise ValueError(f"{self.width} columns are too many to name; use long_matrix")
-        columns = [n.scaled().alias(f"num__{n.feature}") for n in self.numbers]
-        categories = self.table.orderBy("code").collect()
-        for text in self.texts:
-            columns += [
-                named(_slot(text)).eqNullSafe(code).cast("double").alias(f"cat__{feature}_{value}")
-                for feature, value, code in categories
-                if feature == text.feature
-            ]
-        return self.with_slots(df).select(key, *columns)
+        """One row per ``key`` with a named column per output.
+
+        Where categories differ only in case, using it takes a case-sensitive session.
+        """
+        names = self.output_columns().orderBy("position").select("output_name").collect()
+        cells = (f"double({quoted(_slot(t))} <=> {k})" for t in self.texts for k in range(t.width))
+        scaled = {f"_scaled_{index}": n.scaled() for index, n in enumerate(self.numbers)}
+        matrix = self.with_slots(df).withColumns(scaled).selectExpr(quoted(key), *scaled, *cells)
+        return matrix.toDF(key, *(name for (name,) in names))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         scaled, slots = self._vector_parts
@@ -212,8 +206,7 @@ class PreprocessorModel(TableModel):
             encoder = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, dropLast=True)
             parts = encoder.fit(parts).transform(parts)
         assembler = VectorAssembler(inputCols=[*scaled, *one_hot], outputCol=VECTOR)
-        compact = f"CAST(array({', '.join([*scaled, *slots])}) AS array<double>) AS {COMPACT}"
-        return assembler.transform(parts).selectExpr(*map(quoted, dataset.columns), VECTOR, compact)
+        return assembler.transform(parts).select(*map(named, dataset.columns), VECTOR)
 
     @cached_property
     def _vector_parts(self) -> tuple[dict[str, Column], dict[str, Column]]:
