@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,7 @@ from tests.support import assert_same_rows, keyed, numbers, physical_plan, rows_
 from txnscore.plans import quantiles, skew
 from txnscore.plans.concurrency import concurrently
 from txnscore.plans.ranking import with_average_ranks
-from txnscore.plans.scratch import materialize
+from txnscore.plans.scratch import materialize, scratch_scope
 
 SHARES = [Fraction(step, 8) for step in range(9)]
 _random = np.random.default_rng(3)
@@ -79,7 +81,17 @@ def test_a_salted_join_spreads_hot_keys_evenly(skewed, large_table_routes):
     assert len(per_task) == 8 and max(per_task.values()) < 150
 
 
-def test_hot_and_ordinary_keys_are_each_summarized_once(skewed, large_table_routes):
+def test_every_hot_key_is_found_however_many_there_are(spark, large_table_routes):
+    rows = spark.range(20 * 12_000).selectExpr("id % 12000 AS key")
+    assert skew.hot_keys(rows, "key").count() == 12_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 2], ids=["joined", "broadcast"])
+def test_hot_and_ordinary_keys_are_each_summarized_once(
+    skewed, large_table_routes, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+
     def in_turn(rows):
         return skew.aggregate_in_turn(rows, "key", {"sum": F.sum("n")}).withColumn("hot", F.lit(0))
 
@@ -103,6 +115,18 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark, shared_folder):
     assert stored.count() == 3 and all(shared_folder in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_own_tables_also_those_of_its_threads(spark):
+    def file_of_new_table():
+        return Path(urlparse(materialize(spark.range(1)).inputFiles()[0]).path)
+
+    with scratch_scope():
+        outer = file_of_new_table()
+        with scratch_scope():
+            (inner,) = concurrently(spark, [file_of_new_table])
+        assert outer.exists() and not inner.exists()
+    assert not outer.exists()
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, [spark.range(2).count, spark.range(5).count]) == [2, 5]
     with pytest.raises(ZeroDivisionError):

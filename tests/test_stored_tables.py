@@ -25,9 +25,14 @@ def test_a_write_that_fails_half_way_leaves_the_earlier_output(spark, tmp_path):
 def test_a_run_removes_only_its_own_superseded_editions(spark, tmp_path):
     OutputFolder(spark, tmp_path).replace({"a": spark.range(1)})
     folder = OutputFolder(spark, tmp_path)
+    written = folder.editions
     for rows in (2, 3, 4):
         folder.replace({"a": spark.range(rows)})
-    assert [Path(edition.path).exists() for edition in folder.editions] == [True, False, True, True]
+        written += folder.editions
+    assert [Path(edition.path).exists() for edition in written] == [True, False, True, True]
+    assert folder.superseded() == written[::2]
+    (current,) = (tmp_path / "_current").read_text().split()
+    assert spark.read.parquet(f"{tmp_path}/{current}/a").count() == 4
     assert OutputFolder(spark, tmp_path).read("a").count() == 4
 
 
@@ -61,3 +66,11 @@ def test_a_stop_before_the_commit_merges_nothing(spark, tmp_path, stop_once):
     assert rows_of(store.read(), *columns) == [(1, 1, 0)]
     store.merge(second, "second")
     assert rows_of(store.read(), *columns) == [(2, 6, pytest.approx(2**0.5))]
+
+
+def test_a_delivery_with_decimal_values_widens_the_store(spark, tmp_path):
+    whole = transactions(spark, {"customer_id": "a", "txn_value": 2})
+    store = FeatureStore(spark, tmp_path)
+    for name, rows in {"1": whole, "2": whole.withColumn("txn_value", F.lit(0.5)), "3": whole}.items():
+        store.merge(rows, name)
+    assert rows_of(store.read(), "monetary") == [(4.5,)]

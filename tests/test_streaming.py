@@ -1,15 +1,18 @@
 """Each streaming job must reach the batch result whatever the deliveries, and across a crash."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of
 from txnscore.models.families import FOREST, LOGISTIC
 from txnscore.models.trained import TrainingSet
 from txnscore.operators.scoring import answer_requests, scored
 from txnscore.queries import inputs, streams_sql
+from txnscore.schema import REQUEST_SCHEMA
 from txnscore.sources import outputs
 from txnscore.sources.outputs import OutputFolder
 from txnscore.streaming import requests, transactions
@@ -95,7 +98,7 @@ def test_customer_scores(spark, tiny_dir, run_with_a_crash):
 
 
 @pytest.mark.parametrize("family", [LOGISTIC, FOREST], ids=lambda family: family.name)
-def test_a_saved_model_answers_a_stream_as_it_does_a_table(spark, tiny_dir, tmp_path, family):
+def test_a_saved_model_answers_all_streams_as_it_does_a_table(spark, tiny_dir, tmp_path, family):
     features = ["recency", "most_common_channel_id"]
     training = TrainingSet(inputs.training_customers(spark, tiny_dir), features)
     model = family.fit(training, family.grid[0])
@@ -105,3 +108,33 @@ def test_a_saved_model_answers_a_stream_as_it_does_a_table(spark, tiny_dir, tmp_
     responses = OutputFolder(spark, f"{tmp_path}/out").read("responses")
     in_batch = scored(answer_requests(inputs.requests(spark, tiny_dir), model))
     assert_same_rows(responses, in_batch.select(responses.columns))
+
+    requests.keep_current_scores(stream, f"{tmp_path}/now", model=tmp_path / "model").awaitTermination()
+    current = current_rows(spark, f"{tmp_path}/now", "customer_id")
+    assert_same_rows(current, requests.latest_scores(in_batch))
+    query = requests.keep_hourly_report(stream, f"{tmp_path}/hours", model=tmp_path / "model")
+    query.awaitTermination()
+    counted = requests.hourly_report(spark, f"{tmp_path}/hours").groupBy().sum("scored")
+    assert rows_of(counted) == [(in_batch.select("request_id").distinct().count(),)]
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_fifty_batches_and_a_restart_leave_few_paths_and_no_scratch(
+    spark, tiny_dir, tmp_path, shared_folder, registry
+):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    rows = pq.read_table(f"{tiny_dir}/scoring_requests.parquet")[:100]
+    scratch_before = set(Path(shared_folder).iterdir())
+    for starts in (range(0, 60, 2), range(60, 100, 2)):
+        for start in starts:
+            pq.write_table(rows[start : start + 2], inbox / f"{start}.parquet")
+        stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1)
+        requests.serve_requests(stream.parquet(str(inbox)), output, registry).awaitTermination()
+
+    folder = OutputFolder(spark, output)
+    answered = folder.read("responses").select("request_id")
+    assert_same_rows(answered.union(folder.read("rejects").select("request_id")), rows.select([0]))
+    assert [edition.number for edition in folder.editions] == [8, 16, 24, 32, 40, 48, 49, 50]
+    assert len(list(output.glob("_committed/edition-*"))) == 4
+    assert set(Path(shared_folder).iterdir()) == scratch_before

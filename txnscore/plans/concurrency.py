@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,11 +21,12 @@ def concurrently(
     """Run the steps in threads and return their results in order.
 
     One step's stragglers and planning then overlap with the others' work. The threads inherit
-    the caller's job group and tags, so cancelling the caller cancels them.
+    the caller's scratch scope, job group and tags, so cancelling the caller cancels them.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

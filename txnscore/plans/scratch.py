@@ -1,9 +1,15 @@
-"""Intermediate tables in the cluster's shared folder, where a lost executor can't take them."""
+"""Intermediate tables in the cluster's shared folder, where a lost executor can't take them.
+
+They last until the enclosing ``scratch_scope`` ends, and outside of one until the application does.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +18,40 @@ from txnscore.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_Folders = dict[tuple[str, str], NewFolder]
+
 _lock = threading.Lock()
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: _Folders = {}
+_scope_folders: ContextVar[_Folders] = ContextVar("scope_folders")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that a block or a decorated function makes, once it ends.
+
+    No DataFrame or model that reads one of them may be used afterwards.
+    """
+    folders: _Folders = {}
+    token = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(token)
+        for folder in folders.values():
+            folder.remove()
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own scratch folder, which goes when it exits."""
+    """An unused path in the scratch folder of the current scope."""
+    folders = _scope_folders.get(_application_folders)
     with _lock:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)
-        if key not in _application_folders:
-            folder = NewFolder(spark, f"{shared}/txnscore-{uuid4().hex}")
-            folder.remove_at_exit()
-            _application_folders[key] = str(folder)
-        return f"{_application_folders[key]}/{uuid4().hex}"
+        if key not in folders:
+            folders[key] = NewFolder(spark, f"{shared}/txnscore-{uuid4().hex}")
+            if folders is _application_folders:
+                folders[key].remove_at_exit()
+        return f"{folders[key]}/{uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,16 +65,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, but keeping the partitions and the order of their rows."""
-    context = df.sparkSession.sparkContext
-    with _lock:
-        shared = _shared_folder(df.sparkSession)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(shared)
-    return df.checkpoint()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():

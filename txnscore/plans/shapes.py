@@ -31,9 +31,13 @@ def long_form(
 
 def aggregate_rows(df: DataFrame, rows: Iterable[Column], schema: str) -> DataFrame:
     """Evaluate structs of aggregates in one pass over ``df``, and return each struct as a row."""
+    return df.agg(row_array(rows, schema).alias("rows")).select(F.inline("rows"))
+
+
+def row_array(rows: Iterable[Column], schema: str) -> Column:
+    """An array of structs, whose fields take their names and types from the schema."""
     row_type = StructType.fromDDL(schema)
-    listed = F.array(*(row.cast(row_type) for row in rows)).cast(ArrayType(row_type))
-    return df.agg(listed.alias("rows")).select(F.inline("rows"))
+    return F.array(*(row.cast(row_type) for row in rows)).cast(ArrayType(row_type))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:

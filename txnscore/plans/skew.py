@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
+from txnscore.plans.scratch import materialize
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -15,25 +16,21 @@ HOT_KEY_ROWS = 250_000
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 
-_MAX_HOT_KEYS = 10_000
 _SIGHTINGS = 100
 _SALTS = 1024
 _STREAM_SALTS = 16
 
 
-def hot_key_test(df: DataFrame, key: str) -> Column | None:
-    """A test for the keys, null included, that have too many rows for one task; None if none do.
+def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """A stored table of all keys, null included, with too many rows for one task; None if none.
 
     The keys are spotted in a sample. That only chooses the route that a key's rows take: every
     row is processed and the result is the same on either route.
     """
     sightings = df.select(key).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
     frequent = sightings.groupBy(key).count().where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS))
-    keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-    if not keys:
-        return None
-    listed = F.col(key).isin([value for value in keys if value is not None])
-    return F.isnull(key) | listed if None in keys else F.isnotnull(key) & listed
+    keys = materialize(frequent.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot")))
+    return None if keys.isEmpty() else keys
 
 
 def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -> DataFrame:
@@ -42,10 +39,12 @@ def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -
     ``ordinary`` gets rows that are already shuffled by the key, so whatever it does per key runs
     in place. ``hot`` gets the rows of the hot keys where they lie, and must pre-aggregate them.
     """
-    is_hot = hot_key_test(df, key)
-    if is_hot is None:
+    keys = hot_keys(df, key)
+    if keys is None:
         return ordinary(df.repartition(key))
-    return ordinary(df.where(~is_hot).repartition(key)).unionByName(hot(df.where(is_hot)))
+    marked = _with_is_hot(df, key, keys)
+    others, heavy = (marked.where(test).drop("_is_hot") for test in ("NOT _is_hot", "_is_hot"))
+    return ordinary(others.repartition(key)).unionByName(hot(heavy))
 
 
 def aggregate_in_turn(df: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
@@ -92,18 +91,38 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    salts = _STREAM_SALTS if facts.isStreaming else _SALTS
-    is_hot = F.lit(True) if facts.isStreaming else hot_key_test(facts, key)
-    if is_hot is None:
+    if facts.isStreaming:
+        facts, lookup = (side.withColumn("_is_hot", F.lit(True)) for side in (facts, lookup))
+    elif (keys := hot_keys(facts, key)) is not None:
+        facts, lookup = (_with_is_hot(side, key, keys) for side in (facts, lookup))
+    else:
         return facts.join(lookup, key, how)
+    salts = F.when(F.col("_is_hot"), _STREAM_SALTS if facts.isStreaming else _SALTS).otherwise(1)
+    salted, copied = _salted(facts, salts).drop("_is_hot"), _copied(lookup, salts).drop("_is_hot")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _with_is_hot(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """Add ``_is_hot`` by a join with ``hot_keys``, salted throughout if even they are too many."""
+    is_listed = F.col(key).eqNullSafe(F.col("_hot_key"))
+    if fits_broadcast(keys):
+        joined = df.join(F.broadcast(keys), is_listed, "left")
+    else:
+        copies = _copied(keys, F.lit(_SALTS)).withColumnRenamed("_salt", "_copy")
+        joined = _salted(df, F.lit(_SALTS)).join(copies, is_listed & F.expr("_salt = _copy"), "left")
+    return joined.select(*map(named, df.columns), F.isnotnull("_is_hot").alias("_is_hot"))
+
+
+def _salted(df: DataFrame, salts: Column) -> DataFrame:
     # A row's content and input partition are the same when a lost task is run again, unlike a
     # random number. The partition also parts exact copies.
-    content = (named(name) for name, kind in facts.dtypes if _is_hashable(kind))
-    salt = F.pmod(F.xxhash64(*content, F.spark_partition_id()), F.lit(salts)).cast("int")
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    content = (named(name) for name, kind in df.dtypes if _is_hashable(kind))
+    salt = F.pmod(F.xxhash64(*content, F.spark_partition_id()), salts)
+    return df.withColumn("_salt", salt.cast("int"))
+
+
+def _copied(df: DataFrame, salts: Column) -> DataFrame:
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _is_hashable(data_type: str) -> bool:

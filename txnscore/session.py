@@ -19,14 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.broadcast.blockSize": "512k",
 }
 
-# Streaming state has a row per customer or request, which may not fit on the executors' heaps.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with ``settings`` laid over the defaults."""

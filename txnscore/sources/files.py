@@ -35,9 +35,35 @@ class Location:
         """Create an empty file here, failing if one exists."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Make a short text this file's content."""
+        stream = self._files.create(self._path)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a short text file."""
+        stream = self._files.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+
+class Created(Location):
+    """A path that this object created. Only such a path can be removed by the library."""
 
-class NewFolder(Location):
-    """A folder that this object creates. Only such a folder can be removed by the library."""
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
+
+
+class NewFolder(Created):
+    """A folder that must not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
@@ -45,8 +71,10 @@ class NewFolder(Location):
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
 
-    def remove_at_exit(self) -> None:
-        self._files.deleteOnExit(self._path)
+class NewMarker(Created):
+    """An empty file that must not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.touch()

@@ -4,105 +4,139 @@ Spark's overwrite deletes the old table before the new one exists, and it can't
 together. Here each write goes to a new ``edition-...`` folder, and counts only once its marker
 stands in ``_committed``. A job that stops half way thus leaves the earlier output in force.
 
-A folder has one writer at a time. Editions from earlier runs are superseded, never deleted.
+The text file ``_current`` then names the editions in force, one per line, for readers that don't
+use this library. A folder has one writer at a time. It removes the editions and markers that it
+has made and superseded itself; those of earlier runs are never deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
-from hashlib import sha256
 from typing import NamedTuple
-from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.plans.concurrency import concurrently
-from txnscore.sources.files import Location, NewFolder
+from txnscore.sources.files import Location, NewFolder, NewMarker
 
 EDITIONS_BEFORE_REWRITE = 8
 
-_MAX_TAG_LENGTH = 160
+# What a write is known by: a name, or the number of a micro-batch. Batches come in order, so only
+# the last one's number is kept.
+Tag = str | int | None
 
 
 class Edition(NamedTuple):
-    """One write. It ``replaces`` all before it or adds to them; ``tag`` names what it wrote."""
+    """One write."""
 
     number: int
-    replaces: bool
-    tag: str
     path: str
 
 
 class OutputFolder:
-    """A job's output as it stood when this object was made, plus what is written through it."""
+    """A job's output as it stood when this object was made, plus what is written through it.
+
+    ``editions`` are those in force, oldest first.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
-        self._markers = self._root / "_committed"
-        self.editions = sorted(map(self._edition, self._markers.names()))
-        self._own_folders: dict[Edition, NewFolder] = {}
-
-    def has(self, tag: str) -> bool:
+        self._state = {"editions": [], "names": [], "last_batch": -1}
+        if markers := (self._root / "_committed").names():
+            latest = max(markers, key=self._edition)
+            self._state = json.loads((self._root / latest / "_state.json").read_text())
+        self._own_folders: dict[str, NewFolder] = {}
+        self._own_markers: list[NewMarker] = []
+
+    @property
+    def editions(self) -> list[Edition]:
+        return list(map(self._edition, self._state["editions"]))
+
+    def has(self, tag: Tag) -> bool:
         """Whether a write with this tag was ever committed."""
-        return _as_file_name(tag) in (edition.tag for edition in self.editions)
-
-    def current(self) -> list[Edition]:
-        """The editions in force: the last replacing one and those added since."""
-        return self.editions[len(self.superseded()) :]
+        if isinstance(tag, int):
+            return tag <= self._state["last_batch"]
+        return tag in self._state["names"]
 
     def superseded(self) -> list[Edition]:
         """The editions that no new reader needs; a retention policy may expire their paths."""
-        first = max((i for i, edition in enumerate(self.editions) if edition.replaces), default=0)
-        return self.editions[:first]
+        found = (self._edition(name) for name in self._root.names() if name.startswith("edition-"))
+        return sorted({e for e in found if e.number < self._next_number()} - set(self.editions))
 
     def paths(self, table: str) -> list[str]:
         """Where the current rows of a table lie."""
         if not self.editions:
             raise FileNotFoundError(f"Nothing has been written to {self._root}")
-        return [f"{edition.path}/{table}" for edition in self.current()]
+        return [f"{edition.path}/{table}" for edition in self.editions]
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a Parquet table."""
         return self.spark.read.parquet(*self.paths(table))
 
-    def replace(self, tables: Mapping[str, DataFrame], tag: str = "") -> None:
+    def replace(self, tables: Mapping[str, DataFrame], tag: Tag = None) -> None:
         """Make these Parquet tables the folder's whole content."""
-        self._write(tables, replaces=True, tag=tag)
+        self._write(tables, [], tag)
 
-    def append(self, tables: Mapping[str, DataFrame], tag: str = "") -> None:
+    def append(self, tables: Mapping[str, DataFrame], tag: Tag = None) -> None:
         """Add rows to these Parquet tables."""
-        self._write(tables, replaces=False, tag=tag)
+        self._write(tables, self._state["editions"], tag)
+
+    def append_compacting(self, tables: Mapping[str, DataFrame], tag: Tag = None) -> None:
+        """``append`` for an endless run of small writes to all of the folder's tables.
+
+        Every eighth edition takes in the seven before it, every 64th the 63 before it, and so on.
+        After a million writes, a read has at most 49 paths and no row was rewritten over six times.
+        """
+        number, span = self._next_number(), 1
+        while number % (span * EDITIONS_BEFORE_REWRITE) == 0:
+            span *= EDITIONS_BEFORE_REWRITE
+        kept = sum(edition.number <= number - span for edition in self.editions)
+        if kept < len(self.editions):
+            earlier = {name: self.spark.read.parquet(*self.paths(name)[kept:]) for name in tables}
+            tables = {n: earlier[n].unionByName(df).hint("rebalance") for n, df in tables.items()}
+        self._write(tables, self._state["editions"][:kept], tag)
+
+    def new_edition(self, replaces: bool = True, tag: Tag = None) -> AbstractContextManager[Edition]:
+        """An edition to fill in any format. It is committed if the block ends without an error."""
+        return self._edition_after([] if replaces else self._state["editions"], tag)
+
+    def _write(self, tables: Mapping[str, DataFrame], kept: Sequence[str], tag: Tag) -> None:
+        with self._edition_after(kept, tag) as edition:
+            write_tables(tables, edition.path)
 
     @contextmanager
-    def new_edition(self, replaces: bool = True, tag: str = "") -> Iterator[Edition]:
-        """An edition to fill in any format. It is committed if the block ends without an error."""
-        number = self.editions[-1].number + 1 if self.editions else 1
-        kind = "replaces" if replaces else "adds"
-        marker = f"{number:06d}-{uuid4().hex[:8]}-{kind}-{_as_file_name(tag)}"
-        edition = self._edition(marker)
-        folder = NewFolder(self.spark, edition.path)
-        yield edition
-        # Those superseded just now stay for one more turn, as readers may still be on them.
-        stale = self._own_folders.keys() & self.superseded() if replaces else ()
-        (self._markers / marker).touch()
-        self.editions.append(edition)
-        self._own_folders[edition] = folder
-        for old in stale:
-            self._own_folders.pop(old).remove()
-
-    def _write(self, tables: Mapping[str, DataFrame], replaces: bool, tag: str) -> None:
-        with self.new_edition(replaces, tag) as edition:
-            writes = (partial(df.write.parquet, f"{edition.path}/{n}") for n, df in tables.items())
-            concurrently(self.spark, writes)
-
-    def _edition(self, marker: str) -> Edition:
-        number, suffix, kind, tag = marker.split("-", 3)
-        path = f"{self._root}/edition-{number}-{suffix}"
-        return Edition(int(number), kind == "replaces", tag, path)
+    def _edition_after(self, kept: Sequence[str], tag: Tag) -> Iterator[Edition]:
+        name, before = f"edition-{self._next_number():06d}-{uuid4().hex[:8]}", self._state
+        folder = NewFolder(self.spark, self._root / name)
+        yield self._edition(name)
+        state = {
+            "editions": [*kept, name],
+            "names": [*before["names"], tag] if isinstance(tag, str) else before["names"],
+            "last_batch": tag if isinstance(tag, int) else before["last_batch"],
+        }
+        (folder / "_state.json").write_text(json.dumps(state))
+        self._own_markers.append(NewMarker(self.spark, self._root / "_committed" / name))
+        self._state = state
+        (self._root / "_current").write_text("".join(f"{n}\n" for n in state["editions"]))
+
+        # What was superseded just now stays for one more turn, as readers may still be on it.
+        if len(kept) < len(before["editions"]):
+            for stale in self._own_folders.keys() - before["editions"]:
+                self._own_folders.pop(stale).remove()
+        if len(self._own_markers) > 2:
+            self._own_markers.pop(0).remove()
+        self._own_folders[name] = folder
+
+    def _next_number(self) -> int:
+        return self.editions[-1].number + 1 if self.editions else 1
+
+    def _edition(self, name: str) -> Edition:
+        return Edition(int(name.split("-")[1]), f"{self._root}/{name}")
 
 
 class MergedTables:
@@ -118,9 +152,11 @@ class MergedTables:
         self.folder = OutputFolder(spark, path)
         self._merges = merges
 
-    def add(self, changes: Mapping[str, DataFrame], tag: str) -> None:
-        """Take in one change per table, each with one row per key."""
-        if len(self.folder.current()) < EDITIONS_BEFORE_REWRITE:
+    def add(self, changes: Mapping[str, DataFrame], tag: Tag) -> None:
+        """Take in one change per table, each with one row per key. It may widen a column's type."""
+        count = len(self.folder.editions)
+        is_alike = (self.folder.read(name).dtypes == df.dtypes for name, df in changes.items())
+        if not count or count < EDITIONS_BEFORE_REWRITE and all(is_alike):
             self.folder.append(changes, tag)
             return
         merged = {
@@ -132,9 +168,11 @@ class MergedTables:
     def read(self, table: str) -> DataFrame:
         """The table with one row per key."""
         rows = self.folder.read(table)
-        return rows if len(self.folder.current()) == 1 else self._merges[table](rows)
+        return rows if len(self.folder.editions) == 1 else self._merges[table](rows)
 
 
-def _as_file_name(tag: str) -> str:
-    readable = quote(tag, safe="")
-    return readable if len(readable) <= _MAX_TAG_LENGTH else sha256(tag.encode()).hexdigest()
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write new Parquet tables under their names, side by side."""
+    if tables:
+        spark = next(iter(tables.values())).sparkSession
+        concurrently(spark, (partial(df.write.parquet, f"{folder}/{n}") for n, df in tables.items()))

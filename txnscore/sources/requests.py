@@ -25,8 +25,10 @@ _TYPE_PREFIXES = {"string": "array('ST')", "double": "array('BI', 'DE', 'DO')"}
 def with_fields(requests: DataFrame) -> DataFrame:
     """Add ``fields``, the body's features object as a map of variants; null if it is malformed.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this
-    turns on.
+    Of a repeated key the last counts. Spark offers that only through the session setting
+    ``spark.sql.variant.allowDuplicateKeys``. This turns it on and leaves it on, because it is read
+    when the result is used. A body beyond the parser's limits, 1,000 digits in a number or 1,000
+    levels of nesting, counts as malformed.
     """
     require_columns(requests, ("body",))
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)

@@ -20,7 +20,7 @@ from txnscore.operators.scoring import (
 )
 from txnscore.schema import TARGET
 from txnscore.sources.outputs import MergedTables, OutputFolder
-from txnscore.streaming.runner import batch_tag, start, start_merges, start_upserts
+from txnscore.streaming.runner import start, start_merges, start_upserts
 
 
 def serve_requests(
@@ -35,12 +35,13 @@ def serve_requests(
     folder = OutputFolder(requests.sparkSession, output)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if folder.has(tag := batch_tag(batch_id)):
+        if folder.has(batch_id):
             return
         answers = answer_keeping_bad_bodies(batch, chosen).persist()
         responses = scored(answers).select("request_id", "received_at", "model_version", *ANSWER)
         try:
-            folder.append({"responses": responses, "rejects": rejects(answers)}, tag)
+            tables = {"responses": responses, "rejects": rejects(answers)}
+            folder.append_compacting(tables, batch_id)
         finally:
             answers.unpersist()
 
@@ -80,22 +81,21 @@ def keep_hourly_report(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``hourly_report``. A late row counts in its own hour, a redelivered one once."""
-    # Unlike dropDuplicates, an aggregation merges the copies of a request before the shuffle.
-    # Each batch has one timestamp, so a request is new as long as it has met only one.
-    is_new = F.min("batch_time") == F.max("batch_time")
     hour = utc_hour_start(F.col("received_at")).alias("hour_start")
-    distinct = (
+    # Copies first meet those of their own task, so that a hot request can't swamp one store.
+    first_deliveries = (
         _answers(requests, registry, model)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("request_id", hour, "status", TARGET, "credit_score")
-        .agg(is_new.alias("is_new"))
+        .select("request_id", hour, "status", TARGET, "credit_score")
+        .withColumn("task", F.spark_partition_id())
+        .dropDuplicates(["request_id", "task"])
+        .dropDuplicates(["request_id"])
     )
 
-    def additions(updated: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        return {"hours": _count_by_hour(updated.where("is_new"))}
+    def additions(new: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        return {"hours": _count_by_hour(new)}
 
     hours = _hour_table(requests.sparkSession, output)
-    return start_merges(distinct, hours, additions, output, interval)
+    return start_merges(first_deliveries, hours, additions, output, interval)
 
 
 def hourly_report(spark: SparkSession, output: str) -> DataFrame:

@@ -15,11 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnscore.plans.scratch import scratch_scope
 from txnscore.plans.skew import leaves_cores_idle
 from txnscore.schema import REQUEST_SCHEMA, TRANSACTION_SCHEMA
+from txnscore.session import session_settings
 from txnscore.sources.files import Location
 from txnscore.sources.outputs import MergedTables
 
+# Streaming state has a row per customer or request, which may not fit on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def transaction_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -46,15 +56,18 @@ def start(
     interval: str | None = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Run every ``interval`` (such as ``"1 minute"``), or else until the input is used up."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
-
+    """Run every ``interval`` (such as ``"1 minute"``), or else until the input is used up.
 
-def batch_tag(batch_id: int) -> str:
-    """The name under which a micro-batch is committed."""
-    return f"batch-{batch_id}"
+    Each batch frees its scratch tables. State is kept in RocksDB unless the session names a store.
+    """
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode(mode).foreachBatch(scratch_scope()(write_batch))
+    writer = writer.option("checkpointLocation", f"{output}/_checkpoint")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    # A query keeps the settings with which it started.
+    chosen = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    with session_settings(spark, chosen):
+        return writer.trigger(**trigger).start()
 
 
 def start_merges(
@@ -67,11 +80,11 @@ def start_merges(
     """Turn the rows that each batch updates into ``changes``, and merge those exactly once."""
 
     def merge(updated: DataFrame, batch_id: int) -> None:
-        if tables.folder.has(tag := batch_tag(batch_id)):
-            # The rows are stored, but the aggregation saves its state only if the batch is run.
+        if tables.folder.has(batch_id):
+            # The rows are stored, but the stream saves its state only if the batch is run.
             updated.write.format("noop").mode("append").save()
         else:
-            tables.add(changes(updated, batch_id), tag)
+            tables.add(changes(updated, batch_id), batch_id)
 
     return start(aggregated, merge, output, interval, mode="update")
 

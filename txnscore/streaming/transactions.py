@@ -13,7 +13,7 @@ from txnscore.models.registry import ModelChoice, load_model
 from txnscore.operators.features import customer_activity
 from txnscore.operators.scoring import score_customers
 from txnscore.sources.outputs import OutputFolder
-from txnscore.streaming.runner import batch_tag, start, start_upserts
+from txnscore.streaming.runner import start, start_upserts
 
 
 def keep_customer_aggregates(
@@ -66,10 +66,9 @@ def keep_customer_scores(
     store, folder = FeatureStore(spark, f"{output}/features"), OutputFolder(spark, output)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        store.merge(batch, tag)
-        if not folder.has(tag):
+        store.merge(batch, batch_id)
+        if not folder.has(batch_id):
             scores = score_customers(store.read(), chosen, keep=("customer_id", "recency"))
-            folder.replace({"scores": scores}, tag)
+            folder.replace({"scores": scores}, batch_id)
 
     return start(transactions, update, output, interval)
