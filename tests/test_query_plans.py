@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from txnscore.models.registry import load_model
+from txnscore.operators.features import customer_summary
 from txnscore.operators.scoring import answer_requests
 from txnscore.queries import catalog
 from txnscore.sources.tables import load_table
@@ -21,11 +22,10 @@ def plan_of(spark, tiny_dir, settings):
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("customer_rfm", 1),
+        ("rfm_at_snapshot", 1),
         ("customer_modes", 1),
         ("customer_time_habits", 1),
-        ("customer_features", 2),
-        ("features_and_target", 3),
+        ("features_and_target", 2),
         ("stratified_split", 0),
         ("one_hot_encode", 0),
         ("iqr_outliers", 0),
@@ -35,6 +35,12 @@ def test_no_query_shuffles_more_than_it_must(plan_of, name, shuffles):
     assert len(re.findall(r"Exchange (hash|range)partitioning", plan_of(name))) == shuffles
 
 
+def test_customer_features_take_one_scan_one_parse_and_one_shuffle(spark, tiny_dir, plan_of):
+    plan = physical_plan(customer_summary(load_table(spark, tiny_dir, "raw_transactions")))
+    assert [plan.count(step) for step in ("FileScan", "timestamp_seconds", "Exchange")] == [1, 1, 1]
+    assert "raw_transactions" not in plan_of("customer_features") + plan_of("customer_rfm")
+
+
 def test_scans_skip_unused_columns_and_rows(plan_of):
     plan = plan_of("rfm_at_snapshot")
     (columns,) = re.findall(r"ReadSchema: struct<(.*)>", plan)

@@ -6,6 +6,7 @@ are computed from: running totals per customer, and a tally of each customer's c
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from txnscore.functions.times import day_after, start_instant
 from txnscore.functions.values import as_number, present, total
 from txnscore.operators import features
+from txnscore.plans.scratch import scratch_scope
 from txnscore.plans.skew import Summary, summarize_by_key
 from txnscore.schema import CATEGORY_COLUMNS, TRANSACTION_FIELDS, require_columns
-from txnscore.sources.outputs import MergedTables
+from txnscore.sources.outputs import MergedTables, OutputFolder, Tag
 
 _CATEGORY_TYPES = {name: kind for _, name, kind in TRANSACTION_FIELDS if name in CATEGORY_COLUMNS}
 _SUMS = ("transaction_count", "amount_count", "total_amount", "value_count", "total_value")
@@ -27,12 +29,21 @@ class FeatureStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self._tables = MergedTables(spark, path, {"totals": _merge_totals, "tally": _merge_tally})
+        self.set_aside = OutputFolder(spark, f"{path}/set_aside")
 
-    def merge(self, delivery: DataFrame, delivery_id: str) -> bool:
-        """Add a delivery, wholly or not at all, and say so; one merged before is left alone."""
+    @scratch_scope()
+    def merge(
+        self, delivery: DataFrame, delivery_id: Tag, set_aside: Mapping[str, DataFrame] | None = None
+    ) -> bool:
+        """Add a delivery, wholly or not at all, and say so; one merged before is left alone.
+
+        What was ``set_aside`` reading it is first added to the folder of that name.
+        """
         if self._tables.folder.has(delivery_id):
             return False
         require_columns(delivery)
+        if set_aside and not self.set_aside.has(delivery_id):
+            self.set_aside.append_compacting(set_aside, delivery_id)
         self._tables.add({"totals": _totals(delivery), "tally": _tally(delivery)}, delivery_id)
         return True
 
@@ -50,7 +61,8 @@ class FeatureStore:
         )
         snapshot = self._tables.folder.read("totals").agg(day_after(F.max("last_transaction")))
         modes = features.modes_of_tally(self._tables.read("tally"), _CATEGORY_TYPES)
-        return features.join_features(features.with_rfm(activity, snapshot.scalar()), modes)
+        measures = features.with_rfm(activity, snapshot.scalar())
+        return measures.select("customer_id", *features.MEASURES).join(modes, "customer_id", "left")
 
 
 def _totals(delivery: DataFrame) -> DataFrame:

@@ -6,17 +6,20 @@ Rows without a customer describe nobody, but their times still move the snapshot
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnscore.functions.times import day_after, elapsed_days, instant_literal, start_instant
-from txnscore.functions.values import as_number, most_frequent, present, sample_std, total
+from txnscore.functions.values import as_number, most_frequent, present
+from txnscore.plans.scratch import materialize
 from txnscore.plans.skew import aggregate_in_turn, summarize_by_key
 from txnscore.schema import CATEGORY_COLUMNS, SPENDING_FEATURES, require_columns
 
+MEASURES = (*SPENDING_FEATURES, "frequency", "monetary", "recency")
+
 
 def is_counted(transactions: DataFrame) -> Column:
     """Whether a row counts as a transaction: it has an id or, where ids aren't kept, an amount.
@@ -32,19 +35,6 @@ def is_counted(transactions: DataFrame) -> Column:
     return F.when(F.col("count_source") == "Amount", has_amount).otherwise(has_id)
 
 
-def spending_aggregates(transactions: DataFrame) -> list[Column]:
-    """The aggregates behind the spending features. Without values, sums are 0 and means null."""
-    amount, value = as_number("amount"), present(transactions, "txn_value")
-    return [
-        total(amount).alias("total_amount"),
-        F.avg(amount).alias("avg_amount"),
-        F.count_if(is_counted(transactions)).alias("transaction_count"),
-        F.coalesce(sample_std(amount), F.lit(0.0)).alias("std_amount"),
-        total(value).alias("total_value"),
-        F.avg(as_number("txn_value")).alias("avg_value"),
-    ]
-
-
 def of_known_customers(transactions: DataFrame) -> DataFrame:
     """The rows that name a customer."""
     return transactions.where(F.isnotnull("customer_id"))
@@ -53,16 +43,13 @@ def of_known_customers(transactions: DataFrame) -> DataFrame:
 def customer_aggregates(transactions: DataFrame) -> DataFrame:
     """Spending totals, means, spread and count per customer."""
     require_columns(transactions, ("customer_id", "amount", "txn_value"))
-    customers = of_known_customers(transactions).groupBy("customer_id")
-    return customers.agg(*spending_aggregates(transactions))
+    untimed = transactions.withColumn("transaction_start_time", F.lit(None).cast("timestamp"))
+    return customer_activity(untimed).drop("last_transaction")
 
 
 def customer_activity(transactions: DataFrame) -> DataFrame:
     """The spending features and ``last_transaction`` per customer. Also works on a stream."""
-    require_columns(transactions)
-    last = F.max(start_instant(transactions)).alias("last_transaction")
-    customers = of_known_customers(transactions).groupBy("customer_id")
-    return customers.agg(*spending_aggregates(transactions), last)
+    return _activity(of_known_customers(require_columns(transactions)))
 
 
 def table_snapshot(transactions: DataFrame) -> DataFrame:
@@ -82,16 +69,17 @@ def with_rfm(activity: DataFrame, snapshot: Column) -> DataFrame:
     )
 
 
-def customer_measures(transactions: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
-    """Every numeric measure per customer, from one aggregation that Spark prunes to those used.
+def customer_measures(
+    transactions: DataFrame, snapshot: datetime | str | None = None, spending: Sequence[str] = ()
+) -> DataFrame:
+    """Recency, frequency, monetary value and the named ``spending`` features, from one scan.
 
     Recency is taken at ``snapshot``, by default the table's own. Transactions after a given
     snapshot still count, so recency can then be negative.
     """
-    activity = customer_activity(transactions)
-    if snapshot is None:
-        return with_rfm(activity, table_snapshot(transactions).scalar())
-    return with_rfm(activity, instant_literal(snapshot))
+    needed = dict.fromkeys(("transaction_count", "total_value", "last_transaction", *spending))
+    activity = _activity(require_columns(transactions))
+    return _at_snapshot(activity.select("customer_id", *needed), snapshot)
 
 
 def customer_rfm(transactions: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
@@ -138,21 +126,107 @@ def customer_modes(transactions: DataFrame) -> DataFrame:
     rows = of_known_customers(transactions).select("customer_id", *columns)
     if not columns:
         return rows.distinct()
-    modes = {f"most_common_{n}": F.mode(present(rows, n), deterministic=True) for n in columns}
     return summarize_by_key(
         rows,
         "customer_id",
-        ordinary=lambda part: aggregate_in_turn(part, "customer_id", modes),
+        ordinary=lambda part: aggregate_in_turn(part, "customer_id", _modes(part)),
         hot=lambda part: modes_of_tally(tally_values(part, columns), columns),
     )
 
 
-def join_features(measures: DataFrame, modes: DataFrame) -> DataFrame:
-    """Put the numeric measures and the most common categories side by side, in feature order."""
-    numeric = measures.select("customer_id", *SPENDING_FEATURES, "frequency", "monetary", "recency")
-    return numeric.join(modes, "customer_id", "left")
+def customer_summary(transactions: DataFrame) -> DataFrame:
+    """Spending, last activity and most common categories per ``customer_id``, null included.
+
+    Each row is read, parsed and shuffled once. The rows of hot customers are aggregated where
+    they lie, in a scan of their own.
+    """
+    categories = list(category_types(transactions))
+    return _with_spending(
+        summarize_by_key(
+            _payments(require_columns(transactions), categories),
+            "customer_id",
+            ordinary=lambda part: aggregate_in_turn(part, "customer_id", _totals() | _modes(part)),
+            hot=lambda part: _summarize_hot(part, categories),
+        )
+    )
 
 
 def customer_features(transactions: DataFrame, snapshot: datetime | str | None = None) -> DataFrame:
-    """The model features per customer: spending, frequency, monetary value, recency and modes."""
-    return join_features(customer_measures(transactions, snapshot), customer_modes(transactions))
+    """The model features per customer: spending, frequency, monetary value, recency and modes.
+
+    At the table's own snapshot, the result is a stored table that is cheap to read again.
+    """
+    modes = (f"most_common_{name}" for name in category_types(transactions))
+    customers = _at_snapshot(customer_summary(transactions), snapshot)
+    return customers.select("customer_id", *MEASURES, *modes)
+
+
+def _payments(transactions: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
+    """What the aggregates need of each row."""
+    return transactions.select(
+        "customer_id",
+        as_number("amount").alias("amount"),
+        present(transactions, "txn_value").alias("txn_value"),
+        is_counted(transactions).alias("is_counted"),
+        start_instant(transactions).alias("started"),
+        *(present(transactions, name).alias(name) for name in categories),
+    )
+
+
+def _totals() -> dict[str, Column]:
+    """Plain aggregates of ``_payments``, which suit a window as well as a grouping."""
+    return {
+        "total_amount": F.sum("amount"),
+        "avg_amount": F.avg("amount"),
+        "transaction_count": F.count_if("is_counted"),
+        "std_amount": F.stddev_samp("amount"),
+        "total_value": F.sum("txn_value"),
+        "avg_value": F.avg(as_number("txn_value")),
+        "last_transaction": F.max("started"),
+        "min_amount": F.min("amount"),
+        "max_amount": F.max("amount"),
+    }
+
+
+def _with_spending(totals: DataFrame) -> DataFrame:
+    """Sums without values become 0, and so does the deviation unless the amounts vary."""
+    varies = F.col("min_amount") < F.col("max_amount")
+    finished = {name: F.coalesce(name, F.lit(0)) for name in ("total_amount", "total_value")}
+    finished["std_amount"] = F.when(varies, F.col("std_amount")).otherwise(0.0)
+    return totals.withColumns(finished).drop("min_amount", "max_amount")
+
+
+def _activity(transactions: DataFrame) -> DataFrame:
+    totals = (total.alias(name) for name, total in _totals().items())
+    return _with_spending(_payments(transactions).groupBy("customer_id").agg(*totals))
+
+
+def _modes(rows: DataFrame) -> dict[str, Column]:
+    return {
+        f"most_common_{name}": F.mode(present(rows, name), deterministic=True)
+        for name in category_types(rows)
+    }
+
+
+def _summarize_hot(payments: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """``_totals`` and ``_modes`` from one grouping, by customer and by each of their categories."""
+    sets = [["customer_id"], *(["customer_id", name] for name in categories)]
+    grouped = payments.groupingSets(sets, "customer_id", *categories).agg(
+        (F.grouping_id() == 2 ** len(categories) - 1).alias("is_whole"),
+        F.count("*").alias("rows"),
+        *(total.alias(name) for name, total in _totals().items()),
+    )
+    return grouped.groupBy("customer_id").agg(
+        *(F.max_by(name, "is_whole").alias(name) for name in _totals()),
+        *(most_frequent(F.col(n), F.col("rows")).alias(f"most_common_{n}") for n in categories),
+    )
+
+
+def _at_snapshot(activity: DataFrame, snapshot: datetime | str | None) -> DataFrame:
+    """``with_rfm`` for the known customers; the table's own snapshot comes from all rows, stored."""
+    if snapshot is not None:
+        return with_rfm(of_known_customers(activity), instant_literal(snapshot))
+    stored = materialize(activity)
+    (latest,) = stored.agg(F.unix_micros(F.max("last_transaction"))).first()
+    own = day_after(F.timestamp_micros(F.lit(latest).cast("bigint")))
+    return with_rfm(of_known_customers(stored), own)

@@ -28,7 +28,7 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's frequency, monetary value and recency, computed once."""
     measures = customer_measures(transactions(spark, data_dir))
-    return materialize(measures.select("customer_id", "frequency", "monetary", "recency"))
+    return measures.select("customer_id", "frequency", "monetary", "recency")
 
 
 def training_customers(spark: SparkSession, data_dir: str) -> DataFrame:

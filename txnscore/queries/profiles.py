@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txnscore.jobs import report
 from txnscore.operators import distributions, profiling, sketches
 from txnscore.operators.features import customer_measures
-from txnscore.plans.scratch import materialize, scratch_path
+from txnscore.plans.scratch import scratch_path
 from txnscore.queries.inputs import transactions
 
 
@@ -91,7 +91,7 @@ def rfm_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all transactions and value that the most active customers account for."""
     measures = ("frequency", "monetary")
-    customers = materialize(customer_measures(transactions(spark, data_dir)).select(*measures))
+    customers = customer_measures(transactions(spark, data_dir)).select(*measures)
     return distributions.concentration(customers, measures)
 
 
