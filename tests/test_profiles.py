@@ -6,12 +6,14 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, keyed, numbers, rows_of, table, transactions
 from txnscore.jobs.report import write_report
 from txnscore.operators import distributions, profiling, sketches
 from txnscore.queries import profiles
 from txnscore.sources.outputs import OutputFolder
+from txnscore.sources.tables import load_table
 
 
 @pytest.fixture
@@ -97,6 +99,14 @@ def test_sketched_quartiles_are_within_their_rank_error(spark, data_dir, raw):
             assert np.mean(values < value) - 0.001 <= share <= np.mean(values <= value) + 0.001
 
 
+def test_sketches_of_unequal_tasks_are_merged_by_weight(spark):
+    df = spark.range(0, 90_000, 1, 3).union(spark.range(90_000, 100_000, 1, 5))
+    shares = distributions.even_shares(10)
+    found = sketches.approx_quantiles(df, {"id": F.col("id")}, shares, rank_error=0.001)["id"]
+    assert found == pytest.approx(range(0, 100_001, 10_000), abs=100)
+    assert (found[0], found[-1]) == (0, 99_999)
+
+
 def test_sketched_distinct_counts_are_close(spark, data_dir, raw):
     found = rows_of(profiles.approx_distinct_counts(spark, data_dir))
     assert len(found) == 16
@@ -130,6 +140,21 @@ def test_a_value_is_found_among_many_rare_ones_and_in_one_task_only(spark):
     assert estimates == pytest.approx({"early": 2100, "everywhere": 2040}, abs=500)
 
 
+def test_the_shared_passes_of_a_report_give_what_each_operator_gives(spark, tiny_dir, tmp_path):
+    endless = F.when(F.col("amount") > 5000, math.inf).otherwise(F.col("amount"))
+    rows = load_table(spark, tiny_dir, "raw_transactions").withColumn("endless", endless)
+    report = write_report(rows, tmp_path)
+    operators = {
+        "table_overview": profiling.table_overview,
+        "preview_rows": profiling.preview_rows,
+        "top_categories": profiling.top_categories,
+        "numeric_histograms": distributions.histograms,
+        "boxplot_stats": distributions.boxplot_stats,
+    }
+    for section, operator in operators.items():
+        assert_same_rows(report.read(section), operator(rows))
+
+
 def test_a_new_report_replaces_the_old_and_says_what_it_skipped(spark, tmp_path):
     first = write_report(transactions(spark), tmp_path)
     assert first.read("summary").count() == 16 and first.read("skipped").isEmpty()

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txnscore.operators import distributions, profiling
 from txnscore.operators.features import customer_measures
 from txnscore.plans.concurrency import concurrently
-from txnscore.plans.scratch import materialize
+from txnscore.plans.scratch import scratch_scope
 from txnscore.plans.shapes import small_table
 from txnscore.schema import RFM, absent_columns, numeric_columns
 from txnscore.sources.outputs import OutputFolder
@@ -22,60 +23,52 @@ _SUMMARY_SCHEMA = (
     " mean double, std double, min double, q1 double, median double, q3 double, max double"
 )
 
-Sections = dict[str, Callable[[], DataFrame]]
-
 
+@scratch_scope()
 def write_report(table: DataFrame, output: str) -> OutputFolder:
     """Replace the report in ``output`` with that of ``table``, one Parquet table per section.
 
-    The table ``skipped`` names each section that the columns don't allow, and the reason.
+    ``summary`` has a row per column: moments and quartiles if it is numeric, else distinct and top
+    values. ``skipped`` names each section that the columns don't allow, and the reason.
     """
-    spark = table.sparkSession
-    overview = materialize(profiling.table_overview(table))
-    skipped = _impossible_sections(table)
-    sections: Sections = {
-        "summary": partial(column_summary, table),
-        "table_overview": lambda: overview,
-        "preview_rows": partial(profiling.preview_rows, table),
-        "missing_values": partial(profiling.missing_values, overview),
-        "top_categories": partial(profiling.top_categories, table),
-        "numeric_histograms": partial(distributions.histograms, table),
-        "boxplot_stats": partial(distributions.boxplot_stats, table),
-        "correlation_matrix": partial(distributions.correlation_matrix, table),
-        "skipped": partial(small_table, spark, skipped.items(), "section string, reason string"),
+    spark, skipped = table.sparkSession, _impossible_sections(table)
+    numeric = numeric_columns(table)
+    texts, numbers, sections = concurrently(
+        spark,
+        [
+            partial(profiling.text_profile, table, [n for n in table.columns if n not in numeric]),
+            lambda: distributions.numeric_profile(table) if numeric else None,
+            lambda: {} if "rfm_summary" in skipped else _customer_sections(table),
+        ],
+    )
+    described = [row.asDict() | {"kind": "text"} for row in texts.summary.collect()]
+    if numbers:
+        described += [row.asDict() | {"kind": "numeric"} for row in numbers.summary.collect()]
+        sections |= {"numeric_histograms": numbers.histograms, "boxplot_stats": numbers.boxes}
+    if "correlation_matrix" not in skipped:
+        sections["correlation_matrix"] = distributions.correlation_matrix(table)
+
+    rows = numbers.row_count if numbers else table.count()
+    counts = {column["column_name"]: column["value_count"] for column in described}
+    overview = profiling.overview_of_counts(table, rows, counts)
+    fields = StructType.fromDDL(_SUMMARY_SCHEMA).names
+    summary = small_table(spark, (map(column.get, fields) for column in described), _SUMMARY_SCHEMA)
+    sections |= {
+        "summary": summary.withColumn("missing_count", rows - F.col("value_count")),
+        "table_overview": overview,
+        "missing_values": profiling.missing_values(overview),
+        "preview_rows": texts.preview,
+        "top_categories": texts.top,
+        "skipped": small_table(spark, skipped.items(), "section string, reason string"),
     }
-    if "rfm_summary" not in skipped:
-        customers = customer_profile(table)
-        sections["rfm_summary"] = partial(rfm_summary, customers)
-        sections["rfm_histograms"] = partial(rfm_histograms, customers)
-
     folder = OutputFolder(spark, output)
-    with folder.new_edition() as edition:
-
-        def write(name: str) -> None:
-            sections[name]().write.parquet(f"{edition.path}/{name}")
-
-        concurrently(spark, (partial(write, name) for name in sections if name not in skipped))
+    folder.replace(sections)
     return folder
 
 
-def column_summary(table: DataFrame) -> DataFrame:
-    """One row per column: moments and quartiles if it is numeric, else distinct and top values."""
-    numeric = numeric_columns(table)
-    others = [name for name in table.columns if name not in numeric]
-    summary = small_table(table.sparkSession, [], _SUMMARY_SCHEMA)
-    kinds = {"text": profiling.describe_categorical(table, others)}
-    if numeric:
-        kinds["numeric"] = distributions.describe_numeric(table)
-    for kind, described in kinds.items():
-        described = described.withColumn("kind", F.lit(kind))
-        summary = summary.unionByName(described, allowMissingColumns=True)
-    return summary.withColumn("missing_count", table.count() - F.col("value_count"))
-
-
 def customer_profile(transactions: DataFrame) -> DataFrame:
     """A stored table of each customer's recency, frequency, monetary value and net amount."""
-    return materialize(customer_measures(transactions).select(*RFM, "total_amount"))
+    return customer_measures(transactions, spending=["total_amount"]).select(*RFM, "total_amount")
 
 
 def rfm_summary(customers: DataFrame) -> DataFrame:
@@ -88,6 +81,11 @@ def rfm_histograms(customers: DataFrame) -> DataFrame:
     return _per_measure(distributions.histograms(customers, RFM))
 
 
+def _customer_sections(transactions: DataFrame) -> dict[str, DataFrame]:
+    customers = customer_profile(transactions)
+    return {"rfm_summary": rfm_summary(customers), "rfm_histograms": rfm_histograms(customers)}
+
+
 def _per_measure(df: DataFrame) -> DataFrame:
     names = {"column_name": "measure", "value_count": "customers", "row_count": "customers"}
     return df.withColumnsRenamed(names)

@@ -7,7 +7,7 @@ times, so pass a stored table or ``materialize`` a costly one first.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations_with_replacement, pairwise, product
 from typing import NamedTuple
@@ -27,12 +27,22 @@ from txnscore.functions.values import (
     total,
 )
 from txnscore.plans.quantiles import Distribution, exact_quantiles, order_statistics
-from txnscore.plans.shapes import aggregate_rows, evaluated_once, long_form, small_table
+from txnscore.plans.shapes import aggregate_rows, evaluated_once, long_form, row_array, small_table
 from txnscore.schema import numeric_columns
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
 WHISKER_REACH = 1.5
 TOP_PERCENTS = (1, 5, 10, 20, 50, 100)
+HISTOGRAM_BINS = 50
+
+_SUMMARY_SCHEMA = (
+    "column_name string, value_count bigint, mean double, std double,"
+    " min double, q1 double, median double, q3 double, max double"
+)
+_BOX_SCHEMA = (
+    "column_name string, q1 double, median double, q3 double, lower_fence double,"
+    " upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint"
+)
 
 
 class _Box(NamedTuple):
@@ -43,31 +53,44 @@ class _Box(NamedTuple):
     upper_fence: float
 
 
+class NumericProfile(NamedTuple):
+    """A table's size, with its ``describe_numeric``, ``boxplot_stats`` and ``histograms``."""
+
+    row_count: int
+    summary: DataFrame
+    boxes: DataFrame
+    histograms: DataFrame
+
+
+def numeric_profile(df: DataFrame) -> NumericProfile:
+    """Describe all numeric columns from one quantile search, one aggregation and one binning."""
+    values = _finite_values(df, None)
+    found = exact_quantiles(df, {name: as_number(name) for name in values}, QUARTILES)
+    unbounded = {n: v for n, v in values.items() if any(map(math.isinf, found[n].known_values()))}
+    boxes = _boxes(found | exact_quantiles(df, unbounded, QUARTILES))
+    row_count, summaries, whiskered, *ranges = df.agg(
+        F.count("*"),
+        row_array(_summary_rows(_quartiles(found)), _SUMMARY_SCHEMA),
+        row_array(_box_rows(values, boxes), _BOX_SCHEMA),
+        *_ranges(values),
+    ).first()
+    return NumericProfile(
+        row_count,
+        small_table(df.sparkSession, summaries, _SUMMARY_SCHEMA),
+        small_table(df.sparkSession, whiskered, _BOX_SCHEMA),
+        _histograms(df, values, ranges, HISTOGRAM_BINS),
+    )
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of each column."""
     values = {name: as_number(name) for name in chosen_columns(df, columns)}
-    found = exact_quantiles(df, values, QUARTILES)
-    quartiles = {
-        name: [F.lit(distribution.quantile(share)) for share in QUARTILES]
-        for name, distribution in found.items()
-    }
-    return numeric_summary(df, quartiles)
+    return numeric_summary(df, _quartiles(exact_quantiles(df, values, QUARTILES)))
 
 
-def numeric_summary(df: DataFrame, quartiles: Mapping[str, Sequence[Column]]) -> DataFrame:
+def numeric_summary(df: DataFrame, quartiles: Mapping[str, Sequence[float | None]]) -> DataFrame:
     """One pass for the moments and extremes of the columns, set around their given quartiles."""
-
-    def summary(name: str) -> Column:
-        value = named(name)
-        moments = (F.count(value), mean(value), sample_std(value))
-        return F.struct(F.lit(name), *moments, F.min(value), *quartiles[name], F.max(value))
-
-    return aggregate_rows(
-        _select(df, {name: as_number(name) for name in quartiles}),
-        map(summary, quartiles),
-        "column_name string, value_count bigint, mean double, std double,"
-        " min double, q1 double, median double, q3 double, max double",
-    )
+    return aggregate_rows(df, _summary_rows(quartiles), _SUMMARY_SCHEMA)
 
 
 def even_shares(bins: int) -> list[Fraction]:
@@ -104,41 +127,19 @@ def quantile_buckets(
     return _count_into(buckets, "bucket_no", _select(df, values), numbers)
 
 
-def histograms(df: DataFrame, columns: Sequence[str] | None = None, bins: int = 50) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str] | None = None, bins: int = HISTOGRAM_BINS
+) -> DataFrame:
     """Equal-width bins over each column's finite values, empty bins included."""
     values = _finite_values(df, columns)
-    ranges = df.agg(*(F.struct(F.min(value), F.max(value)) for value in values.values())).first()
-    spans = [(name, low, high) for name, (low, high) in zip(values, ranges) if low is not None]
-    bin_table = small_table(
-        df.sparkSession,
-        (
-            (cut_no, name, bin_no, float(lower), float(upper))
-            for cut_no, (name, low, high) in enumerate(spans)
-            for bin_no, (lower, upper) in enumerate(pairwise(even_edges(low, high, bins)), 1)
-        ),
-        "cut_no int, column_name string, bin_no int, lower_edge double, upper_edge double",
-    )
-    numbers = [even_bin_number(*span, bins) for span in spans]
-    return _count_into(bin_table, "bin_no", _select(df, values), numbers)
+    return _histograms(df, values, df.agg(*_ranges(values)).first(), bins)
 
 
 def boxplot_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Quartiles, fences, whiskers and outlier count of each column that has a finite value."""
     values = _finite_values(df, columns)
-    rows = []
-    for name, box in _boxes(df, values).items():
-        value = named(name)
-        is_low, is_high = value < box.lower_fence, value > box.upper_fence
-        lower_whisker = F.least(F.min(F.when(~is_low, value)), F.lit(box.q1))
-        upper_whisker = F.greatest(F.max(F.when(~is_high, value)), F.lit(box.q3))
-        outliers = F.count_if(is_low | is_high)
-        rows.append(F.struct(*map(F.lit, (name, *box)), lower_whisker, upper_whisker, outliers))
-    return aggregate_rows(
-        _select(df, values),
-        rows,
-        "column_name string, q1 double, median double, q3 double, lower_fence double,"
-        " upper_fence double, lower_whisker double, upper_whisker double, outlier_count bigint",
-    )
+    boxes = _boxes(exact_quantiles(df, values, QUARTILES))
+    return aggregate_rows(df, _box_rows(values, boxes), _BOX_SCHEMA)
 
 
 def iqr_outliers(
@@ -146,7 +147,7 @@ def iqr_outliers(
 ) -> DataFrame:
     """One row per value strictly beyond a box plot's fence, with its row's ``keep`` columns."""
     values = _finite_values(df, columns)
-    boxes = _boxes(df, values)
+    boxes = _boxes(exact_quantiles(df, values, QUARTILES))
     outside = {
         name: F.when(~values[name].between(box.lower_fence, box.upper_fence), values[name])
         for name, box in boxes.items()
@@ -258,9 +259,51 @@ def _count_into(
     return filled.select(*buckets.columns[1:], F.coalesce("count", F.lit(0)).alias("row_count"))
 
 
-def _boxes(df: DataFrame, values: Mapping[str, Column]) -> dict[str, _Box]:
+def _quartiles(found: Mapping[str, Distribution]) -> dict[str, list[float | None]]:
+    return {name: list(map(distribution.quantile, QUARTILES)) for name, distribution in found.items()}
+
+
+def _summary_rows(quartiles: Mapping[str, Sequence[float | None]]) -> Iterator[Column]:
+    for name, middle in quartiles.items():
+        value = as_number(name)
+        moments = (F.count(value), mean(value), sample_std(value))
+        yield F.struct(F.lit(name), *moments, F.min(value), *map(F.lit, middle), F.max(value))
+
+
+def _ranges(values: Mapping[str, Column]) -> list[Column]:
+    return [F.struct(F.min(value), F.max(value)) for value in values.values()]
+
+
+def _histograms(
+    df: DataFrame, values: Mapping[str, Column], ranges: Sequence[Sequence], bins: int
+) -> DataFrame:
+    spans = [(name, low, high) for name, (low, high) in zip(values, ranges) if low is not None]
+    bin_table = small_table(
+        df.sparkSession,
+        (
+            (cut_no, name, bin_no, float(lower), float(upper))
+            for cut_no, (name, low, high) in enumerate(spans)
+            for bin_no, (lower, upper) in enumerate(pairwise(even_edges(low, high, bins)), 1)
+        ),
+        "cut_no int, column_name string, bin_no int, lower_edge double, upper_edge double",
+    )
+    numbers = [even_bin_number(*span, bins) for span in spans]
+    return _count_into(bin_table, "bin_no", _select(df, values), numbers)
+
+
+def _box_rows(values: Mapping[str, Column], boxes: Mapping[str, _Box]) -> Iterator[Column]:
+    for name, box in boxes.items():
+        value = values[name]
+        is_low, is_high = value < box.lower_fence, value > box.upper_fence
+        lower_whisker = F.least(F.min(F.when(~is_low, value)), F.lit(box.q1))
+        upper_whisker = F.greatest(F.max(F.when(~is_high, value)), F.lit(box.q3))
+        outliers = F.count_if(is_low | is_high)
+        yield F.struct(*map(F.lit, (name, *box)), lower_whisker, upper_whisker, outliers)
+
+
+def _boxes(found: Mapping[str, Distribution]) -> dict[str, _Box]:
     boxes = {}
-    for name, distribution in exact_quantiles(df, values, QUARTILES).items():
+    for name, distribution in found.items():
         if distribution.count:
             q1, median, q3 = map(distribution.quantile, QUARTILES)
             reach = WHISKER_REACH * (q3 - q1)

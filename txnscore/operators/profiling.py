@@ -5,54 +5,89 @@ Missing means null or NaN. Empty text is a value, and text compares exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import most_frequent, named, present, total
+from txnscore.plans.scratch import materialize
 from txnscore.plans.shapes import long_form, small_table
 from txnscore.schema import IDENTIFIERS, numeric_columns, text_columns
 
+PREVIEW_ROWS = 5
+TOP_VALUES = 15
+
+
+class TextProfile(NamedTuple):
+    """``describe_categorical`` of some columns, with ``top_categories`` and ``preview_rows``."""
+
+    summary: DataFrame
+    top: DataFrame
+    preview: DataFrame
+
+
+def text_profile(df: DataFrame, columns: Sequence[str]) -> TextProfile:
+    """Describe the columns in one query, whose branches share one count of the values."""
+    counts = value_counts(df, columns)
+    branches = {
+        "summary": _described(counts),
+        "top": _first_values(counts, TOP_VALUES, F.desc("row_count")),
+        "least": _first_values(counts, PREVIEW_ROWS),
+    }
+    tagged = (branch.withColumn("branch", F.lit(name)) for name, branch in branches.items())
+    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged))
+    summary, top, least = (
+        stored.where(F.col("branch") == name).select(branch.columns)
+        for name, branch in branches.items()
+    )
+    least = least.where(F.col("column_name").isin({df.columns[0]} & set(text_columns(df))))
+    return TextProfile(
+        _for_every(columns, summary).fillna(0, ["value_count", "distinct_count"]),
+        top.where(F.col("column_name").isin(text_columns(df, exclude=IDENTIFIERS))),
+        _preview(df, PREVIEW_ROWS, [row["category"] for row in least.orderBy("position").collect()]),
+    )
+
 
 def table_overview(df: DataFrame, identifiers: Iterable[str] = IDENTIFIERS) -> DataFrame:
     """One row per column: its place, type, role and number of values, and the table's size."""
+    rows, *counts = df.agg(F.count("*"), *(F.count(present(df, n)) for n in df.columns)).first()
+    return overview_of_counts(df, rows, dict(zip(df.columns, counts)), identifiers)
+
+
+def overview_of_counts(
+    df: DataFrame, rows: int, counts: Mapping[str, int], identifiers: Iterable[str] = IDENTIFIERS
+) -> DataFrame:
+    """``table_overview`` where the numbers of rows and of each column's values are known."""
     roles = {
         **dict.fromkeys(text_columns(df), "categorical"),
         **dict.fromkeys(numeric_columns(df, booleans=True), "numeric"),
         **dict.fromkeys(identifiers, "identifier"),
     }
     columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(data_type).alias("data_type"),
-            F.lit(roles.get(name, "other")).alias("column_role"),
-            F.count(present(df, name)).alias("value_count"),
-        )
+        (name, position, data_type, roles.get(name, "other"), counts[name], rows, len(counts))
         for position, (name, data_type) in enumerate(df.dtypes, 1)
     )
-    counted = df.agg(F.array(*columns).alias("columns"), F.count("*").alias("row_count"))
-    return counted.select(
-        F.inline("columns"), "row_count", F.lit(len(df.columns)).alias("column_count")
+    return small_table(
+        df.sparkSession,
+        columns,
+        "column_name string, position int, data_type string, column_role string,"
+        " value_count bigint, row_count bigint, column_count int",
     )
 
 
-def preview_rows(df: DataFrame, rows: int = 5) -> DataFrame:
+def preview_rows(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in ascending order of all columns, nulls last, so every run shows the same.
 
     A pass over the first column alone finds how far they reach, so that the rest of a wide table
     is skipped instead of compared.
     """
-    first = df.columns[0]
+    first, leading = df.columns[0], []
     if first in text_columns(df) + numeric_columns(df):
         leading = df.select(named(first).alias("key")).dropna().orderBy("key").take(rows)
-        if len(leading) == rows > 0:
-            df = df.where(named(first) <= leading[-1]["key"])
-    values = df.select(*(present(df, name).alias(name) for name in df.columns))
-    order = [F.asc_nulls_last(named(name)) for name in df.columns]
-    position = F.row_number().over(Window.orderBy(*order))
-    return values.orderBy(*order).limit(rows).select(position.alias("position"), "*")
+    return _preview(df, rows, [key for (key,) in leading])
 
 
 def missing_values(overview: DataFrame) -> DataFrame:
@@ -79,16 +114,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count and most frequent value (ties to the smallest) of text columns."""
     columns = text_columns(df) if columns is None else columns
-    described = (
-        value_counts(df, columns)
-        .groupBy("column_name")
-        .agg(
-            total("row_count").alias("value_count"),
-            F.count("*").alias("distinct_count"),
-            most_frequent(F.col("value"), F.col("row_count")).alias("top_value"),
-            F.max("row_count").alias("top_count"),
-        )
-    )
+    described = _described(value_counts(df, columns))
     return _for_every(columns, described).fillna(0, ["value_count", "distinct_count"])
 
 
@@ -100,18 +126,42 @@ def distinct_counts(df: DataFrame, bins: int = 5) -> DataFrame:
     return distinct.withColumn("binning", F.when(is_cut, "quantile").otherwise("category"))
 
 
-def top_categories(df: DataFrame, columns: Sequence[str] | None = None, top: int = 15) -> DataFrame:
+def top_categories(
+    df: DataFrame, columns: Sequence[str] | None = None, top: int = TOP_VALUES
+) -> DataFrame:
     """The most frequent values of each text column that is no identifier, ties to the smallest.
 
     Spark applies the limit inside every task before the window's shuffle, so a column with very
     many values doesn't end up in one task.
     """
     columns = text_columns(df, exclude=IDENTIFIERS) if columns is None else columns
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value")
+    return _first_values(value_counts(df, columns), top, F.desc("row_count"))
+
+
+def _preview(df: DataFrame, rows: int, leading: Sequence) -> DataFrame:
+    """The first rows, given the least values of the first column in ascending order."""
+    if len(leading) == rows > 0:
+        df = df.where(named(df.columns[0]) <= leading[-1])
+    values = df.select(*(present(df, name).alias(name) for name in df.columns))
+    order = [F.asc_nulls_last(named(name)) for name in df.columns]
+    position = F.row_number().over(Window.orderBy(*order))
+    return values.orderBy(*order).limit(rows).select(position.alias("position"), "*")
+
+
+def _described(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("column_name").agg(
+        total("row_count").alias("value_count"),
+        F.count("*").alias("distinct_count"),
+        most_frequent(F.col("value"), F.col("row_count")).alias("top_value"),
+        F.max("row_count").alias("top_count"),
+    )
+
+
+def _first_values(counts: DataFrame, limit: int, *order: Column) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy("column_name").orderBy(*order, "value"))
     return (
-        value_counts(df, columns)
-        .withColumn("position", F.row_number().over(by_frequency))
-        .where(F.col("position") <= top)
+        counts.withColumn("position", position)
+        .where(F.col("position") <= limit)
         .select("column_name", "position", F.col("value").alias("category"), "row_count")
     )
 

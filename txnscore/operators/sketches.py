@@ -1,14 +1,16 @@
-"""One-pass profiles with bounded error, for tables on which the exact ones cost too much."""
+"""Profiles with bounded error, for tables on which the exact ones cost too much."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.functions.values import named, present
+from txnscore.functions.values import as_number, named, number_sql, present
 from txnscore.operators.distributions import QUARTILES, chosen_columns, numeric_summary
 from txnscore.schema import text_columns
 
@@ -20,13 +22,35 @@ def approx_describe_numeric(
     df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.0005
 ) -> DataFrame:
     """Like ``describe_numeric``, but a quartile's rank may be off by this share of the values."""
-    shares = [float(share) for share in QUARTILES]
-    accuracy = math.ceil(1 / rank_error)
-    quartiles = {}
-    for name in chosen_columns(df, columns):
-        estimates = F.percentile_approx(named(name), shares, accuracy)
-        quartiles[name] = [F.get(estimates, index) for index in range(len(shares))]
-    return numeric_summary(df, quartiles)
+    values = {name: as_number(name) for name in chosen_columns(df, columns)}
+    return numeric_summary(df, approx_quantiles(df, values, QUARTILES, rank_error))
+
+
+def approx_quantiles(
+    df: DataFrame, values: Mapping[str, Column], shares: Sequence[Fraction], rank_error: float
+) -> dict[str, list[float | None]]:
+    """Values whose ranks lie within ``rank_error`` of the shares, exactly so at 0 and 1.
+
+    One pass sketches each group of tasks into evenly ranked stand-ins. These are then merged by
+    weight. Each level may use half of the error, and neither grows with the table.
+    """
+    points = math.ceil(2 / rank_error)
+    ranks = F.expr(f"array({', '.join(number_sql((n + 0.5) / points) for n in range(points))})")
+    summaries = (
+        F.struct(F.count(v), F.min(v), F.max(v), F.percentile_approx(v, ranks, points))
+        for v in values.values()
+    )
+    groups = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*summaries).collect()
+    found = dict.fromkeys(values, [None] * len(shares))
+    for place, name in enumerate(values, 1):
+        if parts := [group[place] for group in groups if group[place][0]]:
+            counts, lows, highs, stand_ins = zip(*parts)
+            order = np.argsort(stand_ins, axis=None)
+            reached = np.repeat(counts, points)[order].cumsum()
+            picks = order[reached.searchsorted([int(share * int(reached[-1])) for share in shares])]
+            ends = {0: min(lows), 1: max(highs)}
+            found[name] = list(map(ends.get, shares, np.take(stand_ins, picks).tolist()))
+    return found
 
 
 def approx_distinct_counts(df: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -23,6 +23,7 @@ from txnscore.functions.buckets import bucket_number
 from txnscore.functions.values import as_number, constant, finite, named
 from txnscore.operators.cleaning import MISSING_TEXT
 from txnscore.operators.distributions import even_shares, quantile_edges
+from txnscore.operators.sketches import approx_quantiles
 from txnscore.plans.codebook import CodeBook
 from txnscore.plans.concurrency import concurrently
 from txnscore.plans.quantiles import exact_quantiles
@@ -93,18 +94,10 @@ def approx_numeric_woe(
     """
     require_columns(df, (*features, target))
     values = {name: finite(df, name).cast("double") for name in features}
-    shares = [float(share) for share in even_shares(bins)]
-    accuracy = math.ceil(1 / rank_error)
-    sketched = df.agg(
-        *(
-            F.concat(F.percentile_approx(v, shares, accuracy), F.array(F.min(v), F.max(v)))
-            for v in values.values()
-        )
-    ).first()
     buckets = {
         name: Buckets("quantile", tuple(pairwise(sorted(set(edges)))))
-        for name, edges in zip(features, sketched)
-        if edges and min(edges) < max(edges)
+        for name, edges in approx_quantiles(df, values, even_shares(bins), rank_error).items()
+        if len(set(edges)) > 1
     }
     return _bucket_woe(df, values, buckets, target)
 
