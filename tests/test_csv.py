@@ -5,9 +5,11 @@ import gzip
 import pytest
 
 from tests.support import assert_same_rows, keyed, rows_of, table
-from txnscore.jobs.dataset import build_dataset
+from txnscore.jobs.dataset import build_dataset, build_training_set
+from txnscore.jobs.feature_store import FeatureStore
 from txnscore.jobs.ingest import ingest_exports, line_account
-from txnscore.schema import MissingColumnsError
+from txnscore.jobs.scoring import score_files
+from txnscore.schema import MissingColumnsError, UnusableInputError
 from txnscore.sources import csv_exports
 from txnscore.sources.outputs import OutputFolder
 from txnscore.sources.tables import read_table, read_transactions, read_written_csv, write_csv
@@ -118,3 +120,56 @@ def test_input_without_the_required_columns_is_an_error(spark, source, tmp_path)
         build_dataset(spark, source, f"{tmp_path}/out")
     with pytest.raises(MissingColumnsError, match=r"\['Amount', 'Value'\]"):
         read_transactions(spark, source)
+
+
+@pytest.fixture
+def days(source):
+    """Two nested files with decimal values, day-first times and one spoilt line."""
+    contents = {
+        "day=1/a.csv": "a,1,1000.0,02/01/2024 10:00\n\na,1,2.5,2024-01-01\nb,x,1,03/01/2024 10:00",
+        "day=2/more/b.csv": "b,1,7,12/01/2024 10:00\nc,1,1, 13/01/2024 10:00\nc,1,1,1/1/2024 1:00",
+    }
+    for name, lines in contents.items():
+        (source / name).parent.mkdir(parents=True)
+        (source / name).write_text(f"{HEADER}\n{lines}\n")
+    return source
+
+
+@pytest.mark.parametrize(("pattern", "total"), [("", 1011.5), ("day=1/*", 1002.5), ("day=*", 1011.5)])
+def test_nested_folders_and_globs_are_read_with_decimal_values(spark, days, pattern, total):
+    records, _ = read_transactions(spark, f"{days}/{pattern}")
+    assert rows_of(records.groupBy().sum("txn_value")) == [(total,)]
+
+
+def test_scoring_takes_a_time_format_and_writes_what_it_rejects(spark, days, tiny_dir, tmp_path):
+    (days / "refused.txt").write_text("CustomerId,Value\nz,1\n")
+    folder = score_files(spark, days, tmp_path / "out", tiny_dir, time_format="dd/MM/yyyy HH:mm")
+    scores = rows_of(folder.read("scores"), "customer_id", "monetary", "recency")
+    assert scores == [("a", 1002.5, 11), ("b", 7.0, 1), ("c", 2.0, None)]
+    assert rows_of(folder.read("rejected_lines"), "line_no", "status", "line_text") == [
+        (2, "missing_columns", "z,1"),
+        (5, "bad_number", "b,x,1,03/01/2024 10:00"),
+    ]
+    refused = rows_of(folder.read("refused_files"), "data_lines", "missing_columns")
+    assert refused == [(1, "Amount,TransactionStartTime")]
+
+
+def test_a_feature_store_keeps_the_rejected_lines_of_a_delivery_once(spark, days, tmp_path):
+    records, set_aside = read_transactions(spark, days)
+    store = FeatureStore(spark, tmp_path / "store")
+    assert [store.merge(records, "first", set_aside) for _ in range(2)] == [True, False]
+    assert rows_of(store.set_aside.read("rejected_lines"), "line_no") == [(5,)]
+
+
+def test_rejects_are_numbered_across_the_blocks_of_a_file(spark, source, settings):
+    lines = [HEADER, *("a,1,1,t" if number % 100 else "a,x" for number in range(2, 1001))]
+    (source / "long.data").write_text("\n".join(lines))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    records, set_aside = read_transactions(spark, source, file_format="csv")
+    assert records.count() == 989
+    assert rows_of(set_aside["rejected_lines"], "line_no") == [(n,) for n in range(100, 1001, 100)]
+
+
+def test_a_training_set_needs_a_readable_time(spark, days, tmp_path):
+    with pytest.raises(UnusableInputError, match="time format"):
+        build_training_set(spark, days / "day=2", tmp_path / "out")

@@ -36,7 +36,18 @@ def parse_instant(text: Column) -> Column:
 
 def parse_instant_as(text: Column, pattern: str) -> Column:
     """Read UTC times written in another datetime pattern, such as ``dd/MM/yyyy HH:mm``."""
-    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    has_plain_year = instant.between(*map(instant_literal, (datetime.min, datetime.max)))
+    return F.when(has_plain_year, instant)
+
+
+def with_time_format(transactions: DataFrame, pattern: str | None) -> DataFrame:
+    """Read the start times, trying the pattern on those that aren't ISO 8601; junk gives null."""
+    if pattern is None:
+        return transactions
+    other = parse_instant_as(F.col("transaction_start_time").cast("string"), pattern)
+    instant = F.coalesce(start_instant(transactions), other)
+    return transactions.withColumn("transaction_start_time", instant)
 
 
 def start_instant(transactions: DataFrame) -> Column:

@@ -2,46 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from txnscore.functions.times import with_time_format
 from txnscore.operators.segments import DEFAULT_CLUSTERS, modeling_table
 from txnscore.plans.concurrency import concurrently
-from txnscore.plans.scratch import materialize
-from txnscore.schema import DEFAULT_SEED
-from txnscore.sources import csv_exports
+from txnscore.plans.scratch import scratch_scope
+from txnscore.schema import DEFAULT_SEED, FEATURE_INPUTS
+from txnscore.sources.csv_exports import read_exports
 from txnscore.sources.outputs import OutputFolder
-from txnscore.sources.tables import read_written_csv, write_csv
+from txnscore.sources.tables import (
+    read_transactions,
+    read_written_csv,
+    require_readable_times,
+    write_csv,
+)
 
 
+@scratch_scope()
 def build_dataset(
     spark: SparkSession,
     source: str,
     output: str,
     n_clusters: int = DEFAULT_CLUSTERS,
     seed: int = DEFAULT_SEED,
+    time_format: str | None = None,
 ) -> DataFrame:
     """Read the CSV files at ``source``, each by its own header, and return the written table.
 
     The new edition of ``output`` replaces any earlier one. Beside ``modeling_table`` it holds
-    ``refused_files`` with the columns that each lacks, and ``unreadable_lines`` with their reason.
-    If every file is refused, the job fails and names the missing columns.
+    ``refused_files`` with the columns that each lacks, and the other files' ``unreadable_lines``
+    with their reason. ``Value`` must be a whole number. If every file is refused, the job fails
+    and names the missing columns.
     """
-    lines = csv_exports.read_lines(spark, source)
-    headers = materialize(csv_exports.file_headers(lines))
-    if headers.where("accepted").isEmpty():
-        csv_exports.require_accepted(headers)
-    parsed = materialize(csv_exports.parse_lines(lines, headers.where("accepted")))
-    table = modeling_table(csv_exports.accepted_records(parsed), n_clusters, seed)
-    refused = headers.where(~F.col("accepted")).select("file_id", "data_lines", "missing_columns")
-    unreadable = csv_exports.quarantined_lines(parsed)
+    records, rejected, refused = read_exports(spark, source, FEATURE_INPUTS)
+    table = modeling_table(with_time_format(records, time_format), n_clusters, seed)
+    unreadable = rejected.where("status != 'missing_columns'")
+    return _publish(table, {"refused_files": refused, "unreadable_lines": unreadable}, output)
+
+
+@scratch_scope()
+def build_training_set(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    n_clusters: int = DEFAULT_CLUSTERS,
+    seed: int = DEFAULT_SEED,
+    time_format: str | None = None,
+) -> DataFrame:
+    """Like ``build_dataset``, but reading the files as the training job does.
+
+    So ``Value`` may be decimal, unusable lines go to ``rejected_lines``, and the job fails on a
+    refused file or if no time is readable.
+    """
+    records, set_aside = read_transactions(spark, source, time_format, "csv")
+    table = modeling_table(require_readable_times(records), n_clusters, seed)
+    return _publish(table, set_aside, output)
+
+
+def _publish(table: DataFrame, reports: Mapping[str, DataFrame], output: str) -> DataFrame:
+    spark, tables = table.sparkSession, {"modeling_table": table, **reports}
     with OutputFolder(spark, output).new_edition() as edition:
-        concurrently(
-            spark,
-            [
-                lambda: write_csv(table, f"{edition.path}/modeling_table"),
-                lambda: write_csv(refused, f"{edition.path}/refused_files"),
-                lambda: write_csv(unreadable, f"{edition.path}/unreadable_lines"),
-            ],
-        )
+        writes = (partial(write_csv, df, f"{edition.path}/{name}") for name, df in tables.items())
+        concurrently(spark, writes)
     return read_written_csv(spark, f"{edition.path}/modeling_table", table.schema)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnscore.plans.scratch import materialize
+from txnscore.plans.scratch import materialize, scratch_scope
 from txnscore.schema import TRANSACTION_COLUMNS
 from txnscore.sources import csv_exports
 from txnscore.sources.outputs import OutputFolder
 
 
+@scratch_scope()
 def ingest_exports(lines: DataFrame, output: str) -> OutputFolder:
     """Append the files that ``output`` hasn't seen to its three tables, all or nothing.
 

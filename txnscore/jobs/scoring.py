@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.models.registry import ModelChoice, load_model
 from txnscore.operators.features import customer_features
 from txnscore.operators.scoring import answer_keeping_bad_bodies, rejects, score_customers
-from txnscore.plans.scratch import materialize
+from txnscore.plans.scratch import materialize, scratch_scope
 from txnscore.sources.outputs import OutputFolder
+from txnscore.sources.tables import read_transactions
+
+BOOK_COLUMNS = ("customer_id", "frequency", "monetary", "recency")
 
 
+@scratch_scope()
 def score_requests(
     requests: DataFrame, output: str, registry: str | None = None, model: ModelChoice = None
 ) -> OutputFolder:
@@ -26,17 +32,42 @@ def score_requests(
     return folder
 
 
+@scratch_scope()
 def score_book(
-    transactions: DataFrame, output: str, registry: str | None = None, model: ModelChoice = None
+    transactions: DataFrame,
+    output: str,
+    registry: str | None = None,
+    model: ModelChoice = None,
+    set_aside: Mapping[str, DataFrame] | None = None,
 ) -> OutputFolder:
     """Replace the ``scores`` in ``output`` with one row per customer of the transactions.
 
     The model is ``model``, else the registry's latest. One that needs a feature which the
-    transactions can't supply is an error.
+    transactions can't supply is an error. The tables ``set_aside`` are committed with the scores.
     """
     spark = transactions.sparkSession
     chosen = load_model(spark, registry, model)
-    scores = score_customers(customer_features(transactions), chosen)
+    scores = score_customers(customer_features(transactions), chosen, keep=BOOK_COLUMNS)
     folder = OutputFolder(spark, output)
-    folder.replace({"scores": scores})
+    folder.replace({"scores": scores, **(set_aside or {})})
     return folder
+
+
+@scratch_scope()
+def score_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    registry: str | None = None,
+    model: ModelChoice = None,
+    time_format: str | None = None,
+    file_format: str | None = None,
+) -> OutputFolder:
+    """``score_book`` for the transactions at ``source``, which may be raw CSV exports.
+
+    Those give two more tables: ``refused_files`` with the columns that each lacks, and
+    ``rejected_lines`` with the file, text and reason of every line that wasn't used.
+    """
+    chosen = load_model(spark, registry, model)
+    records, aside = read_transactions(spark, source, time_format, file_format, skip_refused=True)
+    return score_book(records, output, model=chosen, set_aside=aside)

@@ -28,27 +28,28 @@ data_rows AS (
 )"""
 
 _PICKED = ", ".join(f"vals[list_position(header, '{h}')] AS {n}" for h, n, _ in TRANSACTION_FIELDS)
-_SPOILT = " OR ".join(
-    f"{name} IS NOT NULL AND NOT {(_IS_INTEGER if kind == 'bigint' else _IS_DECIMAL).format(name)}"
-    for _, name, kind in TRANSACTION_FIELDS
-    if kind != "string"
-)
-_TYPED = ", ".join(
-    f"if(status = 'ok', TRY_CAST({name} AS {kind}), NULL) AS {name}"
-    for _, name, kind in TRANSACTION_FIELDS
-)
 
-INGEST_CSV_EXPORTS = f"""
+
+def typed_lines(value_type: str) -> str:
+    """Every data line with its status and columns, where ``Value`` must have the given type."""
+    kinds = {name: kind for _, name, kind in TRANSACTION_FIELDS} | {"txn_value": value_type}
+    tests = {"bigint": _IS_INTEGER, "double": _IS_DECIMAL}
+    spoilt = (f"{n} IS NOT NULL AND NOT {tests[k].format(n)}" for n, k in kinds.items() if k in tests)
+    typed = (f"if(status = 'ok', TRY_CAST({n} AS {kind}), NULL) AS {n}" for n, kind in kinds.items())
+    return f"""
 WITH {_LINES},
 judged AS (
     SELECT file_id, line_no, {", ".join(TRANSACTION_COLUMNS)},
         CASE WHEN len(lacking) > 0 THEN 'missing_columns' WHEN NOT readable THEN 'bad_line'
-            WHEN {_SPOILT} THEN 'bad_number' ELSE 'ok' END AS status
+            WHEN {" OR ".join(spoilt)} THEN 'bad_number' ELSE 'ok' END AS status
     FROM (SELECT *, {_PICKED} FROM data_rows)
 )
-SELECT file_id, line_no, status, {_TYPED} FROM judged
+SELECT file_id, line_no, status, {", ".join(typed)} FROM judged
 """
 
+
+INGEST_CSV_EXPORTS = typed_lines("bigint")
+
 CSV_HEADER_CHECK = f"""
 WITH {_LINES}
 SELECT file_id, len(header)::INT AS column_count,

@@ -44,6 +44,8 @@ CATEGORY_COLUMNS = (
     "pricing_strategy",
 )
 TEXT_CATEGORY_COLUMNS = tuple(name for name in CATEGORY_COLUMNS if name != "country_code")
+# All that the customer features are made from.
+FEATURE_INPUTS = ("transaction_id", *REQUIRED_COLUMNS, *CATEGORY_COLUMNS)
 
 SPENDING_FEATURES = (
     "total_amount",
@@ -68,7 +70,11 @@ TARGET = "is_high_risk"
 DEFAULT_SEED = 42
 
 
-class MissingColumnsError(ValueError):
+class UnusableInputError(ValueError):
+    """The input can't give a meaningful result."""
+
+
+class MissingColumnsError(UnusableInputError):
     """A table lacks columns that the work needs."""
 
     def __init__(self, columns: Iterable[str]):

@@ -1,27 +1,34 @@
-"""Reading and writing whole tables. The names of the files tell their format."""
+"""Reading and writing whole tables.
+
+A path is a file, nested folders or a glob. Unless a format is given, the names of the files tell it.
+"""
 
 from __future__ import annotations
 
-import logging
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from txnscore.functions.csv_text import field_value
+from txnscore.functions.times import start_instant, with_time_format
 from txnscore.functions.values import named
-from txnscore.plans.scratch import materialize
 from txnscore.plans.skew import spread_out
-from txnscore.schema import require_columns, with_standard_names
+from txnscore.schema import (
+    FEATURE_INPUTS,
+    UnusableInputError,
+    require_columns,
+    with_standard_names,
+)
 from txnscore.sources import csv_exports
-from txnscore.sources.files import Location
 from txnscore.sources.outputs import OutputFolder
 
-_LOG = logging.getLogger(__name__)
-
-_CSV_NAME = re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE)
-_JSON_NAME = re.compile(r"\.(jsonl?|ndjson)(\.\w+)?$", re.IGNORECASE)
+_TEXT_FORMATS = {
+    "csv": re.compile(r"\.csv(\.\w+)?$", re.IGNORECASE),
+    "json": re.compile(r"\.(jsonl?|ndjson)(\.\w+)?$", re.IGNORECASE),
+}
 # Standard quoting, with padding kept; Spark's defaults escape with a backslash and trim.
 _CSV_DIALECT = {
     "header": True,
@@ -31,6 +38,13 @@ _CSV_DIALECT = {
 }
 
 
+class Transactions(NamedTuple):
+    """Transaction ``records``, and by name the tables of whatever was ``set_aside`` reading them."""
+
+    records: DataFrame
+    set_aside: dict[str, DataFrame]
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a named table lies in a folder of Parquet tables."""
     return f"{data_dir}/{table}.parquet"
@@ -41,35 +55,48 @@ def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any table: from files named ``*.csv``, the ingest job's output folder, or Parquet."""
-    is_csv = _holds(spark, path, _CSV_NAME)
+def read_table(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Any table: from ``csv`` files, the ingest job's output folder, or ``parquet``."""
+    is_csv = (file_format or _format_at(spark, path)) == "csv"
     return with_standard_names(read_csv(spark, path) if is_csv else _read_typed(spark, path))
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+def read_transactions(
+    spark: SparkSession,
+    path: str,
+    time_format: str | None = None,
+    file_format: str | None = None,
+    skip_refused: bool = False,
+) -> Transactions:
     """Transactions with the required columns, from any place that ``read_table`` takes.
 
-    A CSV file without those columns is an error. Unreadable lines are counted in the log and
-    skipped; the ingest job lists them.
+    ``time_format`` is a datetime pattern for times that aren't ISO 8601. In CSV, ``Value`` may be
+    any decimal number, and ``rejected_lines`` and ``refused_files`` are set aside for the job to
+    write. A file without the required columns is an error, unless it may be skipped.
     """
-    if not _holds(spark, path, _CSV_NAME):
-        return require_columns(with_standard_names(_read_typed(spark, path)))
-    lines = csv_exports.read_lines(spark, path)
-    headers = materialize(csv_exports.file_headers(lines))
-    csv_exports.require_accepted(headers)
-    parsed = materialize(csv_exports.parse_lines(lines, headers))
-    if unreadable := csv_exports.quarantined_lines(parsed).count():
-        _LOG.warning("Skipping %d unreadable lines of %s", unreadable, path)
-    return csv_exports.accepted_records(parsed)
+    if (file_format or _format_at(spark, path)) != "csv":
+        typed = require_columns(with_standard_names(_read_typed(spark, path)))
+        return Transactions(with_time_format(typed, time_format), {})
+    records, rejected, refused = csv_exports.read_exports(spark, path, FEATURE_INPUTS, "double")
+    if not skip_refused:
+        csv_exports.require_accepted(refused)
+    set_aside = {"rejected_lines": rejected, "refused_files": refused}
+    return Transactions(with_time_format(records, time_format), set_aside)
+
+
+def require_readable_times(transactions: DataFrame) -> DataFrame:
+    """Pass transactions on if any has a readable time; without one, nobody has a recency."""
+    if transactions.where(F.isnotnull(start_instant(transactions))).isEmpty():
+        raise UnusableInputError("No transaction time is readable; give the right time format")
+    return transactions
 
 
-def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Scoring requests from Parquet, or from ``*.jsonl`` files with one ``body`` per line.
+def read_requests(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Scoring requests from ``parquet``, or from ``json`` files with one ``body`` per line.
 
     A request from such a file is known by its ``file_id`` and ``line_no``.
     """
-    if not _holds(spark, path, _JSON_NAME):
+    if (file_format or _format_at(spark, path)) != "json":
         return spread_out(spark.read.parquet(str(path)))
     lines = csv_exports.read_lines(spark, path).where(F.col("line_text") != "")
     return lines.withColumnRenamed("line_text", "body")
@@ -81,7 +108,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     Spark's own inference knows a single missing-value token, so one ``NA`` would turn a numeric
     column into text.
     """
-    raw = spark.read.csv(str(path), enforceSchema=False, **_CSV_DIALECT)
+    raw = spark.read.csv(str(path), enforceSchema=False, recursiveFileLookup=True, **_CSV_DIALECT)
     texts = {name: field_value(named(name)) for name in raw.columns}
     types = raw.agg(*map(csv_exports.narrowest_type, texts.values())).first()
     typed = zip(texts.items(), types)
@@ -105,5 +132,7 @@ def _read_typed(spark: SparkSession, path: str) -> DataFrame:
     return ingested.read("transactions") if ingested.editions else spark.read.parquet(str(path))
 
 
-def _holds(spark: SparkSession, path: str, file_name: re.Pattern) -> bool:
-    return any(map(file_name.search, [str(path), *Location(spark, path).names()]))
+def _format_at(spark: SparkSession, path: str) -> str:
+    files = spark.read.text(str(path), recursiveFileLookup=True).inputFiles()
+    found = (name for name, ending in _TEXT_FORMATS.items() if any(map(ending.search, files)))
+    return next(found, "parquet")
