@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import keyed, pairwise_auc, rows_of, table
 from txnscore.jobs import experiments
+from txnscore.models.registry import version_record, version_records
 from txnscore.operators import metrics
 from txnscore.queries import evaluation
 from txnscore.sources.outputs import OutputFolder
@@ -82,6 +83,16 @@ def test_recording_keeps_earlier_jobs_and_doubles_no_run(spark, evaluated, tmp_p
     ]
 
 
+def test_each_winner_gets_one_version_that_later_jobs_leave_alone(spark, evaluated, tmp_path):
+    started = evaluated.selectExpr("*", "timestamp_seconds(run_id) AS started_at")
+    for jobs in ("job_id > 1", "true"):
+        experiments.register_winners(started.where(jobs), tmp_path)
+    versions = rows_of(version_records(spark, tmp_path), "model_version", "run_id", "is_latest")
+    assert versions == [(1, 4, False), (2, 3, True)]
+    assert version_record(spark, tmp_path)["params"] == '{"max_depth":  3}'
+    assert version_record(spark, tmp_path, 1)["params"] is None
+
+
 def test_summaries_are_json_documents_that_a_rerun_replaces(spark, evaluated, tmp_path):
     both = experiments.publish_summaries(evaluated, tmp_path)
     assert rows_of(both, "job_id", "params") == [(1, '{"max_depth":  3}'), (2, None)]

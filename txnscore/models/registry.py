@@ -1,35 +1,72 @@
 """Finding the model to score with, and registering new ones.
 
 A registry is a folder. It holds either the term tables of logistic models that were fitted
-elsewhere, or numbered versions of models that were trained and registered here.
+elsewhere, or numbered versions of models that were trained and registered here. Each of those
+keeps a record of the training run that it came from.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.models.base import ModelUnavailableError, RiskModel
 from txnscore.models.terms import holds_term_models, load_term_model
 from txnscore.models.trained import TrainedModel
-from txnscore.sources.outputs import OutputFolder
+from txnscore.operators.metrics import METRICS
+from txnscore.plans.shapes import small_table
+from txnscore.sources.outputs import Edition, OutputFolder
 
 # A model itself, the path of a saved one, or a version in the registry; None means the latest.
 ModelChoice = RiskModel | str | os.PathLike | int | None
 
+_RUN_FIELDS = {
+    **dict.fromkeys(("job_id", "run_id"), "bigint"),
+    **dict.fromkeys(("experiment", "model_family", "params"), "string"),
+    "test_rows": "bigint",
+    **dict.fromkeys((*METRICS, "score"), "double"),
+}
+_RECORD_SCHEMA = ", ".join(map(" ".join, {"model_version": "bigint", **_RUN_FIELDS}.items()))
 
-def register_model(spark: SparkSession, registry: str, model: TrainedModel) -> int:
-    """Save the model as the registry's next version, keeping the earlier ones, and return it."""
+
+def register_model(
+    spark: SparkSession, registry: str, model: TrainedModel | None, run: Mapping | None = None
+) -> int:
+    """Add the registry's next version, keeping the earlier ones, and return its number.
+
+    ``run`` is the evaluated run that won its job. A job gets one version however often it is
+    registered. Without a ``model``, as for runs whose files are gone, only the record is kept.
+    """
     if holds_term_models(spark, registry):
         raise ValueError(f"{registry} holds term tables; register trained models in another folder")
-    with OutputFolder(spark, registry).new_edition(replaces=False) as edition:
-        model.save(f"{edition.path}/model")
+    folder, tag = OutputFolder(spark, registry), run and f"job-{run['job_id']}"
+    if folder.has(tag):
+        records = version_records(spark, registry)
+        return records.where(records["job_id"] == run["job_id"]).first()["model_version"]
+    with folder.new_edition(replaces=False, tag=tag) as edition:
+        record = (edition.number, *map((run or {}).get, _RUN_FIELDS))
+        small_table(spark, [record], _RECORD_SCHEMA).write.parquet(f"{edition.path}/run")
+        if model is not None:
+            model.save(f"{edition.path}/model")
     return edition.number
 
 
+def version_records(spark: SparkSession, registry: str) -> DataFrame:
+    """Every version's run, parameters and metrics, and whether it ``is_latest``."""
+    editions = OutputFolder(spark, registry).editions
+    records = spark.read.schema(_RECORD_SCHEMA).parquet(*(f"{e.path}/run" for e in editions))
+    return records.withColumn("is_latest", records["model_version"] == len(editions))
+
+
+def version_record(spark: SparkSession, registry: str, version: int | None = None) -> dict:
+    """The run, parameters and metrics of one version, by default the latest."""
+    return spark.read.parquet(f"{_edition(spark, registry, version).path}/run").first().asDict()
+
+
 def load_model(spark: SparkSession, registry: str | None, model: ModelChoice = None) -> RiskModel:
     """The explicitly chosen ``model``, else the latest one in the ``registry``."""
     if isinstance(model, RiskModel):
@@ -40,11 +77,16 @@ def load_model(spark: SparkSession, registry: str | None, model: ModelChoice = N
         raise ModelUnavailableError("Give a saved model or a registry")
     if holds_term_models(spark, registry):
         return load_term_model(spark, registry, model)
-    editions = [e for e in OutputFolder(spark, registry).editions if model in (None, e.number)]
+    edition = _edition(spark, registry, model)
+    return _load_saved(spark, f"{edition.path}/model", edition.number)
+
+
+def _edition(spark: SparkSession, registry: str, version: int | None) -> Edition:
+    editions = [e for e in OutputFolder(spark, registry).editions if version in (None, e.number)]
     if not editions:
-        wanted = "model" if model is None else f"model version {model}"
+        wanted = "model" if version is None else f"model version {version}"
         raise ModelUnavailableError(f"No {wanted} is registered in {registry}")
-    return _load_saved(spark, f"{editions[-1].path}/model", editions[-1].number)
+    return editions[-1]
 
 
 def _load_saved(spark: SparkSession, path: str, version: int | None = None) -> TrainedModel:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.jobs import experiments
+from txnscore.models.registry import version_records
 from txnscore.operators import metrics
 from txnscore.plans.scratch import scratch_path
 from txnscore.queries.inputs import holdout
@@ -47,6 +48,13 @@ def best_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.publish_summaries(_evaluated_runs(spark, data_dir), scratch_path(spark))
 
 
+def model_version_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register each job's winner as a version that names its run, parameters and metrics."""
+    registry = scratch_path(spark)
+    experiments.register_winners(_evaluated_runs(spark, data_dir), registry)
+    return version_records(spark, registry)
+
+
 def _evaluated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = load_table(spark, data_dir, "training_runs")
     return experiments.evaluate_runs(runs, holdout(spark, data_dir))

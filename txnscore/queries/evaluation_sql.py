@@ -52,6 +52,16 @@ SELECT job_id, run_id, model_family AS name, score, accuracy, "precision", recal
 FROM ({RUN_RESULTS}) WHERE is_best
 """
 
+MODEL_VERSION_LINEAGE = f"""
+SELECT row_number() OVER (ORDER BY last_start, job_id) AS model_version,
+    job_id, run_id, experiment, model_family, params, test_rows,
+    accuracy, "precision", recall, f1, roc_auc, score,
+    model_version = count(*) OVER () AS is_latest
+FROM ({RUN_RESULTS})
+    JOIN (SELECT job_id, max(started_at) AS last_start FROM training_runs GROUP BY 1) USING (job_id)
+WHERE is_best
+"""
+
 SCORE_CUTOFF_METRICS = f"""
 WITH {USABLE_PREDICTIONS},
 judged AS (
