@@ -32,6 +32,8 @@ def spark(shared_folder):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -40,6 +42,11 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root):
     return f"{data_root}/sf0.001"

@@ -77,7 +77,7 @@ def pairwise_auc(labels, scores):
     """ROC-AUC by comparing every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
     high, low = scores[labels == 1][:, None], scores[labels == 0][None, :]
-    return ((high > low) + (high == low) / 2).mean()
+    return (high > low).mean() + (high == low).mean() / 2
 
 
 def physical_plan(df):

@@ -9,7 +9,7 @@ from tests.support import rows_of
 from txnscore.cli import main
 from txnscore.jobs.experiments import read_runs
 from txnscore.jobs.feature_store import FeatureStore
-from txnscore.models.registry import load_model
+from txnscore.models.registry import load_model, version_record
 from txnscore.queries.inputs import training_customers
 from txnscore.schema import TRANSACTION_FIELDS
 from txnscore.sources.outputs import OutputFolder
@@ -34,6 +34,7 @@ def run(command, source, output, *options):
 
 def test_training_on_an_export_and_scoring_with_the_winner(spark, raw, export, tmp_path):
     run("train --families random_forest --exclude monetary", export, tmp_path / "models")
+    assert OutputFolder(spark, tmp_path / "models/jobs").read("rejected_lines").isEmpty()
     registry = ("--registry", tmp_path / "models/registry")
     run("ingest", export, tmp_path / "typed")
     run("score-book", tmp_path / "typed", tmp_path / "book", *registry)
@@ -59,6 +60,9 @@ def test_each_training_on_stored_labels_adds_a_job_and_a_version(spark, tiny_dir
     sizes = runs.selectExpr("job_id", "experiment", "train_rows + test_rows")
     assert rows_of(sizes) == [(1, "first", labelled), (2, "second", labelled)]
     assert load_model(spark, f"{tmp_path}/registry").version == 2
+    first, latest = (version_record(spark, f"{tmp_path}/registry", n) for n in (1, None))
+    assert (first["experiment"], latest.pop("model_version")) == ("first", 2)
+    assert latest.items() <= runs.where("job_id = 2").first().asDict().items()
 
 
 def test_labelling_and_profiling_an_export(spark, raw, export, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from tests.support import assert_same_rows, rows_of, table
+from txnscore.jobs.matrix import describe_matrix, write_matrix
 from txnscore.operators.preprocessing import Preprocessor
 from txnscore.schema import MissingColumnsError
 
@@ -63,6 +64,17 @@ def test_every_form_of_the_matrix_has_the_same_values(model, new_rows):
     assert_same_rows(model.long_matrix(new_rows, "id"), cells)
 
 
+def test_a_written_matrix_may_be_very_wide_and_its_names_differ_only_in_case(spark, tmp_path):
+    kinds = ["a", "A", "a ", *(f"k{number:04}" for number in range(2100))]
+    rows = table(spark, "id int, kind string", *enumerate(kinds))
+    folder = write_matrix(rows.where("id < 2"), Preprocessor(["kind"]).fit(rows), tmp_path, "id")
+    assert rows_of(describe_matrix(folder)) == [
+        (0, 2103, "01".ljust(2103, "0"), "cat__kind_a"),
+        (1, 2103, "10".ljust(2103, "0"), "cat__kind_A"),
+    ]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_it_is_saved_and_loaded_within_a_pipeline(fitting_rows, new_rows, tmp_path):
     Pipeline(stages=[Preprocessor(INPUTS)]).fit(fitting_rows).save(f"{tmp_path}/model")
     assert_same_rows(vectors(PipelineModel.load(f"{tmp_path}/model").transform(new_rows)), EXPECTED)

@@ -42,6 +42,15 @@ SIZE_DEPENDENT = (
     "score_requests_batch",
     "stream_current_scores",
 )
+# These meet the empty and blank tables in every test run.
+ALWAYS_BARE = (
+    "ingest_csv_exports",
+    "customer_features",
+    "profile_report",
+    "wide_feature_matrix",
+    "model_version_lineage",
+    "drift_report",
+)
 
 STATED = {
     name: (query, sql)
@@ -98,8 +107,10 @@ def test_query_matches_its_sql_despite_gaps_and_copies(spark, roughened_dir, nam
     assert_matches_sql(query(spark, roughened_dir), sql, roughened_dir)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(n, marks=() if n in ALWAYS_BARE else pytest.mark.exhaustive) for n in STATED],
+)
 def test_query_matches_its_sql_without_values(spark, bare_dir, name):
     query, sql = STATED[name]
     assert_matches_sql(query(spark, bare_dir), sql, bare_dir)

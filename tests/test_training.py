@@ -18,7 +18,7 @@ from txnscore.models.registry import load_model, register_model
 from txnscore.models.trained import TrainingSet
 from txnscore.models.tuning import cross_validate, tune
 from txnscore.operators.sampling import with_folds, with_split
-from txnscore.queries import preprocessing, scoring, segments, training
+from txnscore.queries import preprocessing, scoring, segments, streams, training
 from txnscore.queries.inputs import training_customers
 from txnscore.schema import FEATURES
 
@@ -169,6 +169,45 @@ def test_tuned_models_keep_up_with_recency(spark, data_dir, known, query, family
     assert lead_over(known["recency"], predictions) > -0.08
 
 
+@pytest.fixture(scope="module")
+def many_known(spark, large_dir):
+    known = training_customers(spark, large_dir).toPandas().set_index("customer_id")
+    assert len(known) >= 10_000
+    return known
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        training.logistic_tuned,
+        training.woe_logistic_benchmark,
+        pytest.param(training.random_forest_tuned, marks=pytest.mark.exhaustive),
+        pytest.param(training.gradient_boosting_tuned, marks=pytest.mark.exhaustive),
+    ],
+)
+def test_with_many_customers_models_keep_closer_to_recency(spark, large_dir, many_known, query):
+    assert lead_over(many_known["recency"], query(spark, large_dir).toPandas()) > -0.02
+
+
+def test_with_many_customers_all_families_keep_up_without_proxy_inputs(spark, large_dir, many_known):
+    families = training.train_without_rfm(spark, large_dir).toPandas().groupby("model_family")
+    assert all(lead_over(-many_known["total_amount"], own) > -0.04 for _, own in families)
+
+
+def test_saved_ensembles_answer_every_complete_request_about_as_well_as_recency(spark, large_dir):
+    answers = streams.serve_saved_ensembles(spark, large_dir).toPandas()
+    asked = scoring.parse_feature_requests(spark, large_dir).toPandas()
+    asked = asked.query("absent_count + mistyped_count == 0")[["request_id", "recency"]].fillna(0)
+    truth = pd.read_parquet(f"{large_dir}/scoring_requests.parquet").drop_duplicates()
+    truth = truth.merge(pd.read_parquet(f"{large_dir}/risk_labels.parquet").dropna()).merge(asked)
+    assert set(answers["model_family"]) == {FOREST.name, BOOSTING.name}
+    for _, own in answers.groupby("model_family"):
+        assert sorted(own["request_id"]) == sorted(asked["request_id"])
+        rows = truth.merge(own[["request_id", "risk_probability"]])
+        areas = [pairwise_auc(rows["is_high_risk"], rows[n]) for n in ("risk_probability", "recency")]
+        assert areas[0] > areas[1] - 0.02
+
+
 def test_the_scorecard_keeps_up_with_recency_and_can_be_read(spark, data_dir, known):
     predictions = training.woe_logistic_benchmark(spark, data_dir).toPandas()
     assert lead_over(known["recency"], predictions) > -0.08

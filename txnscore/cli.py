@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from txnscore.jobs import dataset, ingest, report, scoring, training
+from txnscore.functions.times import with_time_format
+from txnscore.jobs import dataset, ingest, monitoring, report, scoring, training
 from txnscore.jobs.feature_store import FeatureStore
 from txnscore.models.base import ModelUnavailableError
-from txnscore.models.families import FAMILIES
+from txnscore.models.families import BOOSTING, FAMILIES, LOGISTIC, ForestFamily
+from txnscore.models.registry import version_record
 from txnscore.operators.metrics import METRICS
 from txnscore.operators.segments import DEFAULT_CLUSTERS
 from txnscore.queries import catalog
-from txnscore.schema import DEFAULT_SEED, MissingColumnsError
-from txnscore.session import STREAM_SETTINGS, get_session
+from txnscore.schema import DEFAULT_SEED, UnusableInputError
+from txnscore.session import get_session
 from txnscore.sources.csv_exports import read_lines
 from txnscore.sources.outputs import OutputFolder
 from txnscore.sources.tables import read_requests, read_table, read_transactions
@@ -32,16 +34,16 @@ _STREAMS = {
     "stream-aggregates": (transaction_stream, transactions.keep_customer_aggregates, False),
     "stream-daily-profile": (transaction_stream, transactions.keep_daily_profile, False),
 }
+_TIME_FORMAT_HELP = "a pattern such as 'dd/MM/yyyy HH:mm' for UTC times that aren't ISO 8601"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Unusable input or a missing model ends it with a message and status 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        options.run(get_session(STREAM_SETTINGS), options)
-    except (MissingColumnsError, ModelUnavailableError) as error:
+        options.run(get_session(), options)
+    except (UnusableInputError, ModelUnavailableError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -50,45 +52,70 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 
 
 def _profile(spark: SparkSession, options: Namespace) -> None:
-    _show_location(report.write_report(read_table(spark, options.input), options.output))
+    table = with_time_format(read_table(spark, options.input, options.format), options.time_format)
+    _show_location(report.write_report(table, options.output))
 
 
 def _build_dataset(spark: SparkSession, options: Namespace) -> None:
-    dataset.build_dataset(spark, options.input, options.output, options.clusters, options.seed)
+    job = dataset.build_training_set if options.decimal_values else dataset.build_dataset
+    job(spark, options.input, options.output, options.clusters, options.seed, options.time_format)
     _show_location(OutputFolder(spark, options.output))
 
 
 def _merge_features(spark: SparkSession, options: Namespace) -> None:
     delivery = options.delivery or options.input
-    rows = read_transactions(spark, options.input)
-    is_new = FeatureStore(spark, options.output).merge(rows, delivery)
+    rows, set_aside = read_transactions(spark, options.input, options.time_format, options.format)
+    is_new = FeatureStore(spark, options.output).merge(rows, delivery, set_aside)
     print(f"Merged {delivery}" if is_new else f"{delivery} was merged before")
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
+    families = (LOGISTIC, ForestFamily(options.forest_rows), BOOSTING)
     runs = training.train_and_register(
         spark,
         options.input,
         options.experiment,
         options.output,
-        families=[family for family in FAMILIES if family.name in options.families],
+        families=[family for family in families if family.name in options.families],
         exclude=options.exclude,
         labels=read_table(spark, options.labels) if options.labels else None,
         n_clusters=options.clusters,
         seed=options.seed,
+        time_format=options.time_format,
+        file_format=options.format,
     )
     runs.select("model_family", "params", "cv_score", *METRICS, "is_best").show(truncate=False)
     print(f"Registered the winner in {options.output}/registry")
 
 
 def _score_requests(spark: SparkSession, options: Namespace) -> None:
-    table = read_requests(spark, options.input)
+    table = read_requests(spark, options.input, options.format)
     _show_location(scoring.score_requests(table, options.output, options.registry, options.model))
 
 
 def _score_book(spark: SparkSession, options: Namespace) -> None:
-    table = read_transactions(spark, options.input)
-    _show_location(scoring.score_book(table, options.output, options.registry, options.model))
+    folder = scoring.score_files(
+        spark,
+        options.input,
+        options.output,
+        options.registry,
+        options.model,
+        options.time_format,
+        options.format,
+    )
+    _show_location(folder)
+
+
+def _drift(spark: SparkSession, options: Namespace) -> None:
+    book = with_time_format(read_table(spark, options.input, options.format), options.time_format)
+    asked = read_requests(spark, options.requests)
+    _show_location(
+        monitoring.write_drift_report(book, asked, options.output, options.registry, options.model)
+    )
+
+
+def _lineage(spark: SparkSession, options: Namespace) -> None:
+    print(json.dumps(version_record(spark, options.registry, options.version), indent=2))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -111,9 +138,11 @@ def _show_location(folder: OutputFolder) -> None:
 
 
 def _parser() -> ArgumentParser:
-    paths, labelling, model, streaming = (ArgumentParser(add_help=False) for _ in range(4))
+    paths, form, labelling, model, streaming = (ArgumentParser(add_help=False) for _ in range(5))
     paths.add_argument("--input", required=True, help="a file, folder or glob")
     paths.add_argument("--output", required=True, help="a folder, created if need be")
+    form.add_argument("--format", choices=("csv", "parquet"), help="by default, told by file names")
+    form.add_argument("--time-format", help=_TIME_FORMAT_HELP)
     labelling.add_argument("--clusters", type=int, default=DEFAULT_CLUSTERS)
     labelling.add_argument("--seed", type=int, default=DEFAULT_SEED)
     model.add_argument("--registry", help="a folder of models, whose latest is used by default")
@@ -132,18 +161,27 @@ def _parser() -> ArgumentParser:
         return added
 
     command("ingest", _ingest, "Load CSV exports into a typed table and a quarantine.", paths)
-    command("profile", _profile, "Write the exploratory report of any table.", paths)
-    command("build-dataset", _build_dataset, "Write the labelled modeling table.", paths, labelling)
-    merge = command("merge-features", _merge_features, "Add a delivery to a feature store.", paths)
+    command("profile", _profile, "Write the exploratory report of any table.", paths, form)
+    build = command("build-dataset", _build_dataset, "Write the modeling table.", paths, labelling)
+    build.add_argument("--time-format", help=_TIME_FORMAT_HELP)
+    build.add_argument("--decimal-values", action="store_true", help="read Value as train does")
+    merge = command("merge-features", _merge_features, "Add to a feature store.", paths, form)
     merge.add_argument("--delivery", help="the name by which it is known; by default its path")
-    train = command("train", _train, "Tune the models and register the best.", paths, labelling)
+    train = command("train", _train, "Tune models and register the best.", paths, form, labelling)
     names = [family.name for family in FAMILIES]
     train.add_argument("--experiment", default="proxy_label")
     train.add_argument("--families", nargs="+", choices=names, default=names)
     train.add_argument("--exclude", nargs="+", default=(), metavar="FEATURE")
     train.add_argument("--labels", help="a table of customer_id and is_high_risk to learn instead")
-    command("score-requests", _score_requests, "Answer a table of JSON requests.", paths, model)
-    command("score-book", _score_book, "Score every customer from transactions.", paths, model)
+    train.add_argument("--forest-rows", type=int, help="fit forests on at most so many customers")
+    answer = command("score-requests", _score_requests, "Answer JSON requests.", paths, model)
+    answer.add_argument("--format", choices=("json", "parquet"))
+    command("score-book", _score_book, "Score every customer.", paths, form, model)
+    drift = command("drift", _drift, "Compare requests with the customer book.", paths, form, model)
+    drift.add_argument("--requests", required=True, help="a file, folder or glob")
+    lineage = command("lineage", _lineage, "Show the run behind a registered model version.")
+    lineage.add_argument("--registry", required=True)
+    lineage.add_argument("--version", type=int, metavar="N", help="by default the latest")
     for name, (_, job, takes_model) in _STREAMS.items():
         purpose = job.__doc__.splitlines()[0].replace("``", "")
         command(name, _stream, purpose, paths, streaming, *([model] if takes_model else []))

@@ -12,7 +12,7 @@ from txnscore.functions.values import total
 from txnscore.models.base import RiskModel
 from txnscore.plans.shapes import aggregate_rows, evaluated_once
 from txnscore.schema import TARGET
-from txnscore.sources.requests import with_features, with_fields
+from txnscore.sources.requests import STANDARD_FEATURE_TYPES, with_features, with_fields
 
 ANSWER = ("risk_probability", TARGET, "credit_score")
 SCORED = "scored"
@@ -81,6 +81,14 @@ def rejects(answers: DataFrame) -> DataFrame:
     return rejected.drop(*ANSWER).withColumnRenamed("status", "reason")
 
 
+def scored_features(requests: DataFrame, model: RiskModel) -> DataFrame:
+    """The standard features and ``credit_score`` of each distinct request that can be scored."""
+    types = STANDARD_FEATURE_TYPES | model.feature_types
+    complete = with_features(with_fields(requests).drop("body"), types).where(_is_complete(model))
+    answers = with_scores(model.with_probability(complete))
+    return answers.select(*requests.drop("body").columns, *types, "credit_score").distinct()
+
+
 def compare_models(requests: DataFrame, models: Sequence[RiskModel]) -> DataFrame:
     """Answer each distinct request with every model and sum up how each differs from the last.
 
@@ -94,10 +102,8 @@ def compare_models(requests: DataFrame, models: Sequence[RiskModel]) -> DataFram
     answers = with_features(with_fields(requests.select("request_id", "body")).drop("body"), types)
     risks = [f"_risk_{index}" for index in range(len(models))]
     for risk, model in zip(risks, models):
-        needed = F.lit(list(model.feature_types)).cast("array<string>")
-        is_complete = ~F.arrays_overlap(F.concat("absent", "mistyped"), needed)
         answered = model.with_probability(answers)
-        answered = answered.withColumn(risk, F.when(is_complete, F.col("risk_probability")))
+        answered = answered.withColumn(risk, F.when(_is_complete(model), F.col("risk_probability")))
         answers = evaluated_once(answered.drop("risk_probability"))
     summaries = []
     for risk, model in zip(risks, models):
@@ -121,5 +127,10 @@ def compare_models(requests: DataFrame, models: Sequence[RiskModel]) -> DataFram
     )
 
 
+def _is_complete(model: RiskModel) -> Column:
+    needed = F.lit(list(model.feature_types)).cast("array<string>")
+    return ~F.arrays_overlap(F.concat("absent", "mistyped"), needed)
+
+
 def _version(model: RiskModel) -> Column:
     return F.lit(model.version).cast("bigint").alias("model_version")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnscore.functions.times import instant_literal, start_instant
+from txnscore.jobs.matrix import describe_matrix, write_matrix
 from txnscore.operators.features import customer_features
 from txnscore.operators.labels import labelled_customers
 from txnscore.operators.preprocessing import (
@@ -16,7 +17,7 @@ from txnscore.operators.preprocessing import (
 )
 from txnscore.plans.scratch import materialize, scratch_path
 from txnscore.queries.inputs import labels, requests, training_customers, transactions
-from txnscore.schema import FEATURES, TEXT_CATEGORY_COLUMNS
+from txnscore.schema import FEATURES, NUMERIC_FEATURES, TEXT_CATEGORY_COLUMNS
 from txnscore.sources.requests import complete_requests
 
 FIT_BEFORE = "2024-07-01"
@@ -72,9 +73,17 @@ def preprocessor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer as a model-ready row in long form, fitted on the labelled ones only."""
-    customers = materialize(customer_features(transactions(spark, data_dir)))
-    labelled = materialize(labelled_customers(customers, labels(spark, data_dir)))
-    return Preprocessor(FEATURES).fit(labelled).long_matrix(customers, "customer_id")
+    customers, model = _customers_and_fit(spark, data_dir)
+    return model.long_matrix(customers, "customer_id")
+
+
+def wide_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same rows with a named column per output, and describe them as read back."""
+    customers, model = _customers_and_fit(spark, data_dir)
+    rows = describe_matrix(write_matrix(customers, model, scratch_path(spark)))
+    numbers = [f"num__{name}" for name in NUMERIC_FEATURES]
+    dropped = {name: F.lit(None).cast("double") for name in numbers if name not in rows.columns}
+    return rows.withColumns(dropped).select("customer_id", *numbers, *rows.columns[-3:])
 
 
 def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +92,11 @@ def request_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.long_matrix(complete_requests(requests(spark, data_dir)), "request_id")
 
 
+def _customers_and_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PreprocessorModel]:
+    customers = customer_features(transactions(spark, data_dir))
+    labelled = materialize(labelled_customers(customers, labels(spark, data_dir)))
+    return customers, Preprocessor(FEATURES).fit(labelled)
+
+
 def _before(table: DataFrame, moment: str) -> DataFrame:
     return table.where(start_instant(table) < instant_literal(moment))

@@ -2,7 +2,7 @@
 
 from txnscore.queries.inputs_sql import LABELLED, TRANSACTIONS
 from txnscore.queries.scoring_sql import CUSTOMER_KEYS, PARSE_FEATURE_REQUESTS, REQUEST_KEYS
-from txnscore.schema import FEATURES, TEXT_CATEGORY_COLUMNS
+from txnscore.schema import FEATURES, NUMERIC_FEATURES, TEXT_CATEGORY_COLUMNS
 
 _EARLIER = f"{TRANSACTIONS}, earlier AS (FROM txn WHERE start_utc < TIMESTAMP '2024-07-01')"
 
@@ -76,6 +76,24 @@ WHERE coalesce(txt, fill_text) = category"""
 
 FEATURE_MATRIX = f"WITH {_FITTED} {_matrix('given', 'customer_id')}"
 
+_NUMBER_CELLS = ", ".join(
+    f"max(feature_value) FILTER (output_name = 'num__{name}') AS num__{name}"
+    for name in NUMERIC_FEATURES
+)
+
+WIDE_FEATURE_MATRIX = f"""
+WITH outputs AS MATERIALIZED ({PREPROCESSOR_FIT})
+SELECT customer_id, {_NUMBER_CELLS}, count(position)::INT AS width,
+    coalesce(string_agg(if(feature_value = 1, '1', '0'), '' ORDER BY position)
+        FILTER (category IS NOT NULL), '') AS one_hot,
+    coalesce(string_agg(output_name, '|' ORDER BY position)
+        FILTER (category IS NOT NULL AND feature_value = 1), '') AS hot_names
+FROM (SELECT DISTINCT customer_id FROM raw_transactions WHERE customer_id IS NOT NULL)
+    LEFT JOIN outputs ON true
+    LEFT JOIN ({FEATURE_MATRIX}) USING (customer_id, output_name)
+GROUP BY customer_id
+"""
+
 REQUEST_FEATURE_MATRIX = f"""
 WITH {_FITTED},
 complete AS (

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnscore.functions.scores import MAX_SCORE, MIN_SCORE
+from txnscore.jobs.monitoring import write_drift_report
 from txnscore.jobs.scoring import score_book, score_requests
 from txnscore.models.families import LOGISTIC
 from txnscore.models.registry import load_model, register_model
-from txnscore.models.terms import load_term_models
+from txnscore.models.terms import load_term_model, load_term_models
 from txnscore.models.trained import TrainingSet
+from txnscore.operators.features import customer_features
 from txnscore.operators.labels import distinct_predictions
 from txnscore.operators.scoring import ANSWER, answer_requests, compare_models, scored, with_scores
 from txnscore.plans.scratch import scratch_path
 from txnscore.queries.inputs import requests, training_customers, transactions
-from txnscore.schema import FEATURES
+from txnscore.schema import FEATURES, RFM
 from txnscore.sources.requests import request_features
 from txnscore.sources.tables import load_table
 
@@ -47,7 +49,19 @@ def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_customer_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's risk probability, flag and credit score under the latest model."""
     output = score_book(transactions(spark, data_dir), scratch_path(spark), registry=data_dir)
-    return output.read("scores")
+    return output.read("scores").drop(*RFM)
+
+
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raises or lowers each customer's risk, strongest reason first."""
+    customers = customer_features(transactions(spark, data_dir))
+    return load_term_model(spark, data_dir).contributions(customers)
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the requests' features and credit scores have drifted from the customer book's."""
+    book, asked = transactions(spark, data_dir), requests(spark, data_dir)
+    return write_drift_report(book, asked, scratch_path(spark), registry=data_dir).read("summary")
 
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,72 @@ WITH {BOOK}
 SELECT customer_id, model_version, risk_probability, is_high_risk, credit_score FROM book
 """
 
+SCORE_CONTRIBUTIONS = f"""
+WITH {FEATURE_ROWS}, {CUSTOMER_KEYS},
+parts AS (
+    SELECT id, feature, if(num IS NULL, 'filled', 'known') AS value_status,
+        weight * (coalesce(num, fill_value) - center) / if(spread = 0, 1, spread) AS contribution
+    FROM given JOIN model_numeric_terms USING (feature) WHERE model_version = {_LATEST}
+    UNION ALL
+    SELECT id, feature, if(txt IS NULL, 'filled', if(bool_or(txt = category), 'known', 'unseen')),
+        sum(if(coalesce(txt = category, is_fill), weight, 0))
+    FROM given JOIN model_category_terms USING (feature) WHERE model_version = {_LATEST}
+    GROUP BY id, feature, txt
+)
+SELECT id AS customer_id, feature, value_status, contribution,
+    (row_number() OVER (PARTITION BY id ORDER BY round(contribution, 9) DESC, feature))::INT
+        AS reason_rank
+FROM parts
+"""
+
+_MEASURES = [*FEATURES, "credit_score"]
+_MEASURE_CELLS = " UNION ALL BY NAME ".join(
+    f"SELECT is_current, '{name}' AS measure, "
+    + (f"{name} AS txt" if name in TEXT_FEATURES else f"round({name}::DOUBLE, 6) AS num")
+    + " FROM compared"
+    for name in _MEASURES
+)
+
+DRIFT_REPORT = f"""
+WITH compared AS MATERIALIZED (
+    (WITH {BOOK} SELECT *, false AS is_current FROM book)
+    UNION ALL BY NAME
+    SELECT *, true AS is_current
+    FROM ({PARSE_FEATURE_REQUESTS})
+        JOIN (SELECT DISTINCT request_id, credit_score FROM ({SCORE_REQUESTS_BATCH}))
+        USING (request_id)
+    WHERE credit_score IS NOT NULL
+),
+cells AS ({_MEASURE_CELLS}),
+cuts AS (
+    SELECT measure,
+        [vs[p // 5 + 1] + (vs[(p + 4) // 5 + 1] - vs[p // 5 + 1]) * (p % 5) / 5
+            FOR p IN [k * (len(vs) - 1) FOR k IN range(1, 5)]] AS edges
+    FROM (
+        SELECT measure, list(num ORDER BY num) AS vs FROM cells
+        WHERE NOT is_current AND num IS NOT NULL GROUP BY measure HAVING count(DISTINCT num) > 5
+    )
+),
+counted AS (
+    SELECT measure, txt, num IS NULL AND txt IS NULL AS is_missing,
+        if(edges IS NULL, num, len([edge FOR edge IN edges IF edge < num])) AS bucket,
+        count(*) FILTER (NOT is_current) AS old_rows, count(*) FILTER (is_current) AS new_rows
+    FROM cells LEFT JOIN cuts USING (measure) GROUP BY ALL
+),
+shares AS (
+    SELECT *, (old_rows + 0.5) / (greatest(sum(old_rows) OVER w, 1) + count(*) OVER w / 2) AS b,
+        (new_rows + 0.5) / (greatest(sum(new_rows) OVER w, 1) + count(*) OVER w / 2) AS c
+    FROM counted WINDOW w AS (PARTITION BY measure)
+)
+SELECT measure, count(b) AS buckets,
+    coalesce(sum(old_rows), 0)::BIGINT AS baseline_rows,
+    coalesce(sum(new_rows), 0)::BIGINT AS current_rows,
+    coalesce(sum(old_rows) FILTER (is_missing), 0)::BIGINT AS baseline_missing,
+    coalesce(sum(new_rows) FILTER (is_missing), 0)::BIGINT AS current_missing,
+    coalesce(sum((c - b) * ln(c / b)), 0) AS stability_index
+FROM (SELECT unnest({_MEASURES}) AS measure) LEFT JOIN shares USING (measure) GROUP BY measure
+"""
+
 MODEL_VERSION_COMPARISON = f"""
 WITH {ANSWERS},
 latest AS (SELECT request_id, is_high_risk AS latest_flag FROM answers WHERE version = {_LATEST})

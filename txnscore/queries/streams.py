@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnscore.models.families import BOOSTING, FOREST, Family
+from txnscore.models.trained import TrainingSet
+from txnscore.operators.scoring import ANSWER
+from txnscore.plans.concurrency import concurrently
 from txnscore.plans.scratch import scratch_path
+from txnscore.queries.inputs import training_customers
+from txnscore.queries.training import UNTUNED_SETTINGS
+from txnscore.schema import FEATURES
 from txnscore.sources.outputs import OutputFolder
 from txnscore.sources.tables import table_path
 from txnscore.streaming.requests import (
@@ -28,6 +38,21 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return OutputFolder(spark, output).read("responses")
 
 
+def serve_saved_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a forest and boosted trees, then let the loaded copies answer the stream."""
+    training = TrainingSet(training_customers(spark, data_dir), FEATURES)
+
+    def serve(family: Family) -> DataFrame:
+        saved, output = scratch_path(spark), scratch_path(spark)
+        family.fit(training, UNTUNED_SETTINGS[family]).save(saved)
+        serve_requests(_requests(spark, data_dir), output, model=saved).awaitTermination()
+        responses = OutputFolder(spark, output).read("responses")
+        return responses.select("request_id", F.lit(family.name).alias("model_family"), *ANSWER)
+
+    forest, boosting = concurrently(spark, [partial(serve, FOREST), partial(serve, BOOSTING)])
+    return forest.union(boosting).distinct()
+
+
 def stream_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current score per customer: the answer to their latest scorable request."""
     output = scratch_path(spark)
