@@ -141,7 +141,7 @@ def _lookup_keys(keyed: DataFrame, depths: list[int], lengths: list[int]) -> Dat
     """Each URL's canonical form, and its site keys in the shapes that some rule has."""
     url = F.col("url")
     parts = keyed.select("url", "salt", url_host(url).alias("host"), url_path(url).alias("path"))
-    domains = F.array(*(F.substring_index("host", ".", depth) for depth in depths))
+    domains = F.array(*(F.substring_index("host", ".", -depth) for depth in depths))
     prefixes = F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.left("path", n))
     site_keys = F.transform(
         F.array_distinct(domains.cast("array<string>")),
