@@ -78,4 +78,4 @@ def _numeric_bucket(name: str, baseline: Distribution, bins: int) -> Column:
         return named(name)
     cuts = sorted({baseline.quantile(share) for share in even_shares(bins)[1:-1]})
     labels = [f"({low}, {high}]" for low, high in zip(["-inf", *cuts], [*cuts, "inf"])]
-    return F.element_at(F.lit(labels), bucket_number(name, cuts))
+    return F.try_element_at(F.lit(labels), bucket_number(name, cuts))
