@@ -91,10 +91,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def _narrowed(blocks: DataFrame, width: int, narrower: int) -> DataFrame:
-    # The order is fixed, so that a task that is run again packs the same blocks.
-    content = F.xxhash64("block")
-    spread = blocks.repartition("key", F.pmod(content, F.lit(width)))
-    return spread.sortWithinPartitions("key", content).mapInArrow(
+    # A task that is run again may pack other blocks, but sends the same records under each key.
+    salted = blocks.withColumn("salt", F.spark_partition_id() % width)
+    spread = salted.repartition("key", "salt").sortWithinPartitions("key")
+    return spread.mapInArrow(
         lambda batches: _packed((part for _, part in _unpacked(batches)), narrower), BLOCKS
     )
 
