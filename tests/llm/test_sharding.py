@@ -46,6 +46,14 @@ def test_places_depend_on_neither_partitions_nor_the_key_type(spark, settings, t
     assert rows_of(assign_shards(narrow, [1, 2])) == written
 
 
+def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(spark, large_table_routes):
+    records = spark.range(4000).selectExpr("id AS doc_id", "'hot' AS source")
+    placed = assign_shards(records, [1, 1], key_col="source")
+    shard, slots, tasks = zip(*rows_of(placed.select("shard", "slot", F.spark_partition_id())))
+    assert len(set(shard)) == 1 and slots == tuple(range(4000))
+    assert max(Counter(tasks).values()) < 1000
+
+
 def test_an_empty_table_has_no_places(spark):
     assert results(assign_shards(documents(spark, []), [1])) == []
 

@@ -38,26 +38,29 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(draws)["shard"]
 
 
-def assign_shards(records: DataFrame, weights: Sequence[float], key_col: str = "doc_id") -> DataFrame:
+def assign_shards(
+    records: DataFrame, weights: Sequence[float], key_col: str = "doc_id", id_col: str = "doc_id"
+) -> DataFrame:
     """Add each record's ``shard``, and its ``slot`` there, gapless from 0.
 
-    Slots follow a hash of the key, so a shard is shuffled for training, and the same way on every
-    run. No task numbers a whole shard: shards are cut into hash ranges, whose counts give each
-    range its first slot. That reads the keys twice, so ``records`` must be repeatable.
+    The key decides the shard, and may be one that many records share. Slots follow a hash of the
+    id, so a shard is shuffled for training, and the same way on every run. No task numbers a whole
+    shard or key: shards are cut into hash ranges, whose counts give each range its first slot.
+    That reads these two columns twice, so ``records`` must be repeatable.
 
-    Every row is kept. Rows with the same key, null included, share a shard and take neighbouring
-    slots. An empty table gives an empty result.
+    Every row is kept, and no other column is looked at. Null is a key or id like any other, and
+    rows equal in both take neighbouring slots. An empty table gives an empty result.
     """
     if len(weights) > _CELLS // 2:
         raise ValueError(f"At most {_CELLS // 2} shards are supported")
-    key = named(key_col).cast("string")
-    shard, order = shard_of(key, weights), F.xxhash64(key)
+    name = named(id_col).cast("string")
+    shard, order = shard_of(named(key_col), weights), F.xxhash64(name)
     cell = F.shiftright(order, 64 - _cell_bits(records, len(weights)))
-    placed = carried(records, key=key, shard=shard, cell=cell, order=order)
+    placed = carried(records, name=name, shard=shard, cell=cell, order=order)
 
     first_slot = sum_before("count", Window.partitionBy("shard").orderBy("cell")).alias("first")
     cells = placed.groupBy("shard", "cell").count().select("shard", "cell", first_slot)
-    in_cell = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("order", "key"))
+    in_cell = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("order", "name"))
     return released(
         placed.join(F.broadcast(cells), ["shard", "cell"], "left"),
         shard=F.col("shard"),
