@@ -2,6 +2,10 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of Parquet tables that also
 holds ``benchmark`` and ``labels``. All but the last return some rows of ``docs`` as they are.
+
+Null, empty and letterless texts go in the first stage; rows without an id and further rows of one
+id go in the second. Long texts are read whole. Nulls in other columns do no harm, and extra columns
+are kept whatever their names, except ``shard`` and ``slot``. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,8 +31,14 @@ _READ_COLUMNS = ("doc_id", "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that are mostly in no labelled language."""
-    judged = identify_languages(_shielded(docs), fit_languages(docs))
+    """Drop documents without letters, and those that are mostly in no labelled language.
+
+    Where no document has a ``lang``, only those without letters go.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_shielded(docs), model)
     return _restored(judged.where(F.col("score") >= MIN_LANGUAGE_SHARE), docs)
 
 
