@@ -35,7 +35,7 @@ ODD_TURNS = [
 
 
 def in_order(rows, conv_id):
-    own = [(turn is None, turn, role or "", text or "") for c, turn, role, text in rows if c == conv_id]
+    own = [(n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id]
     return [(role, text) for _, _, role, text in sorted(own)]
 
 
@@ -61,15 +61,18 @@ def test_windows_equal_a_plain_greedy_cut(spark):
             fitting = [s for s in range(max(place - 2, 0), place) if size(s, place) <= 200]
             spans.append([min(fitting, default=place), place, place])
 
-    windows = windows_of(spark, LONG_CHAT).withColumn("turns", DEFAULT_TEMPLATE.parse(F.col("text")))
+    parsed = DEFAULT_TEMPLATE.parse(F.col("text"))
+    windows = windows_of(spark, LONG_CHAT).withColumn("turns", parsed)
     found = keyed(windows, "first_turn")
-    assert sorted(found) == [first for _, first, _ in spans] and "Python" not in physical_plan(windows)
+    assert sorted(found) == [first for _, first, _ in spans]
+    assert "Python" not in physical_plan(windows)
     for start, first, end in spans:
         window = found[first]
         assert [(turn["role"], turn["text"]) for turn in window["turns"]] == shown(start, end)
         assert window["n_repeated"] == len(shown(start, end)) - (end + 1 - first)
-        assert (window["n_tokens"], window["over_budget"]) == (size(start, end), size(start, end) > 200)
-        masked = [window["text"][span["start"] :][: span["length"]] for span in window["loss_spans"]]
+        assert window["n_tokens"] == size(start, end)
+        assert window["over_budget"] == (size(start, end) > 200)
+        masked = [window["text"][s["start"] :][: s["length"]] for s in window["loss_spans"]]
         assert masked == [text for role, text in turns[first : end + 1] if role == "assistant"]
 
 

@@ -45,7 +45,7 @@ def test_links_are_never_false_and_nearly_all_found(spark):
 def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     linked = [([1.0, 2.0], 0), ([1.0, 2.0], 0), ([1e300, 2.1e300], 0), ([1e-300, 1.9e-300], 0)]
     apart = [([1.0, 2.0], 1), ([-1.0, -2.0], 0), ([1.0, 2.0, 0.0], 0)]
-    unusable = [(vector, 0) for vector in (None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY])]
+    unusable = [(v, 0) for v in (None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INFINITY])]
     rows = searched(spark, linked + apart + (unusable + [([1.0, 2.0], None)]) * 2, Descent())
     expected = [(3, 0, n == 0) if n < 4 else (0, n, True) for n in range(21)]
     assert [(row["n_links"], row["component_id"], row["kept"]) for row in rows] == expected

@@ -75,7 +75,8 @@ def test_the_skip_index_answers_like_plain_overlaps_in_any_order_of_probes(thres
     sets = [np.flatnonzero(bases[n // 40] ^ (chance.random(60) < 0.03)) for n in range(200)]
     sized = [(len(tokens) + int(chance.integers(3)), tokens) for tokens in sets]
     members = sorted(sized[::2], key=lambda member: member[0])
-    index = SkipIndex([tokens for _, tokens in members], np.array([n for n, _ in members]), threshold)
+    sizes, member_sets = zip(*members)
+    index = SkipIndex(member_sets, np.array(sizes), threshold)
     for size, tokens in sized + [sized[n] for n in chance.permutation(200)]:
         overlaps = [len(np.intersect1d(tokens, other)) for _, other in members]
         ratios = [Fraction(o, size + n - o) for o, (n, _) in zip(overlaps, members)]

@@ -21,7 +21,7 @@ def model(spark):
 def identified(spark, model, texts):
     rows = results(identify_languages(documents(spark, texts), model))
     assert len(rows) == len(texts) + 3
-    by_text = {row["text"]: (row["lang_pred"], row["score"], dict(row["lang_shares"])) for row in rows}
+    by_text = {r["text"]: (r["lang_pred"], r["score"], dict(r["lang_shares"])) for r in rows}
     return [by_text[text] for text in texts]
 
 
@@ -31,7 +31,8 @@ def test_only_languages_with_letters_are_learned(model):
 
 def test_mixtures_get_their_proportions_and_a_stray_word_no_language(spark, model):
     a, b, c = (prose(1, 600, letters) for letters in ALPHABETS.values())
-    two, three, stray = identified(spark, model, [f"{a} {b} {b} {b}", f"{a} {b} {c.upper()} {c}", f"{a} hi"])
+    texts = [f"{a} {b} {b} {b}", f"{a} {b} {c.upper()} {c}", f"{a} hi"]
+    two, three, stray = identified(spark, model, texts)
     assert two[0] == "bb" and two[2] == pytest.approx({"aa": 0.25, "bb": 0.75}, abs=0.03)
     assert three[2] == pytest.approx({"aa": 0.25, "bb": 0.25, "cc": 0.5}, abs=0.12)
     assert stray == ("aa", 1.0, {"aa": 1.0})
@@ -44,7 +45,8 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_unknown_scripts_score_zero(spark, model):
-    *blank, unknown = identified(spark, model, ["", None, " 12 ?!\n", prose(3, 50, "あいうえおかき")])
+    texts = ["", None, " 12 ?!\n", prose(3, 50, "あいうえおかき")]
+    *blank, unknown = identified(spark, model, texts)
     assert blank == [("und", 0.0, {})] * 3
     assert unknown[0] in ALPHABETS and unknown[1] < 0.1
 

@@ -8,7 +8,7 @@ from txnscore.llm.mixing import drawn_copies, fit_rates, mix_to_targets
 
 # Made-up domains, each with a small vocabulary of its own. Every fourth document is law.
 DOMAINS = ["law" if number % 4 == 0 else "news" for number in range(400)]
-TEXTS = [prose(n, 20 + n % 30, "ab" if domain == "law" else "yz") for n, domain in enumerate(DOMAINS)]
+TEXTS = [prose(n, 20 + n % 30, "ab" if name == "law" else "yz") for n, name in enumerate(DOMAINS)]
 LABELS = "doc_id long, domain string"
 
 
@@ -25,9 +25,10 @@ def fitted_rates(spark, tokens, posteriors, targets, max_rate):
 
 
 def test_the_drawn_mix_meets_its_weights_and_held_out_domains_are_right(spark, model):
-    mixed = mix_to_targets(documents(spark, [*TEXTS, "", None]), model, {"law": 3, "news": 1, "x": 9})
+    weights = {"law": 3, "news": 1, "never seen": 9}
+    mixed = mix_to_targets(documents(spark, [*TEXTS, "", None]), model, weights)
     *rows, empty, null = results(mixed)
-    assert [(row["n_tokens"], row["rate"], row["copies"]) for row in (empty, null)] == [(0, 0, 0)] * 2
+    assert {(row["n_tokens"], row["rate"], row["copies"]) for row in (empty, null)} == {(0, 0, 0)}
     is_law = np.array(DOMAINS) == "law"
     law = np.array([dict(row["posteriors"])["law"] for row in rows])
     assert ((law > 0.5) == is_law)[200:].all()

@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from tests.llm.corpora import edited, prose
 from tests.support import keyed, table
@@ -20,11 +18,13 @@ PLANTED = {
 
 
 def write_tables(spark, folder, texts):
-    rows = [(n, text, None if n == 203 else "aa", None, "kept", "kept") for n, text in texts.items()]
+    rows = [(n, t, None if n == 203 else "aa", None, "kept", "kept") for n, t in texts.items()]
     labels = [(n, 1, int(n in TOXIC)) for n in texts if n % 4]
     table(spark, SCHEMA, *rows, *rows[:1]).write.parquet(f"{folder}/documents.parquet")
-    table(spark, "doc_id long, quality int, toxic int", *labels).write.parquet(f"{folder}/labels.parquet")
-    table(spark, "item_id long, text string", (0, QUESTION)).write.parquet(f"{folder}/benchmark.parquet")
+    labelled = table(spark, "doc_id long, quality int, toxic int", *labels)
+    labelled.write.parquet(f"{folder}/labels.parquet")
+    benchmark = table(spark, "item_id long, text string", (0, QUESTION))
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -37,7 +37,12 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
         texts = {n: text for n, text in texts.items() if n not in PLANTED[name]}
         assert keyed(docs.distinct(), "doc_id", "text") == texts, name
         assert docs.columns == columns + ["shard", "slot"] * (name == "sharding")
-    assert docs.where((F.col("score") == "kept") & (F.col("copies") == "kept")).count() == len(CLEAN)
+    assert docs.where("score = 'kept' AND copies = 'kept'").count() == len(CLEAN)
+
+
+def test_without_any_language_label_only_letterless_documents_go(spark):
+    docs = table(spark, "doc_id long, text string, lang string", (1, "a", None), (2, "1", None))
+    assert keyed(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id").keys() == {1}
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

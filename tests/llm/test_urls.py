@@ -9,10 +9,11 @@ from txnscore.llm.queries import URL_RULES
 from txnscore.llm.urls import canonical_url, judge_urls, might_be_listed, page_rules, site_rules
 
 # Made-up addresses.
-HOSTS = ("com", "EXAMPLE.com", "www.example.com", "a.www.example.com", "notexample.com", "x.net", "É.net")
+HOSTS = "com EXAMPLE.com www.example.com a.www.example.com notexample.com x.net É.net".split()
+PATHS = ("", "/", "/en", "/en/a?q#f", "/es/", "/FR/")
 ODD_URLS = [None, "", "example.com/en/", "http://", "http://x.net?/es/", "a://x.net/es/b://com/"]
 URLS = [
-    *(f"https://{host}{rest}" for host in HOSTS for rest in ("", "/", "/en", "/en/a?q#f", "/es/", "/FR/")),
+    *(f"https://{host}{path}" for host in HOSTS for path in PATHS),
     *ODD_URLS,
     "http://x.net/fr/" + "long/" * 50_000,
 ]
@@ -45,7 +46,8 @@ def test_verdicts_are_exact_however_full_the_filter_is(spark, bits_per_rule):
 
 def test_a_listed_page_is_blocked_in_any_spelling(spark, large_table_routes):
     listed = table(spark, "url string", ("http://a.com/x?a=1&b=2",), (None,), ("junk",))
-    ties = [("allow", "com", "/"), ("allow", "b.com", "/"), ("block", "b.com", "/"), (None, "a.com", "")]
+    ties = [("allow", "com", "/"), ("allow", "b.com", "/"), ("block", "b.com", "/")]
+    ties += [(None, "a.com", "")]
     rules = site_rules(spark, ties).unionByName(page_rules(listed))
     urls = ["HTTPS://A.com:443/x?b=2&utm_source=z&a=1#top", "http://a.com/x?a=2", "http://b.com/"]
     rows = [(page_id, url) for page_id in (None, 1, 1, *range(2, 30)) for url in urls]

@@ -146,7 +146,9 @@ def format_conversations(
     )
 
 
-def conversation_digests(windows: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+def conversation_digests(
+    windows: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
+) -> DataFrame:
     """Read windows back, and sum up each conversation's new turns and masked text.
 
     ``turns_sha256`` covers role, newline, text, newline of every turn, and ``loss_sha256`` the
@@ -154,7 +156,8 @@ def conversation_digests(windows: DataFrame, template: ChatTemplate = DEFAULT_TE
     audit holds a conversation's text in one row.
     """
     turns = F.filter(template.parse(F.col("text")), lambda _, index: index >= F.col("n_repeated"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    end = F.lit("\n")
+    lines = F.transform(turns, lambda turn: F.concat(turn["role"], end, turn["text"], end))
     masked = F.transform(
         "loss_spans",
         lambda span: template.unescape(F.substr("text", span["start"] + 1, span["length"])),
@@ -250,7 +253,8 @@ def _spans(max_tokens: int, history_turns: int, max_turns: int) -> Column:
         current = F.try_element_at(spans, F.lit(-1))
         closed = F.slice(spans, 1, F.size(spans) - 1)
         return F.when(
-            fits(current["history"], index), F.array_append(closed, current.withField("last", index))
+            fits(current["history"], index),
+            F.array_append(closed, current.withField("last", index)),
         ).otherwise(F.array_append(spans, opened_at(index)))
 
     new = F.filter(

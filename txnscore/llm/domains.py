@@ -89,7 +89,7 @@ def domain_posteriors(texts: DataFrame, model: DomainModel) -> DataFrame:
     features = _with_features(spread_out(texts), "doc_id").select(
         "doc_id", "n_tokens", F.explode_outer("features").alias("word")
     )
-    weighed = features.join(F.broadcast(model.listed), F.xxhash64("word") == F.col("feature"), "left")
+    weighed = features.join(F.broadcast(model.listed), F.expr("xxhash64(word) = feature"), "left")
     scores = (
         prior + F.sum(F.coalesce(F.col("weights")[index], F.lit(unlisted)))
         for index, (prior, unlisted) in enumerate(zip(model.priors, model.unlisted))

@@ -13,50 +13,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named, total
-from txnscore.llm.buckets import Records, joined, run_starts
+from txnscore.llm import vector_blocks as blocks
 from txnscore.llm.components import connected_components
 from txnscore.llm.tables import carried, one_row_per_id, released, stored, with_group_totals
+from txnscore.llm.vector_blocks import Descent
 from txnscore.plans.shapes import evaluated_once
 
-_LOG = logging.getLogger(__name__)
+DEFAULT_DESCENT = Descent()
 
-_HYPERPLANES = 48
-_AUDIT_ROWS = 1024
+_LOG = logging.getLogger(__name__)
 _EDGES = "node long, other long, cosine double"
 
 
-@dataclass(frozen=True)
-class Descent:
-    """How hard to search. Lists start with ``neighbours`` entries and double up to ``longest``.
-
-    A task compares at most ``block`` vectors with one another at once. ``audited`` nodes are
-    broadcast for the brute-force search, which must find ``recall`` within so many ``attempts``.
-    """
-
-    neighbours: int = 8
-    longest: int = 32
-    projections: int = 6
-    block: int = 512
-    audited: int = 2048
-    recall: float = 0.98
-    attempts: int = 8
-    seed: int = 0
-
-
-DEFAULT_DESCENT = Descent()
-
-
 def near_duplicate_vectors(
     rows: DataFrame,
     threshold: float = 0.93,
@@ -117,10 +92,11 @@ class _Search:
         """Edges between nodes that are near in the order of their signs under hyperplanes."""
         seed, projections = (self.descent.seed, attempt), self.descent.projections
         coded = self.nodes.select("node", "space", "vector").mapInArrow(
-            partial(_sign_codes, seed=seed, projections=projections),
+            partial(blocks.sign_codes, seed=seed, projections=projections),
             "node long, space long, vector array<double>, codes array<long>",
         )
-        ordered = stored(coded, self.count).select("*", F.posexplode("codes").alias("tree", "order"))
+        places = F.posexplode("codes").alias("tree", "order")
+        ordered = stored(coded, self.count).select("*", places)
         hosted = ordered.withColumns({"host": F.xxhash64("space", "tree"), "floor": F.lit(-2.0)})
         return self._introduced(hosted)
 
@@ -153,7 +129,7 @@ class _Search:
         return stored(lists.where("rank <= room").drop("room"), self.count * self.descent.longest)
 
     def outcomes(self, graph: DataFrame) -> DataFrame:
-        """The stored ``component`` of each linked node, and its ``links`` to other nodes' vectors."""
+        """The stored ``component`` of each linked node, and its ``links`` to others' vectors."""
         links = self._links(graph)
         components = connected_components(links.selectExpr("node AS a", "other AS b"))
         full = links.where(F.col("rank") == self.descent.longest).select("node")
@@ -176,18 +152,7 @@ class _Search:
         """For a sample of nodes, the links that are ``due``, from comparing them with all nodes."""
         chosen = self.nodes.orderBy(F.xxhash64("node"), "node").limit(self.descent.audited)
         queries = self.nodes.sparkSession.sparkContext.broadcast(chosen.toArrow())
-        threshold = self.threshold
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked = dict(_by_space(queries.value))
-            due = {space: np.zeros(len(own), np.int64) for space, own in asked.items()}
-            for batch in batches:
-                for space, others in _by_space(pa.table(batch)):
-                    for block in others.to_batches(_AUDIT_ROWS) if space in asked else ():
-                        due[space] += _link_counts(asked[space], pa.table(block), threshold)
-            for space, own in asked.items():
-                yield pa.record_batch({"node": own["node"].to_numpy(), "due": due[space]})
-
+        search = partial(blocks.sample_links, queries=queries, threshold=self.threshold)
         found = self.nodes.mapInArrow(search, "node long, due long").where("due > 0")
         return stored(found.groupBy("node").agg(F.sum("due").alias("due")), self.descent.audited)
 
@@ -195,12 +160,12 @@ class _Search:
         return graph.where(F.col("cosine") >= self.threshold)
 
     def _neighbourhoods(self, graph: DataFrame) -> DataFrame:
-        """Each ``host``'s neighbours, with the ``floor`` that a newcomer to their lists must beat."""
+        """Each ``host``'s neighbours, with the ``floor`` that a newcomer must beat for each."""
         nearest = graph.where(F.col("rank") <= self.descent.neighbours)
         guests = nearest.select(F.inline(_both_ways("node", "other"))).toDF("host", "node")
         last = nearest.where(F.col("rank") == self.descent.neighbours).select("node", "cosine")
         floor = F.least(F.coalesce("cosine", F.lit(-2.0)), F.lit(self.threshold))
-        described = self.nodes.join(last, "node", "left").select("node", "vector", floor.alias("floor"))
+        described = self.nodes.join(last, "node", "left").withColumn("floor", floor)
         invited = guests.distinct().join(stored(described, self.count), "node")
         return invited.withColumn("order", F.xxhash64("host", "node"))
 
@@ -209,12 +174,13 @@ class _Search:
         seated = guests.select("host", "order", "node", "floor", "vector")
         ordered = seated.repartitionByRange("host", "order", "node")
         return ordered.sortWithinPartitions("host", "order", "node").mapInArrow(
-            partial(_local_joins, threshold=self.threshold, descent=self.descent), _EDGES
+            partial(blocks.local_joins, threshold=self.threshold, descent=self.descent), _EDGES
         )
 
     def _counted_exactly(self, crowded: DataFrame) -> DataFrame:
         """Rows that add up to each node's ``links`` within its component, one per tile."""
-        sized = with_group_totals(stored(crowded, self.count), ["component"], "node", n=F.count("*"))
+        crowded = stored(crowded, self.count)
+        sized = with_group_totals(crowded, ["component"], "node", n=F.count("*"))
         parts = F.ceil(F.col("n") / (4 * self.descent.block))
         tiled = sized.withColumns(
             {
@@ -224,14 +190,10 @@ class _Search:
         )
         sides = F.posexplode(_both_ways("own", "across")).alias("side", "tile")
         threshold = self.threshold
-
-        def count(tile: pa.Table) -> pa.Table:
-            is_row = tile["side"].to_numpy() == 0
-            own, others = tile.filter(is_row), tile.filter(~is_row)
-            return pa.table({"node": own["node"], "links": _link_counts(own, others, threshold)})
-
         tiles = tiled.select("component", "node", "copies", "vector", sides)
-        return tiles.groupBy("component", "tile").applyInArrow(count, "node long, links long")
+        return tiles.groupBy("component", "tile").applyInArrow(
+            lambda tile: blocks.tile_links(tile, threshold), "node long, links long"
+        )
 
 
 def _unit_vectors(rows: DataFrame) -> DataFrame:
@@ -257,7 +219,8 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _both_ways(a: str, b: str) -> Column:
-    return F.array(*(F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in [(a, b), (b, a)]))
+    pairs = (F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in [(a, b), (b, a)])
+    return F.array(*pairs)
 
 
 def _recall(truth: DataFrame, outcomes: DataFrame) -> float:
@@ -266,80 +229,3 @@ def _recall(truth: DataFrame, outcomes: DataFrame) -> float:
     compared = truth.join(outcomes, "node", "left")
     shares = compared.agg(F.try_divide(total(found), F.sum("due")), F.avg(found / F.col("due")))
     return min(1.0 if share is None else share for share in shares.first())
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
-
-def _by_space(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
-    ordered = rows.sort_by("space")
-    spaces = ordered["space"].to_numpy()
-    starts = run_starts(spaces)
-    for start, end in zip(starts, [*starts[1:], len(spaces)]):
-        yield spaces[start], ordered[start:end]
-
-
-def _link_counts(own: pa.Table, others: pa.Table, threshold: float) -> np.ndarray:
-    """For each own node, the copies of the other nodes that it links with."""
-    if not len(own) or not len(others):
-        return np.zeros(len(own), np.int64)
-    is_link = _matrix(own) @ _matrix(others).T >= threshold
-    is_link &= own["node"].to_numpy()[:, None] != others["node"].to_numpy()
-    return is_link @ others["copies"].to_numpy()
-
-
-def _sign_codes(
-    batches: Iterator[pa.RecordBatch], seed: tuple[int, int], projections: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, rows in _by_space(pa.table(batch)):
-            vectors = _matrix(rows)
-            shape = (projections, vectors.shape[1], _HYPERPLANES)
-            signs = vectors @ np.random.default_rng(seed).standard_normal(shape) > 0
-            codes = signs @ (1 << np.arange(_HYPERPLANES))
-            yield from rows.append_column("codes", pa.array(list(codes.T))).to_batches()
-
-
-def _local_joins(
-    batches: Iterator[pa.RecordBatch], threshold: float, descent: Descent
-) -> Iterator[pa.RecordBatch]:
-    """Compare each host's guests, who arrive in order, in blocks."""
-    waiting = []
-    for batch in chain(batches, [None]):
-        if not (parts := waiting + ([] if batch is None else [batch])):
-            return
-        rows = pa.concat_batches(parts)
-        hosts = np.append(run_starts(rows["host"].to_numpy()), len(rows))
-        bounds = [at for a, b in pairwise(hosts) for at in range(a, b, descent.block)]
-        bounds += [len(rows)] if batch is None else []
-        waiting = [rows[bounds[-1] :]]
-
-        nodes, floors = rows["node"].to_numpy(), rows["floor"].to_numpy()
-        values, offsets = rows["vector"].values.to_numpy(), rows["vector"].offsets.to_numpy()
-        edges = [
-            _best_edges(
-                nodes[a:b],
-                values[offsets[a] : offsets[b]].reshape(b - a, -1),
-                floors[a:b],
-                threshold,
-                descent,
-            )
-            for a, b in pairwise(bounds)
-        ]
-        if edges:
-            yield pa.record_batch(joined(edges))
-
-
-def _best_edges(
-    nodes: np.ndarray, vectors: np.ndarray, floors: np.ndarray, threshold: float, descent: Descent
-) -> Records:
-    """The edges within a block that can enter a node's list."""
-    by_id = nodes.argsort()
-    cosines = vectors @ vectors[by_id].T
-    cosines[by_id, np.arange(len(nodes))] = -np.inf
-    best = np.argsort(-np.minimum(cosines, threshold), kind="stable")[:, : descent.longest]
-    cosines = np.take_along_axis(cosines, best, axis=1)
-    is_near = np.arange(best.shape[1]) < descent.neighbours
-    row, rank = ((cosines >= threshold) | is_near & (cosines > floors[:, None])).nonzero()
-    return {"node": nodes[row], "other": nodes[by_id][best[row, rank]], "cosine": cosines[row, rank]}

@@ -32,6 +32,7 @@ from txnscore.llm.text import utf8
 
 TOKENS_PER_PACK = 500_000
 
+_FOUND = "node long, partner long, links long"
 _OUTPUT_ROWS = 50_000
 
 
@@ -71,11 +72,13 @@ def near_duplicate_groups(
 
     hopeful = sets.where("digest IS NOT NULL")
     totals = {"node": F.min("doc"), "copies": F.count("*")}
-    classes = stored(with_group_totals(hopeful.select("doc", "digest"), ["digest"], "doc", **totals))
-    distinct = hopeful.drop("digest").join(classes.where("doc = node").select("doc", "copies"), "doc")
+    digests = hopeful.select("doc", "digest")
+    classes = stored(with_group_totals(digests, ["digest"], "doc", **totals).drop("digest"))
+    distinct = hopeful.join(classes.where("doc = node"), "doc").drop("digest", "node")
     found = stored(_join(stored(_packed(distinct)), ratio))
 
-    components = connected_components(found.where("partner != node").selectExpr("node a", "partner b"))
+    forest = found.where("partner != node").selectExpr("node AS a", "partner AS b")
+    components = connected_components(forest)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = classes.join(stored(links.join(components, "node")), "node", "left")
     return released(
@@ -105,7 +108,7 @@ def _join(sets: DataFrame, threshold: Fraction) -> DataFrame:
         members.unionByName(probes.select(*columns, F.lit(True).alias("is_probe")))
         .repartition("pack")
         .sortWithinPartitions("pack", "is_probe", "family", "size", "doc")
-        .mapInArrow(partial(_join_packs, threshold=threshold), "node long, partner long, links long")
+        .mapInArrow(partial(_join_packs, threshold=threshold), _FOUND)
     )
 
 

@@ -22,8 +22,9 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
-            AS shingle
+        unnest([
+            array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
+        ]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles

@@ -69,15 +69,17 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be at least {ANCHOR_BYTES}")
     docs = one_row_per_id(docs, id_col, text_col)
     doc = named(id_col).cast("long")
-    ranges = _repeated_ranges(docs.select(doc, utf8(named(text_col))).toDF("doc", "text"), min_bytes)
+    texts = docs.select(doc, utf8(named(text_col))).toDF("doc", "text")
+    ranges = _repeated_ranges(texts, min_bytes)
     listed = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     whole, is_cut = utf8(field(text_col)), F.isnotnull("ranges")
     cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(is_cut, whole), "ranges")
     kept = F.coalesce("cut.kept", whole)
+    readable = F.make_valid_utf8(kept.cast("string"))
     return released(
         carried(docs, doc=doc).join(listed, "doc", "left").withColumn("cut", cut),
-        **{text_col: F.when(is_cut, F.make_valid_utf8(kept.cast("string"))).otherwise(field(text_col))},
+        **{text_col: F.when(is_cut, readable).otherwise(field(text_col))},
         n_bytes=F.length(whole).cast("long"),
         n_removed=(F.length(whole) - F.length(kept)).cast("long"),
         removed_spans=F.col("cut.spans"),
@@ -191,7 +193,8 @@ def _routed(suffixes: Records, splitters: np.ndarray) -> Records:
     last = splitters.searchsorted(leading, "right")
     choices = np.maximum(last - splitters.searchsorted(leading, "left"), 1)
     scatter = (suffixes["doc"] + suffixes["anchor"]) * 0x2545F4914F6CDD1D >> 32
-    return suffixes | {"bucket": (last - scatter % choices).astype(np.int32), "is_split": choices > 1}
+    bucket = (last - scatter % choices).astype(np.int32)
+    return suffixes | {"bucket": bucket, "is_split": choices > 1}
 
 
 def _bucket_repeats(bucket: Records, length: int) -> Iterator[pa.RecordBatch]:

@@ -76,7 +76,8 @@ class SkipIndex:
         # The first entry of a block that stands too late ends it: all others stand later still.
         sizes = self._block_keys[blocks] & 0xFFFFFFFF
         latest = (blocks << 32) + sizes - self._needed(size, sizes)
-        entries = _spanned(self._block_starts[blocks], self._entry_keys.searchsorted(latest, "right"))
+        ends = self._entry_keys.searchsorted(latest, "right")
+        entries = _spanned(self._block_starts[blocks], ends)
         return np.bincount(self._members[entries], minlength=len(self._sizes)) > 0
 
     def _measure(self, tokens: np.ndarray, members: np.ndarray) -> None:

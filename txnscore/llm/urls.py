@@ -50,7 +50,7 @@ def canonical_url(url: Column) -> Column:
 
 
 def site_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
-    """A list from (verdict, host, path) rules, each for a host, its subdomains and a path prefix."""
+    """A list of (verdict, host, path) rules, each for a host, its subdomains and a path prefix."""
     listed = small_table(spark, rules, "verdict string, host string, path string")
     return listed.withColumn("exact", F.lit(False))
 
