@@ -135,7 +135,9 @@ def days(source):
     return source
 
 
-@pytest.mark.parametrize(("pattern", "total"), [("", 1011.5), ("day=1/*", 1002.5), ("day=*", 1011.5)])
+@pytest.mark.parametrize(
+    ("pattern", "total"), [("", 1011.5), ("day=1/*", 1002.5), ("day=*", 1011.5)]
+)
 def test_nested_folders_and_globs_are_read_with_decimal_values(spark, days, pattern, total):
     records, _ = read_transactions(spark, f"{days}/{pattern}")
     assert rows_of(records.groupBy().sum("txn_value")) == [(total,)]

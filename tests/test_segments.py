@@ -150,7 +150,8 @@ def test_starts_are_real_points_that_differ_by_seed_and_not_by_partitioning(cust
 def test_labels_depend_on_the_seed_only_where_there_are_two_optima(spark, recencies, unstable):
     rows = [(f"{recency}-{n}", recency, 1, 1) for recency in recencies for n in range(20)]
     stability = segments.label_stability(table(spark, RFM_SCHEMA, *rows), range(8), n_clusters=2)
-    assert {recency for (recency,) in rows_of(stability.where("changes_label"), "recency")} == unstable
+    changing = keyed(stability.where("changes_label"), "customer_id", "recency")
+    assert set(changing.values()) == unstable
 
 
 def test_all_views_of_the_proxy_label_agree(spark, tiny_dir):

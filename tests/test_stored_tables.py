@@ -71,6 +71,7 @@ def test_a_stop_before_the_commit_merges_nothing(spark, tmp_path, stop_once):
 def test_a_delivery_with_decimal_values_widens_the_store(spark, tmp_path):
     whole = transactions(spark, {"customer_id": "a", "txn_value": 2})
     store = FeatureStore(spark, tmp_path)
-    for name, rows in {"1": whole, "2": whole.withColumn("txn_value", F.lit(0.5)), "3": whole}.items():
+    decimal = whole.withColumn("txn_value", F.lit(0.5))
+    for name, rows in {"first": whole, "second": decimal, "third": whole}.items():
         store.merge(rows, name)
     assert rows_of(store.read(), "monetary") == [(4.5,)]

@@ -109,7 +109,8 @@ def test_a_saved_model_answers_all_streams_as_it_does_a_table(spark, tiny_dir, t
     in_batch = scored(answer_requests(inputs.requests(spark, tiny_dir), model))
     assert_same_rows(responses, in_batch.select(responses.columns))
 
-    requests.keep_current_scores(stream, f"{tmp_path}/now", model=tmp_path / "model").awaitTermination()
+    query = requests.keep_current_scores(stream, f"{tmp_path}/now", model=tmp_path / "model")
+    query.awaitTermination()
     current = current_rows(spark, f"{tmp_path}/now", "customer_id")
     assert_same_rows(current, requests.latest_scores(in_batch))
     query = requests.keep_hourly_report(stream, f"{tmp_path}/hours", model=tmp_path / "model")

@@ -189,7 +189,7 @@ def test_with_many_customers_models_keep_closer_to_recency(spark, large_dir, man
     assert lead_over(many_known["recency"], query(spark, large_dir).toPandas()) > -0.02
 
 
-def test_with_many_customers_all_families_keep_up_without_proxy_inputs(spark, large_dir, many_known):
+def test_with_many_customers_families_keep_up_without_proxy_inputs(spark, large_dir, many_known):
     families = training.train_without_rfm(spark, large_dir).toPandas().groupby("model_family")
     assert all(lead_over(-many_known["total_amount"], own) > -0.04 for _, own in families)
 
@@ -204,7 +204,7 @@ def test_saved_ensembles_answer_every_complete_request_about_as_well_as_recency(
     for _, own in answers.groupby("model_family"):
         assert sorted(own["request_id"]) == sorted(asked["request_id"])
         rows = truth.merge(own[["request_id", "risk_probability"]])
-        areas = [pairwise_auc(rows["is_high_risk"], rows[n]) for n in ("risk_probability", "recency")]
+        areas = [pairwise_auc(rows.is_high_risk, rows[n]) for n in ("risk_probability", "recency")]
         assert areas[0] > areas[1] - 0.02
 
 

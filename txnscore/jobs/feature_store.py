@@ -33,7 +33,10 @@ class FeatureStore:
 
     @scratch_scope()
     def merge(
-        self, delivery: DataFrame, delivery_id: Tag, set_aside: Mapping[str, DataFrame] | None = None
+        self,
+        delivery: DataFrame,
+        delivery_id: Tag,
+        set_aside: Mapping[str, DataFrame] | None = None,
     ) -> bool:
         """Add a delivery, wholly or not at all, and say so; one merged before is left alone.
 

@@ -46,8 +46,8 @@ class TrainingSet:
         unscalable = [n.feature for n in self.preprocessor.numbers if not math.isfinite(n.spread)]
         if unscalable:
             raise ValueError(f"These features hold infinite or overflowing values: {unscalable}")
-        # Declared classes spare every fit a scan, and hold where the rows show only one.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        # Declaring the classes spares every fit a scan.
+        classes = {"ml_attr": {"type": "nominal", "num_vals": int(max(self.class_sizes)) + 1}}
         self._stored = materialize(
             self.preprocessor.transform(customers).select(
                 "customer_id",
@@ -98,7 +98,9 @@ def with_risk_probability(vectors: DataFrame, classifier: Classifier) -> DataFra
     """Append ``risk_probability``, the classifier's probability of class 1."""
     predicted = classifier.transform(vectors)
     both = classifier.getProbabilityCol()
-    return predicted.withColumn("risk_probability", vector_to_array(both)[1]).drop(both)
+    # A forest that has only seen class 0 gives no second probability.
+    risk = F.coalesce(F.get(vector_to_array(both), 1), F.lit(0.0))
+    return predicted.withColumn("risk_probability", risk).drop(both)
 
 
 def _in_key_order(vectors: DataFrame, rows: int) -> DataFrame:

@@ -260,7 +260,7 @@ def _count_into(
 
 
 def _quartiles(found: Mapping[str, Distribution]) -> dict[str, list[float | None]]:
-    return {name: list(map(distribution.quantile, QUARTILES)) for name, distribution in found.items()}
+    return {name: list(map(values.quantile, QUARTILES)) for name, values in found.items()}
 
 
 def _summary_rows(quartiles: Mapping[str, Sequence[float | None]]) -> Iterator[Column]:

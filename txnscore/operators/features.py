@@ -223,7 +223,7 @@ def _summarize_hot(payments: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 
 def _at_snapshot(activity: DataFrame, snapshot: datetime | str | None) -> DataFrame:
-    """``with_rfm`` for the known customers; the table's own snapshot comes from all rows, stored."""
+    """``with_rfm`` for the known customers. The table's own snapshot is read from stored rows."""
     if snapshot is not None:
         return with_rfm(of_known_customers(activity), instant_literal(snapshot))
     stored = materialize(activity)

@@ -47,7 +47,7 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> TextProfile:
     return TextProfile(
         _for_every(columns, summary).fillna(0, ["value_count", "distinct_count"]),
         top.where(F.col("column_name").isin(text_columns(df, exclude=IDENTIFIERS))),
-        _preview(df, PREVIEW_ROWS, [row["category"] for row in least.orderBy("position").collect()]),
+        _preview(df, PREVIEW_ROWS, [row.category for row in least.orderBy("position").collect()]),
     )
 
 

@@ -109,7 +109,8 @@ def _with_is_hot(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(keys), is_listed, "left")
     else:
         copies = _copied(keys, F.lit(_SALTS)).withColumnRenamed("_salt", "_copy")
-        joined = _salted(df, F.lit(_SALTS)).join(copies, is_listed & F.expr("_salt = _copy"), "left")
+        salted = _salted(df, F.lit(_SALTS))
+        joined = salted.join(copies, is_listed & F.expr("_salt = _copy"), "left")
     return joined.select(*map(named, df.columns), F.isnotnull("_is_hot").alias("_is_hot"))
 
 

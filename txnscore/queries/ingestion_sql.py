@@ -34,8 +34,9 @@ def typed_lines(value_type: str) -> str:
     """Every data line with its status and columns, where ``Value`` must have the given type."""
     kinds = {name: kind for _, name, kind in TRANSACTION_FIELDS} | {"txn_value": value_type}
     tests = {"bigint": _IS_INTEGER, "double": _IS_DECIMAL}
-    spoilt = (f"{n} IS NOT NULL AND NOT {tests[k].format(n)}" for n, k in kinds.items() if k in tests)
-    typed = (f"if(status = 'ok', TRY_CAST({n} AS {kind}), NULL) AS {n}" for n, kind in kinds.items())
+    numbers = {name: tests[kind].format(name) for name, kind in kinds.items() if kind in tests}
+    spoilt = (f"{name} IS NOT NULL AND NOT {is_number}" for name, is_number in numbers.items())
+    typed = (f"if(status = 'ok', TRY_CAST({n} AS {k}), NULL) AS {n}" for n, k in kinds.items())
     return f"""
 WITH {_LINES},
 judged AS (

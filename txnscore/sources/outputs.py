@@ -101,7 +101,9 @@ class OutputFolder:
             tables = {n: earlier[n].unionByName(df).hint("rebalance") for n, df in tables.items()}
         self._write(tables, self._state["editions"][:kept], tag)
 
-    def new_edition(self, replaces: bool = True, tag: Tag = None) -> AbstractContextManager[Edition]:
+    def new_edition(
+        self, replaces: bool = True, tag: Tag = None
+    ) -> AbstractContextManager[Edition]:
         """An edition to fill in any format. It is committed if the block ends without an error."""
         return self._edition_after([] if replaces else self._state["editions"], tag)
 
@@ -175,4 +177,5 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write new Parquet tables under their names, side by side."""
     if tables:
         spark = next(iter(tables.values())).sparkSession
-        concurrently(spark, (partial(df.write.parquet, f"{folder}/{n}") for n, df in tables.items()))
+        writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items())
+        concurrently(spark, writes)

@@ -1,6 +1,6 @@
 """Reading and writing whole tables.
 
-A path is a file, nested folders or a glob. Unless a format is given, the names of the files tell it.
+A path is a file, nested folders or a glob. Unless a format is given, the file names tell it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _CSV_DIALECT = {
 
 
 class Transactions(NamedTuple):
-    """Transaction ``records``, and by name the tables of whatever was ``set_aside`` reading them."""
+    """Transaction ``records``, and by name the tables of what was ``set_aside`` reading them."""
 
     records: DataFrame
     set_aside: dict[str, DataFrame]
