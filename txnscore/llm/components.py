@@ -7,45 +7,45 @@ from pyspark.sql import functions as F
 
 from txnscore.llm.tables import stored, with_group_totals
 
-_ROUNDS_IN_ID_ORDER = 4
+_LEVELS_IN_ID_ORDER = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least id it can reach, for each end of a link ``a``, ``b``.
 
-    Every round merges each node into the first of itself and its neighbours. The early rounds
-    order nodes by id, which settles the stars and cliques that copies form at once. Later rounds
+    Every level merges each node into the first of itself and its neighbours. The early levels
+    order nodes by id, which settles the stars and cliques that copies form at once. Later levels
     draw a fresh hash order, under which any graph, even a long chain, loses a constant share of
-    its nodes per round (Boegeholz, Brand and Todor, 2020).
+    its nodes per level (Boegeholz, Brand and Todor, 2020).
 
-    Each round is stored, so a lost executor costs at most that round. Hubs are pre-aggregated,
+    Each level is stored, so a lost executor costs at most that level. Hubs are pre-aggregated,
     and every join is between stored tables, which lets Spark split its skewed partitions.
     """
     edges = stored(links.select("a", "b"))
-    rounds, size = [], edges.count()
+    levels, size = [], edges.count()
     remaining = size
     while remaining:
-        heads = stored(_heads(edges, len(rounds)), 2 * remaining)
+        heads = stored(_heads(edges, len(levels)), 2 * remaining)
         edges = stored(_contracted(edges, heads), remaining)
-        rounds.append(heads)
+        levels.append(heads)
         remaining = edges.count()
-    if not rounds:
+    if not levels:
         return edges.toDF("node", "component")
 
-    roots = rounds[-1]
-    for heads in reversed(rounds[:-1]):
+    roots = levels[-1]
+    for heads in reversed(levels[:-1]):
         followed = heads.join(roots.toDF("head", "root"), "head", "left")
         roots = followed.select("node", F.coalesce("root", "head").alias("head"))
-    if len(rounds) > _ROUNDS_IN_ID_ORDER:
+    if len(levels) > _LEVELS_IN_ID_ORDER:
         roots = with_group_totals(stored(roots), ["head"], "node", least=F.min("node"))
         roots = roots.select("node", "least")
     return stored(roots.toDF("node", "component"), 2 * size)
 
 
-def _heads(edges: DataFrame, round_number: int) -> DataFrame:
+def _heads(edges: DataFrame, level: int) -> DataFrame:
     def place(node: str) -> Column:
-        in_id_order = round_number < _ROUNDS_IN_ID_ORDER
-        return F.col(node) if in_id_order else F.xxhash64(F.lit(round_number), node)
+        in_id_order = level < _LEVELS_IN_ID_ORDER
+        return F.col(node) if in_id_order else F.xxhash64(F.lit(level), node)
 
     first = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("head"))

@@ -2,11 +2,11 @@
 
 1. Equal vectors become one node, with a number of copies.
 2. Nodes that random hyperplanes put side by side give each other their first neighbours.
-3. In each round, every node introduces its neighbours, in both directions, to one another, and
+3. In each pass, every node introduces its neighbours, in both directions, to one another, and
    each keeps the best it has met (Dong, Charikar and Li, 2011).
 4. A list that holds nothing but links is saturated and doubles. Nodes that fill the longest list
    are then compared exactly with the others of their group, in tiles that give out only counts.
-5. When a round finds no new link, a sample of nodes is searched by brute force. If the graph has
+5. When a pass finds no new link, a sample of nodes is searched by brute force. If the graph has
    too few of their links, the descent goes on from fresh hyperplanes.
 """
 
@@ -101,7 +101,7 @@ class _Search:
         return self._introduced(hosted)
 
     def descend(self, graph: DataFrame) -> DataFrame:
-        """Join neighbours of neighbours until a round adds no link."""
+        """Join neighbours of neighbours until a pass adds no link."""
         links, earlier = self._links(graph).count(), -1
         while links > earlier:
             graph = self.merged(graph, self._introduced(self._neighbourhoods(graph)))

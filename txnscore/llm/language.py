@@ -34,7 +34,7 @@ _CELLS = 2**_HASH_BITS
 _SLICE_CHARS = 2**20
 # The share of each language's distribution that is borrowed, so that no trigram is impossible.
 _SMOOTHING = 0.01
-_EM_ROUNDS = 500
+_EM_ITERATIONS = 500
 _EM_TOLERANCE = 1e-4
 _RESULT = pa.struct(
     [("lang", pa.string()), ("score", pa.float64()), ("shares", pa.map_(pa.string(), pa.float64()))]
@@ -178,7 +178,7 @@ def _maximise(chances: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, floa
     """The most likely proportions of the components, by EM, and their log-likelihood."""
     frequencies = counts / counts.sum()
     proportions = np.full(chances.shape[1], 1 / chances.shape[1])
-    for _ in range(_EM_ROUNDS):
+    for _ in range(_EM_ITERATIONS):
         earlier = proportions
         proportions = earlier * (frequencies / (chances @ earlier) @ chances)
         if abs(proportions - earlier).max() < _EM_TOLERANCE:

@@ -3,7 +3,7 @@
 A document with t tokens and posteriors p, drawn at rate r, adds r * t * p[d] expected tokens to
 domain d. The rates that bring these totals nearest to the targets solve a least-squares problem
 with one bounded unknown per document. Projected gradient descent solves it where the rows lie:
-a round is one aggregation, and only the domain totals leave the executors.
+an iteration is one aggregation, and only the domain totals leave the executors.
 """
 
 from __future__ import annotations
@@ -23,16 +23,16 @@ from txnscore.llm.text import indexes
 
 _LOG = logging.getLogger(__name__)
 
-# Each round tries these steps in one pass. The first can never raise the loss.
+# Each iteration tries these steps in one pass. The first can never raise the loss.
 _STEPS = (1.0, 4.0, 32.0, 256.0)
-_ROUNDS_PER_TABLE = 8
+_ITERATIONS_PER_TABLE = 8
 
 
 def mix_to_targets(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float],
-    token_share: float = 1.0,
+    token_share: float | None = 1.0,
     max_rate: float = math.inf,
     seed: int = 0,
     id_col: str = "doc_id",
@@ -41,22 +41,28 @@ def mix_to_targets(
     """Add each document's ``n_tokens``, ``posteriors``, ``rate`` and drawn number of ``copies``.
 
     The mix is to hold ``token_share`` times the tokens of the corpus, divided among the domains
-    as ``weights`` says. A domain without a weight has the target 0. Weights of domains that the
-    model never saw are left out; if that leaves none, all documents get the same rate. Targets
-    that rates from 0 to ``max_rate`` can't reach are missed as little as possible, and logged.
+    as ``weights`` says. None makes it just large enough for all tokens of the heaviest domain.
+    A domain without a weight has the target 0. Weights of domains that the model never saw are
+    left out; if that leaves none, all documents get the same rate. Targets that rates from 0 to
+    ``max_rate`` can't reach are missed as little as possible, and logged.
 
     ``copies`` is the rate rounded up or down by a hash of the id and ``seed``, so that its mean
     is the rate. Null and empty texts have no tokens and the rate 0; others are read whole. Ids
     are settled by ``one_row_per_id``. An empty table gives an empty result.
     """
-    if min([token_share, max_rate, *weights.values()]) < 0:
+    start = 1.0 if token_share is None else token_share
+    if min([start, max_rate, *weights.values()]) < 0:
         raise ValueError("Weights, token_share and max_rate can't be negative")
     docs = one_row_per_id(docs, id_col, text_col)
     texts = docs.select(named(id_col).alias("doc_id"), named(text_col).alias("text"))
-    even = F.when(F.col("n_tokens") > 0, float(min(token_share, max_rate))).otherwise(0.0)
+    even = F.when(F.col("n_tokens") > 0, float(min(start, max_rate))).otherwise(0.0)
     rated = stored(domain_posteriors(texts, model).withColumn("rate", even), texts.count())
     wanted = [weights.get(domain, 0.0) for domain in model.domains]
     if any(wanted):
+        if token_share is None:
+            (supply,) = _expected_tokens(rated, [F.lit(1.0)], len(wanted))
+            heaviest = supply[np.argmax(wanted)] / max(supply.sum(), 1)
+            token_share = heaviest * sum(wanted) / max(wanted)
         rated = fit_rates(rated, [token_share * part / sum(wanted) for part in wanted], max_rate)
 
     luck = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 12) / 2**52
@@ -80,7 +86,7 @@ def fit_rates(
     targets: Sequence[float],
     max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_rounds: int = 500,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """Improve the ``rate`` in a stored table that also has ``n_tokens`` and ``posteriors``.
 
@@ -98,7 +104,7 @@ def fit_rates(
     def miss(reached: np.ndarray) -> np.ndarray:
         return np.sqrt((reached - goal) ** 2 @ scale / corpus)
 
-    for number in range(1, max_rounds + 1):
+    for number in range(1, max_iterations + 1):
         pulls = (totals - goal) * scale
         gradient = sum(F.col("posteriors")[d] * float(pull) for d, pull in enumerate(pulls))
         trials = [_projected(F.col("rate") - step * gradient, max_rate) for step in _STEPS]
@@ -108,7 +114,7 @@ def fit_rates(
         rated, totals = rated.withColumn("rate", trials[best]), outcomes[best]
         if gain < tolerance:
             break
-        if number % _ROUNDS_PER_TABLE == 0:
+        if number % _ITERATIONS_PER_TABLE == 0:
             rated = stored(rated)
     if abs(totals - goal).max() > 0.01 * corpus:
         _LOG.warning("The mix reaches %s tokens per domain, not %s", totals.round(), goal.round())
