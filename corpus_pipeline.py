@@ -20,12 +20,10 @@ from txnscore.llm.language import fit_languages, identify_languages
 from txnscore.llm.mixing import drawn_copies, mix_to_targets
 from txnscore.llm.queries import DOMAIN_WEIGHTS, SHARD_WEIGHTS, content_domains
 from txnscore.llm.sharding import assign_shards
-from txnscore.llm.tables import stored
+from txnscore.plans.scratch import scratch_path, scratch_scope
 from txnscore.sources.tables import load_table
 
 MIN_LANGUAGE_SHARE = 0.3
-# Prose is a little under four fifths of the tokens, and no document is to be repeated.
-MIXED_TOKEN_SHARE = 0.8
 
 _READ_COLUMNS = ("doc_id", "text")
 
@@ -55,9 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the documents, each once at most, that give the wanted mix of prose and junk."""
+    """Keep the prose, and of the rest what the wanted mix allows. Nothing is drawn twice."""
     model = content_domains(spark, docs, sf_dir)
-    mixed = mix_to_targets(_shielded(docs), model, DOMAIN_WEIGHTS, MIXED_TOKEN_SHARE, max_rate=1)
+    mixed = mix_to_targets(_shielded(docs), model, DOMAIN_WEIGHTS, token_share=None, max_rate=1)
     return _restored(drawn_copies(mixed), docs)
 
 
@@ -79,7 +77,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet table that the last one wrote."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
