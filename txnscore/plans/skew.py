@@ -16,21 +16,25 @@ HOT_KEY_ROWS = 250_000
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
 
+_INLINE_KEYS = 1000
 _SIGHTINGS = 100
 _SALTS = 1024
 _STREAM_SALTS = 16
 
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """A stored table of all keys, null included, with too many rows for one task; None if none.
+    """A table of all keys, null included, that have too many rows for one task; None if none do.
 
     The keys are spotted in a sample. That only chooses the route that a key's rows take: every
     row is processed and the result is the same on either route.
     """
     sightings = df.select(key).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
     frequent = sightings.groupBy(key).count().where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS))
-    keys = materialize(frequent.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot")))
-    return None if keys.isEmpty() else keys
+    keys = frequent.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
+    first = keys.limit(_INLINE_KEYS + 1).toArrow()
+    if len(first) > _INLINE_KEYS:
+        return materialize(keys)
+    return df.sparkSession.createDataFrame(first, keys.schema) if len(first) else None
 
 
 def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -> DataFrame:
