@@ -5,8 +5,9 @@
 3. Sets with the same minimum hash, which are likely to be alike, form *packs* of bounded size.
 4. Each set is sent to the packs in which a smaller set passes the prefix, length and position
    filters with it. No link is lost by the packing, which only decides where a set is indexed.
-5. There the arriving sets, like ones in a row, probe a ``SkipIndex``. A pack gives out link counts
-   and a spanning forest, never the pairs, so its output is linear in a large group's size.
+5. There the arriving sets, like ones in a row, probe a ``SkipIndex``. A pack with many visitors is
+   copied, so that each *tile* has a bounded share of them. A tile gives out link counts and a
+   spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ _OUTPUT_ROWS = 50_000
 
 
 class _Set(NamedTuple):
-    pack: int
+    tile: int
     is_probe: bool
     doc: int
     size: int
@@ -92,23 +93,31 @@ def near_duplicate_groups(
 
 
 def _packed(sets: DataFrame) -> DataFrame:
-    """Add each set's ``pack``: its minimum hash, and a part of that family if it is large."""
+    """Add each set's ``family``, which is its minimum hash, and its ``pack`` within that."""
     hashed = sets.withColumn("family", F.array_min(F.transform("tokens", lambda t: F.xxhash64(t))))
-    weighed = with_group_totals(stored(hashed), ["family"], "doc", weight=F.sum("size"))
+    return _in_parts(stored(hashed), "family", "pack")
+
+
+def _in_parts(sets: DataFrame, group: str, name: str) -> DataFrame:
+    """Deal each group of a stored table into named parts of about ``TOKENS_PER_PACK`` at most."""
+    weighed = with_group_totals(sets, [group], "doc", weight=F.sum("size"))
     part = F.pmod(F.xxhash64("doc"), F.ceil(F.col("weight") / TOKENS_PER_PACK))
-    return weighed.withColumn("pack", F.xxhash64("family", part)).drop("weight")
+    return weighed.withColumn(name, F.xxhash64(group, part)).drop("weight")
 
 
 def _join(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows that add ``links`` to a ``node``, and tie it to a ``partner`` in its group."""
-    columns = ["pack", "family", "doc", "size", "copies", "tokens"]
-    members = sets.select(*columns, F.lit(False).alias("is_probe"))
-    probes = _visits(sets, threshold).join(sets.drop("pack"), "doc")
+    visits = stored(_visits(sets, threshold))
+    tiled = stored(_in_parts(visits, "pack", "tile").select("doc", "pack", "tile"))
+    members = sets.join(tiled.select("pack", "tile").distinct(), "pack")
+    probes = sets.join(tiled, "doc")
+    columns = ["tile", "family", "doc", "size", "copies", "tokens"]
     return (
-        members.unionByName(probes.select(*columns, F.lit(True).alias("is_probe")))
-        .repartition("pack")
-        .sortWithinPartitions("pack", "is_probe", "family", "size", "doc")
-        .mapInArrow(partial(_join_packs, threshold=threshold), _FOUND)
+        members.select(*columns, F.lit(False).alias("is_probe"))
+        .unionByName(probes.select(*columns, F.lit(True).alias("is_probe")))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_probe", "family", "size", "doc")
+        .mapInArrow(partial(_join_tiles, threshold=threshold), _FOUND)
     )
 
 
@@ -135,14 +144,14 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .join(lists, "col")
         .where(f"size <= furthest AND least <= reach AND most * {den} >= size * {num}")
         .where("least < size OR least = size AND first < doc")
-        .select("doc", "pack")
+        .select("doc", "size", "pack")
         .distinct()
     )
 
 
-def _join_packs(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    packs = groupby(_sets(batches), key=attrgetter("pack"))
-    rows = (row for _, pack in packs for row in _join_pack(pack, threshold))
+def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    tiles = groupby(_sets(batches), key=attrgetter("tile"))
+    rows = (row for _, tile in tiles for row in _join_tile(tile, threshold))
     while chunk := list(islice(rows, _OUTPUT_ROWS)):
         yield pa.record_batch(list(np.array(chunk, np.int64).T), ["node", "partner", "links"])
 
@@ -153,13 +162,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[_Set]:
         yield from map(_Set, *plain, (tokens.values.to_numpy() for tokens in batch["tokens"]))
 
 
-def _join_pack(pack: Iterator[_Set], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
-    """Index a pack's members, and stream its probes past them."""
-    sides = groupby(pack, key=attrgetter("is_probe"))
-    members = sorted(next(sides)[1], key=attrgetter("size", "doc"))
-    _, probes = next(sides, (None, None))
-    if probes is None:
-        return
+def _join_tile(tile: Iterator[_Set], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+    """Index a tile's members, and stream its probes past them."""
+    sides = (side for _, side in groupby(tile, key=attrgetter("is_probe")))
+    members = sorted(next(sides), key=attrgetter("size", "doc"))
+    probes = next(sides)
     docs, sizes, copies = np.array([(one.doc, one.size, one.copies) for one in members]).T
     index = SkipIndex([one.tokens for one in members], sizes, threshold)
     groups, links = docs.copy(), np.zeros(len(docs), np.int64)
