@@ -23,13 +23,13 @@ from txnscore.llm.sharding import assign_shards
 from txnscore.plans.scratch import scratch_path, scratch_scope
 from txnscore.sources.tables import load_table
 
-MIN_LANGUAGE_SHARE = 0.3
+MIN_LANGUAGE_SHARE = 0.5
 
 _READ_COLUMNS = ("doc_id", "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that are mostly in no labelled language.
+    """Drop documents without letters, and those of which no labelled language makes up half.
 
     Where no document has a ``lang``, only those without letters go.
     """
