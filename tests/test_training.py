@@ -179,8 +179,8 @@ def many_known(spark, large_dir):
 @pytest.mark.parametrize(
     "query",
     [
-        training.logistic_tuned,
         training.woe_logistic_benchmark,
+        pytest.param(training.logistic_tuned, marks=pytest.mark.exhaustive),
         pytest.param(training.random_forest_tuned, marks=pytest.mark.exhaustive),
         pytest.param(training.gradient_boosting_tuned, marks=pytest.mark.exhaustive),
     ],
