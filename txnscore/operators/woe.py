@@ -9,7 +9,6 @@ Numeric features take several passes, so pass a stored table or ``materialize``
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
