@@ -8,6 +8,7 @@ No job sets a watermark, because every row must count however late it is.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -30,6 +31,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 def transaction_stream(
     spark: SparkSession, path: str, files_per_batch: int | None = None
@@ -65,9 +68,10 @@ def start(
     writer = writer.option("checkpointLocation", f"{output}/_checkpoint")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query keeps the settings with which it started.
-    chosen = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    with session_settings(spark, chosen):
-        return writer.trigger(**trigger).start()
+    with _starting:
+        chosen = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        with session_settings(spark, chosen):
+            return writer.trigger(**trigger).start()
 
 
 def start_merges(
