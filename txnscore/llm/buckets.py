@@ -29,6 +29,7 @@ BLOCKS = "key long, block binary"
 FAN_OUT = 1024
 
 _BATCH_BYTES = 24 * 2**20
+_BUCKETS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,11 @@ class Buckets:
             runs = groupby(_unpacked(batches), key=itemgetter(0))
             return handle(joined([part for _, part in run]) for _, run in runs)
 
-        return blocks.repartition("key").sortWithinPartitions("key").mapInArrow(gather, schema)
+        # Hashing so few keys would give some tasks several times the buckets of others.
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(self.count / _BUCKETS_PER_TASK))
+        dealt = blocks.repartitionById(tasks, (F.col("key") % tasks).cast("int"))
+        return dealt.sortWithinPartitions("key").mapInArrow(gather, schema)
 
     def _first_width(self) -> int:
         width = 1
