@@ -19,7 +19,11 @@ from txnscore.session import session_settings
 ROWS_PER_TASK = 1_000_000
 
 _SALTS = 4096
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
@@ -32,7 +36,7 @@ def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
     if rows is not None:
         cores = spark.sparkContext.defaultParallelism
         df = df.coalesce(max(cores, math.ceil(rows / ROWS_PER_TASK)))
-    with session_settings(spark, _FREE_SHUFFLE_FILES):
+    with session_settings(spark, _WRITE_SETTINGS):
         return materialize(df)
 
 
