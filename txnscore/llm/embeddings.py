@@ -134,9 +134,8 @@ class _Search:
         components = connected_components(links.selectExpr("node AS a", "other AS b"))
         full = links.where(F.col("rank") == self.descent.longest).select("node")
         both_ways = links.select(F.inline(_both_ways("node", "other"))).toDF("node", "other")
-        marks = self.nodes.select("node", "copies").join(
-            full.withColumn("is_full", F.lit(True)), "node", "left"
-        )
+        marked = self.nodes.join(full.withColumn("is_full", F.lit(True)), "node", "left")
+        marks = stored(marked.select("node", "copies", "is_full"), self.count)
         listed = (
             both_ways.distinct()
             .join(marks.drop("copies"), "node")
