@@ -29,8 +29,6 @@ _HOT_SIGHTINGS = 8
 _BYTES_PER_WORD = 6
 # A token is a long: its rarity class, then its bucket, then its number in the bucket.
 _CLASS_SHIFT, _BUCKET_SHIFT, _HOT_CLASS = 57, 30, 63
-# Every document sends this token, so that it arrives even if all its shingles are private.
-_ROLL_CALL = -1
 _SETS = pa.schema(
     {"doc": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "tokens": pa.list_(pa.int64())}
 )
@@ -103,15 +101,17 @@ def _home(doc: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _by_shingle(doc: int, hashes: np.ndarray, hot: np.ndarray, buckets: int) -> Records:
-    """A document's records: hashes to be counted, and tokens that are ``final`` already."""
+    """A document's records: hashes to be counted, and tokens that are ``final`` already.
+
+    One of the latter is its negated size, which so arrives even if all its shingles are private.
+    """
     place = hot.searchsorted(hashes)
     is_hot = hot.take(place, mode="clip") == hashes if len(hot) else np.zeros(len(hashes), bool)
-    token = np.append(np.where(is_hot, _HOT_CLASS << _CLASS_SHIFT | place, hashes), _ROLL_CALL)
+    token = np.append(np.where(is_hot, _HOT_CLASS << _CLASS_SHIFT | place, hashes), -len(hashes))
     final, docs = np.append(is_hot, True), np.full(len(token), doc)
     return {
         "bucket": np.where(final, _home(docs[:1], buckets), token % buckets).astype(np.int32),
         "doc": docs,
-        "size": np.full(len(token), len(hashes), np.int32),
         "token": token,
         "final": final,
     }
@@ -136,7 +136,7 @@ def _assembled(bucket: Records, threshold: Fraction) -> pa.RecordBatch:
     starts = run_starts(bucket["doc"])
     rows = []
     for start, own in zip(starts, np.split(bucket["token"], starts[1:])):
-        row = {"doc": int(bucket["doc"][start]), "size": int(bucket["size"][start])}
+        row = {"doc": int(bucket["doc"][start]), "size": -int(own.min())}
         if (len(own) - 1) * threshold.denominator >= row["size"] * threshold.numerator:
             tokens = np.sort(own)[1:]
             private = b"" if len(tokens) == row["size"] else b"private to %d" % row["doc"]
