@@ -62,6 +62,21 @@ def skewed(spark):
     return facts, lookup
 
 
+def test_only_a_small_scan_is_spread_and_deciding_runs_nothing(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        path = str(tmp_path / f"{files} files, 100% full")
+        spark.range(1000, numPartitions=files).write.parquet(path)
+        failing = spark.read.parquet(path).where("raise_error('was run') IS NULL").distinct()
+        assert skew.leaves_cores_idle(failing) == (2 * files <= cores)
+
+
+@pytest.mark.parametrize("key", ["7L", "'text'", "X'00FF'", "string(NULL)"])
+def test_a_hot_key_of_any_plain_type_is_listed(spark, large_table_routes, key):
+    rows = spark.range(50).selectExpr(f"{key} AS key")
+    assert rows_of(skew.hot_keys(rows, "key"), "_hot_key") == rows_of(rows.distinct())
+
+
 def test_a_lookup_is_broadcast_only_while_it_measures_small(skewed, monkeypatch):
     facts, lookup = skewed
     assert "BroadcastHashJoin" in physical_plan(skew.join_lookup(facts, lookup, "key"))

@@ -51,6 +51,12 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.stack(F.lit(1), *map(quoted, df.columns)).alias(*df.columns))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of plain values, written into the plan as literals."""
+    structs = (F.struct(*map(F.lit, row)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(row_array(structs, schema)))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of fitted statistics or edges.
 

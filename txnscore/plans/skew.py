@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
 from txnscore.plans.scratch import materialize
+from txnscore.plans.shapes import literal_table
+from txnscore.sources.files import Location
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -20,6 +24,8 @@ _INLINE_KEYS = 1000
 _SIGHTINGS = 100
 _SALTS = 1024
 _STREAM_SALTS = 16
+# By default, Spark cuts no file into smaller pieces than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
@@ -31,10 +37,10 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     sightings = df.select(key).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
     frequent = sightings.groupBy(key).count().where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS))
     keys = frequent.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
-    first = keys.limit(_INLINE_KEYS + 1).toArrow()
+    first = keys.take(_INLINE_KEYS + 1)
     if len(first) > _INLINE_KEYS:
         return materialize(keys)
-    return df.sparkSession.createDataFrame(first, keys.schema) if len(first) else None
+    return literal_table(df.sparkSession, first, keys.schema.simpleString()) if first else None
 
 
 def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -> DataFrame:
@@ -70,8 +76,16 @@ def aggregate_in_turn(df: DataFrame, key: str, aggregates: Mapping[str, Column])
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has tasks for no more than half of the cores, which makes it a small one."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether the files behind a table make tasks for no more than half of the cores.
+
+    Only the file listing is consulted, so no part of the plan is run.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    half = spark.sparkContext.defaultParallelism // 2
+    if not 0 < len(files) <= half:
+        return False
+    sizes = (Location(spark, unquote(name)).size() for name in files)
+    return sum(math.ceil(size / _LEAST_SPLIT_BYTES) for size in sizes) <= half
 
 
 def spread_out(scan: DataFrame) -> DataFrame:

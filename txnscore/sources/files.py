@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
