@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.values import named
 from txnscore.llm.tables import carried, released, stored
 from txnscore.llm.text import ascii_lower, or_empty
-from txnscore.plans.shapes import evaluated_once, small_table
+from txnscore.plans.shapes import evaluated_once, literal_table
 from txnscore.plans.skew import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -51,7 +51,7 @@ def canonical_url(url: Column) -> Column:
 
 def site_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A list of (verdict, host, path) rules, each for a host, its subdomains and a path prefix."""
-    listed = small_table(spark, rules, "verdict string, host string, path string")
+    listed = literal_table(spark, rules, "verdict string, host string, path string")
     return listed.withColumn("exact", F.lit(False))
 
 
