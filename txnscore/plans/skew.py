@@ -28,14 +28,16 @@ _STREAM_SALTS = 16
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame | None:
     """A table of all keys, null included, that have too many rows for one task; None if none do.
 
-    The keys are spotted in a sample. That only chooses the route that a key's rows take: every
-    row is processed and the result is the same on either route.
+    Too many are about ``hot_rows``, by default ``HOT_KEY_ROWS``. The keys are spotted in a sample.
+    That only chooses the route that a key's rows take: every row is processed and the result is
+    the same on either route.
     """
-    sightings = df.select(key).sample(min(1.0, _SIGHTINGS / HOT_KEY_ROWS), seed=0)
-    frequent = sightings.groupBy(key).count().where(F.col("count") >= min(_SIGHTINGS, HOT_KEY_ROWS))
+    hot_rows = hot_rows or HOT_KEY_ROWS
+    sightings = df.select(key).sample(min(1.0, _SIGHTINGS / hot_rows), seed=0)
+    frequent = sightings.groupBy(key).count().where(F.col("count") >= min(_SIGHTINGS, hot_rows))
     keys = frequent.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot"))
     first = keys.take(_INLINE_KEYS + 1)
     if len(first) > _INLINE_KEYS:
@@ -43,13 +45,15 @@ def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     return literal_table(df.sparkSession, first, keys.schema.simpleString()) if first else None
 
 
-def summarize_by_key(df: DataFrame, key: str, ordinary: Summary, hot: Summary) -> DataFrame:
+def summarize_by_key(
+    df: DataFrame, key: str, ordinary: Summary, hot: Summary, hot_rows: int | None = None
+) -> DataFrame:
     """Summarize each key's rows by one of two routes, which must give the same result.
 
     ``ordinary`` gets rows that are already shuffled by the key, so whatever it does per key runs
     in place. ``hot`` gets the rows of the hot keys where they lie, and must pre-aggregate them.
     """
-    keys = hot_keys(df, key)
+    keys = hot_keys(df, key, hot_rows)
     if keys is None:
         return ordinary(df.repartition(key))
     marked = _with_is_hot(df, key, keys)
