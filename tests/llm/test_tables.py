@@ -2,13 +2,15 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import least_reachable
-from tests.support import keyed, rows_of, table
+from tests.support import keyed, physical_plan, rows_of, table
 from txnscore.llm.buckets import BLOCKS, Buckets
 from txnscore.llm.components import connected_components
 from txnscore.llm.tables import carried, one_row_per_id, released, with_group_totals
+from txnscore.plans import skew
 
 
 def test_an_id_keeps_its_greatest_value_and_a_null_id_goes(spark):
@@ -16,6 +18,19 @@ def test_an_id_keeps_its_greatest_value_and_a_null_id_goes(spark):
     assert rows_of(one_row_per_id(rows, "id", "v")) == [(1, "b"), (2, None)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [1, 0], ids=["few repeats", "many repeats"])
+def test_repeated_ids_are_settled_once_and_alike_in_any_order(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = [*((1, "tie", number) for number in range(20)), (2, None, None)]
+    forward, backward = (
+        one_row_per_id(table(spark, "id long, v string, row int", *ordered), "id", "v")
+        for ordered in (rows, rows[::-1])
+    )
+    assert rows_of(forward, "id", "v") == [(1, "tie"), (2, None)]
+    assert rows_of(forward) == rows_of(backward)
+    assert "hashpartitioning" not in physical_plan(forward)
+
+
 def test_a_result_replaces_only_the_column_of_its_name(spark):
     rows = table(spark, "row int, Score int, `a.b` int", (1, 2, 3))
     result = released(carried(rows, twice=F.col("row") * 2), score=F.col("twice") + 5)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
 from txnscore.plans.scratch import materialize
+from txnscore.plans.skew import fits_broadcast
 from txnscore.session import session_settings
 
 ROWS_PER_TASK = 1_000_000
@@ -44,15 +45,27 @@ def one_row_per_id(df: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """The table with an id that names exactly one row.
 
     Rows without an id are left out, as no result could refer to them. Of rows that share an id,
-    the one with the greatest value stands for all, null being the least. A table that is in order
-    already costs one pass over its ids, and is not shuffled.
+    the one with the greatest value stands for all, null being the least. Among equal values a
+    hash of the whole row decides, so that every run takes the same one.
+
+    A table that is in order costs one pass over its ids. If the repeated ids measure small enough
+    to broadcast, only their rows are shuffled. Otherwise the whole table is, once.
     """
     identified = df.where(named(id_col).isNotNull())
-    ids = identified.select(named(id_col).alias("id"))
-    if not ids.groupBy("id").count().where("count > 1").count():
+    rows = carried(identified, id=named(id_col))
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    if not repeated.count():
         return identified
-    chosen = F.max_by("row", F.struct(field(value_col))).alias("row")
-    return released(carried(identified, id=named(id_col)).groupBy("id").agg(chosen))
+
+    def settled(rivals: DataFrame) -> DataFrame:
+        rank = F.struct(field(value_col), F.xxhash64(F.col("row").cast("string")))
+        return stored(rivals.groupBy("id").agg(F.max_by("row", rank).alias("row")))
+
+    repeated = stored(repeated)
+    if not fits_broadcast(repeated):
+        return released(settled(rows))
+    single, rivals = (rows.join(F.broadcast(repeated), "id", how) for how in ("anti", "semi"))
+    return released(single).union(released(settled(rivals)))
 
 
 def carried(df: DataFrame, **working: Column) -> DataFrame:
