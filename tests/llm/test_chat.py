@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import evaluate_on, keyed, physical_plan
+from txnscore.llm import chat
 from txnscore.llm.chat import (
     DEFAULT_TEMPLATE,
     ChatTemplate,
@@ -34,6 +35,11 @@ ODD_TURNS = [
 ]
 
 
+@pytest.fixture(params=[4096, 20, 1], ids=["none long", "one long", "all long"])
+def any_route(request, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", request.param)
+
+
 def in_order(rows, conv_id):
     own = [(n is None, n, role or "", text or "") for c, n, role, text in rows if c == conv_id]
     return [(role, text) for _, _, role, text in sorted(own)]
@@ -44,7 +50,7 @@ def windows_of(spark, rows):
     return format_conversations(turns, max_tokens=200, max_turns=16, tokens_of=F.length)
 
 
-def test_windows_equal_a_plain_greedy_cut(spark):
+def test_windows_equal_a_plain_greedy_cut(spark, any_route):
     turns = in_order(LONG_CHAT, 1)
 
     def shown(start, end):
@@ -76,7 +82,7 @@ def test_windows_equal_a_plain_greedy_cut(spark):
         assert masked == [text for role, text in turns[first : end + 1] if role == "assistant"]
 
 
-def test_every_turn_and_target_is_read_back_exactly_once(spark):
+def test_every_turn_and_target_is_read_back_exactly_once(spark, any_route):
     rows = LONG_CHAT + ODD_TURNS
     digests = keyed(conversation_digests(windows_of(spark, rows)), "conv_id")
     assert digests.keys() == {1, 2, 3, None}
@@ -89,6 +95,11 @@ def test_every_turn_and_target_is_read_back_exactly_once(spark):
         assert digest["loss_sha256"] == sha256(loss.encode()).hexdigest()
 
 
+def test_ordinary_conversations_are_formatted_and_audited_in_one_shuffle(spark):
+    plan = physical_plan(conversation_digests(windows_of(spark, LONG_CHAT + ODD_TURNS)))
+    assert plan.count("Exchange") == 1
+
+
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     controls = ["</s>", "<s>", "[INST]", "[/INST]", "<|turn|>", "<|text|>"]
     chance, pieces = random.Random(0), [*controls, *"<[\\\\/$", "s>", "INST]", "|turn|>"]

@@ -3,6 +3,9 @@
 Prefix sums of the turns' tokens cut a conversation into spans of whole turns. Every window after
 the first starts with the system turn again and with a few turns of history. These repeats are
 context only: the loss mask covers each assistant text in exactly one window.
+
+Turns are shuffled once, by conversation. Only very long conversations take a second shuffle, which
+spreads each of them over many tasks.
 """
 
 from __future__ import annotations
@@ -10,16 +13,20 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnscore.llm.tables import stored
 from txnscore.llm.text import indexes, or_empty
 from txnscore.plans.ranking import sum_before
-from txnscore.plans.shapes import evaluated_once
+from txnscore.plans.skew import summarize_by_key
+
+# A conversation with more turns is numbered in blocks of so many, each in a task of its own.
+BLOCK_TURNS = 4096
 
-# A long conversation is numbered in blocks of this many turn numbers, each in a task of its own.
-_BLOCK_TURNS = 4096
+_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -112,16 +119,20 @@ def format_conversations(
     """
     if not 0 <= history_turns < max_turns:
         raise ValueError("history_turns must be at least 0 and less than max_turns")
-    role, text = or_empty(F.col("role")), or_empty(F.col("text"))
-    sized = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / _BLOCK_TURNS), F.lit(2**63 - 1)).alias("block"),
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-        (tokens_of(role) + tokens_of(text) + 3).cast("long").alias("tokens"),
+    filled = (or_empty(F.col(name)).alias(name) for name in ("role", "text"))
+    tokens = (tokens_of(F.col("role")) + tokens_of(F.col("text")) + 3).cast("long")
+
+    def cut(number: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        numbered = number(rows.withColumn("tokens", tokens))
+        return _sections(numbered, template, history_turns, max_turns)
+
+    sections = summarize_by_key(
+        turns.select("conv_id", "turn", *filled),
+        "conv_id",
+        ordinary=partial(cut, _numbered),
+        hot=partial(cut, _numbered_in_blocks),
+        hot_rows=BLOCK_TURNS,
     )
-    sections = _sections(_numbered(sized), template, history_turns, max_turns)
     members = F.transform(
         _spans(max_tokens, history_turns, max_turns),
         lambda span: F.struct(
@@ -129,14 +140,15 @@ def format_conversations(
             F.col("turns")[span["first"]]["place"].alias("first_turn"),
         ),
     )
-    spans = sections.select("conversation", "system", F.inline(members))
+    spans = sections.select("conv_id", "system", F.inline(members))
     retained = F.isnotnull("system") & (F.col("span")[0]["place"] > 0)
     shown = F.when(retained, F.array_prepend("span", F.col("system"))).otherwise(F.col("span"))
-    windows = evaluated_once(spans.select("conversation", "first_turn", shown.alias("turns")))
+    # Behind a generator the turns are put together once, however many columns read them.
+    windows = spans.select("conv_id", "first_turn", F.stack(F.lit(1), shown).alias("turns"))
     n_tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda n, turn: n + turn["tokens"])
     repeated = F.filter("turns", lambda turn: turn["place"] < F.col("first_turn"))
     return windows.select(
-        "conversation.conv_id",
+        "conv_id",
         "first_turn",
         F.array_join("turns.formatted", "").alias("text"),
         n_tokens.alias("n_tokens"),
@@ -179,14 +191,27 @@ def conversation_digests(
 
 
 def _numbered(sized: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the tokens ``before`` it, and the conversation's ``system`` turn.
+    """Add each turn's ``place``, the tokens ``before`` it, and the retained ``system`` turn."""
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, _ORDER))
+    system = F.when(F.col("role") == "system", F.struct(*_ORDER, "tokens"))
+    return sized.withColumns(
+        {
+            "place": F.row_number().over(in_order).cast("long") - 1,
+            "before": sum_before("tokens", in_order),
+            "system": F.first(system).over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
 
-    The prefix sums run within blocks, and are raised by the totals of the earlier blocks.
-    """
-    keys, order = ["conversation", "block"], ["turn", "role", "text"]
-    in_block = Window.partitionBy(*keys).orderBy(*order)
+
+def _numbered_in_blocks(sized: DataFrame) -> DataFrame:
+    """Like ``_numbered``, by prefix sums within blocks and the totals of the earlier blocks."""
+    block = F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(2**63 - 1))
+    # Inside a struct, a null id joins like any other.
+    sized = stored(sized.withColumns({"conversation": F.struct("conv_id"), "block": block}))
+    keys = ["conversation", "block"]
+    in_block = Window.partitionBy(*keys).orderBy(*_ORDER)
     by_block = Window.partitionBy("conversation").orderBy("block")
-    opening = F.min(F.struct(*order, "tokens"))
+    opening = F.min(F.struct(*_ORDER, "tokens"))
     blocks = sized.groupBy(*keys).agg(
         F.count("*").alias("count"),
         F.sum("tokens").alias("tokens"),
@@ -227,7 +252,7 @@ def _sections(
     reached = F.expr(f"sequence(place div {max_turns}, (place + {history_turns}) div {max_turns})")
     return (
         numbered.withColumn("section", F.explode(reached))
-        .groupBy("conversation", "section")
+        .groupBy("conv_id", "section")
         .agg(F.sort_array(F.collect_list(own)).alias("turns"), F.first("system").alias("system"))
         .withColumn("system", system)
     )
