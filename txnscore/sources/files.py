@@ -11,7 +11,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The session's settings, which Spark's readers use too, may hold a store's credentials.
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self}/{name}")
