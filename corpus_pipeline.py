@@ -23,21 +23,23 @@ from txnscore.llm.sharding import assign_shards
 from txnscore.plans.scratch import scratch_path, scratch_scope
 from txnscore.sources.tables import load_table
 
-MIN_LANGUAGE_SHARE = 0.5
+MIN_KNOWN_SHARE = 0.5
 
 _READ_COLUMNS = ("doc_id", "text")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those of which no labelled language makes up half.
+    """Drop documents without letters, and those of which less than half is in labelled languages.
 
-    Where no document has a ``lang``, only those without letters go.
+    A text may mix any number of them. Where no document has a ``lang``, only those without
+    letters go.
     """
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(_shielded(docs), model)
-    return _restored(judged.where(F.col("score") >= MIN_LANGUAGE_SHARE), docs)
+    known = F.aggregate(F.map_values("lang_shares"), F.lit(0.0), lambda so_far, part: so_far + part)
+    return _restored(judged.where(known >= MIN_KNOWN_SHARE), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
