@@ -40,6 +40,17 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     assert docs.where("score = 'kept' AND copies = 'kept'").count() == len(CLEAN)
 
 
+def test_a_mix_of_known_languages_stays_and_a_mostly_unknown_text_goes(spark):
+    alphabets = {"aa": "abcdef", "bb": "ghijkl", "cc": "mnopqr"}
+    pure = [(n, prose(n, 3000, alphabets[lang]), lang) for n, lang in enumerate(alphabets)]
+    in_thirds = " ".join(prose(7, 60, letters) for letters in alphabets.values())
+    mostly_unknown = f"{prose(8, 30, alphabets['aa'])} {prose(8, 120, 'あいうえお')}"
+    rows = [*pure, (7, in_thirds, None), (8, mostly_unknown, None)]
+    docs = table(spark, "doc_id long, text string, lang string", *rows)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert keyed(kept, "doc_id").keys() == {0, 1, 2, 7}
+
+
 def test_without_any_language_label_only_letterless_documents_go(spark):
     docs = table(spark, "doc_id long, text string, lang string", (1, "a", None), (2, "1", None))
     assert keyed(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id").keys() == {1}
