@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ASCII_LOWER, results, with_clashing_columns
-from tests.support import evaluate_on, table
+from tests.support import evaluate_on, physical_plan, rows_of, table
 from txnscore.llm.queries import URL_RULES
-from txnscore.llm.urls import canonical_url, judge_urls, might_be_listed, page_rules, site_rules
+from txnscore.llm.urls import canonical_url, judge_urls, keep_possible_hits, page_rules, site_rules
 
 # Made-up addresses.
 HOSTS = "com EXAMPLE.com www.example.com a.www.example.com notexample.com x.net É.net".split()
@@ -58,12 +58,22 @@ def test_a_listed_page_is_blocked_in_any_spelling(spark, large_table_routes):
 
 
 def test_the_filter_passes_all_listed_keys_and_few_others(spark):
-    keys = spark.range(40_000).selectExpr("id", "string(id) AS key")
-    passed = keys.where(might_be_listed(keys.where("id < 4000"), blocks=1000))
+    keys = spark.range(40_000).selectExpr("id", "string(id) AS key", "array(string(id)) AS keys")
+    passed = keep_possible_hits(keys, keys.where("id < 4000"), blocks=1000).where("size(keys) > 0")
+    assert "AS bloom" not in physical_plan(passed)
     listed, others = passed.selectExpr("count_if(id < 4000)", "count_if(id >= 4000)").first()
     assert listed == 4000 and 0 < others < 360
 
 
+def test_pages_that_the_filter_clears_stay_where_they_lie(spark, large_table_routes):
+    url = F.format_string("http://a.org/%d", "id").alias("url")
+    crawl = spark.range(3000, numPartitions=1).select(F.col("id").alias("page_id"), url)
+    judged = judge_urls(crawl, page_rules(crawl.where("page_id < 100")))
+    assert rows_of(judged.where("verdict = 'block'"), "page_id") == [(n,) for n in range(100)]
+    sizes = [size for _, size in judged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) > 2800
+
+
 def test_canonical_forms(spark):
     urls = ["http://me@A.com.:80", "http://a.com:8080/P?&b&a#x", "http://a.com/?gclid=1"]
     forms = evaluate_on(spark, canonical_url(F.col("x")), urls, "string")

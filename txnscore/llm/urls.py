@@ -3,11 +3,12 @@
 A URL is looked up under its canonical form, and under each pair of a parent domain and a path
 prefix that a rule could name. A blocked Bloom filter of the list discards nearly all of these keys
 where the rows lie. The possible hits go to an exact hash join, which removes the false positives.
+A page without a possible hit is never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from txnscore.functions.values import named
 from txnscore.llm.tables import carried, released, stored
 from txnscore.llm.text import ascii_lower, or_empty
-from txnscore.plans.shapes import evaluated_once, literal_table
+from txnscore.plans.shapes import literal_table
 from txnscore.plans.skew import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,14 +93,21 @@ def judge_urls(
         F.collect_set(F.when(sites, F.col("path_length"))),
     ).first()
 
-    keyed = carried(pages, url=or_empty(named(url_col)), salt=F.xxhash64(named(id_col)))
-    keys = _lookup_keys(keyed, depths, lengths)
     blocks = min(MAX_FILTER_BLOCKS, int(count * bits_per_rule / 64) + 1)
-    hits = join_lookup(keys.where(might_be_listed(listed, blocks)), listed, "key")
+    url = or_empty(named(url_col))
+    keys = _lookup_keys(url, depths, lengths)
+    keyed = carried(pages, url=url, salt=F.xxhash64(named(id_col)), keys=keys)
+    screened = keep_possible_hits(keyed, listed, blocks)
+    cleared, suspects = screened.where("size(keys) = 0"), screened.where("size(keys) > 0")
+
+    # Before a plain explode, Spark would compute the keys twice more to see if there are any.
+    probes = screened.select("url", "salt", F.explode_outer("keys").alias("key")).dropna()
+    hits = join_lookup(probes, listed, "key")
     precedence = F.struct("exact", F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")
     winners = hits.groupBy("url", "salt").agg(F.max(precedence).alias("winner"))
+    judged = suspects.join(winners, ["url", "salt"], "left")
     return released(
-        keyed.join(winners, ["url", "salt"], "left"),
+        judged.unionByName(cleared, allowMissingColumns=True),
         host=url_host(F.col("url")),
         path=url_path(F.col("url")),
         rule=F.col("winner.rule"),
@@ -107,19 +115,38 @@ def judge_urls(
     )
 
 
-def might_be_listed(listed: DataFrame, blocks: int) -> Column:
-    """A Bloom test of column ``key`` that is true for every ``key`` of ``listed``.
+def keep_possible_hits(df: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
+    """Keep in the array ``keys`` those that pass a Bloom filter of every ``key`` of ``listed``.
 
     All bits of a key lie in one block of 64, so a probe reads a single word.
     """
-    block = F.pmod(F.shiftright(F.xxhash64("key"), 6 * _PROBES), F.lit(blocks)).cast("int")
-    bits = (f"shiftleft(1L, int(xxhash64(key) >> {6 * probe} & 63))" for probe in range(_PROBES))
-    mask = F.expr(" | ".join(bits))
+
+    def block(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6 * _PROBES), F.lit(blocks)).cast("int")
+
+    def mask(hashed: Column) -> Column:
+        word = F.lit(0).cast("long")
+        for probe in range(_PROBES):
+            bit = F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int")
+            word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+        return word
+
+    def passes(hashed: Column) -> Column:
+        # Mentioned only once, the filter is read in place instead of being copied into every row.
+        return mask(hashed).bitwiseAND(F.bitwise_not(F.get("bloom", block(hashed)))) == 0
+
+    hashed = F.xxhash64("key")
     empty = listed.sparkSession.range(blocks).selectExpr("int(id) AS block", "0L AS word")
-    words = listed.select(block.alias("block"), mask.alias("word")).unionByName(empty)
-    filled = words.groupBy("block").agg(F.bit_or("word").alias("word"))
+    marks = listed.select(block(hashed).alias("block"), mask(hashed).alias("word"))
+    filled = marks.unionByName(empty).groupBy("block").agg(F.bit_or("word").alias("word"))
     bloom = filled.agg(F.sort_array(F.collect_list(F.struct("block", "word")))["word"])
-    return F.get(bloom.scalar(), block).bitwiseAND(mask) == mask
+    passed = F.filter("keys", lambda key: _applied(passes, F.xxhash64(key)))
+    return df.withColumn("bloom", bloom.scalar()).withColumn("keys", passed).drop("bloom")
+
+
+def _applied(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, with the value computed once however often the function reads it."""
+    return F.transform(F.array(value), function)[0]
 
 
 def _distinct_rules(rules: DataFrame) -> DataFrame:
@@ -137,18 +164,21 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     return described.groupBy(*described.columns[:-1]).agg(strictest.alias("verdict"))
 
 
-def _lookup_keys(keyed: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
-    """Each URL's canonical form, and its site keys in the shapes that some rule has."""
-    url = F.col("url")
-    parts = keyed.select("url", "salt", url_host(url).alias("host"), url_path(url).alias("path"))
-    domains = F.array(*(F.substring_index("host", ".", -depth) for depth in depths))
-    prefixes = F.transform(F.lit(lengths).cast("array<int>"), lambda n: F.left("path", n))
-    site_keys = F.transform(
-        F.array_distinct(domains.cast("array<string>")),
-        lambda domain: F.transform(F.array_distinct(prefixes), lambda p: _site_key(domain, p)),
-    )
-    keys = F.array_append(F.flatten(site_keys), canonical_url(url))
-    return evaluated_once(parts).select("url", "salt", F.explode(keys).alias("key"))
+def _lookup_keys(url: Column, depths: list[int], lengths: list[int]) -> Column:
+    """A URL's canonical form, and its site keys in the shapes that some rule has."""
+
+    def site_keys(parts: Column) -> Column:
+        domains = F.array(*(F.substring_index(parts["host"], ".", -depth) for depth in depths))
+        sizes = F.lit(lengths).cast("array<int>")
+        prefixes = F.array_distinct(F.transform(sizes, lambda size: F.left(parts["path"], size)))
+        by_domain = F.transform(
+            F.array_distinct(domains.cast("array<string>")),
+            lambda domain: F.transform(prefixes, lambda prefix: _site_key(domain, prefix)),
+        )
+        return F.flatten(by_domain)
+
+    parts = F.struct(url_host(url).alias("host"), url_path(url).alias("path"))
+    return F.array_append(_applied(site_keys, parts), canonical_url(url))
 
 
 def _site_key(host: Column, path: Column) -> Column:
