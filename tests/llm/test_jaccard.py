@@ -63,6 +63,18 @@ def test_a_large_group_split_into_many_packs_loses_no_link(spark, monkeypatch):
     assert_joined_like_all_pairs(spark, TEXTS, 5, 80)
 
 
+@pytest.mark.parametrize("crowded_visits", [0, 300, 10**9], ids=["all", "some", "none"])
+def test_groups_are_whole_without_link_counts_whichever_tokens_are_crowded(
+    spark, monkeypatch, crowded_visits
+):
+    monkeypatch.setattr(jaccard, "TOKENS_PER_PACK", 700)
+    monkeypatch.setattr(jaccard, "CROWDED_VISITS", crowded_visits)
+    grouped = near_duplicate_groups(documents(spark, TEXTS), 4, 0.85, count_links=False)
+    assert "n_links" not in grouped.columns
+    found = [(row["n_shingles"], row["component_id"]) for row in results(grouped)]
+    assert found == [expected[:2] for expected in joined_plainly(TEXTS, 4, 85)]
+
+
 @pytest.mark.parametrize("texts", [[], [None, "nothing alike", "at all"]])
 def test_tables_without_links(spark, texts):
     assert_joined_like_all_pairs(spark, texts, 5, 80)

@@ -8,6 +8,10 @@
 5. There the arriving sets, like ones in a row, probe a ``SkipIndex``. A pack with many visitors is
    copied, so that each *tile* has a bounded share of them. A tile gives out link counts and a
    spanning forest, never the pairs.
+
+Counting the links within a group of n different sets takes n * n / pack size visits. Where only the
+groups are wanted, a large one is first tied together through one of its packs, after which its
+members don't visit each other any more.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ from txnscore.llm.tables import carried, one_row_per_id, released, stored, with_
 from txnscore.llm.text import utf8
 
 TOKENS_PER_PACK = 500_000
+# A token is crowded if its sets times its packs exceed this. That chooses a route, not a result.
+CROWDED_VISITS = 100_000
 
 _FOUND = "node long, partner long, links long"
 _OUTPUT_ROWS = 50_000
@@ -50,14 +56,16 @@ def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Adds ``n_shingles``; ``n_links``, the number of other documents linked directly; and
-    ``component_id``, the least integer id that links lead to. The threshold is taken as the decimal
-    fraction that it prints as, and a tie with it links. Shingles are compared by 64-bit hashes.
+    Adds ``n_shingles``; ``component_id``, the least integer id that links lead to; and with
+    ``count_links``, ``n_links``, the number of other documents linked directly. The groups are the
+    same without it, and large ones cost far less. The threshold is taken as the decimal fraction
+    that it prints as, and a tie with it links. Shingles are compared by 64-bit hashes.
 
     A text with fewer than ``shingle_words`` words is one shingle. A null text or one without words
     has none and links with nothing; long ones are read whole. Ids are settled by
@@ -76,19 +84,22 @@ def near_duplicate_groups(
     digests = hopeful.select("doc", "digest")
     classes = stored(with_group_totals(digests, ["digest"], "doc", **totals).drop("digest"))
     distinct = hopeful.join(classes.where("doc = node"), "doc").drop("digest", "node")
-    found = stored(_join(stored(_packed(distinct)), ratio))
-
-    forest = found.where("partner != node").selectExpr("node AS a", "partner AS b")
-    components = connected_components(forest)
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    outcomes = classes.join(stored(links.join(components, "node")), "node", "left")
+    found = (_all_links if count_links else _spanning_links)(stored(_packed(distinct)), ratio)
+
+    outcomes = _components(found)
+    results = {
+        "n_shingles": F.coalesce("size", F.lit(0)),
+        "component_id": F.coalesce("component", "node", "doc"),
+    }
+    if count_links:
+        links = found.groupBy("node").agg(F.sum("links").alias("links"))
+        outcomes = stored(links.join(outcomes, "node"))
+        results["n_links"] = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     return released(
         carried(docs, doc=doc)
         .join(sets.select("doc", "size"), "doc", "left")
-        .join(outcomes, "doc", "left"),
-        n_shingles=F.coalesce("size", F.lit(0)),
-        component_id=F.coalesce("component", "node", "doc"),
-        n_links=F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1,
+        .join(classes.join(outcomes, "node", "left"), "doc", "left"),
+        **results,
     )
 
 
@@ -105,33 +116,66 @@ def _in_parts(sets: DataFrame, group: str, name: str) -> DataFrame:
     return weighed.withColumn(name, F.xxhash64(group, part)).drop("weight")
 
 
-def _join(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows that add ``links`` to a ``node``, and tie it to a ``partner`` in its group."""
-    visits = stored(_visits(sets, threshold))
-    tiled = stored(_in_parts(visits, "pack", "tile").select("doc", "pack", "tile"))
-    members = sets.join(tiled.select("pack", "tile").distinct(), "pack")
-    probes = sets.join(tiled, "doc")
-    columns = ["tile", "family", "doc", "size", "copies", "tokens"]
+def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The join in which every link is found and counted once."""
+    postings = _postings(sets, threshold)
+    return _join(sets, _visits(postings, postings, ["token"], threshold), threshold)
+
+
+def _spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Enough links to give the same groups: only those within a known group may be left out.
+
+    Each set first visits one of the fullest packs of each crowded token in its prefix. The groups
+    that this finds are packed apart, and their members then look only at sets outside their own.
+    """
+    postings = _postings(sets, threshold)
+    # Fullness is rounded, so that the tokens of one group agree on a pack.
+    fullest = F.max(F.struct(F.floor(F.log2("count")), "pack"))["pack"].alias("pack")
+    visits = (F.sum("count") * F.count("*")).alias("visits")
+    tokens = postings.groupBy("token", "pack").count().groupBy("token").agg(fullest, visits)
+    crowded = stored(tokens.where(F.col("visits") > CROWDED_VISITS))
+    if crowded.isEmpty():
+        return _all_links(sets, threshold)
+    early = _join(sets, postings.drop("pack").join(crowded, "token"), threshold, both_ways=True)
+
+    grouped = sets.join(_components(early).toDF("doc", "own"), "doc", "left")
+    grouped = stored(grouped.withColumn("family", F.xxhash64("family", "own")))
+    repacked = stored(_in_parts(grouped, "family", "pack"))
+    postings = _postings(repacked, threshold)
+    # Inside a struct, the null of the sets without a group joins like any other value.
+    hosts = postings.withColumn("other", F.struct("own"))
+    guests = postings.join(hosts.select("token", "other").distinct(), "token")
+    strangers = guests.where("coalesce(own != other.own, true)")
+    late = _join(repacked, _visits(strangers, hosts, ["token", "other"], threshold), threshold)
+    return early.union(late)
+
+
+def _components(found: DataFrame) -> DataFrame:
+    forest = found.where("partner != node").selectExpr("node AS a", "partner AS b")
+    return connected_components(forest)
+
+
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each ``token`` in the prefix of a set.
+
+    If this is the first token that two sets share, the other can be no larger than ``reach``.
+    """
+    num, den = threshold.as_integer_ratio()
+    prefix = F.slice("tokens", 1, F.expr(f"int(size(tokens) - (size * {num} - 1) div {den})"))
     return (
-        members.select(*columns, F.lit(False).alias("is_probe"))
-        .unionByName(probes.select(*columns, F.lit(True).alias("is_probe")))
-        .repartition("tile")
-        .sortWithinPartitions("tile", "is_probe", "family", "size", "doc")
-        .mapInArrow(partial(_join_tiles, threshold=threshold), _FOUND)
+        sets.withColumn("shared", F.size("tokens").cast("long"))
+        .select("*", F.posexplode(prefix).alias("pos", "token"))
+        .withColumn("reach", F.expr(f"(shared - pos) * {num + den} div {num} - size"))
+        .drop("tokens")
     )
 
 
-def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The packs that may hold a similar set that precedes a ``doc`` by size and id."""
+def _visits(guests: DataFrame, hosts: DataFrame, keys: list[str], threshold: Fraction) -> DataFrame:
+    """Add to postings each ``pack`` whose hosts may be similar, and precede by size and id."""
     num, den = threshold.as_integer_ratio()
-    prefix = F.slice("tokens", 1, F.expr(f"int(size(tokens) - (size * {num} - 1) div {den})"))
-    # If this is the first token that two sets share, the other set can be no larger than `reach`.
-    postings = sets.select(
-        "pack", "doc", "size", F.size("tokens").cast("long").alias("shared"), F.posexplode(prefix)
-    ).withColumn("reach", F.expr(f"(shared - pos) * {num + den} div {num} - size"))
     lists = (
-        postings.where("reach >= size")
-        .groupBy("col", "pack")
+        hosts.where("reach >= size")
+        .groupBy(*keys, "pack")
         .agg(
             F.min("size").alias("least"),
             F.max("size").alias("most"),
@@ -140,18 +184,39 @@ def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
     )
     return (
-        postings.drop("pack")
-        .join(lists, "col")
+        guests.drop("pack")
+        .join(lists, keys)
         .where(f"size <= furthest AND least <= reach AND most * {den} >= size * {num}")
         .where("least < size OR least = size AND first < doc")
-        .select("doc", "size", "pack")
-        .distinct()
     )
 
 
-def _join_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _join(
+    sets: DataFrame, visits: DataFrame, threshold: Fraction, both_ways: bool = False
+) -> DataFrame:
+    """Stored rows that add ``links`` to a ``node``, and tie it to a ``partner`` in its group.
+
+    A visitor links with the members that precede it by size and id, or ``both_ways`` with all.
+    """
+    visits = stored(visits.select("doc", "size", "pack").distinct())
+    tiled = stored(_in_parts(visits, "pack", "tile").select("doc", "pack", "tile"))
+    members = sets.join(tiled.select("pack", "tile").distinct(), "pack")
+    probes = sets.join(tiled, "doc")
+    columns = ["tile", "family", "doc", "size", "copies", "tokens"]
+    return stored(
+        members.select(*columns, F.lit(False).alias("is_probe"))
+        .unionByName(probes.select(*columns, F.lit(True).alias("is_probe")))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_probe", "family", "size", "doc")
+        .mapInArrow(partial(_join_tiles, threshold=threshold, both_ways=both_ways), _FOUND)
+    )
+
+
+def _join_tiles(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction, both_ways: bool
+) -> Iterator[pa.RecordBatch]:
     tiles = groupby(_sets(batches), key=attrgetter("tile"))
-    rows = (row for _, tile in tiles for row in _join_tile(tile, threshold))
+    rows = (row for _, tile in tiles for row in _join_tile(tile, threshold, both_ways))
     while chunk := list(islice(rows, _OUTPUT_ROWS)):
         yield pa.record_batch(list(np.array(chunk, np.int64).T), ["node", "partner", "links"])
 
@@ -162,7 +227,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[_Set]:
         yield from map(_Set, *plain, (tokens.values.to_numpy() for tokens in batch["tokens"]))
 
 
-def _join_tile(tile: Iterator[_Set], threshold: Fraction) -> Iterator[tuple[int, int, int]]:
+def _join_tile(
+    tile: Iterator[_Set], threshold: Fraction, both_ways: bool
+) -> Iterator[tuple[int, int, int]]:
     """Index a tile's members, and stream its probes past them."""
     sides = (side for _, side in groupby(tile, key=attrgetter("is_probe")))
     members = sorted(next(sides), key=attrgetter("size", "doc"))
@@ -172,8 +239,9 @@ def _join_tile(tile: Iterator[_Set], threshold: Fraction) -> Iterator[tuple[int,
     groups, links = docs.copy(), np.zeros(len(docs), np.int64)
     for probe in probes:
         found = index.similar(probe.tokens, probe.size)
-        is_tied = sizes[found] == probe.size
-        found = found[np.where(is_tied, docs[found] < probe.doc, sizes[found] < probe.size)]
+        if not both_ways:
+            is_tied = sizes[found] == probe.size
+            found = found[np.where(is_tied, docs[found] < probe.doc, sizes[found] < probe.size)]
         if len(found):
             met = groups[found]
             if (least := met.min()) != met.max():
