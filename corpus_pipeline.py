@@ -44,7 +44,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80% of its five-word shingles."""
-    grouped = near_duplicate_groups(_shielded(docs), shingle_words=5, threshold=0.8)
+    grouped = near_duplicate_groups(
+        _shielded(docs), shingle_words=5, threshold=0.8, count_links=False
+    )
     return _restored(grouped.where("doc_id = component_id"), docs)
 
 
