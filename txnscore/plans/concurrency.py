@@ -25,8 +25,9 @@ def concurrently(
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        inherit = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        # Each step needs its own copy of the local properties, where Spark notes the running query.
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
