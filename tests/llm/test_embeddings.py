@@ -42,6 +42,16 @@ def test_links_are_never_false_and_nearly_all_found(spark):
     assert sum(row["kept"] for row in rows) == pytest.approx(len(set(components.values())), abs=3)
 
 
+@pytest.mark.parametrize("descent", [Descent(), Descent(block=8)], ids=["one tile", "many tiles"])
+def test_a_link_between_two_saturated_groups_joins_them(spark, descent):
+    # Two tight groups 50 degrees apart. Only the last two vectors, one of each, link across.
+    angles = np.radians(np.r_[np.linspace(0, 1, 50), np.linspace(50, 51, 50), 16, 35])
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    rows = searched(spark, [(v.tolist(), 0) for v in vectors], descent)
+    assert [(row["component_id"], row["kept"]) for row in rows] == [(0, n == 0) for n in range(102)]
+    assert [row["n_links"] for row in rows] == true_links(vectors).sum(axis=1).tolist()
+
+
 def test_unusable_vectors_and_other_labels_link_with_nothing(spark):
     linked = [([1.0, 2.0], 0), ([1.0, 2.0], 0), ([1e300, 2.1e300], 0), ([1e-300, 1.9e-300], 0)]
     apart = [([1.0, 2.0], 1), ([-1.0, -2.0], 0), ([1.0, 2.0, 0.0], 0)]

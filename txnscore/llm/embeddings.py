@@ -5,7 +5,8 @@
 3. In each pass, every node introduces its neighbours, in both directions, to one another, and
    each keeps the best it has met (Dong, Charikar and Li, 2011).
 4. A list that holds nothing but links is saturated and doubles. Nodes that fill the longest list
-   are then compared exactly with the others of their group, in tiles that give out only counts.
+   are then all compared exactly within their label, in tiles that give out counts and a spanning
+   forest. A link is cut from both its lists only if both are full, so the tiles find it again.
 5. When a pass finds no new link, a sample of nodes is searched by brute force. If the graph has
    too few of their links, the descent goes on from fresh hyperplanes.
 """
@@ -131,7 +132,6 @@ class _Search:
     def outcomes(self, graph: DataFrame) -> DataFrame:
         """The stored ``component`` of each linked node, and its ``links`` to others' vectors."""
         links = self._links(graph)
-        components = connected_components(links.selectExpr("node AS a", "other AS b"))
         full = links.where(F.col("rank") == self.descent.longest).select("node")
         both_ways = links.select(F.inline(_both_ways("node", "other"))).toDF("node", "other")
         marked = self.nodes.join(full.withColumn("is_full", F.lit(True)), "node", "left")
@@ -142,8 +142,10 @@ class _Search:
             .join(marks.toDF("other", "links", "other_is_full"), "other")
             .where("is_full IS NULL OR other_is_full IS NULL")
         )
-        crowded = self.nodes.join(full, "node").join(components, "node")
-        counts = listed.select("node", "links").unionByName(self._counted_exactly(crowded))
+        exact = stored(self._compared_exactly(self.nodes.join(full, "node")))
+        edges = links.select("node", "other").union(exact.select("node", "head").distinct())
+        components = connected_components(edges.toDF("a", "b"))
+        counts = listed.select("node", "links").unionByName(exact.select("node", "links"))
         summed = counts.groupBy("node").agg(F.sum("links").alias("links"))
         return stored(summed.join(components, "node"), self.count)
 
@@ -176,10 +178,10 @@ class _Search:
             partial(blocks.local_joins, threshold=self.threshold, descent=self.descent), _EDGES
         )
 
-    def _counted_exactly(self, crowded: DataFrame) -> DataFrame:
-        """Rows that add up to each node's ``links`` within its component, one per tile."""
+    def _compared_exactly(self, crowded: DataFrame) -> DataFrame:
+        """Per tile, a node's ``links`` to other crowded ones, and a ``head`` that they lead to."""
         crowded = stored(crowded, self.count)
-        sized = with_group_totals(crowded, ["component"], "node", n=F.count("*"))
+        sized = with_group_totals(crowded, ["space"], "node", n=F.count("*"))
         parts = F.ceil(F.col("n") / (4 * self.descent.block))
         tiled = sized.withColumns(
             {
@@ -189,9 +191,9 @@ class _Search:
         )
         sides = F.posexplode(_both_ways("own", "across")).alias("side", "tile")
         threshold = self.threshold
-        tiles = tiled.select("component", "node", "copies", "vector", sides)
-        return tiles.groupBy("component", "tile").applyInArrow(
-            lambda tile: blocks.tile_links(tile, threshold), "node long, links long"
+        tiles = tiled.select("space", "node", "copies", "vector", sides)
+        return tiles.groupBy("space", "tile").applyInArrow(
+            lambda tile: blocks.tile_links(tile, threshold), "node long, links long, head long"
         )
 
 

@@ -78,10 +78,19 @@ def local_joins(
 
 
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Count the links from the nodes on side 0 of a tile to those on side 1."""
+    """Count the links from the nodes on side 0 of a tile to those on side 1.
+
+    Each linked node of either side also names a ``head``, which it shares with all that the tile's
+    links connect it to. So one row per node connects as much as all the links would.
+    """
     is_own = tile["side"].to_numpy() == 0
     own, others = tile.filter(is_own), tile.filter(~is_own)
-    return pa.table({"node": own["node"], "links": _link_counts(own, others, threshold)})
+    is_link = _link_matrix(own, others, threshold)
+    nodes = np.concatenate([own["node"].to_numpy(), others["node"].to_numpy()])
+    links = np.pad(is_link @ others["copies"].to_numpy(), (0, len(others)))
+    heads = _first_connected_rows(is_link)
+    linked = heads >= 0
+    return pa.table({"node": nodes[linked], "links": links[linked], "head": nodes[heads[linked]]})
 
 
 def sample_links(
@@ -112,11 +121,27 @@ def _by_space(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
 
 def _link_counts(own: pa.Table, others: pa.Table, threshold: float) -> np.ndarray:
     """For each own node, the copies of the other nodes that it links with."""
+    return _link_matrix(own, others, threshold) @ others["copies"].to_numpy()
+
+
+def _link_matrix(own: pa.Table, others: pa.Table, threshold: float) -> np.ndarray:
     if not len(own) or not len(others):
-        return np.zeros(len(own), np.int64)
+        return np.zeros((len(own), len(others)), bool)
     is_link = _matrix(own) @ _matrix(others).T >= threshold
-    is_link &= own["node"].to_numpy()[:, None] != others["node"].to_numpy()
-    return is_link @ others["copies"].to_numpy()
+    return is_link & (own["node"].to_numpy()[:, None] != others["node"].to_numpy())
+
+
+def _first_connected_rows(is_link: np.ndarray) -> np.ndarray:
+    """For each row and then each column, the first row that links lead to; -1 without a link."""
+    of_rows, of_columns = (np.full(size, -1) for size in is_link.shape)
+    for first in is_link.any(axis=1).nonzero()[0]:
+        rows = [first] if of_rows[first] < 0 else []
+        while len(rows):
+            of_rows[rows] = first
+            columns = is_link[rows].any(axis=0) & (of_columns < 0)
+            of_columns[columns] = first
+            rows = (is_link[:, columns].any(axis=1) & (of_rows < 0)).nonzero()[0]
+    return np.concatenate([of_rows, of_columns])
 
 
 def _best_edges(
