@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -166,3 +167,35 @@ def test_a_new_report_replaces_the_old_and_says_what_it_skipped(spark, tmp_path)
     assert skipped.keys() == {"correlation_matrix", "rfm_summary", "rfm_histograms"}
     assert "transaction_start_time, txn_value" in skipped["rfm_summary"]
     assert rows_of(second.read("summary"), "kind") == [("numeric",), ("text",)]
+
+
+def with_most_tasks(spark, action):
+    """The result of an action, and the number of tasks in its widest stage."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(number) for job in jobs for number in job.stageIds)
+    return result, max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.fixture
+def many_ids(spark):
+    """A table whose cells fill three tasks of 100 for every core."""
+    rows = spark.range(150 * spark.sparkContext.defaultParallelism, numPartitions=2)
+    return rows.selectExpr("string(id) AS code", "string(nullif(id % 7, 0)) AS kind")
+
+
+@pytest.mark.parametrize(
+    "summary", [profiling.describe_categorical, profiling.distinct_counts, profiling.top_categories]
+)
+def test_more_cells_are_counted_in_more_tasks(spark, monkeypatch, many_ids, summary):
+    expected, settings = rows_of(summary(many_ids)), spark.conf.getAll
+    monkeypatch.setattr(profiling, "CELLS_PER_TASK", 100)
+    found, tasks = with_most_tasks(spark, lambda: rows_of(summary(many_ids)))
+    assert found == expected and tasks >= 3 * spark.sparkContext.defaultParallelism
+    assert settings.items() <= spark.conf.getAll.items()

@@ -5,6 +5,7 @@ Missing means null or NaN. Empty text is a value, and text compares exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -16,9 +17,12 @@ from txnscore.functions.values import most_frequent, named, present, total
 from txnscore.plans.scratch import materialize
 from txnscore.plans.shapes import long_form, small_table
 from txnscore.schema import IDENTIFIERS, numeric_columns, text_columns
+from txnscore.session import session_settings
 
 PREVIEW_ROWS = 5
 TOP_VALUES = 15
+# A task that counts values holds all its distinct ones, and in an identifier every cell may be one.
+CELLS_PER_TASK = 3_000_000
 
 
 class TextProfile(NamedTuple):
@@ -114,14 +118,15 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, distinct count and most frequent value (ties to the smallest) of text columns."""
     columns = text_columns(df) if columns is None else columns
-    described = _described(value_counts(df, columns))
+    described = _in_bounded_tasks(_described(value_counts(df, columns)), df, columns)
     return _for_every(columns, described).fillna(0, ["value_count", "distinct_count"])
 
 
 def distinct_counts(df: DataFrame, bins: int = 5) -> DataFrame:
     """The exact number of distinct values per column, and the bucketing that it leads to."""
     counted = value_counts(df, df.columns).groupBy("column_name")
-    distinct = _for_every(df.columns, counted.agg(F.count("*").alias("distinct_count"))).fillna(0)
+    found = _in_bounded_tasks(counted.agg(F.count("*").alias("distinct_count")), df, df.columns)
+    distinct = _for_every(df.columns, found).fillna(0)
     is_cut = F.col("column_name").isin(numeric_columns(df)) & (F.col("distinct_count") > bins)
     return distinct.withColumn("binning", F.when(is_cut, "quantile").otherwise("category"))
 
@@ -135,7 +140,29 @@ def top_categories(
     many values doesn't end up in one task.
     """
     columns = text_columns(df, exclude=IDENTIFIERS) if columns is None else columns
-    return _first_values(value_counts(df, columns), top, F.desc("row_count"))
+    first = _first_values(value_counts(df, columns), top, F.desc("row_count"))
+    return _in_bounded_tasks(first, df, columns)
+
+
+def _in_bounded_tasks(summary: DataFrame, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A summary of the ``value_counts`` of these columns, computed at once if they are large.
+
+    Spark sizes tasks by compressed bytes, which take many times the room in a hash table, and
+    never adds shuffle partitions. So both sides of the shuffle get their tasks by the cells. Jobs
+    that start meanwhile in the same session get as many.
+    """
+    spark = df.sparkSession
+    needed = math.ceil(df.count() * len(columns) / CELLS_PER_TASK)
+    if needed <= 1:
+        return summary
+    tasks = str(max(needed, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        return materialize(summary)
 
 
 def _preview(df: DataFrame, rows: int, leading: Sequence) -> DataFrame:
