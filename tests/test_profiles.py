@@ -199,3 +199,13 @@ def test_more_cells_are_counted_in_more_tasks(spark, monkeypatch, many_ids, summ
     found, tasks = with_most_tasks(spark, lambda: rows_of(summary(many_ids)))
     assert found == expected and tasks >= 3 * spark.sparkContext.defaultParallelism
     assert settings.items() <= spark.conf.getAll.items()
+
+
+def test_the_text_profile_counts_more_cells_in_more_tasks(spark, monkeypatch, many_ids):
+    def profile():
+        return list(map(rows_of, profiling.text_profile(many_ids, many_ids.columns)))
+
+    expected = profile()
+    monkeypatch.setattr(profiling, "CELLS_PER_TASK", 100)
+    found, tasks = with_most_tasks(spark, profile)
+    assert found == expected and tasks >= 3 * spark.sparkContext.defaultParallelism

@@ -42,7 +42,8 @@ def text_profile(df: DataFrame, columns: Sequence[str]) -> TextProfile:
         "least": _first_values(counts, PREVIEW_ROWS),
     }
     tagged = (branch.withColumn("branch", F.lit(name)) for name, branch in branches.items())
-    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged))
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    stored = materialize(_in_bounded_tasks(together, df, columns))
     summary, top, least = (
         stored.where(F.col("branch") == name).select(branch.columns)
         for name, branch in branches.items()
