@@ -1,5 +1,6 @@
 """How the rows of a large fit are dealt to tasks."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import keyed
@@ -7,6 +8,13 @@ from txnscore.models import trained
 from txnscore.models.families import LOGISTIC
 
 
+@pytest.fixture
+def scattered(spark):
+    return spark.range(600).selectExpr(
+        "md5(string(id)) AS customer_id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) is_high_risk"
+    )
+
+
 def test_a_logistic_fit_takes_few_tasks_until_they_are_full(spark, monkeypatch):
     customers = spark.range(3000).selectExpr(
         "string(id) AS customer_id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) AS is_high_risk"
@@ -22,3 +30,9 @@ def test_a_logistic_fit_takes_few_tasks_until_they_are_full(spark, monkeypatch):
     monkeypatch.setattr(trained, "MAX_TASK_ROWS", 500)
     many, same = fitted()
     assert few <= 5 and many == 6 and risks == pytest.approx(same)
+
+
+def test_rows_are_stored_in_the_order_that_every_fit_needs(scattered):
+    files = sorted(trained.TrainingSet(scattered, ["x"]).vectors.inputFiles())
+    stored = [key for name in files for key in pq.read_table(name)["customer_id"].to_pylist()]
+    assert stored == sorted(row.customer_id for row in scattered.collect())
