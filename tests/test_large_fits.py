@@ -1,11 +1,14 @@
 """How the rows of a large fit are dealt to tasks."""
 
+import threading
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import keyed
 from txnscore.models import trained
-from txnscore.models.families import LOGISTIC
+from txnscore.models.families import LOGISTIC, BoostingFamily
+from txnscore.models.tuning import cross_validate
 
 
 @pytest.fixture
@@ -36,3 +39,25 @@ def test_rows_are_stored_in_the_order_that_every_fit_needs(scattered):
     files = sorted(trained.TrainingSet(scattered, ["x"]).vectors.inputFiles())
     stored = [key for name in files for key in pq.read_table(name)["customer_id"].to_pylist()]
     assert stored == sorted(row.customer_id for row in scattered.collect())
+
+
+def fitting_threads(monkeypatch, *families):
+    """A list that gains the running thread whenever one of the families begins a fit."""
+    threads = []
+    for family in families:
+
+        def recorded(*arguments, fit=family._fit):
+            threads.append(threading.current_thread())
+            return fit(*arguments)
+
+        monkeypatch.setattr(family, "_fit", recorded)
+    return threads
+
+
+def test_large_folds_are_fitted_in_turn_and_score_the_same(scattered, monkeypatch):
+    family = BoostingFamily(learning_rate=[0.1], n_estimators=[2])
+    threads = fitting_threads(monkeypatch, family)
+    side_by_side = cross_validate(scattered, ["x"], [family])
+    monkeypatch.setattr(trained, "HELD_ROWS_PER_CORE", 1)
+    assert cross_validate(scattered, ["x"], [family]) == side_by_side
+    assert len(threads) == 6 and len(set(threads[:3])) == 3 and len(set(threads[3:])) == 1
