@@ -1,14 +1,18 @@
 """How the rows of a large fit are dealt to tasks."""
 
+import json
 import threading
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import keyed
 from txnscore.models import trained
-from txnscore.models.families import LOGISTIC, BoostingFamily
+from txnscore.models.families import BOOSTING, FAMILIES, FOREST, LOGISTIC, BoostingFamily
 from txnscore.models.tuning import cross_validate
+from txnscore.queries import streams, training
+from txnscore.schema import FEATURES
 
 
 @pytest.fixture
@@ -61,3 +65,24 @@ def test_large_folds_are_fitted_in_turn_and_score_the_same(scattered, monkeypatc
     monkeypatch.setattr(trained, "HELD_ROWS_PER_CORE", 1)
     assert cross_validate(scattered, ["x"], [family]) == side_by_side
     assert len(threads) == 6 and len(set(threads[:3])) == 3 and len(set(threads[3:])) == 1
+
+
+@pytest.fixture
+def large_untuned_fits(scattered, monkeypatch):
+    """The ``fitting_threads`` of short ensembles, on customers that count as many."""
+    customers = scattered.withColumns(dict.fromkeys(FEATURES, F.col("x")))
+    for queries in (streams, training):
+        monkeypatch.setattr(queries, "training_customers", lambda *_: customers)
+    for family in (FOREST, BOOSTING):
+        monkeypatch.setitem(training.UNTUNED_SETTINGS[family], "n_estimators", 2)
+    monkeypatch.setattr(trained, "HELD_ROWS_PER_CORE", 1)
+    return fitting_threads(monkeypatch, *FAMILIES)
+
+
+def test_large_ensembles_are_fitted_in_turn_and_both_served(spark, large_untuned_fits, tmp_path):
+    body = json.dumps({"features": dict.fromkeys(FEATURES, 0.5)})
+    requests = spark.range(2).selectExpr("id AS request_id", "timestamp_seconds(id) AS received_at")
+    requests = requests.withColumns({"customer_id": F.lit("a"), "body": F.lit(body)})
+    requests.write.parquet(f"{tmp_path}/scoring_requests.parquet")
+    assert streams.serve_saved_ensembles(spark, str(tmp_path)).count() == 4
+    assert len(large_untuned_fits) == 2 and len(set(large_untuned_fits)) == 1

@@ -49,7 +49,8 @@ def serve_saved_ensembles(spark: SparkSession, data_dir: str) -> DataFrame:
         responses = OutputFolder(spark, output).read("responses")
         return responses.select("request_id", F.lit(family.name).alias("model_family"), *ANSWER)
 
-    forest, boosting = concurrently(spark, [partial(serve, FOREST), partial(serve, BOOSTING)])
+    services = [partial(serve, FOREST), partial(serve, BOOSTING)]
+    forest, boosting = concurrently(spark, services, training.fits_at_once)
     return forest.union(boosting).distinct()
 
 
