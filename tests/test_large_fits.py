@@ -86,3 +86,8 @@ def test_large_ensembles_are_fitted_in_turn_and_both_served(spark, large_untuned
     requests.write.parquet(f"{tmp_path}/scoring_requests.parquet")
     assert streams.serve_saved_ensembles(spark, str(tmp_path)).count() == 4
     assert len(large_untuned_fits) == 2 and len(set(large_untuned_fits)) == 1
+
+
+def test_large_families_are_compared_in_turn(spark, large_untuned_fits, tmp_path):
+    assert training.train_without_rfm(spark, str(tmp_path)).count() == 3 * 600
+    assert len(large_untuned_fits) == 3 and len(set(large_untuned_fits)) == 1
