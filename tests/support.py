@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -84,6 +85,14 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df):
+    """The names of all columns that cross a shuffle in the plan."""
+    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(df._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*)", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

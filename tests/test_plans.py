@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, keyed, numbers, physical_plan, rows_of, table
 from txnscore.plans import quantiles, skew
+from txnscore.plans.abbreviations import CODES_PER_COLUMN, Abbreviations
 from txnscore.plans.concurrency import concurrently
 from txnscore.plans.ranking import with_average_ranks
 from txnscore.plans.scratch import materialize, scratch_scope
@@ -96,6 +97,53 @@ def test_a_salted_join_spreads_hot_keys_evenly(skewed, large_table_routes):
     assert len(per_task) == 8 and max(per_task.values()) < 150
 
 
+def test_only_common_texts_are_abbreviated_and_all_come_back(spark):
+    common = ["", " a", "a", "A", "\u00e9", "e\u0301", 'say "a", \\', "\0"]
+    rare = [f"rare {number:03}" for number in range(2 * CODES_PER_COLUMN)]
+    texts = [*common, None, "long" * 200] * 2 + rare
+    df = table(spark, "n int, kind string, blank string", *((*r, None) for r in enumerate(texts)))
+    codes = Abbreviations(df, df.columns)
+    shortened = codes.shorten(df)
+    uncoded = {None, "long" * 200, *rare[CODES_PER_COLUMN - len(common) :]}
+    assert {kind for (kind,) in rows_of(shortened, "kind")} == uncoded
+    assert codes.expand(shortened).dtypes == df.dtypes
+    assert_same_rows(codes.expand(shortened), df)
+
+
+def test_abbreviating_keeps_the_bytes_of_broken_text(spark):
+    # Bytes that are not UTF-8, made up for the test, beside the character that stands in for them.
+    df = spark.sql("SELECT string(unhex(x)) AS kind FROM VALUES ('EFBFBD'), ('FE'), ('FF') t(x)")
+    codes = Abbreviations(df, ["kind"])
+    restored = codes.expand(codes.shorten(df))
+    assert rows_of(restored.select(F.hex("kind"))) == [("EFBFBD",), ("FE",), ("FF",)]
+
+
+@pytest.mark.parametrize(
+    ("how", "hot_rows", "categories"),
+    [("left", 20, ["kind"]), ("inner", 10**6, ["kind", "key"]), ("left", 10**6, ["n"])],
+)
+def test_a_join_of_coded_rows_equals_the_plain_one(
+    skewed, large_table_routes, monkeypatch, how, hot_rows, categories
+):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    facts, lookup = skewed
+    facts = facts.union(facts).withColumn("kind", F.expr("string(nullif(n % 200, 0))"))
+    for rows in (facts, facts.limit(0)):
+        joined = skew.join_lookup(rows, lookup, "key", how, categories)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+
+
+def test_coded_rows_stream_past_a_bounded_share_of_the_lookup(
+    spark, large_table_routes, monkeypatch
+):
+    monkeypatch.setattr(skew, "LOOKUP_ROWS_PER_TASK", 10)
+    lookup = spark.range(300)
+    joined = skew.join_lookup(lookup.withColumn("kind", F.lit("a")), lookup, "id", "left", ["kind"])
+    plan = physical_plan(joined)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert plan.count("Exchange") == plan.count(", 30), REPARTITION") == 2
+
+
 def test_every_hot_key_is_found_however_many_there_are(spark, large_table_routes):
     rows = spark.range(20 * 12_000).selectExpr("id % 12000 AS key")
     assert skew.hot_keys(rows, "key").count() == 12_000

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, keyed, rows_of, table
+from tests.support import assert_same_rows, keyed, rows_of, shuffled_columns, table
 from txnscore.operators import woe
 from txnscore.queries import evidence
 from txnscore.schema import MissingColumnsError
@@ -44,6 +44,12 @@ def test_null_text_joins_missing_and_unlabelled_rows_are_only_counted(spark):
     assert buckets == [("", 1, 0, 0), ("Missing", 2, 1, 1)]
 
 
+def test_payments_meet_their_labels_as_codes(spark, tiny_dir, large_table_routes, monkeypatch):
+    monkeypatch.setattr(woe, "categorical_woe", lambda labelled, features: labelled)
+    labelled = evidence.woe_transaction_level(spark, tiny_dir)
+    assert "_codes" in shuffled_columns(labelled) and "_codes" not in labelled.columns
+
+
 def test_new_rows_are_encoded_with_the_learned_buckets(spark):
     schema = "x double, kind string, is_high_risk int"
     fitted = table(spark, schema, *((x, "ab"[x > 5], int(x < 5)) for x in range(1, 12)))

woe_transaction_level: shuffle category codes instead of texts

Symptom: Once there are too many labels to broadcast, the query shuffles about one and a half times what it reads.
Evidence: On 20 million payments and 1.38 million labels (0.52 GB), 736 of the 750 shuffled MB were payments carrying six category texts into the label join.
Fix: The 127 most common texts of each column cross the join as small codes and any other value as it is; so that the denser rows don't pile up in a sort, they stream past a hash table of about 100,000 labels per task at most.
Effect: at 1 GB of input CPU 276 -> 260 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 374 -> 67 MB; at 6 GB of input CPU 849 -> 701 s, shuffle 4.02 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.41 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 407 -> 67 MB; with hot keys, at 1 GB of input CPU 319 -> 275 s, shuffle 0.67 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 374 -> 67 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,17 @@ def labelled_customers(customers: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def labelled_transactions(
-    transactions: DataFrame, labels: DataFrame, keep_unlabelled: bool = False
+    transactions: DataFrame,
+    labels: DataFrame,
+    keep_unlabelled: bool = False,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each transaction its customer's label, without letting a busy customer fill one task."""
+    """Give each transaction its customer's label, without letting a busy customer fill one task.
+
+    Where that takes a shuffle, the text columns named in ``categories`` cross it as small codes.
+    """
     how = "left" if keep_unlabelled else "inner"
-    return join_lookup(transactions, usable_labels(labels), "customer_id", how)
+    return join_lookup(transactions, usable_labels(labels), "customer_id", how, categories)
 
 
 def distinct_predictions(predictions: DataFrame) -> DataFrame:

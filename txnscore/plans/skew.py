@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnscore.functions.values import named
+from txnscore.plans.abbreviations import Abbreviations
 from txnscore.plans.scratch import materialize
 from txnscore.plans.shapes import literal_table
 from txnscore.sources.files import Location
@@ -19,6 +20,7 @@ Summary = Callable[[DataFrame], DataFrame]
 HOT_KEY_ROWS = 250_000
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 2**20
+LOOKUP_ROWS_PER_TASK = 100_000
 
 _INLINE_KEYS = 1000
 _SIGHTINGS = 100
@@ -104,24 +106,48 @@ def fits_broadcast(df: DataFrame) -> bool:
     return rows <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    categories: Sequence[str] = (),
+) -> DataFrame:
     """Join (``inner`` or ``left``) a stored table with one row per key onto skewed facts.
 
     A lookup that measures small is broadcast. Otherwise both sides are shuffled, with the rows
     of each hot key spread over many tasks and its lookup row copied to each of them. A stream's
     hot keys can't be known beforehand, so all its keys are spread, over fewer tasks.
+
+    ``categories`` names columns of batch facts whose texts repeat. They are shuffled as small
+    codes, which takes one more pass over them and leaves the result as it is.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    coded = [name for name in categories if name != key]
+    codes = Abbreviations(facts, coded) if coded else None
     if facts.isStreaming:
         facts, lookup = (side.withColumn("_is_hot", F.lit(True)) for side in (facts, lookup))
     elif (keys := hot_keys(facts, key)) is not None:
         facts, lookup = (_with_is_hot(side, key, keys) for side in (facts, lookup))
     else:
-        return facts.join(lookup, key, how)
+        return _shuffled_join(facts, lookup, [key], how, codes)
     salts = F.when(F.col("_is_hot"), _STREAM_SALTS if facts.isStreaming else _SALTS).otherwise(1)
     salted, copied = _salted(facts, salts).drop("_is_hot"), _copied(lookup, salts).drop("_is_hot")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return _shuffled_join(salted, copied, [key, "_salt"], how, codes).drop("_salt")
+
+
+def _shuffled_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, codes: Abbreviations | None
+) -> DataFrame:
+    if codes is None:
+        return facts.join(lookup, keys, how)
+    # Spark sizes tasks by compressed bytes, so codes would give a sort-merge join more rows to
+    # hold at once. Here the facts stream past a hash table of a bounded share of the lookup.
+    configured = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(configured, math.ceil(lookup.count() / LOOKUP_ROWS_PER_TASK))
+    facts, lookup = (side.repartition(tasks, *keys) for side in (codes.shorten(facts), lookup))
+    return codes.expand(facts.join(lookup.hint("shuffle_hash"), keys, how))
 
 
 def _with_is_hot(df: DataFrame, key: str, keys: DataFrame) -> DataFrame:

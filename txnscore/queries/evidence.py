@@ -39,7 +39,9 @@ def woe_encode_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def woe_transaction_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence that one payment's provider, product, channel or pricing gives on its payer."""
     payments = transactions(spark, data_dir).select("customer_id", *TEXT_CATEGORY_COLUMNS)
-    labelled = labelled_transactions(payments, labels(spark, data_dir), keep_unlabelled=True)
+    labelled = labelled_transactions(
+        payments, labels(spark, data_dir), keep_unlabelled=True, categories=TEXT_CATEGORY_COLUMNS
+    )
     return woe.categorical_woe(labelled, TEXT_CATEGORY_COLUMNS)
 
 
