@@ -1,8 +1,11 @@
 import re
 
+import pytest
+
 from tests.llm.corpora import ASCII_LOWER, documents, prose, results
-from tests.support import table
+from tests.support import physical_plan, rows_of, shuffled_columns, table
 from txnscore.llm.decontamination import find_contamination
+from txnscore.plans import skew
 
 QUESTION = prose(1, 30)
 WORDS = QUESTION.split()
@@ -73,3 +76,35 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, large_table_ro
 def test_empty_tables(spark):
     assert searched(spark, ["two words"], []) == [(2, [], [], False)]
     assert searched(spark, [], ITEMS) == []
+
+
+@pytest.mark.parametrize(
+    "broadcast_rows", [1000, 25, 0], ids=["all_small", "many_shingles", "many_windows"]
+)
+def test_odd_rows_on_every_route(spark, large_table_routes, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    kept = [
+        (1, "solo, then five words and no more", "a"),
+        (2, f"solo {QUESTION}", "b"),
+        (3, "la " * 12 + "x " + "la " * 14, None),
+        (4, "five words and no less", "c"),
+        (5, "", "d"),
+        (6, None, "e"),
+    ]
+    left_out = [(None, QUESTION, "f"), (1, "an item without id", "g"), (2, None, "h"), kept[2]]
+    docs = table(spark, "doc_id long, text string, words string", *kept, *left_out)
+    found = find_contamination(docs, table(spark, "item_id long, text string", *ITEMS))
+    columns = (*docs.columns, "n_words", "hit_words", "items", "contaminated")
+    assert rows_of(found, *columns) == [(*row, *searched_plainly(row[1])) for row in kept]
+
+
+def test_texts_are_compared_where_they_are_read(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    benchmark = table(spark, "item_id long, text string", *ITEMS)
+    docs = table(spark, "doc_id long, text string", *enumerate(TEXTS[:3]))
+    verdicts = find_contamination(docs, benchmark).drop("text")
+    shuffled = {name.removeprefix("_extract_") for name in shuffled_columns(verdicts)}
+    assert "doc" in shuffled and not shuffled & {"row", "text", "words", "passage"}
+    # Outside one stage of generated code, a document's words would be copied for every shingle.
+    (stage,) = set(re.findall(r"(\S+) Generate", physical_plan(verdicts)))
+    assert stage.startswith("*")

op10_benchmark_contamination: compare passages where texts are read

Symptom: The query shuffles more than it reads, although it returns only a few numbers per document.
Evidence: On 0.51 GB, 565 of the 599 shuffled MB were whole texts on their way to the join with their candidate passages.
Fix: While the benchmark measures small enough to broadcast, the second scan of the texts finds each window's rarest shingle and compares the words on the spot, all in generated code, so only ids, word counts and hits are shuffled; a larger benchmark is joined as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 407 -> 354 s, shuffle 0.74 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 135 -> 42 MB; at 6 GB of input CPU 2190 -> 1736 s, shuffle 7.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 102 -> 69 MB; with hot keys, at 0.6 GB of input CPU 265 -> 249 s, shuffle 0.24 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.38 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 42 MB.

@@ -5,6 +5,9 @@ only contain a window if it has all its shingles, so in any order of them the ne
 one shingle. Ordering by rarity in the corpus makes that the one with the fewest occurrences. Each
 of these fixes where the window would start; length and position rule out those that don't fit the
 document, and the rest are compared word by word.
+
+While the windows measure small enough to broadcast, they are compared in the task that reads the
+text. Joining the results back then shuffles only the columns that the caller goes on to use.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from txnscore.functions.values import named
 from txnscore.llm.tables import carried, field, one_row_per_id, released, stored
 from txnscore.llm.text import ascii_lower, indexes, words_between
 from txnscore.plans.shapes import evaluated_once
-from txnscore.plans.skew import join_lookup, spread_out
+from txnscore.plans.skew import fits_broadcast, join_lookup, spread_out
 
 # Runs of ASCII characters other than digits and small letters.
 _SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -49,22 +52,11 @@ def find_contamination(
     docs = one_row_per_id(docs, id_col, text_col)
     texts = docs.select(named(id_col).alias("doc"), named(text_col).alias("text"))
     windows = stored(_windows(benchmark, window_words))
-    joined = carried(docs, doc=named(id_col)).join(_candidates(texts, windows), "doc", "left")
-
-    worded = evaluated_once(joined.withColumn("words", _words(field(text_col))))
-    matches = F.filter(F.transform("candidates", _verified), lambda m: F.size(m["covered"]) > 0)
-    verified = worded.select(
-        "row", F.size("words").alias("size"), F.coalesce(matches, F.array()).alias("matches")
-    )
-    summed = evaluated_once(verified).select(
-        "row",
-        "size",
-        _sorted_union(F.col("matches.covered")).alias("hit"),
-        _sorted_union(F.col("matches.items")).alias("items"),
-    )
-    n_words, n_hit = F.col("size").cast("long"), F.size("hit").cast("long")
+    rows = carried(docs, doc=named(id_col))
+    found = _with_hits(rows, field(text_col), spread_out(texts), windows)
+    n_words, n_hit = F.col("n_words").cast("long"), F.size("hit").cast("long")
     return released(
-        evaluated_once(summed),
+        found,
         n_words=n_words,
         n_hit=n_hit,
         hit_words=F.col("hit"),
@@ -77,23 +69,29 @@ def _words(text: Column) -> Column:
     return words_between(ascii_lower(text), _SEPARATOR)
 
 
-def _shingles(words: Column, width: int) -> Column:
-    """The hashes of all runs of ``width`` words, in order."""
-    return F.transform(
-        indexes(F.size(words) - width + 1),
-        lambda start: F.xxhash64(*(words[start + step] for step in range(width))),
-    )
+def _with_words(df: DataFrame, text: Column, keep: list[str]) -> DataFrame:
+    worded = evaluated_once(df.select(*keep, _words(text).alias("words")))
+    return worded.withColumn("n_words", F.size("words"))
+
+
+def _shingles(words: Column, position: Column, width: Column) -> Column:
+    """The hash of each row's ``width`` words from ``position`` on."""
+    run = (F.when(step < width, words[position + step]) for step in range(_SHINGLE_WORDS))
+    return F.xxhash64(*run)
 
 
 def _with_shingles(df: DataFrame, widths: list[int], keep: list[str | Column]) -> DataFrame:
-    """A row per ``shingle`` of column ``words``, with its ``width`` and ``position``."""
-    lists = (
-        F.struct(F.lit(width).alias("width"), _shingles(F.col("words"), width).alias("shingles"))
-        for width in widths
+    """A row per ``shingle`` of column ``words``, with its ``width`` and ``position``.
+
+    Too few words give one row without a position. Higher-order functions are avoided here and in
+    the steps that keep ``words``: only generated code passes an array on without copying it.
+    """
+    width, position = F.col("width"), F.col("position")
+    return (
+        df.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("position", F.explode_outer(indexes(F.size("words") - width + 1)))
+        .select(*keep, width, position, _shingles(F.col("words"), position, width).alias("shingle"))
     )
-    listed = df.select(*keep, F.inline(F.array(*lists)))
-    exploded = F.posexplode_outer("shingles").alias("position", "shingle")
-    return listed.select(*listed.columns[:-1], exploded)
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -110,48 +108,105 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Per document, the windows whose rarest shingle it has, and where they would start."""
+def _with_hits(rows: DataFrame, text: Column, texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each document's ``row`` with its ``n_words``, the positions ``hit`` and the ``items``."""
     length = F.size("words").alias("length")
     own_width = F.least(F.size("words"), F.lit(_SHINGLE_WORDS)).alias("own_width")
     widths = sorted(windows.agg(F.collect_set(own_width)).first()[0]) or [_SHINGLE_WORDS]
     members = _with_shingles(windows, widths, ["window", length, own_width])
     members = members.where("width = own_width").withColumnRenamed("position", "offset")
 
-    worded = spread_out(texts).select("doc", _words(F.col("text")).alias("words"))
-    corpus = _with_shingles(worded, widths, ["doc", F.size("words").alias("n_words")])
+    worded = _with_words(texts, F.col("text"), ["doc"])
+    corpus = _with_shingles(worded, widths, ["doc", "words", "n_words"]).drop("width")
     vocabulary = stored(members.select("shingle").distinct())
-    occurrences = stored(join_lookup(corpus.drop("width"), vocabulary, "shingle"))
-
+    shingles = corpus.drop("words").where("position IS NOT NULL")
+    occurrences = join_lookup(shingles, vocabulary, "shingle")
+
+    passages = windows.withColumnRenamed("words", "passage")
+    if fits_broadcast(passages):
+        hits = _hits_in_place(corpus, _prefixes(members, occurrences), passages)
+        # Spark would merge partitions of such narrow rows until a task sorts very many of them.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, "doc").join(hits, "doc")
+    occurrences = stored(occurrences)
+    anchors = join_lookup(occurrences, _prefixes(members, occurrences), "shingle")
+    return _hits_after_join(rows, text, anchors, passages)
+
+
+def _prefixes(members: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``shingle`` that is the rarest of some windows, with these ``owners``."""
     frequencies = stored(occurrences.groupBy("shingle").count())
     rarity = F.struct(F.coalesce("count", F.lit(0)), "shingle", "offset")
-    prefixes = (
+    return stored(
         members.join(frequencies, "shingle", "left")
         .groupBy("window", "length")
         .agg(F.min(rarity).alias("rarest"))
         .groupBy("rarest.shingle")
         .agg(F.collect_list(F.struct("window", "length", "rarest.offset")).alias("owners"))
     )
+
+
+def _candidates(anchors: DataFrame) -> DataFrame:
+    """A row per ``window`` among the ``owners``, with its ``start`` if it fits the document."""
     start = F.col("position") - F.col("offset")
+    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    return anchors.select("*", F.inline_outer("owners")).withColumn("start", F.when(fits, start))
+
+
+def _hits_in_place(corpus: DataFrame, prefixes: DataFrame, passages: DataFrame) -> DataFrame:
+    """Bring a small benchmark to the texts, and give one narrow row per document."""
+    # A document's first row stays even without a hit, to tell its number of words.
+    is_first = F.zeroifnull("position") == 0
+    probed = corpus.join(F.broadcast(prefixes), "shingle", "left")
+    candidates = _candidates(probed.where(F.isnotnull("owners") | is_first))
+    covered = _verified(F.col("passage"), F.col("start")).alias("covered")
+    compared = candidates.join(F.broadcast(passages), "window", "left").select(
+        "doc", "n_words", "position", "items", covered
+    )
+    is_hit = F.isnotnull("covered")
+    hits = evaluated_once(compared).where(is_hit | is_first)
+    return hits.groupBy("doc").agg(
+        F.max("n_words").alias("n_words"),
+        _sorted_union(F.collect_list("covered")).alias("hit"),
+        _sorted_union(F.collect_set(F.when(is_hit, F.col("items")))).alias("items"),
+    )
+
+
+def _hits_after_join(
+    rows: DataFrame, text: Column, anchors: DataFrame, passages: DataFrame
+) -> DataFrame:
+    """Shuffle the documents to their candidates from a large benchmark, and compare them there."""
     placed = (
-        join_lookup(occurrences, stored(prefixes), "shingle")
-        .select("doc", "n_words", "position", F.inline("owners"))
-        .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+        _candidates(anchors)
+        .where("start IS NOT NULL")
         .groupBy("doc", "window")
-        .agg(F.collect_list(start).alias("starts"))
+        .agg(F.collect_list("start").alias("starts"))
     )
-    described = join_lookup(placed, windows, "window").groupBy("doc")
-    return described.agg(F.collect_list(F.struct("words", "items", "starts")).alias("candidates"))
+    described = join_lookup(placed, passages, "window").groupBy("doc")
+    listed = described.agg(F.collect_list(F.struct("passage", "items", "starts")).alias("listed"))
+    worded = _with_words(rows.join(listed, "doc", "left"), text, ["row", "listed"])
 
+    def compared(candidate: Column) -> Column:
+        spans = F.transform(candidate["starts"], lambda at: _verified(candidate["passage"], at))
+        covered = F.flatten(F.array_compact(spans))
+        return F.struct(candidate["items"].alias("items"), covered.alias("covered"))
 
-def _verified(candidate: Column) -> Column:
-    """The items of a candidate window, and the word positions that it really covers."""
-    length = F.size(candidate["words"])
-    starts = F.filter(
-        candidate["starts"], lambda start: F.slice("words", start + 1, length) == candidate["words"]
+    matches = F.filter(F.transform("listed", compared), lambda m: F.size(m["covered"]) > 0)
+    verified = worded.select("row", "n_words", F.coalesce(matches, F.array()).alias("matches"))
+    summed = evaluated_once(verified).select(
+        "row",
+        "n_words",
+        _sorted_union(F.col("matches.covered")).alias("hit"),
+        _sorted_union(F.col("matches.items")).alias("items"),
     )
-    covered = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + length - 1)))
-    return F.struct(candidate["items"].alias("items"), covered.alias("covered"))
+    return evaluated_once(summed)
+
+
+def _verified(passage: Column, start: Column) -> Column:
+    """The word positions that a passage covers from ``start``; null unless it is really there."""
+    length = F.size(passage)
+    is_there = F.slice("words", start + 1, length) == passage
+    return F.when(is_there, F.sequence(start, start + length - 1))
 
 
 def _sorted_union(arrays: Column) -> Column:
